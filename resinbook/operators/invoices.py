@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from resinbook.functions.display import fmt_date, fmt_utc_minute, today_col
 from resinbook.functions.text import ci
 from resinbook.sources.schemas import SUM_MONEY
-from resinbook.sources.requests import of_kind
 
 
 def _zero_sum() -> Column:
@@ -235,9 +234,3 @@ def receivables_dashboard(invoices: DataFrame, as_of=None, months: int = 6, k: i
             .join(top.select("*", one), "_one").drop("_one")
             .withColumn("monthly", F.reverse("monthly")))
 
-
-__all__ = [
-    "invoice_register", "invoice_search", "invoice_overdue", "invoice_documents", "invoice_lookup",
-    "invoice_mark_viewed", "payment_history", "invoice_stats", "invoice_monthly", "top_customers",
-    "customer_balances", "receivables_dashboard", "of_kind",
-]
