@@ -382,3 +382,54 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
     names = ["invoice_items", "invoice_payments", "quotation_items", "quotation_notifications", "gallery_items",
              "invoices", "quotations", "projects"]
     return maintenance.foreign_key_check(dict(zip(names, load(spark, root, *names))))
+
+
+# Streams ---------------------------------------------------------------------------------------------
+
+def _stream_work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a stream's checkpoint and output under the cluster's
+    checkpoint folder; a local temporary folder only where none is configured."""
+    import os
+    import tempfile
+    import uuid
+
+    from resinbook.session import checkpoint_dir
+    base = checkpoint_dir(spark)
+    if not base:
+        base = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(base)
+    return os.path.join(base, "streams", f"{name}-{uuid.uuid4().hex[:8]}")
+
+
+def _table_source(name: str) -> str:
+    """File name pattern of one table inside a snapshot folder."""
+    return f"{name}.parquet"
+
+
+def stream_gallery_counters(spark: SparkSession, root: str) -> DataFrame:
+    from resinbook.streaming import jobs as streams
+    return streams.stream_gallery_counters(spark, root,
+                                           table_scan(spark, root, "gallery_items"),
+                                           _stream_work_folder(spark, "gallery_counters"),
+                                           _table_source("gallery_events"))
+
+
+def stream_gallery_likes(spark: SparkSession, root: str) -> DataFrame:
+    from resinbook.streaming import jobs as streams
+    return streams.stream_gallery_likes(spark, root,
+                                        table_scan(spark, root, "gallery_items"),
+                                        _stream_work_folder(spark, "gallery_likes"), _table_source("gallery_events"))
+
+
+def stream_payments(spark: SparkSession, root: str) -> DataFrame:
+    from resinbook.streaming import jobs as streams
+    return streams.stream_payments(spark, root, table_scan(spark, root, "invoices"),
+                                   _stream_work_folder(spark, "payments"), _table_source("api_requests"))
+
+
+def stream_quotation_notifications(spark: SparkSession, root: str) -> DataFrame:
+    from resinbook.streaming import jobs as streams
+    q, n = load(spark, root, "quotations", "quotation_notifications")
+    return streams.stream_quotation_notifications(spark, root, q, n,
+                                                  _stream_work_folder(spark, "quotation_notifications"),
+                                                  _table_source("api_requests"))
