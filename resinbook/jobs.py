@@ -433,3 +433,44 @@ def stream_quotation_notifications(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_quotation_notifications(spark, root, q, n,
                                                   _stream_work_folder(spark, "quotation_notifications"),
                                                   _table_source("api_requests"))
+
+
+# Change runs and the rejects report --------------------------------------------------------------------
+
+def _change_run(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
+    from resinbook.plans import change_runs
+    tables = change_runs.load_area(spark, root, change_runs.AREA_TABLES[name])
+    verdicts, new_tables = getattr(change_runs, name)(tables, table_scan(spark, root, "api_requests"))
+    if target is not None:
+        write_tables(new_tables, target)
+    return verdicts
+
+
+def invoice_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "invoice_change_run", target)
+
+
+def quotation_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "quotation_change_run", target)
+
+
+def catalog_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "catalog_change_run", target)
+
+
+def portfolio_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "portfolio_change_run", target)
+
+
+def gallery_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "gallery_change_run", target)
+
+
+def account_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return _change_run(spark, root, "account_change_run", target)
+
+
+def request_rejects_report(spark: SparkSession, root: str) -> DataFrame:
+    from resinbook.plans import change_runs
+    tables = change_runs.load_area(spark, root, change_runs.ALL_TABLES)
+    return change_runs.request_rejects_report(tables, table_scan(spark, root, "api_requests"))
