@@ -1,7 +1,258 @@
 """DuckDB SQL stating what some jobs return, over views named after the tables.
 
 Each statement is an independent formulation of a job's result, used by the
-tests to check the Spark job; ``as_of`` is the default 2025-01-01 00:00 UTC.
+tests to check the Spark job.  Dates are taken at the default as-of,
+2025-01-01 00:00 UTC.  Row order is not part of the comparison.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+TOP_CUSTOMERS = """
+SELECT min(customer_name) AS customer_name, min(customer_email) AS customer_email,
+       count(*) AS invoice_count, sum(total) AS total_spent
+FROM invoices WHERE lower(status) = 'paid'
+GROUP BY lower(customer_name), lower(customer_email)
+ORDER BY total_spent DESC, lower(customer_name), lower(customer_email)
+LIMIT 5
+"""
+
+INVOICE_STATS = """
+SELECT count(*) AS total,
+  sum(CASE WHEN lower(status)='draft' THEN 1 ELSE 0 END) AS draft,
+  sum(CASE WHEN lower(status)='pending' THEN 1 ELSE 0 END) AS pending,
+  sum(CASE WHEN lower(status)='paid' THEN 1 ELSE 0 END) AS paid,
+  sum(CASE WHEN lower(status)='overdue' THEN 1 ELSE 0 END) AS overdue,
+  sum(CASE WHEN lower(status)='cancelled' THEN 1 ELSE 0 END) AS cancelled,
+  sum(CASE WHEN due_date < DATE '2025-01-01' AND lower(status) NOT IN ('paid','cancelled') THEN 1 ELSE 0 END)
+    AS overdue_calculated,
+  sum(total) AS total_amount,
+  sum(CASE WHEN lower(status)='paid' THEN total ELSE 0 END) AS paid_amount,
+  sum(CASE WHEN lower(status) NOT IN ('paid','cancelled') THEN total ELSE 0 END) AS outstanding_amount,
+  sum(balance_due) AS total_balance_due,
+  avg(total)::DOUBLE AS average_invoice_value,
+  min(issue_date) AS first_invoice_date, max(issue_date) AS latest_invoice_date
+FROM invoices
+"""
+
+INVOICE_MONTHLY = """
+SELECT strftime(issue_date, '%Y-%m') AS month, count(*) AS count, sum(total) AS total
+FROM invoices WHERE issue_date >= DATE '2024-07-01'
+GROUP BY 1 ORDER BY 1 DESC
+"""
+
+CUSTOMER_BALANCES = """
+SELECT min(customer_name) AS customer_name, min(customer_email) AS customer_email, count(*) AS invoice_count,
+  sum(total) AS billed,
+  coalesce(sum(CASE WHEN lower(status) <> 'cancelled' THEN balance_due END), 0) AS balance,
+  coalesce(sum(CASE WHEN due_date < DATE '2025-01-01' AND balance_due > 0 AND lower(status) <> 'paid'
+                    THEN balance_due END), 0) AS overdue_balance,
+  min(CASE WHEN due_date < DATE '2025-01-01' AND balance_due > 0 AND lower(status) <> 'paid'
+           THEN due_date END) AS oldest_due
+FROM invoices GROUP BY lower(customer_name), lower(customer_email)
+"""
+
+INVOICE_OVERDUE = """
+SELECT id, invoice_number, status, due_date, balance_due, (DATE '2025-01-01' - due_date)::INTEGER AS days_overdue
+FROM invoices WHERE due_date < DATE '2025-01-01' AND balance_due > 0 AND lower(status) <> 'paid'
+"""
+
+INVOICE_REGISTER = """
+SELECT i.id, i.invoice_number, coalesce(c.n, 0) AS item_count,
+  (i.due_date - DATE '2025-01-01')::INTEGER AS days_until_due,
+  CASE WHEN lower(i.status) = 'paid' THEN 'paid'
+       WHEN i.due_date < DATE '2025-01-01' AND i.balance_due > 0 THEN 'overdue' ELSE i.status END
+    AS calculated_status,
+  strftime(i.issue_date, '%Y-%m-%d') AS formatted_issue_date,
+  strftime(i.due_date, '%Y-%m-%d') AS formatted_due_date,
+  strftime(i.paid_date, '%Y-%m-%d') AS formatted_paid_date,
+  strftime(timezone('UTC', i.created_at), '%Y-%m-%d %H:%M') AS formatted_created_at
+FROM invoices i LEFT JOIN (SELECT invoice_id, count(*) AS n FROM invoice_items GROUP BY 1) c
+  ON c.invoice_id = i.id
+"""
+
+INVOICE_SEARCH = """
+SELECT id, invoice_number, status, customer_email, issue_date FROM invoices
+WHERE lower(status) = 'pending'
+  AND (invoice_number ILIKE '%inter%' OR customer_name ILIKE '%inter%' OR customer_email ILIKE '%inter%'
+       OR customer_company ILIKE '%inter%')
+  AND issue_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
+
+PAYMENT_HISTORY = """
+SELECT id, invoice_id, amount, strftime(payment_date, '%Y-%m-%d') AS formatted_payment_date,
+  strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M') AS formatted_created_at,
+  row_number() OVER (PARTITION BY invoice_id ORDER BY payment_date DESC, id)::INTEGER AS position
+FROM invoice_payments
+"""
+
+INVOICE_MARK_VIEWED = """
+SELECT i.id, coalesce(i.viewed_at, v.first_view) AS viewed_at
+FROM invoices i LEFT JOIN (SELECT target_id, min(received_at) AS first_view FROM api_requests
+                           WHERE kind = 'invoice_view' GROUP BY 1) v ON v.target_id = i.id
+"""
+
+NOTIFICATION_UNREAD_COUNT = """
+SELECT count(*) FILTER (WHERE NOT is_read) AS count FROM quotation_notifications
+"""
+
+NOTIFICATION_FEED = """
+SELECT n.id, n.notification_type, n.is_read, n.created_at, q.id AS quotation_pk, q.quotation_id, q.customer_name,
+  q.total, strftime(timezone('UTC', n.created_at), '%Y-%m-%d %H:%M') AS formatted_date
+FROM quotation_notifications n JOIN quotations q ON q.id = n.quotation_id
+ORDER BY n.created_at DESC, n.id LIMIT 50
+"""
+
+QUOTATION_SEARCH = """
+SELECT id, quotation_id, status, customer_name, created_at FROM quotations
+WHERE lower(status) = 'converted'
+  AND (quotation_id ILIKE '%ka%' OR customer_name ILIKE '%ka%' OR customer_email ILIKE '%ka%'
+       OR customer_company ILIKE '%ka%')
+  AND CAST(timezone('UTC', created_at) AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+QUOTATION_SET_NOTES = """
+WITH r AS (
+  SELECT target_id, seq, json_extract_string(body, '$.admin_notes') AS notes
+  FROM api_requests WHERE kind = 'quotation_notes' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+last AS (SELECT target_id, arg_max(notes, seq) AS notes, true AS hit FROM r GROUP BY 1)
+SELECT q.id, CASE WHEN last.hit THEN last.notes ELSE q.admin_notes END AS admin_notes
+FROM quotations q LEFT JOIN last ON last.target_id = q.id
+"""
+
+PRODUCT_STATS = """
+SELECT count(*) AS total_products,
+  sum(CASE WHEN is_published THEN 1 ELSE 0 END) AS published_products,
+  sum(CASE WHEN is_featured THEN 1 ELSE 0 END) AS featured_products,
+  sum(CASE WHEN lower(stock_status) = 'out_of_stock' THEN 1 ELSE 0 END) AS out_of_stock_products,
+  count(DISTINCT lower(category)) AS total_categories,
+  avg(price)::DOUBLE AS average_price, min(price) AS min_price, max(price) AS max_price,
+  sum(stock_quantity) AS total_inventory
+FROM products
+"""
+
+PRODUCT_CATEGORY_STATS = """
+SELECT min(category) AS category, count(*) AS count, avg(price)::DOUBLE AS avg_price,
+  sum(stock_quantity) AS total_stock
+FROM products WHERE is_published GROUP BY lower(category)
+"""
+
+PRODUCT_RECENT = """
+SELECT id, name, slug, price, is_published, created_at FROM products ORDER BY created_at DESC, id LIMIT 5
+"""
+
+PRODUCT_FEATURED = """
+SELECT id, name, slug, price, created_at FROM products
+WHERE is_published AND lower(stock_status) <> 'out_of_stock' AND is_featured
+ORDER BY created_at DESC, id LIMIT 8
+"""
+
+PROJECT_STATS = """
+SELECT count(*) AS total_projects, sum(CASE WHEN is_published THEN 1 ELSE 0 END) AS published_projects,
+  sum(CASE WHEN is_featured THEN 1 ELSE 0 END) AS featured_projects,
+  count(DISTINCT lower(category)) AS total_categories, avg(project_value)::DOUBLE AS average_value,
+  max(project_value) AS max_value
+FROM projects
+"""
+
+PROJECT_CATEGORY_COUNTS = """
+SELECT min(category) AS category, count(*) AS count FROM projects WHERE is_published GROUP BY lower(category)
+"""
+
+PROJECT_ADMIN_LIST = """
+SELECT id, title, slug, category, client_name, is_published, is_featured, created_at FROM projects
+"""
+
+GALLERY_STATS = """
+SELECT count(*) AS total_items, sum(CASE WHEN lower(type)='video' THEN 1 ELSE 0 END) AS total_videos,
+  sum(CASE WHEN lower(type)='image' THEN 1 ELSE 0 END) AS total_images, sum(views) AS total_views,
+  sum(likes_count) AS total_likes, sum(downloads) AS total_downloads, avg(views)::DOUBLE AS average_views,
+  count(DISTINCT lower(category)) AS total_categories
+FROM gallery_items WHERE is_published
+"""
+
+GALLERY_RECENT = """
+SELECT id, title, slug, type, created_at FROM gallery_items WHERE is_published ORDER BY created_at DESC, id LIMIT 5
+"""
+
+GALLERY_CATEGORIES = """
+SELECT 'All' AS category, count(*) AS count, sum(CASE WHEN lower(type)='video' THEN 1 ELSE 0 END) AS video_count,
+  sum(CASE WHEN lower(type)='image' THEN 1 ELSE 0 END) AS image_count
+FROM gallery_items WHERE is_published
+UNION ALL
+SELECT min(category), count(*), sum(CASE WHEN lower(type)='video' THEN 1 ELSE 0 END),
+  sum(CASE WHEN lower(type)='image' THEN 1 ELSE 0 END)
+FROM gallery_items WHERE is_published GROUP BY lower(category)
+"""
+
+ENGAGEMENT_ROLLUP = """
+WITH ev AS (SELECT DISTINCT * FROM gallery_events),
+views AS (SELECT lower(slug) AS ls, count(*) AS n FROM ev WHERE kind = 'view' GROUP BY 1),
+downloads AS (SELECT gallery_id, count(*) AS n FROM ev WHERE kind = 'download' GROUP BY 1),
+pairs AS (SELECT gallery_id, coalesce(session_id, ip) AS visitor, count(*) AS t
+          FROM ev WHERE kind = 'like_toggle' AND gallery_id IS NOT NULL GROUP BY 1, 2),
+liked AS (SELECT gallery_id, count(*) AS n FROM pairs WHERE t % 2 = 1 GROUP BY 1)
+SELECT g.id, g.views + coalesce(v.n, 0) AS views, g.downloads + coalesce(d.n, 0) AS downloads,
+  coalesce(l.n, 0) AS liked_pairs, g.likes_count + coalesce(l.n, 0) AS likes_count
+FROM gallery_items g LEFT JOIN views v ON v.ls = lower(g.slug) LEFT JOIN downloads d ON d.gallery_id = g.id
+LEFT JOIN liked l ON l.gallery_id = g.id
+"""
+
+USER_DIRECTORY = """
+SELECT id, username, name, email, role, is_active, last_login, created_at FROM admin_users
+"""
+
+FOREIGN_KEY_CHECK = """
+SELECT 'invoice_items' AS child_table, c.id AS child_id, c.invoice_id AS parent_key FROM invoice_items c
+  WHERE c.invoice_id IS NULL OR c.invoice_id NOT IN (SELECT id FROM invoices)
+UNION ALL SELECT 'invoice_payments', c.id, c.invoice_id FROM invoice_payments c
+  WHERE c.invoice_id IS NULL OR c.invoice_id NOT IN (SELECT id FROM invoices)
+UNION ALL SELECT 'quotation_items', c.id, c.quotation_id FROM quotation_items c
+  WHERE c.quotation_id IS NULL OR c.quotation_id NOT IN (SELECT id FROM quotations)
+UNION ALL SELECT 'quotation_notifications', c.id, c.quotation_id FROM quotation_notifications c
+  WHERE c.quotation_id IS NULL OR c.quotation_id NOT IN (SELECT id FROM quotations)
+UNION ALL SELECT 'gallery_items', c.id, c.project_id FROM gallery_items c
+  WHERE c.project_id IS NOT NULL AND c.project_id NOT IN (SELECT id FROM projects)
+"""
+
+QUOTATION_TO_CASH_TRACE = """
+WITH cited AS (SELECT quotation_id, min(id) AS inv FROM invoices WHERE quotation_id IS NOT NULL GROUP BY 1),
+pick AS (
+  SELECT q.id, q.quotation_id, q.status,
+    CASE WHEN q.converted_to_invoice_id IN (SELECT id FROM invoices) THEN q.converted_to_invoice_id
+         ELSE c.inv END AS invoice_id
+  FROM quotations q LEFT JOIN cited c ON c.quotation_id = q.id),
+pay AS (SELECT invoice_id, count(*) AS n, sum(amount) AS s FROM invoice_payments GROUP BY 1)
+SELECT p.id, p.quotation_id, p.status, p.invoice_id, i.total AS invoice_total, i.balance_due AS invoice_balance,
+  CASE WHEN i.id IS NOT NULL THEN coalesce(pay.n, 0) END AS payments,
+  CASE WHEN i.id IS NOT NULL THEN coalesce(pay.s, 0) END AS paid_sum,
+  (i.id IS NOT NULL AND i.payment_status = 'paid') AS settled
+FROM pick p LEFT JOIN invoices i ON i.id = p.invoice_id LEFT JOIN pay ON pay.invoice_id = i.id
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "top_customers": TOP_CUSTOMERS,
+    "invoice_stats": INVOICE_STATS,
+    "invoice_monthly": INVOICE_MONTHLY,
+    "customer_balances": CUSTOMER_BALANCES,
+    "invoice_overdue": INVOICE_OVERDUE,
+    "invoice_register": INVOICE_REGISTER,
+    "invoice_search": INVOICE_SEARCH,
+    "payment_history": PAYMENT_HISTORY,
+    "invoice_mark_viewed": INVOICE_MARK_VIEWED,
+    "notification_unread_count": NOTIFICATION_UNREAD_COUNT,
+    "notification_feed": NOTIFICATION_FEED,
+    "quotation_search": QUOTATION_SEARCH,
+    "quotation_set_notes": QUOTATION_SET_NOTES,
+    "product_stats": PRODUCT_STATS,
+    "product_category_stats": PRODUCT_CATEGORY_STATS,
+    "product_recent": PRODUCT_RECENT,
+    "product_featured": PRODUCT_FEATURED,
+    "project_stats": PROJECT_STATS,
+    "project_category_counts": PROJECT_CATEGORY_COUNTS,
+    "project_admin_list": PROJECT_ADMIN_LIST,
+    "gallery_stats": GALLERY_STATS,
+    "gallery_recent": GALLERY_RECENT,
+    "gallery_categories": GALLERY_CATEGORIES,
+    "engagement_rollup": ENGAGEMENT_ROLLUP,
+    "user_directory": USER_DIRECTORY,
+    "foreign_key_check": FOREIGN_KEY_CHECK,
+    "quotation_to_cash_trace": QUOTATION_TO_CASH_TRACE,
+}
