@@ -22,9 +22,10 @@ from resinbook.sources.tables import typed_snapshot_load as _typed_snapshot_load
 
 def _finish(out, target: str | None) -> DataFrame:
     """Writes the tables of a (result, tables) pair when a target is given."""
+    if target is None:
+        return out
     result, tables = out
-    if target is not None:
-        write_tables(tables, target)
+    write_tables(tables, target)
     return result
 
 
@@ -77,41 +78,43 @@ def receivables_dashboard(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def payment_posting(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, pay, req = load(spark, root, "invoices", "invoice_payments", "api_requests")
-    return _finish(payments.payment_posting(req, inv, pay, with_tables=True), target)
+    return _finish(payments.payment_posting(req, inv, pay, with_tables=target is not None), target)
 
 
 def invoice_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, req = load(spark, root, "invoices", "api_requests")
-    return _finish(invoice_changes.invoice_update(inv, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_update(inv, req, with_tables=target is not None), target)
 
 
 def invoice_replace_items(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, items, req = load(spark, root, "invoices", "invoice_items", "api_requests")
-    return _finish(invoice_changes.invoice_replace_items(inv, items, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_replace_items(inv, items, req, with_tables=target is not None), target)
 
 
 def invoice_delete_drafts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, items, pay, req = load(spark, root, "invoices", "invoice_items", "invoice_payments", "api_requests")
-    return _finish(invoice_changes.invoice_delete_drafts(inv, items, pay, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_delete_drafts(inv, items, pay, req, with_tables=target is not None), target)
 
 
 def invoice_mark_sent(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, req = load(spark, root, "invoices", "api_requests")
-    return _finish(invoice_changes.invoice_mark_sent(inv, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_mark_sent(inv, req, with_tables=target is not None), target)
 
 
 def invoice_mark_paid(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, pay, req = load(spark, root, "invoices", "invoice_payments", "api_requests")
-    return _finish(invoice_changes.invoice_mark_paid(inv, pay, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_mark_paid(inv, pay, req, with_tables=target is not None), target)
 
 
 def invoice_duplicate(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, items, req = load(spark, root, "invoices", "invoice_items", "api_requests")
-    return _finish(invoice_changes.invoice_duplicate(inv, items, req, with_tables=True), target)
+    return _finish(invoice_changes.invoice_duplicate(inv, items, req, with_tables=target is not None), target)
 
 
 def billing_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     inv, items, req = load(spark, root, "invoices", "invoice_items", "api_requests")
+    if target is None:
+        return invoice_changes.billing_run(inv, items, req)
     result, tables = invoice_changes.billing_run(inv, items, req, with_tables=True)
     if target is not None:
         quotes = table_scan(spark, root, "quotations")
@@ -151,28 +154,28 @@ def quotation_set_notes(spark: SparkSession, root: str) -> DataFrame:
 
 def quotation_open(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     q, n, req = load(spark, root, "quotations", "quotation_notifications", "api_requests")
-    return _finish(quotations.quotation_open(q, n, req, with_tables=True), target)
+    return _finish(quotations.quotation_open(q, n, req, with_tables=target is not None), target)
 
 
 def quotation_set_status(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     q, n, req = load(spark, root, "quotations", "quotation_notifications", "api_requests")
-    return _finish(quotations.quotation_set_status(q, n, req, with_tables=True), target)
+    return _finish(quotations.quotation_set_status(q, n, req, with_tables=target is not None), target)
 
 
 def quotation_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     q, i, n, req = load(spark, root, "quotations", "quotation_items", "quotation_notifications", "api_requests")
-    return _finish(quotations.quotation_delete(q, i, n, req, with_tables=True), target)
+    return _finish(quotations.quotation_delete(q, i, n, req, with_tables=target is not None), target)
 
 
 def quotation_intake(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     q, i, n, req = load(spark, root, "quotations", "quotation_items", "quotation_notifications", "api_requests")
-    return _finish(quotations.quotation_intake(req, q, True, i, n), target)
+    return _finish(quotations.quotation_intake(req, q, target is not None, i, n), target)
 
 
 def quotation_convert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     q, qi, inv, ii, n, req = load(spark, root, "quotations", "quotation_items", "invoices", "invoice_items",
                                   "quotation_notifications", "api_requests")
-    return _finish(quote_to_cash.quotation_convert(q, qi, inv, req, ii, n, with_tables=True), target)
+    return _finish(quote_to_cash.quotation_convert(q, qi, inv, req, ii, n, with_tables=target is not None), target)
 
 
 def quotation_to_cash_trace(spark: SparkSession, root: str) -> DataFrame:
@@ -211,27 +214,27 @@ def product_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def product_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "products", "api_requests")
-    return _finish(products.product_create(p, req, with_tables=True), target)
+    return _finish(products.product_create(p, req, with_tables=target is not None), target)
 
 
 def product_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "products", "api_requests")
-    return _finish(products.product_update(p, req, with_tables=True), target)
+    return _finish(products.product_update(p, req, with_tables=target is not None), target)
 
 
 def product_replace_images(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "products", "api_requests")
-    return _finish(products.product_replace_images(p, req, with_tables=True), target)
+    return _finish(products.product_replace_images(p, req, with_tables=target is not None), target)
 
 
 def product_bulk_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "products", "api_requests")
-    return _finish(products.product_bulk_update(p, req, with_tables=True), target)
+    return _finish(products.product_bulk_update(p, req, with_tables=target is not None), target)
 
 
 def product_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "products", "api_requests")
-    return _finish(products.product_delete(p, req, with_tables=True), target)
+    return _finish(products.product_delete(p, req, with_tables=target is not None), target)
 
 
 def json_columns_decode(spark: SparkSession, root: str) -> DataFrame:
@@ -270,17 +273,17 @@ def project_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 def project_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "projects", "api_requests")
-    return _finish(projects.project_create(p, req, with_tables=True), target)
+    return _finish(projects.project_create(p, req, with_tables=target is not None), target)
 
 
 def project_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "projects", "api_requests")
-    return _finish(projects.project_update(p, req, with_tables=True), target)
+    return _finish(projects.project_update(p, req, with_tables=target is not None), target)
 
 
 def project_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     p, req = load(spark, root, "projects", "api_requests")
-    return _finish(projects.project_delete(p, req, with_tables=True), target)
+    return _finish(projects.project_delete(p, req, with_tables=target is not None), target)
 
 
 def projects_migration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -322,27 +325,27 @@ def gallery_admin_list(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_rollup(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     items, events = load(spark, root, "gallery_items", "gallery_events")
-    return _finish(gallery.engagement_rollup(items, events, with_tables=True), target)
+    return _finish(gallery.engagement_rollup(items, events, with_tables=target is not None), target)
 
 
 def gallery_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     items, req = load(spark, root, "gallery_items", "api_requests")
-    return _finish(gallery.gallery_create(items, req, with_tables=True), target)
+    return _finish(gallery.gallery_create(items, req, with_tables=target is not None), target)
 
 
 def gallery_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     items, req = load(spark, root, "gallery_items", "api_requests")
-    return _finish(gallery.gallery_update(items, req, with_tables=True), target)
+    return _finish(gallery.gallery_update(items, req, with_tables=target is not None), target)
 
 
 def gallery_bulk_update(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     items, req = load(spark, root, "gallery_items", "api_requests")
-    return _finish(gallery.gallery_bulk_update(items, req, with_tables=True), target)
+    return _finish(gallery.gallery_bulk_update(items, req, with_tables=target is not None), target)
 
 
 def gallery_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     items, req = load(spark, root, "gallery_items", "api_requests")
-    return _finish(gallery.gallery_delete(items, req, with_tables=True), target)
+    return _finish(gallery.gallery_delete(items, req, with_tables=target is not None), target)
 
 
 # Accounts ----------------------------------------------------------------------------------------
@@ -357,12 +360,12 @@ def user_last_login(spark: SparkSession, root: str) -> DataFrame:
 
 def user_import(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     users, req = load(spark, root, "admin_users", "api_requests")
-    return _finish(accounts.user_import(users, req, with_tables=True), target)
+    return _finish(accounts.user_import(users, req, with_tables=target is not None), target)
 
 
 def user_apply_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     users, req = load(spark, root, "admin_users", "api_requests")
-    return _finish(accounts.user_apply_changes(users, req, with_tables=True), target)
+    return _finish(accounts.user_apply_changes(users, req, with_tables=target is not None), target)
 
 
 # Sources and maintenance ---------------------------------------------------------------------------
