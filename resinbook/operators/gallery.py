@@ -30,10 +30,16 @@ def visitor() -> Column:
     return F.coalesce(F.col("session_id"), F.col("ip"))
 
 
+ENGAGEMENT_KINDS = ("view", "download", "like_toggle")
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Events with redelivered copies removed (copies are equal in every column,
-    so they share ``seq``)."""
-    return events.dropDuplicates(["seq"])
+    """Engagement events with redelivered copies removed (copies are equal in
+    every column, so they share ``seq``).  Every counting step starts from this
+    same projection, so the one shuffle on ``seq`` is planned once and reused."""
+    return (events.filter(F.col("kind").isin(*ENGAGEMENT_KINDS))
+            .select("seq", "kind", "gallery_id", "slug", "session_id", "ip")
+            .dropDuplicates(["seq"]))
 
 
 def view_download_counts(items: DataFrame, events: DataFrame) -> DataFrame:

@@ -29,8 +29,7 @@ def product_admin_list(products: DataFrame) -> DataFrame:
     return (decoded.select(
         "id", "name", "slug",
         F.size(F.array_distinct(decode_list_lenient(F.col("gallery_images")))).cast("long").alias("gallery_count"),
-        "features", "features_raw", F.coalesce("applications", F.array().cast("array<string>")).alias("applications"),
-        F.coalesce("technical_specs", F.create_map().cast("map<string,string>")).alias("technical_specs"),
+        "features", "features_raw", "applications", "technical_specs",
         "created_at")
         .orderBy(F.col("created_at").desc(), F.col("id").asc()).drop("created_at"))
 
