@@ -2,9 +2,11 @@
 
 New rows get ``base + rank``, where rank is the 1-based position by arrival
 order among the rows created in the run.  The rank is computed without a
-single-partition window: rows are range-partitioned on the order column,
-ranked inside each partition, and shifted by the number of rows in all
-earlier partitions (one small count per partition reaches the driver).
+window over the whole data: rows are range-partitioned on the order column,
+numbered inside each partition, and shifted by the number of rows in all
+earlier partitions.  The shift is a running sum over one count per partition,
+a table of at most ``spark.sql.shuffle.partitions`` rows, broadcast back.
+Everything stays inside the plan: no action runs until the result is used.
 """
 
 from __future__ import annotations
@@ -22,27 +24,24 @@ def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
-    offsets, running = [], 0
-    for pid in range(n):
-        offsets.append((pid, running))
-        running += counts.get(pid, 0)
-    offset_df = spark.createDataFrame(offsets, "_pid int, _offset long")
-    return (local.join(F.broadcast(offset_df), "_pid")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    # One row per partition: the running total of the rows before it.
+    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_offset"))
 
 
+def max_id(df: DataFrame, col: str = "id") -> Column:
+    """The high-water mark new ids start after (0 for an empty table), as a
+    scalar subquery: evaluated once, inside the plan, when the ids are used."""
+    return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
+
+
 def with_new_ids(df: DataFrame, order_cols: list[str], base: int | Column, out: str = "id") -> DataFrame:
     """Adds ``out`` = base + rank by ``order_cols``."""
     ranked = global_rank(df, order_cols, "_rank")
     base_col = base if isinstance(base, Column) else F.lit(base)
     return ranked.withColumn(out, (base_col + F.col("_rank")).cast("long")).drop("_rank")
-
-
-def max_id(df: DataFrame, col: str = "id") -> int:
-    """Highest existing id (0 for an empty table): the high-water mark new ids start after."""
-    value = df.agg(F.max(col)).first()[0]
-    return int(value or 0)

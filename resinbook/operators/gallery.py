@@ -249,14 +249,19 @@ def gallery_create(items: DataFrame, api_requests: DataFrame, with_tables: bool
 PATCHABLE = [f.name for f in GALLERY_ITEMS.fields if f.name not in ("id", "created_at", "updated_at")]
 
 
-def gallery_update(items: DataFrame, api_requests: DataFrame, with_tables: bool = False):
-    """Patches any column; a new title rebuilds the slug, with no uniqueness check."""
+def decide_gallery_patches(items: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Gallery patches with their verdict: malformed bodies and unknown items are refused."""
     req = of_kind(api_requests, "gallery_patch")
     known = items.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
     r = req.join(known, "target_id", "left")
     reason = (F.when(F.col("malformed"), F.lit("malformed_body"))
               .when(F.col("_known").isNull(), F.lit("unknown_item")))
-    decided = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
+def gallery_update(items: DataFrame, api_requests: DataFrame, with_tables: bool = False):
+    """Patches any column; a new title rebuilds the slug, with no uniqueness check."""
+    decided = decide_gallery_patches(items, api_requests)
     slug = (product_slug(field("title")), has_key("title"))
     table = apply_patches(items, decided.filter("accepted"), GALLERY_ITEMS, PATCHABLE, {"slug": slug})
     result = table.select("id", "title", "slug", "type", "tags", "sort_order")

@@ -185,22 +185,45 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
 
 
 def request_rejects_report(tables: dict[str, DataFrame], api_requests: DataFrame) -> DataFrame:
-    """Refused requests per (kind, reason) over the whole request log: the
-    ingest check and every change job, each over the opening tables."""
-    t = tables
-    ingest = request_log.request_log_ingest(api_requests).select(
-        "seq", "kind", "valid", "reason").withColumnRenamed("valid", "accepted")
-    parts = [ingest.select(*VERDICT_COLUMNS)]
-    parts.append(_verdicts(payments.payment_posting(api_requests, t["invoices"]), "payment", api_requests))
-    parts.append(_verdicts(invoice_changes.billing_run(t["invoices"], t["invoice_items"], api_requests),
-                           "invoice_create", api_requests))
-    parts.append(_verdicts(quotations.quotation_intake(api_requests, t["quotations"]), "quotation_submit",
-                           api_requests))
-    for run in (invoice_change_run, quotation_change_run, catalog_change_run, portfolio_change_run,
-                gallery_change_run, account_change_run):
-        parts.append(run(t, api_requests)[0])
-    refused = _union(parts).filter(F.col("reason").isNotNull()).select("seq", "kind", "reason").distinct()
-    return refused.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("count"), F.min("seq").alias("first_seq"))
+    """Refused requests per (kind, reason) over the whole request log.
+
+    The verdicts come from the ingest check and from every change job that
+    reports a reason, each job run on its own over the opening tables, so a
+    request counts once per reason however many jobs refuse it for it.
+    """
+    t, req = tables, api_requests
+    results = [
+        payments.payment_posting(req, t["invoices"]),
+        invoice_changes.billing_run(t["invoices"], t["invoice_items"], req),
+        quotations.quotation_intake(req, t["quotations"]),
+        invoice_changes.invoice_update(t["invoices"], req),
+        invoice_changes.invoice_replace_items(t["invoices"], t["invoice_items"], req),
+        invoice_changes.invoice_delete_drafts(t["invoices"], t["invoice_items"], t["invoice_payments"], req),
+        invoice_changes.invoice_mark_sent(t["invoices"], req),
+        invoice_changes.invoice_mark_paid(t["invoices"], t["invoice_payments"], req),
+        invoice_changes.invoice_duplicate(t["invoices"], t["invoice_items"], req).select(
+            "seq", F.when(~F.col("accepted"), F.lit("unknown_invoice")).alias("reason")),
+        quotations.quotation_set_status(t["quotations"], t["quotation_notifications"], req),
+        quotations.quotation_delete(t["quotations"], t["quotation_items"], t["quotation_notifications"], req),
+        products.product_create(t["products"], req),
+        products.product_update(t["products"], req),
+        products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",)),
+        products.product_delete(t["products"], req),
+        projects.project_create(t["projects"], req),
+        projects.decide_project_patches(t["projects"], req),
+        projects.project_delete(t["projects"], req),
+        gallery.gallery_create(t["gallery_items"], req),
+        gallery.decide_gallery_patches(t["gallery_items"], req),
+        products.decide_bulk(req, "gallery_bulk", "itemIds", tuple(gallery.GALLERY_BULK_ACTIONS) + ("delete",)),
+        gallery.gallery_delete(t["gallery_items"], req),
+        accounts.user_import(t["admin_users"], req),
+        accounts.decide_user_changes(t["admin_users"], req),
+    ]
+    refused = [r.filter(F.col("reason").isNotNull()).select("seq", "reason") for r in results]
+    ingest = request_log.request_log_ingest(req).filter(~F.col("valid")).select("seq", "reason")
+    kinds = req.select("seq", "kind")
+    return (_union([ingest] + refused).distinct().join(kinds, "seq")
+            .groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("count"), F.min("seq").alias("first_seq")))
 
 
 AREA_TABLES = {
