@@ -56,32 +56,10 @@ def _step(tables: dict[str, DataFrame], out) -> DataFrame:
 
 
 def invoice_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Views, patches, line replacement, sending, settling, duplication and
-    deletion of invoices, applied in that order to the opening tables."""
-    t = dict(tables)
-    views = invoices.first_views(api_requests, "invoice_view")
-    inv = t["invoices"]
-    t["invoices"] = (inv.join(views, inv.id == views.target_id, "left")
-                     .withColumn("viewed_at", F.coalesce("viewed_at", "first_view")).select(*inv.columns))
-    parts = [_verdicts(api_requests.filter(F.col("kind") == "invoice_view").select("seq"), "invoice_view",
-                       api_requests)]
-    patched = invoice_changes.decide_patches(api_requests, t["invoices"])
-    items_out = invoice_changes.invoice_replace_items(t["invoices"], t["invoice_items"], api_requests, True)
-    t["invoices"] = _cut(invoice_changes.apply_invoice_patches(t["invoices"], patched))
-    parts.append(_verdicts(patched.select("seq", "accepted", "reason"), "invoice_patch", api_requests))
-    _step(t, items_out)
-    parts.append(_verdicts(_step(t, invoice_changes.invoice_mark_sent(t["invoices"], api_requests, True)),
-                           "invoice_mark_sent", api_requests))
-    parts.append(_verdicts(_step(t, invoice_changes.invoice_mark_paid(t["invoices"], t["invoice_payments"],
-                                                                       api_requests, True)),
-                           "invoice_mark_paid", api_requests))
-    parts.append(_verdicts(_step(t, invoice_changes.invoice_duplicate(t["invoices"], t["invoice_items"],
-                                                                       api_requests, True)),
-                           "invoice_duplicate", api_requests))
-    parts.append(_verdicts(_step(t, invoice_changes.invoice_delete_drafts(
-        t["invoices"], t["invoice_items"], t["invoice_payments"], api_requests, True)), "invoice_delete",
-        api_requests))
-    return _union(parts), t
+    """Invoice views, patches, line replacement, sends, settlements, duplicates
+    and deletions, applied per invoice in arrival order."""
+    from resinbook.plans.invoice_run import invoice_change_run as run
+    return run(tables, api_requests)
 
 
 def quotation_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
