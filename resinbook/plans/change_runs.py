@@ -63,36 +63,10 @@ def invoice_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
 
 
 def quotation_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Views, status and note changes, conversions, deletions and notification reads."""
-    t = dict(tables)
-    opened = quotations.quotation_open(t["quotations"], t["quotation_notifications"], api_requests, True)
-    _step(t, opened)
-    parts = [_verdicts(api_requests.filter(F.col("kind") == "quotation_view").select("seq"), "quotation_view",
-                       api_requests)]
-    parts.append(_verdicts(_step(t, quotations.quotation_set_status(t["quotations"], t["quotation_notifications"],
-                                                                     api_requests, True)),
-                           "quotation_status", api_requests))
-    notes = quotations.quotation_set_notes(t["quotations"], api_requests)
-    q = t["quotations"]
-    t["quotations"] = _cut(q.drop("admin_notes").join(notes, "id").select(*q.columns))
-    parts.append(_verdicts(request_log.of_kind(api_requests, "quotation_notes")
-                           .select("seq", (~F.col("malformed")).alias("accepted"),
-                                   F.when(F.col("malformed"), F.lit("malformed_body")).alias("reason")),
-                           "quotation_notes", api_requests))
-    conv = quote_to_cash.quotation_convert(t["quotations"], t["quotation_items"], t["invoices"], api_requests,
-                                           t["invoice_items"], t["quotation_notifications"], with_tables=True)
-    result = _step(t, conv)
-    parts.append(_verdicts(result.withColumn("reason", F.when(~F.col("accepted"), F.lit("unknown_quotation"))),
-                           "quotation_convert", api_requests))
-    parts.append(_verdicts(_step(t, quotations.quotation_delete(t["quotations"], t["quotation_items"],
-                                                                 t["quotation_notifications"], api_requests, True)),
-                           "quotation_delete", api_requests))
-    read = quotations.notification_mark_read(t["quotation_notifications"], api_requests)
-    n = t["quotation_notifications"]
-    t["quotation_notifications"] = n.drop("is_read").join(read, "id").select(*n.columns)
-    parts.append(_verdicts(api_requests.filter(F.col("kind") == "notification_read").select("seq"),
-                           "notification_read", api_requests))
-    return _union(parts), t
+    """Quotation views, status and note changes, conversions and deletions,
+    applied per quotation in arrival order, then notification reads."""
+    from resinbook.plans.quotation_run import quotation_change_run as run
+    return run(tables, api_requests)
 
 
 def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
