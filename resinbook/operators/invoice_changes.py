@@ -320,7 +320,7 @@ def invoice_duplicate(invoices: DataFrame, items: DataFrame, api_requests: DataF
         "due_date": F.date_add(day, DUPLICATE_DUE_DAYS), "amount_paid": F.lit(0).cast(MONEY),
         "balance_due": F.col("s_total"), "paid_date": F.lit(None).cast("date"),
         "sent_at": F.lit(None).cast("timestamp"), "viewed_at": F.lit(None).cast("timestamp"),
-        "quotation_id": F.lit(None).cast("long"),
+        "quotation_id": F.lit(None).cast("long"), "created_by": F.lit(None).cast("long"),
         "quotation_reference": F.concat(F.lit("Copy of "), F.col("s_invoice_number")),
         "notes": F.concat(F.lit("Duplicated from "), F.col("s_invoice_number"), F.lit("\n\n"), F.col("s_notes")),
         "created_at": F.col("received_at"), "updated_at": F.col("received_at"),

@@ -48,11 +48,12 @@ def product_detail(products: DataFrame, keys: DataFrame) -> DataFrame:
     """Resolves text keys that may be an id or a slug to published products.
 
     A key that is a whole integer matches by id; any other key matches a slug
-    ignoring case, several slug matches resolving to the lowest id.
+    ignoring case, several slug matches resolving to the lowest id.  Features
+    decode as a list ([] when empty, null with malformed text).
     """
     pub = products.filter("is_published").select(
         "id", "slug", decode_list_lenient(F.col("gallery_images")).alias("images"),
-        F.coalesce(decode_list(F.col("features")), F.array().cast("array<string>")).alias("features"))
+        decode_list(F.col("features")).alias("features"))
     k = keys.select("key").distinct()
     is_int = F.col("key").rlike(r"^-?[0-9]+$")
     by_id = (k.filter(is_int).withColumn("_id", F.col("key").try_cast("long"))
