@@ -94,12 +94,11 @@ def notification_unread_count(notifications: DataFrame) -> DataFrame:
 def notification_mark_read(notifications: DataFrame, api_requests: DataFrame) -> DataFrame:
     """is_read after all read requests: one notification, or every one for a null target."""
     reads = api_requests.filter(F.col("kind") == "notification_read")
-    mark_all = reads.filter(F.col("target_id").isNull()).limit(1).count() > 0
-    if mark_all:
-        return notifications.select("id", F.lit(True).alias("is_read"))
-    targets = reads.select(F.col("target_id").alias("id")).distinct().withColumn("_hit", F.lit(True))
+    read_all = reads.agg(F.count_if(F.col("target_id").isNull()) > 0).scalar()
+    targets = reads.filter(F.col("target_id").isNotNull()).select(F.col("target_id").alias("id")).distinct() \
+        .withColumn("_hit", F.lit(True))
     return (notifications.join(targets, "id", "left")
-            .select("id", (F.col("is_read") | F.coalesce("_hit", F.lit(False))).alias("is_read")))
+            .select("id", (F.col("is_read") | F.coalesce("_hit", F.lit(False)) | read_all).alias("is_read")))
 
 
 def quotation_set_notes(quotations: DataFrame, api_requests: DataFrame) -> DataFrame:

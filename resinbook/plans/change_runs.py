@@ -120,20 +120,9 @@ def gallery_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
 
 
 def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Staff registrations, updates, deletions and login outcomes."""
-    t = dict(tables)
-    parts = [_verdicts(_step(t, accounts.user_import(t["admin_users"], api_requests, True)), "user_register",
-                       api_requests)]
-    parts.append(_verdicts(_step(t, accounts.user_apply_changes(t["admin_users"], api_requests, True)), None,
-                           api_requests))
-    logins = accounts.user_last_login(t["admin_users"], api_requests)
-    users = t["admin_users"]
-    t["admin_users"] = users.drop("last_login").join(logins, "id").select(*users.columns)
-    parts.append(_verdicts(request_log.of_kind(api_requests, "login")
-                           .select("seq", (~F.col("malformed")).alias("accepted"),
-                                   F.when(F.col("malformed"), F.lit("malformed_body")).alias("reason")),
-                           "login", api_requests))
-    return _union(parts), t
+    """Staff registrations, updates, deletions and login outcomes in arrival order."""
+    from resinbook.plans.account_run import account_change_run as run
+    return run(tables, api_requests)
 
 
 def request_rejects_report(tables: dict[str, DataFrame], api_requests: DataFrame) -> DataFrame:
