@@ -78,10 +78,13 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
         F.max_by(F.when(F.coalesce("succeeded", F.lit(False)), F.col("received_at")), F.col("seq")).alias("_ll"),
         F.lit(True).alias("_hit"))
 
-    login_verdicts = lg.join(applied.select("seq", F.lit(True).alias("_ok")), "seq", "left").select(
-        "seq", "kind", F.col("_ok").isNotNull().alias("accepted"),
-        F.when(F.col("malformed"), F.lit("malformed_body")).when(F.col("target_id").isNull(), F.lit("unknown_user"))
-        .when(F.col("_ok").isNull(), F.lit("inactive_user")).alias("reason"))
+    login_state = events.filter(F.col("_e") == "login").select("seq", "_deleted", "_active")
+    login_verdicts = lg.join(login_state, "seq", "left").select(
+        "seq", "kind",
+        F.when(F.col("malformed"), F.lit("malformed_body"))
+        .when(F.col("target_id").isNull() | F.coalesce("_deleted", F.lit(False)), F.lit("unknown_user"))
+        .when(~F.coalesce("_active", F.lit(False)), F.lit("inactive_user")).alias("reason"))
+    login_verdicts = login_verdicts.withColumn("accepted", F.col("reason").isNull())
     verdicts = (registered.select("seq", F.lit("user_register").alias("kind"), "accepted", "reason")
                 .unionByName(r.select("seq", "kind", "accepted", "reason")).unionByName(login_verdicts))
 
