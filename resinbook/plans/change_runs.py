@@ -16,17 +16,15 @@ from pyspark.sql import functions as F
 from resinbook.operators import accounts, gallery, invoice_changes, invoices, payments, products, projects
 from resinbook.operators import quotations
 from resinbook.plans import quote_to_cash
-from resinbook.session import checkpoint_dir
+from resinbook.session import materialize
 from resinbook.sources import requests as request_log
 
 VERDICT_COLUMNS = ["seq", "kind", "accepted", "reason"]
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoints a step's table when the cluster names a checkpoint folder."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    """Checkpoints an intermediate result that later steps reuse."""
+    return materialize(df)
 
 
 def _verdicts(result: DataFrame, kind: str | None, api_requests: DataFrame) -> DataFrame:
@@ -69,54 +67,66 @@ def quotation_change_run(tables: dict[str, DataFrame], api_requests: DataFrame)
     return run(tables, api_requests)
 
 
+def _created(result: DataFrame, tables: dict, name: str) -> tuple[DataFrame, DataFrame]:
+    """(new rows, their ids with the creating seq) of a creation job."""
+    ids = _cut(result.filter("accepted").select("id", "seq"))
+    return _cut(tables[name].join(ids.select("id"), "id", "left_semi")), ids
+
+
+def _with_kind(result: DataFrame, kind: str) -> DataFrame:
+    return result.select("seq", F.lit(kind).alias("kind"), "accepted", "reason")
+
+
 def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Product creations, patches, bulk actions and deletions."""
-    t = dict(tables)
-    parts = [_verdicts(_step(t, products.product_create(t["products"], api_requests, True)), "product_create",
-                       api_requests)]
-    parts.append(_verdicts(_step(t, products.product_update(t["products"], api_requests, True)), "product_patch",
-                           api_requests))
-    decided = products.decide_bulk(api_requests, "product_bulk", "productIds",
-                                   tuple(products.BULK_ACTIONS) + ("delete",))
-    _step(t, products.product_bulk_update(t["products"], api_requests, True))
-    parts.append(_verdicts(decided.select("seq", "accepted", "reason"), "product_bulk", api_requests))
-    parts.append(_verdicts(_step(t, products.product_delete(t["products"], api_requests, True)), "product_delete",
-                           api_requests))
-    return _union(parts), t
+    """Product creations, patches, bulk actions and deletions in arrival order."""
+    from resinbook.plans.row_runs import ordered_row_run
+    req, opening = api_requests, tables["products"]
+    created_result, created_tables = products.product_create(opening, req, with_tables=True)
+    rows, ids = _created(created_result, created_tables, "products")
+    decided = products.decide_product_patches(opening, req)
+    patches = _cut(decided.withColumn("pre_reason", F.when(F.col("reason") == "slug_taken", F.col("reason")))
+                   .drop("reason", "accepted"))
+    patchable = [f.name for f in products.PRODUCTS.fields if f.name not in ("id", "created_at", "updated_at")]
+    bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))
+    verdicts, table = ordered_row_run(
+        opening, products.PRODUCTS, created_rows=rows, created_ids=ids, patches=patches, patch_columns=patchable,
+        patch_overrides={"slug": (F.col("new_slug"), F.col("new_slug").isNotNull())},
+        unknown_reason="unknown_product", bulk=bulk, bulk_ids_field="productIds",
+        bulk_columns=products.BULK_ACTIONS, deletes=req.filter(F.col("kind") == "product_delete"))
+    return _with_kind(_cut(created_result), "product_create").unionByName(verdicts), {"products": table}
 
 
 def portfolio_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Project creations, patches and deletions."""
-    t = dict(tables)
-    parts = [_verdicts(_step(t, projects.project_create(t["projects"], api_requests, True)), "project_create",
-                       api_requests)]
-    decided = projects.decide_project_patches(t["projects"], api_requests)
-    _step(t, projects.project_update(t["projects"], api_requests, True))
-    parts.append(_verdicts(decided.select("seq", "accepted", "reason"), "project_patch", api_requests))
-    parts.append(_verdicts(_step(t, projects.project_delete(t["projects"], api_requests, True)), "project_delete",
-                           api_requests))
-    return _union(parts), t
+    """Project creations, patches and deletions in arrival order."""
+    from resinbook.plans.row_runs import ordered_row_run
+    req, opening = api_requests, tables["projects"]
+    created_result, created_tables = projects.project_create(opening, req, with_tables=True)
+    rows, ids = _created(created_result, created_tables, "projects")
+    patches = request_log.of_kind(req, "project_patch").withColumn("pre_reason", F.lit(None).cast("string"))
+    verdicts, table = ordered_row_run(
+        opening, projects.PROJECTS, created_rows=rows, created_ids=ids, patches=patches,
+        patch_columns=projects.PATCHABLE, patch_overrides={}, unknown_reason="unknown_project", bulk=None,
+        bulk_ids_field=None, bulk_columns={}, deletes=req.filter(F.col("kind") == "project_delete"))
+    return _with_kind(_cut(created_result), "project_create").unionByName(verdicts), {"projects": table}
 
 
 def gallery_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """Gallery item creations, patches, bulk actions and deletions."""
-    t = dict(tables)
-    parts = [_verdicts(_step(t, gallery.gallery_create(t["gallery_items"], api_requests, True)), "gallery_create",
-                       api_requests)]
-    patch_result, patch_tables = gallery.gallery_update(t["gallery_items"], api_requests, True)
-    rejects = patch_tables["rejects"]
-    _step(t, (patch_result, patch_tables))
-    patch_seqs = api_requests.filter(F.col("kind") == "gallery_patch").select("seq")
-    parts.append(_verdicts(patch_seqs.join(rejects, "seq", "left")
-                           .select("seq", F.col("reason").isNull().alias("accepted"), "reason"),
-                           "gallery_patch", api_requests))
-    decided = products.decide_bulk(api_requests, "gallery_bulk", "itemIds",
-                                   tuple(gallery.GALLERY_BULK_ACTIONS) + ("delete",))
-    _step(t, gallery.gallery_bulk_update(t["gallery_items"], api_requests, True))
-    parts.append(_verdicts(decided.select("seq", "accepted", "reason"), "gallery_bulk", api_requests))
-    parts.append(_verdicts(_step(t, gallery.gallery_delete(t["gallery_items"], api_requests, None, True)),
-                           "gallery_delete", api_requests))
-    return _union(parts), t
+    """Gallery item creations, patches, bulk actions and deletions in arrival order."""
+    from resinbook.functions.text import product_slug
+    from resinbook.plans.row_runs import ordered_row_run
+    from resinbook.sources.requests import field, has_key
+    req, opening = api_requests, tables["gallery_items"]
+    created_result, created_tables = gallery.gallery_create(opening, req, with_tables=True)
+    rows, ids = _created(created_result, created_tables, "gallery_items")
+    patches = request_log.of_kind(req, "gallery_patch").withColumn("pre_reason", F.lit(None).cast("string"))
+    bulk = products.decide_bulk(req, "gallery_bulk", "itemIds", tuple(gallery.GALLERY_BULK_ACTIONS) + ("delete",))
+    verdicts, table = ordered_row_run(
+        opening, gallery.GALLERY_ITEMS, created_rows=rows, created_ids=ids, patches=patches,
+        patch_columns=gallery.PATCHABLE,
+        patch_overrides={"slug": (product_slug(field("title")), has_key("title"))},
+        unknown_reason="unknown_item", bulk=bulk, bulk_ids_field="itemIds",
+        bulk_columns=gallery.GALLERY_BULK_ACTIONS, deletes=req.filter(F.col("kind") == "gallery_delete"))
+    return _with_kind(_cut(created_result), "gallery_create").unionByName(verdicts), {"gallery_items": table}
 
 
 def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:

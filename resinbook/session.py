@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every session running these jobs should carry.  UTC is the zone of
 #: all stored timestamps; AQE re-plans joins and splits skewed partitions.
@@ -33,3 +33,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder to use: the cluster's when configured; otherwise
+    (a local session) a fresh temporary folder, set on the session once."""
+    current = checkpoint_dir(spark)
+    if current:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
+        return current
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="run-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the checkpoint folder and returns a DataFrame reading
+    it back, so later steps that reuse it several times start from a short
+    plan and a lost executor recomputes from the checkpoint, not the lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
