@@ -157,18 +157,19 @@ def price_lines(lines: DataFrame, header_rate: Column) -> DataFrame:
     """Prices exploded request lines (column ``it``, position ``pos``).
 
     net = unit_price x quantity; tax = net x rate / 100 with the line's rate
-    when non-zero, else ``header_rate``; total = net + tax, rounded half-up.
+    when non-zero, else ``header_rate`` (no rate at all taxes nothing);
+    total = net + tax, rounded half-up.
     """
     qty = typed(F.col("it.quantity"), QTY)
     price = typed(F.col("it.unit_price"), MONEY)
     line_rate = typed(F.col("it.tax_rate"), RATE)
-    rate = F.coalesce(falsy_to_null(line_rate), header_rate)
+    rate = F.coalesce(falsy_to_null(line_rate), header_rate, F.lit(0))
     net = price * qty
     tax = net * rate / 100
     return lines.select(
         "*", qty.alias("quantity"), price.alias("unit_price"),
         F.coalesce(line_rate, F.lit(0)).cast(RATE).alias("tax_rate"),
-        money(tax).alias("tax_amount"), money(net + F.coalesce(tax, F.lit(0))).alias("total"))
+        money(tax).alias("tax_amount"), money(net + tax).alias("total"))
 
 
 def _line_rows(priced: DataFrame, keep_quotation_item: bool) -> list[Column]:

@@ -12,6 +12,12 @@ import pytest
 from resinbook import jobs
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def snapshot(request):
+    import os
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 def rows(sf, name):
     return pq.read_table(f"{sf}/{name}.parquet").to_pylist()
 
@@ -32,10 +38,10 @@ def spark_rows(spark, sf, name, key="seq"):
     return {r[key]: r.asDict() for r in getattr(jobs, name)(spark, sf).collect()}
 
 
-def test_invoice_mark_sent(spark, sf001):
-    inv = {r["id"]: dict(r) for r in rows(sf001, "invoices")}
+def test_invoice_mark_sent(spark, snapshot):
+    inv = {r["id"]: dict(r) for r in rows(snapshot, "invoices")}
     want = {}
-    for r in requests(sf001, "invoice_mark_sent"):
+    for r in requests(snapshot, "invoice_mark_sent"):
         i = inv.get(r["target_id"])
         if i is None:
             want[r["seq"]] = (False, "unknown_invoice", None)
@@ -44,17 +50,17 @@ def test_invoice_mark_sent(spark, sf001):
         else:
             i["status"] = "pending"
             want[r["seq"]] = (True, None, "pending")
-    got = {k: (v["accepted"], v["reason"], v["status"]) for k, v in spark_rows(spark, sf001, "invoice_mark_sent").items()}
+    got = {k: (v["accepted"], v["reason"], v["status"]) for k, v in spark_rows(spark, snapshot, "invoice_mark_sent").items()}
     assert got == want
 
 
-def test_invoice_delete_drafts(spark, sf001):
-    inv = {r["id"]: r for r in rows(sf001, "invoices")}
+def test_invoice_delete_drafts(spark, snapshot):
+    inv = {r["id"]: r for r in rows(snapshot, "invoices")}
     lines = {}
-    for r in rows(sf001, "invoice_items"):
+    for r in rows(snapshot, "invoice_items"):
         lines[r["invoice_id"]] = lines.get(r["invoice_id"], 0) + 1
     gone, want = set(), {}
-    for r in requests(sf001, "invoice_delete"):
+    for r in requests(snapshot, "invoice_delete"):
         t = r["target_id"]
         if t not in inv or t in gone:
             want[r["seq"]] = (False, "unknown_invoice", None)
@@ -64,14 +70,14 @@ def test_invoice_delete_drafts(spark, sf001):
             gone.add(t)
             want[r["seq"]] = (True, None, lines.get(t, 0))
     got = {k: (v["accepted"], v["reason"], v["lines_removed"])
-           for k, v in spark_rows(spark, sf001, "invoice_delete_drafts").items()}
+           for k, v in spark_rows(spark, snapshot, "invoice_delete_drafts").items()}
     assert got == want
 
 
-def test_invoice_mark_paid(spark, sf001):
-    inv = {r["id"]: dict(r) for r in rows(sf001, "invoices")}
+def test_invoice_mark_paid(spark, snapshot):
+    inv = {r["id"]: dict(r) for r in rows(snapshot, "invoices")}
     want = {}
-    for r in requests(sf001, "invoice_mark_paid"):
+    for r in requests(snapshot, "invoice_mark_paid"):
         b = body(r)
         if b is None:
             want[r["seq"]] = (False, "malformed_body", None, None)
@@ -84,17 +90,17 @@ def test_invoice_mark_paid(spark, sf001):
         want[r["seq"]] = (True, None, i["balance_due"], method)
         i["balance_due"] = Decimal("0.00")
     got = {k: (v["accepted"], v["reason"], v["payment_amount"], v["payment_method"])
-           for k, v in spark_rows(spark, sf001, "invoice_mark_paid").items()}
+           for k, v in spark_rows(spark, snapshot, "invoice_mark_paid").items()}
     assert got == want
 
 
 STATUSES = {"pending", "viewed", "processing", "converted", "expired", "cancelled"}
 
 
-def test_quotation_set_status(spark, sf001):
-    q = {r["id"]: dict(r) for r in rows(sf001, "quotations")}
+def test_quotation_set_status(spark, snapshot):
+    q = {r["id"]: dict(r) for r in rows(snapshot, "quotations")}
     want = {}
-    for r in requests(sf001, "quotation_status"):
+    for r in requests(snapshot, "quotation_status"):
         b = body(r)
         t = q.get(r["target_id"])
         if b is None:
@@ -109,14 +115,14 @@ def test_quotation_set_status(spark, sf001):
         want[r["seq"]] = (reason is None, reason, t["status"] if t else None,
                           reason is None and b.get("status") == "converted")
     got = {k: (v["accepted"], v["reason"], v["status"], v["notification_added"])
-           for k, v in spark_rows(spark, sf001, "quotation_set_status").items()}
+           for k, v in spark_rows(spark, snapshot, "quotation_set_status").items()}
     assert got == want
 
 
-def test_user_apply_changes(spark, sf001):
-    users = {r["id"]: dict(r) for r in rows(sf001, "admin_users")}
+def test_user_apply_changes(spark, snapshot):
+    users = {r["id"]: dict(r) for r in rows(snapshot, "admin_users")}
     want = {}
-    for r in requests(sf001, "user_update", "user_delete"):
+    for r in requests(snapshot, "user_update", "user_delete"):
         u = users.get(r["target_id"])
         if r["kind"] == "user_update":
             b = body(r)
@@ -140,7 +146,7 @@ def test_user_apply_changes(spark, sf001):
                 u = None
         want[r["seq"]] = (reason is None, reason, u["name"] if u else None, u["is_active"] if u else None)
     got = {k: (v["accepted"], v["reason"], v["name"], v["is_active"])
-           for k, v in spark_rows(spark, sf001, "user_apply_changes").items()}
+           for k, v in spark_rows(spark, snapshot, "user_apply_changes").items()}
     assert got == want
 
 
@@ -152,11 +158,11 @@ def product_slug(text):
     return re.sub(r"[\s-]+", "-", s)
 
 
-def test_product_create(spark, sf001):
-    taken = {r["slug"].lower() for r in rows(sf001, "products")}
-    next_id = max(r["id"] for r in rows(sf001, "products"))
+def test_product_create(spark, snapshot):
+    taken = {r["slug"].lower() for r in rows(snapshot, "products")}
+    next_id = max(r["id"] for r in rows(snapshot, "products"))
     want = {}
-    for r in requests(sf001, "product_create"):
+    for r in requests(snapshot, "product_create"):
         b = body(r)
         if b is None:
             want[r["seq"]] = (False, "malformed_body", None, None)
@@ -173,14 +179,14 @@ def test_product_create(spark, sf001):
         cat = b.get("category")
         sku = b.get("sku") or f"{(cat[:3].upper() if cat else 'PRD')}-{next_id % 1000000:06d}"
         want[r["seq"]] = (True, None, slug, sku)
-    got = {k: (v["accepted"], v["reason"], v["slug"], v["sku"]) for k, v in spark_rows(spark, sf001, "product_create").items()}
+    got = {k: (v["accepted"], v["reason"], v["slug"], v["sku"]) for k, v in spark_rows(spark, snapshot, "product_create").items()}
     assert got == want
 
 
-def test_quotation_intake_ids_and_amounts(spark, sf001):
-    next_id = max(r["id"] for r in rows(sf001, "quotations"))
+def test_quotation_intake_ids_and_amounts(spark, snapshot):
+    next_id = max(r["id"] for r in rows(snapshot, "quotations"))
     want = {}
-    for r in requests(sf001, "quotation_submit"):
+    for r in requests(snapshot, "quotation_submit"):
         b = body(r)
         if b is None:
             want[r["seq"]] = (False, "malformed_body", None, None)
@@ -197,7 +203,7 @@ def test_quotation_intake_ids_and_amounts(spark, sf001):
         total = None if total is None else Decimal(str(total)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         want[r["seq"]] = (True, None, f"QUO-{next_id:09d}", total)
     got = {k: (v["accepted"], v["reason"], v["quotation_id"], v["total"])
-           for k, v in spark_rows(spark, sf001, "quotation_intake").items()}
+           for k, v in spark_rows(spark, snapshot, "quotation_intake").items()}
     assert got == want
 
 
@@ -206,10 +212,10 @@ def test_quotation_intake_ids_and_amounts(spark, sf001):
                                                             "stock_status": "stock_status"}),
     ("gallery_bulk", "gallery_bulk_update", "itemIds", {"publish": "is_published", "feature": "is_featured"}),
 ])
-def test_bulk_updates(spark, sf001, kind, job, ids_field, actions):
+def test_bulk_updates(spark, snapshot, kind, job, ids_field, actions):
     table = "products" if kind == "product_bulk" else "gallery_items"
-    state = {r["id"]: dict(r, deleted=False) for r in rows(sf001, table)}
-    for r in requests(sf001, kind):
+    state = {r["id"]: dict(r, deleted=False) for r in rows(snapshot, table)}
+    for r in requests(snapshot, kind):
         b = body(r)
         if b is None or not b.get(ids_field) or b.get("action") not in set(actions) | {"delete"}:
             continue
@@ -229,5 +235,116 @@ def test_bulk_updates(spark, sf001, kind, job, ids_field, actions):
                 s[col] = v if col == "stock_status" else (None if v is None else bool(v))
     cols = list(actions.values()) + ["deleted"]
     want = {i: tuple(s[c] for c in cols) for i, s in state.items()}
-    got = {k: tuple(v[c] for c in cols) for k, v in spark_rows(spark, sf001, job, key="id").items()}
+    got = {k: tuple(v[c] for c in cols) for k, v in spark_rows(spark, snapshot, job, key="id").items()}
+    assert got == want
+
+
+def test_product_update(spark, snapshot):
+    products = {r["id"]: dict(r) for r in rows(snapshot, "products")}
+    opening = {i: p["slug"] for i, p in products.items()}
+    claims = {}
+    want = {}
+    for r in requests(snapshot, "product_patch"):
+        b = body(r)
+        p = products.get(r["target_id"])
+        if b is None:
+            want[r["seq"]] = (False, "malformed_body", p["name"] if p else None, p["slug"] if p else None)
+            continue
+        if p is None:
+            want[r["seq"]] = (False, "unknown_product", None, None)
+            continue
+        if b.get("seo_slug"):
+            new = b["seo_slug"]
+        elif "name" in b and b["name"] is not None:
+            new = product_slug(b["name"])
+        else:
+            new = p["slug"]
+        taken = new != p["slug"] and (
+            any(s.lower() == new.lower() for i, s in opening.items() if i != r["target_id"])
+            or claims.get(new.lower(), r["target_id"]) != r["target_id"])
+        if taken:
+            want[r["seq"]] = (False, "slug_taken", p["name"], p["slug"])
+            continue
+        claims.setdefault(new.lower(), r["target_id"])
+        if "name" in b:
+            p["name"] = b["name"]
+        p["slug"] = new
+        want[r["seq"]] = (True, None, p["name"], p["slug"])
+    got = {k: (v["accepted"], v["reason"], v["name"], v["slug"]) for k, v in spark_rows(spark, snapshot, "product_update").items()}
+    assert got == want
+
+
+def test_invoice_update_and_lines(spark, snapshot):
+    inv = {r["id"]: dict(r) for r in rows(snapshot, "invoices")}
+    want, lines = {}, {}
+    cents = Decimal("0.01")
+    for r in requests(snapshot, "invoice_patch"):
+        b = body(r)
+        i = inv.get(r["target_id"])
+        if b is None:
+            want[r["seq"]] = (False, "malformed_body", i["status"] if i else None, i["balance_due"] if i else None)
+            continue
+        if i is None:
+            want[r["seq"]] = (False, "unknown_invoice", None, None)
+            continue
+        if i["status"] == "paid":
+            want[r["seq"]] = (False, "paid_invoice", i["status"], i["balance_due"])
+            continue
+        rate_before = i["tax_rate"]
+        num = (lambda v: None if v is None else Decimal(str(v)).quantize(cents, ROUND_HALF_UP))
+        if "status" in b:
+            i["status"] = b["status"]
+        if "total" in b:
+            i["total"] = num(b["total"])
+        if "tax_rate" in b:
+            i["tax_rate"] = num(b["tax_rate"])
+        if "total" in b or "amount_paid" in b:
+            paid = num(b["amount_paid"]) if "amount_paid" in b else i["amount_paid"]
+            i["balance_due"] = None if i["total"] is None or paid is None else i["total"] - paid
+            if i["balance_due"] is not None and i["balance_due"] <= 0:
+                i["status"], i["payment_status"] = "paid", "paid"
+            elif paid is not None and paid > 0:
+                i["payment_status"] = "partial"
+        if b.get("status") == "paid":
+            i["payment_status"], i["balance_due"] = "paid", Decimal("0.00")
+        want[r["seq"]] = (True, None, i["status"], i["balance_due"])
+        if "items" in b:
+            total = Decimal("0")
+            for it in b["items"] or []:
+                net = num(it.get("unit_price")) * Decimal(str(it.get("quantity"))).quantize(cents, ROUND_HALF_UP)
+                rate = num(it.get("tax_rate")) or rate_before or Decimal(0)
+                total += (net + net * rate / 100).quantize(cents, ROUND_HALF_UP)
+            lines[r["seq"]] = (len(b["items"] or []), total)
+    got = {k: (v["accepted"], v["reason"], v["status"], v["balance_due"])
+           for k, v in spark_rows(spark, snapshot, "invoice_update").items()}
+    assert got == want
+    got_lines = {k: (v["line_count"], v["lines_total"]) for k, v in spark_rows(spark, snapshot, "invoice_replace_items").items()
+                 if v["accepted"]}
+    assert got_lines == lines
+
+
+def test_json_columns_decode(spark, snapshot):
+    def decode(text, kind):
+        if text is None or text.strip() == "":
+            return ([] if kind is list else {}), None
+        try:
+            v = json.loads(text)
+        except ValueError:
+            return None, text
+        if not isinstance(v, kind):
+            return None, text
+        text_of = (lambda x: x if isinstance(x, str) else json.dumps(x, separators=(",", ":")))
+        return ([text_of(x) for x in v] if kind is list else {k: text_of(x) for k, x in v.items()}), None
+
+    want = {}
+    for p in rows(snapshot, "products"):
+        out = []
+        for col, kind in (("features", list), ("applications", list), ("seo_keywords", list),
+                          ("technical_specs", dict)):
+            out.extend(decode(p[col], kind))
+        want[p["id"]] = tuple(out)
+    got = {}
+    for r in jobs.json_columns_decode(spark, snapshot).collect():
+        got[r.id] = (r.features, r.features_raw, r.applications, r.applications_raw, r.seo_keywords,
+                     r.seo_keywords_raw, r.technical_specs, r.technical_specs_raw)
     assert got == want
