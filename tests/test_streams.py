@@ -42,3 +42,30 @@ def test_stream_payments_equal_batch(spark, sf001, tmp_path):
     want = payments.payment_posting(req, inv)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(str(tmp_path / "work" / "known"))
+
+
+def test_stream_notifications_equal_batch_jobs(spark, sf001, tmp_path):
+    from resinbook.operators import quotations as q_ops
+    from resinbook.plans.quote_to_cash import quotation_convert
+
+    req = table_scan(spark, sf001, "api_requests")
+    quotes = table_scan(spark, sf001, "quotations")
+    notes = table_scan(spark, sf001, "quotation_notifications")
+    items = table_scan(spark, sf001, "quotation_items")
+    invoices = table_scan(spark, sf001, "invoices")
+    src = str(tmp_path / "requests")
+    _write_in_chunks(req, src, 3)
+    got = streams.stream_quotation_notifications(spark, src, quotes, notes, str(tmp_path / "work"))
+    new = q_ops.quotation_intake(req, quotes).filter("accepted").select(
+        "seq", F.col("id").alias("quotation_pk"), F.lit("new").alias("notification_type"))
+    viewed_ids = q_ops.quotation_open(quotes, notes, req).filter("notification_added").select("id")
+    first_view = (req.filter(F.col("kind") == "quotation_view").join(viewed_ids, req.target_id == viewed_ids.id)
+                  .groupBy("id").agg(F.min("seq").alias("seq"))
+                  .select("seq", F.col("id").alias("quotation_pk"), F.lit("viewed").alias("notification_type")))
+    status = q_ops.quotation_set_status(quotes, notes, req).filter("notification_added").select(
+        "seq", "quotation_pk", F.lit("converted").alias("notification_type"))
+    converts = quotation_convert(quotes, items, invoices, req).filter("accepted").select(
+        "seq", "quotation_pk", F.lit("converted").alias("notification_type"))
+    want = new.unionByName(first_view).unionByName(status).unionByName(converts)
+    mine = got.select("seq", "quotation_pk", "notification_type")
+    assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
