@@ -47,8 +47,8 @@ def user_import(users: DataFrame, api_requests: DataFrame, with_tables: bool = F
            .when(~_nonempty(field("username")), F.lit("missing_username"))
            .when(F.col("_taken").isNotNull(), F.lit("username_taken")))
     r = r.withColumn("_pre", pre).withColumn("_cand", F.col("_pre").isNull())
-    w = Window.partitionBy("_lu").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn("_first", F.when(F.col("_cand"), F.sum(F.col("_cand").cast("int")).over(w) == 1))
+    firsts = r.filter("_cand").groupBy("_lu").agg(F.min("seq").alias("_first_seq"))
+    r = r.join(firsts, "_lu", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
     r = r.withColumn("reason", F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("username_taken")))) \
         .withColumn("accepted", F.col("reason").isNull())
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(users)).select(
@@ -77,8 +77,8 @@ def decide_user_changes(users: DataFrame, api_requests: DataFrame) -> DataFrame:
     is_delete = F.col("kind") == "user_delete"
     self_delete = is_delete & (F.col("actor_id") == F.col("target_id"))
     removing = is_delete & F.col("_known").isNotNull() & ~F.coalesce(self_delete, F.lit(False))
-    w_all = Window.partitionBy("target_id")
-    r = r.withColumn("_del", F.min(F.when(removing, F.col("seq"))).over(w_all))
+    first_delete = r.filter(removing).groupBy("target_id").agg(F.min("seq").alias("_del"))
+    r = r.join(first_delete, "target_id", "left")
     gone = F.col("_known").isNull() | (F.col("_del").isNotNull() & (F.col("seq") > F.col("_del")))
     reason = (F.when(~is_delete & F.col("malformed"), F.lit("malformed_body"))
               .when(gone, F.lit("unknown_user"))

@@ -223,8 +223,8 @@ def gallery_create(items: DataFrame, api_requests: DataFrame, with_tables: bool
            .when(~_nonempty(field("title")), F.lit("missing_title"))
            .when(F.col("_taken").isNotNull(), F.lit("slug_taken")))
     r = r.withColumn("_pre", pre).withColumn("_cand", F.col("_pre").isNull())
-    w = Window.partitionBy("_ls").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    r = r.withColumn("_first", F.when(F.col("_cand"), F.sum(F.col("_cand").cast("int")).over(w) == 1))
+    firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
+    r = r.join(firsts, "_ls", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
     r = r.withColumn("reason", F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))) \
         .withColumn("accepted", F.col("reason").isNull())
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(items))

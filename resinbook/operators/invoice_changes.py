@@ -214,10 +214,10 @@ def invoice_delete_drafts(invoices: DataFrame, items: DataFrame, payments: DataF
     """Deletes draft invoices with their lines and payments; refuses others."""
     req = api_requests.filter(F.col("kind") == "invoice_delete")
     inv = invoices.select(F.col("id").alias("target_id"), F.col("status").alias("_status"))
-    w = Window.partitionBy("target_id").orderBy("seq")
-    r = req.join(inv, "target_id", "left").withColumn("_rank", F.row_number().over(w))
+    first = req.groupBy("target_id").agg(F.min("seq").alias("_first"))
+    r = req.join(inv, "target_id", "left").join(first, "target_id", "left")
     draft = F.col("_status") == "draft"
-    reason = (F.when(F.col("_status").isNull() | (draft & (F.col("_rank") > 1)), F.lit("unknown_invoice"))
+    reason = (F.when(F.col("_status").isNull() | (draft & (F.col("seq") > F.col("_first"))), F.lit("unknown_invoice"))
               .when(~draft, F.lit("not_draft")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     lc = items.groupBy(F.col("invoice_id").alias("target_id")).agg(F.count(F.lit(1)).alias("_l"))
@@ -239,13 +239,12 @@ def invoice_mark_sent(invoices: DataFrame, api_requests: DataFrame, with_tables:
     req = api_requests.filter(F.col("kind") == "invoice_mark_sent")
     inv = invoices.select(F.col("id").alias("target_id"), F.col("status").alias("_status"),
                           F.col("sent_at").alias("_sent"), F.lit(True).alias("_known"))
-    w = Window.partitionBy("target_id").orderBy("seq")
-    r = req.join(inv, "target_id", "left").withColumn("_rank", F.row_number().over(w)) \
-        .withColumn("_first_at", F.first("received_at").over(w.rowsBetween(Window.unboundedPreceding,
-                                                                               Window.unboundedFollowing)))
+    first = req.groupBy("target_id").agg(F.min_by(F.struct("seq", "received_at"), "seq").alias("_f"))
+    r = req.join(inv, "target_id", "left").join(first, "target_id", "left") \
+        .withColumn("_first_at", F.col("_f.received_at"))
     draft = F.lower(F.col("_status")) == "draft"
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_invoice"))
-              .when(~draft | (F.col("_rank") > 1), F.lit("not_draft")))
+              .when(~draft | (F.col("seq") > F.col("_f.seq")), F.lit("not_draft")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     result = r.select("seq", F.col("target_id").alias("invoice_id"), "accepted", "reason",
                       F.when(draft, F.lit("pending")).otherwise(F.col("_status")).alias("status"),
@@ -272,8 +271,9 @@ def invoice_mark_paid(invoices: DataFrame, payments: DataFrame, api_requests: Da
     reason = (F.when(F.col("malformed"), F.lit("malformed_body"))
               .when(F.col("_known").isNull(), F.lit("unknown_invoice")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    w = Window.partitionBy("target_id").orderBy(F.col("accepted").desc(), "seq")
-    r = r.withColumn("_rank", F.row_number().over(w))
+    first = r.filter("accepted").groupBy("target_id").agg(F.min("seq").alias("_first"))
+    r = r.join(first, "target_id", "left").withColumn(
+        "_rank", F.when(F.col("seq") == F.col("_first"), F.lit(1)).otherwise(F.lit(2)))
     method = field("payment_method")
     pay_date = F.coalesce(F.try_to_date(field("payment_date")), utc_date(F.col("received_at")))
     acc = F.col("accepted")

@@ -162,10 +162,9 @@ def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bo
            .when(~_nonempty(field("name")), F.lit("missing_name"))
            .when(F.col("_taken").isNotNull(), F.lit("slug_taken")))
     r = r.withColumn("_pre", pre)
-    w = Window.partitionBy("_ls").orderBy("seq")
     r = r.withColumn("_cand", F.col("_pre").isNull())
-    r = r.withColumn("_first", F.when(F.col("_cand"), F.sum(F.col("_cand").cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))) == 1)
+    firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
+    r = r.join(firsts, "_ls", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
     reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))
     r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(products))
@@ -232,10 +231,9 @@ def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> Data
     valid = ~F.col("malformed") & F.col("_known").isNotNull()
     own_opening = ci(F.col("_slug0")) == F.col("_ls")
     # Among valid claims of a slug nobody held at the start, the earliest wins.
-    claim_w = Window.partitionBy("_ls").orderBy("seq")
     unheld = F.col("_owners").isNull() & F.col("new_slug").isNotNull() & valid
-    r = r.withColumn("_claimer", F.first(F.when(unheld, F.col("target_id")), ignorenulls=True).over(
-        claim_w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    claimers = r.filter(unheld).groupBy("_ls").agg(F.min_by("target_id", "seq").alias("_claimer"))
+    r = r.join(claimers, "_ls", "left")
     taken = (F.col("new_slug").isNotNull() & (F.col("new_slug") != F.col("_slug0")) & (
         F.when(F.col("_owners").isNotNull(), ~own_opening | (F.col("_owners") > 1))
         .otherwise(F.col("_claimer") != F.col("target_id"))))

@@ -189,12 +189,12 @@ def quotation_set_status(quotations: DataFrame, notifications: DataFrame, api_re
 def first_claims(req: DataFrame, key: str, reason: str, exists: DataFrame) -> DataFrame:
     """Delete-style requests on ``key``: the first request for an existing row is
     accepted, later ones find the row gone; unknown rows are rejected."""
-    w = Window.partitionBy("target_id").orderBy("seq")
     known = exists.select(F.col(key).alias("target_id")).distinct().withColumn("_known", F.lit(True))
-    r = req.join(known, "target_id", "left").withColumn("_rank", F.row_number().over(w))
-    accepted = F.col("_known").isNotNull() & (F.col("_rank") == 1)
+    first = req.groupBy("target_id").agg(F.min("seq").alias("_first"))
+    r = req.join(known, "target_id", "left").join(first, "target_id", "left")
+    accepted = F.col("_known").isNotNull() & (F.col("seq") == F.col("_first"))
     return r.withColumn("accepted", accepted) \
-        .withColumn("reason", F.when(~accepted, F.lit(reason))).drop("_rank", "_known")
+        .withColumn("reason", F.when(~accepted, F.lit(reason))).drop("_first", "_known")
 
 
 def quotation_delete(quotations: DataFrame, items: DataFrame, notifications: DataFrame,

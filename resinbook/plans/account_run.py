@@ -39,7 +39,8 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
     is_delete = F.col("kind") == "user_delete"
     self_delete = is_delete & F.coalesce(F.col("actor_id") == F.col("target_id"), F.lit(False))
     removing = is_delete & exists & ~self_delete
-    r = r.withColumn("_del", F.min(F.when(removing, F.col("seq"))).over(Window.partitionBy("target_id")))
+    first_delete = r.filter(removing).groupBy("target_id").agg(F.min("seq").alias("_del"))
+    r = r.join(first_delete, "target_id", "left")
     gone = ~exists | (F.col("_del").isNotNull() & (F.col("seq") > F.col("_del")))
     reason = (F.when(~is_delete & F.col("malformed"), F.lit("malformed_body"))
               .when(gone, F.lit("unknown_user"))
