@@ -171,3 +171,19 @@ def ingest_and_publish(api_requests: DataFrame, target: str) -> str:
     tables = {f"requests_{k}": v for k, v in typed_requests(api_requests).items()}
     tables["quarantine"] = quarantine(api_requests)
     return write_tables(tables, target)
+
+
+def json_ingest(spark, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Reads newline-delimited JSON requests from ``path`` with a declared schema.
+
+    Returns (valid rows typed by ``schema``, rejected lines with the raw text
+    and the reason 'malformed_body').  Each line is parsed once with
+    ``from_json``; a line that is not a JSON object is rejected instead of
+    becoming a row of nulls.
+    """
+    lines = spark.read.text(path).withColumnRenamed("value", "raw")
+    parsed = lines.withColumn("ok", body_is_object(F.col("raw"))) \
+        .withColumn("doc", F.from_json("raw", schema))
+    valid = parsed.filter("ok").select("doc.*")
+    rejected = parsed.filter(~F.col("ok")).select("raw", F.lit("malformed_body").alias("reason"))
+    return valid, rejected

@@ -58,3 +58,12 @@ def test_failed_run_is_not_published(spark, tiny, tmp_path):
     with pytest.raises(Exception):
         write_tables({"admin_users": good, "broken": bad}, str(tmp_path))
     assert latest_published(str(tmp_path)) == first
+
+
+def test_json_ingest_splits_malformed_lines(spark, tmp_path):
+    # Request lines made up for the test; the third is cut off.
+    path = tmp_path / "requests.jsonl"
+    path.write_text('{"amount": 12.5, "payment_method": "card"}\n{"amount": "7"}\n{"amount": \n')
+    valid, rejected = request_log.json_ingest(spark, str(path), request_log.BODY_SCHEMAS["payment"])
+    assert sorted(r.amount for r in valid.collect()) == ["12.5", "7"]
+    assert [r.reason for r in rejected.collect()] == ["malformed_body"]
