@@ -18,6 +18,7 @@ from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.operators.changes import apply_patches
 from resinbook.operators.fold import fold_by_key
 from resinbook.operators.payments import missing
+from resinbook.session import materialize
 from resinbook.sources.requests import field, has_key, of_kind, typed
 from resinbook.sources.schemas import INVOICES, MONEY, QTY, RATE, SUM_MONEY
 
@@ -128,6 +129,8 @@ def invoice_update(invoices: DataFrame, api_requests: DataFrame, with_tables: bo
     """Invoice patches in arrival order; refuses paid invoices and recomputes
     balance and payment status the way the billing screen does."""
     decided = decide_patches(api_requests, invoices)
+    if with_tables:
+        decided = materialize(decided)
     result = decided.select("seq", "invoice_id", "accepted", "reason", "status", "payment_status", "total",
                             "amount_paid", "balance_due", "paid_date")
     if not with_tables:
@@ -280,7 +283,8 @@ def invoice_mark_paid(invoices: DataFrame, payments: DataFrame, api_requests: Da
     result = r.select(
         "seq", F.col("target_id").alias("invoice_id"), "accepted", "reason",
         F.when(acc, F.when(F.col("_rank") == 1, F.col("_bal")).otherwise(F.lit(0)).cast(MONEY)).alias("payment_amount"),
-        F.when(acc, F.when(method.isNotNull() & (method != ""), method).otherwise(F.lit("other"))).alias("payment_method"),
+        F.when(acc, F.when(method.isNotNull() & (method != ""), method).otherwise(F.lit("other")))
+        .alias("payment_method"),
         F.when(acc, pay_date).alias("paid_date"),
         F.col("actor_id"), F.col("received_at"), field("reference_number").alias("reference_number"))
     if not with_tables:
@@ -419,7 +423,8 @@ def link_quotations(quotations: DataFrame, new_invoices: DataFrame) -> DataFrame
     """A quotation cited by a new invoice becomes converted, with the time and
     the invoice id; the last invoice wins.  No notification is added."""
     cites = (new_invoices.filter(F.col("quotation_id").isNotNull()).groupBy(F.col("quotation_id").alias("id"))
-             .agg(F.max_by(F.struct(F.col("id").alias("inv"), F.col("created_at").alias("at")), F.col("seq")).alias("c")))
+             .agg(F.max_by(F.struct(F.col("id").alias("inv"), F.col("created_at").alias("at")), F.col("seq"))
+                  .alias("c")))
     return (quotations.join(cites, "id", "left").withColumns({
         "status": F.when(F.col("c").isNotNull(), F.lit("converted")).otherwise(F.col("status")),
         "converted_at": F.coalesce("c.at", "converted_at"),

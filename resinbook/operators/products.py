@@ -176,7 +176,8 @@ def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bo
     new = acc.select(
         "seq", "id", "slug", sku.alias("sku"),
         F.coalesce(_product_value("price"), F.lit(0)).cast(PRODUCTS["price"].dataType).alias("price"),
-        F.coalesce(F.when(_nonempty(field("stock_status")), field("stock_status")), F.lit("in_stock")).alias("stock_status"),
+        F.coalesce(F.when(_nonempty(field("stock_status")), field("stock_status")), F.lit("in_stock"))
+        .alias("stock_status"),
         F.coalesce(_product_value("is_published"), F.lit(False)).alias("is_published"),
         (~F.coalesce(_product_value("is_taxable") == F.lit(False), F.lit(False))).alias("is_taxable"),
         F.size(images).cast("int").alias("image_count"), "b", "received_at", images.alias("_images"))
@@ -220,7 +221,8 @@ def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> Data
     may always take back its own opening slug.
     """
     req = of_kind(api_requests, "product_patch")
-    opening = products.select(F.col("id").alias("target_id"), F.col("slug").alias("_slug0"), F.lit(True).alias("_known"))
+    opening = products.select(F.col("id").alias("target_id"), F.col("slug").alias("_slug0"),
+                              F.lit(True).alias("_known"))
     owners = (products.groupBy(ci(F.col("slug")).alias("_ls"))
               .agg(F.count(F.lit(1)).alias("_owners"), F.min("id").alias("_owner")))
     seo = field("seo_slug")
@@ -284,7 +286,8 @@ def product_replace_images(products: DataFrame, api_requests: DataFrame, with_ta
                          F.size("urls").cast("int").alias("image_count"))
     if not with_tables:
         return result
-    opening = products.select(F.col("id").alias("product_id"), decode_list_lenient(F.col("gallery_images")).alias("urls"))
+    opening = products.select(F.col("id").alias("product_id"),
+                              decode_list_lenient(F.col("gallery_images")).alias("urls"))
     kept = opening.join(last.select("product_id"), "product_id", "left_anti")
     images = kept.unionByName(last).select("product_id", F.posexplode("urls").alias("sort_order", "image_url"))
     return result, {"product_images": images.withColumn("sort_order", F.col("sort_order").cast("int"))}

@@ -207,7 +207,8 @@ def payment_unknown_stream(requests: DataFrame, invoices: DataFrame) -> DataFram
     prepared = payment_requests(requests, invoices)
     return prepared.filter(~F.col("known")).select(
         "seq", "invoice_id", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
-        (F.col("amount") * 100).cast("long").alias("amount_cents"), F.lit(None).cast("long").alias("balance_after_cents"))
+        (F.col("amount") * 100).cast("long").alias("amount_cents"),
+        F.lit(None).cast("long").alias("balance_after_cents"))
 
 
 def stream_payments(spark: SparkSession, requests_source: str, invoices: DataFrame, work: str,
@@ -264,7 +265,8 @@ def notification_batch(batch: DataFrame, quotations: DataFrame, notifications: D
     converts = batch.filter(F.col("kind") == "quotation_convert").join(known, "target_id", "left_semi")
     status = of_kind(batch, "quotation_status").filter(~F.col("malformed") & (field("status") == "converted")) \
         .join(known, "target_id", "left_semi")
-    conv = converts.select("seq", "target_id", "received_at").unionByName(status.select("seq", "target_id", "received_at"))
+    conv = converts.select("seq", "target_id", "received_at").unionByName(
+        status.select("seq", "target_id", "received_at"))
     conv = conv.select("seq", F.col("target_id").alias("quotation_pk"), F.lit("converted").alias("notification_type"),
                        "received_at")
     return (new.unionByName(views).unionByName(conv)

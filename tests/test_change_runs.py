@@ -93,4 +93,5 @@ def test_account_run_login_sees_deactivation(spark):
     final = {r.username: r for r in tables["admin_users"].collect()}
     assert set(final) == {"ana", "cy"}
     assert final["ana"].last_login == datetime(2025, 1, 2) and final["ana"].is_active is False
-    assert final["cy"].id == 3 and final["cy"].name == "Administrator" and final["cy"].last_login == datetime(2025, 1, 6)
+    assert final["cy"].id == 3 and final["cy"].name == "Administrator"
+    assert final["cy"].last_login == datetime(2025, 1, 6)

@@ -50,7 +50,8 @@ def test_invoice_mark_sent(spark, snapshot):
         else:
             i["status"] = "pending"
             want[r["seq"]] = (True, None, "pending")
-    got = {k: (v["accepted"], v["reason"], v["status"]) for k, v in spark_rows(spark, snapshot, "invoice_mark_sent").items()}
+    got = {k: (v["accepted"], v["reason"], v["status"])
+           for k, v in spark_rows(spark, snapshot, "invoice_mark_sent").items()}
     assert got == want
 
 
@@ -70,6 +71,7 @@ def test_invoice_delete_drafts(spark, snapshot):
             gone.add(t)
             want[r["seq"]] = (True, None, lines.get(t, 0))
     got = {k: (v["accepted"], v["reason"], v["lines_removed"])
+          
            for k, v in spark_rows(spark, snapshot, "invoice_delete_drafts").items()}
     assert got == want
 
@@ -90,6 +92,7 @@ def test_invoice_mark_paid(spark, snapshot):
         want[r["seq"]] = (True, None, i["balance_due"], method)
         i["balance_due"] = Decimal("0.00")
     got = {k: (v["accepted"], v["reason"], v["payment_amount"], v["payment_method"])
+          
            for k, v in spark_rows(spark, snapshot, "invoice_mark_paid").items()}
     assert got == want
 
@@ -115,6 +118,7 @@ def test_quotation_set_status(spark, snapshot):
         want[r["seq"]] = (reason is None, reason, t["status"] if t else None,
                           reason is None and b.get("status") == "converted")
     got = {k: (v["accepted"], v["reason"], v["status"], v["notification_added"])
+          
            for k, v in spark_rows(spark, snapshot, "quotation_set_status").items()}
     assert got == want
 
@@ -146,6 +150,7 @@ def test_user_apply_changes(spark, snapshot):
                 u = None
         want[r["seq"]] = (reason is None, reason, u["name"] if u else None, u["is_active"] if u else None)
     got = {k: (v["accepted"], v["reason"], v["name"], v["is_active"])
+          
            for k, v in spark_rows(spark, snapshot, "user_apply_changes").items()}
     assert got == want
 
@@ -179,7 +184,8 @@ def test_product_create(spark, snapshot):
         cat = b.get("category")
         sku = b.get("sku") or f"{(cat[:3].upper() if cat else 'PRD')}-{next_id % 1000000:06d}"
         want[r["seq"]] = (True, None, slug, sku)
-    got = {k: (v["accepted"], v["reason"], v["slug"], v["sku"]) for k, v in spark_rows(spark, snapshot, "product_create").items()}
+    got = {k: (v["accepted"], v["reason"], v["slug"], v["sku"])
+           for k, v in spark_rows(spark, snapshot, "product_create").items()}
     assert got == want
 
 
@@ -203,6 +209,7 @@ def test_quotation_intake_ids_and_amounts(spark, snapshot):
         total = None if total is None else Decimal(str(total)).quantize(Decimal("0.01"), ROUND_HALF_UP)
         want[r["seq"]] = (True, None, f"QUO-{next_id:09d}", total)
     got = {k: (v["accepted"], v["reason"], v["quotation_id"], v["total"])
+          
            for k, v in spark_rows(spark, snapshot, "quotation_intake").items()}
     assert got == want
 
@@ -270,7 +277,8 @@ def test_product_update(spark, snapshot):
             p["name"] = b["name"]
         p["slug"] = new
         want[r["seq"]] = (True, None, p["name"], p["slug"])
-    got = {k: (v["accepted"], v["reason"], v["name"], v["slug"]) for k, v in spark_rows(spark, snapshot, "product_update").items()}
+    got = {k: (v["accepted"], v["reason"], v["name"], v["slug"])
+           for k, v in spark_rows(spark, snapshot, "product_update").items()}
     assert got == want
 
 
@@ -316,9 +324,11 @@ def test_invoice_update_and_lines(spark, snapshot):
                 total += (net + net * rate / 100).quantize(cents, ROUND_HALF_UP)
             lines[r["seq"]] = (len(b["items"] or []), total)
     got = {k: (v["accepted"], v["reason"], v["status"], v["balance_due"])
+          
            for k, v in spark_rows(spark, snapshot, "invoice_update").items()}
     assert got == want
-    got_lines = {k: (v["line_count"], v["lines_total"]) for k, v in spark_rows(spark, snapshot, "invoice_replace_items").items()
+    got_lines = {k: (v["line_count"], v["lines_total"])
+                 for k, v in spark_rows(spark, snapshot, "invoice_replace_items").items()
                  if v["accepted"]}
     assert got_lines == lines
 
