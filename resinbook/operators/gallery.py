@@ -165,10 +165,8 @@ def gallery_recent(items: DataFrame, k: int = 5) -> DataFrame:
 def gallery_dashboard(items: DataFrame, k: int = 5) -> DataFrame:
     """The gallery dashboard in one row: engagement measures and the newest published items."""
     recent = gallery_recent(items, k).agg(
-        F.collect_list(F.struct("created_at", "id", "title", "slug", "type")).alias("recent"))
-    one = F.lit(1).alias("_one")
-    return (gallery_stats(items).select("*", one).join(recent.select("*", one), "_one").drop("_one")
-            .withColumn("recent", F.reverse(F.array_sort("recent"))))
+        F.reverse(F.array_sort(F.collect_list(F.struct("created_at", "id", "title", "slug", "type")))))
+    return gallery_stats(items).select("*", recent.scalar().alias("recent"))
 
 
 def gallery_by_project(items: DataFrame, project_keys: DataFrame) -> DataFrame:

@@ -225,12 +225,10 @@ def receivables_dashboard(invoices: DataFrame, as_of=None, months: int = 6, k: i
     volume and the top customers, all over one snapshot and one as_of."""
     stats = invoice_stats(invoices, as_of)
     monthly = invoice_monthly(invoices, as_of, months).agg(
-        F.array_sort(F.collect_list(F.struct("month", "count", "total"))).alias("monthly"))
-    top = top_customers(invoices, k).agg(
-        F.collect_list(F.struct("customer_name", "customer_email", "invoice_count", "total_spent"))
-        .alias("top_customers"))
-    one = F.lit(1).alias("_one")
-    return (stats.select("*", one).join(monthly.select("*", one), "_one")
-            .join(top.select("*", one), "_one").drop("_one")
-            .withColumn("monthly", F.reverse("monthly")))
+        F.reverse(F.array_sort(F.collect_list(F.struct("month", "count", "total")))))
+    by_spend = (lambda a, b: F.when(a["total_spent"] > b["total_spent"], -1)
+                .when(a["total_spent"] < b["total_spent"], 1).otherwise(0))
+    top = top_customers(invoices, k).agg(F.array_sort(
+        F.collect_list(F.struct("customer_name", "customer_email", "invoice_count", "total_spent")), by_spend))
+    return stats.select("*", monthly.scalar().alias("monthly"), top.scalar().alias("top_customers"))
 

@@ -129,16 +129,12 @@ def product_recent(products: DataFrame, k: int = 5) -> DataFrame:
 def product_dashboard(products: DataFrame, k: int = 5) -> DataFrame:
     """The catalog dashboard in one row: overall measures, the per-category
     summary and the recent products, over one snapshot."""
-    cats = product_category_stats(products).agg(
-        F.collect_list(F.struct("count", "category", "avg_price", "total_stock")).alias("categories"))
-    recent = product_recent(products, k).agg(
-        F.collect_list(F.struct("created_at", "id", "name", "slug", "price", "is_published")).alias("recent"))
-    one = F.lit(1).alias("_one")
-    return (product_stats(products).select("*", one).join(cats.select("*", one), "_one")
-            .join(recent.select("*", one), "_one").drop("_one")
-            .withColumn("categories", F.array_sort("categories", lambda a, b: F.when(a["count"] > b["count"], -1)
-                                                  .when(a["count"] < b["count"], 1).otherwise(0)))
-            .withColumn("recent", F.reverse(F.array_sort("recent"))))
+    by_count = (lambda a, b: F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1).otherwise(0))
+    cats = product_category_stats(products).agg(F.array_sort(
+        F.collect_list(F.struct("count", "category", "avg_price", "total_stock")), by_count))
+    recent = product_recent(products, k).agg(F.reverse(F.array_sort(
+        F.collect_list(F.struct("created_at", "id", "name", "slug", "price", "is_published")))))
+    return product_stats(products).select("*", cats.scalar().alias("categories"), recent.scalar().alias("recent"))
 
 
 # Catalog changes --------------------------------------------------------------

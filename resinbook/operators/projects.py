@@ -98,12 +98,10 @@ def project_category_counts(projects: DataFrame) -> DataFrame:
 
 def project_dashboard(projects: DataFrame) -> DataFrame:
     """The portfolio dashboard in one row: overall measures and per-category counts."""
+    by_count = (lambda a, b: F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1).otherwise(0))
     cats = project_category_counts(projects).agg(
-        F.collect_list(F.struct("category", "count")).alias("categories"))
-    one = F.lit(1).alias("_one")
-    return (project_stats(projects).select("*", one).join(cats.select("*", one), "_one").drop("_one")
-            .withColumn("categories", F.array_sort("categories", lambda a, b: F.when(a["count"] > b["count"], -1)
-                                                  .when(a["count"] < b["count"], 1).otherwise(0))))
+        F.array_sort(F.collect_list(F.struct("category", "count")), by_count))
+    return project_stats(projects).select("*", cats.scalar().alias("categories"))
 
 
 def _nonempty(c: Column) -> Column:
