@@ -67,3 +67,10 @@ def test_json_ingest_splits_malformed_lines(spark, tmp_path):
     valid, rejected = request_log.json_ingest(spark, str(path), request_log.BODY_SCHEMAS["payment"])
     assert sorted(r.amount for r in valid.collect()) == ["12.5", "7"]
     assert [r.reason for r in rejected.collect()] == ["malformed_body"]
+
+
+def test_command_line_runs_a_job(spark, tiny, tmp_path):
+    from resinbook.__main__ import main
+    out = tmp_path / "top"
+    assert main(["top_customers", tiny, "--out", str(out)], spark=spark) == 0
+    assert spark.read.parquet(str(out)).columns == ["customer_name", "customer_email", "invoice_count", "total_spent"]
