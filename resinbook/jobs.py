@@ -443,10 +443,10 @@ def stream_quotation_notifications(spark: SparkSession, root: str) -> DataFrame:
 def _change_run(spark: SparkSession, root: str, name: str, target: str | None) -> DataFrame:
     from resinbook.plans import change_runs
     tables = change_runs.load_area(spark, root, change_runs.AREA_TABLES[name])
-    verdicts, new_tables = getattr(change_runs, name)(tables, table_scan(spark, root, "api_requests"))
+    decisions, new_tables = getattr(change_runs, name)(tables, table_scan(spark, root, "api_requests"))
     if target is not None:
         write_tables(new_tables, target)
-    return verdicts
+    return decisions
 
 
 def invoice_change_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -66,7 +66,7 @@ def user_import(users: DataFrame, api_requests: DataFrame, with_tables: bool = F
 
 
 def decide_user_changes(users: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Updates and deletions in arrival order with their verdicts.
+    """Updates and deletions in arrival order with their decisions.
 
     The first delete of an existing account by someone else removes it; every
     later request for that account finds it gone.

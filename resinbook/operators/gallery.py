@@ -248,7 +248,7 @@ PATCHABLE = [f.name for f in GALLERY_ITEMS.fields if f.name not in ("id", "creat
 
 
 def decide_gallery_patches(items: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Gallery patches with their verdict: malformed bodies and unknown items are refused."""
+    """Gallery patches with their decision: malformed bodies and unknown items are refused."""
     req = of_kind(api_requests, "gallery_patch")
     known = items.select(F.col("id").alias("target_id"), F.lit(True).alias("_known"))
     r = req.join(known, "target_id", "left")

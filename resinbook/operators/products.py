@@ -210,7 +210,7 @@ def field_names_of(kind: str) -> set[str]:
 
 
 def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Product patches with their verdict and requested slug.
+    """Product patches with their decision and requested slug.
 
     A new slug is refused when another product held it in the opening
     snapshot, or when another product claimed it first in this run; a product

@@ -22,7 +22,7 @@ UPDATE_TYPE = "struct<name:string,email:string,role:string,is_active:boolean>"
 
 
 def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
-    """All account requests in arrival order; returns one verdict per request
+    """All account requests in arrival order; returns one decision per request
     and the new accounts table."""
     users = tables["admin_users"]
     registered, reg_tables = accounts.user_import(users, api_requests, with_tables=True)
@@ -80,14 +80,14 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
         F.lit(True).alias("_hit"))
 
     login_state = events.filter(F.col("_e") == "login").select("seq", "_deleted", "_active")
-    login_verdicts = lg.join(login_state, "seq", "left").select(
+    login_decisions = lg.join(login_state, "seq", "left").select(
         "seq", "kind",
         F.when(F.col("malformed"), F.lit("malformed_body"))
         .when(F.col("target_id").isNull() | F.coalesce("_deleted", F.lit(False)), F.lit("unknown_user"))
         .when(~F.coalesce("_active", F.lit(False)), F.lit("inactive_user")).alias("reason"))
-    login_verdicts = login_verdicts.withColumn("accepted", F.col("reason").isNull())
-    verdicts = (registered.select("seq", F.lit("user_register").alias("kind"), "accepted", "reason")
-                .unionByName(r.select("seq", "kind", "accepted", "reason")).unionByName(login_verdicts))
+    login_decisions = login_decisions.withColumn("accepted", F.col("reason").isNull())
+    decisions = (registered.select("seq", F.lit("user_register").alias("kind"), "accepted", "reason")
+                .unionByName(r.select("seq", "kind", "accepted", "reason")).unionByName(login_decisions))
 
     last_update = (r.filter(F.col("accepted") & ~is_delete).groupBy(F.col("target_id").alias("id"))
                    .agg(F.max_by(F.struct(update.alias("u"), F.col("received_at").alias("at")), F.col("seq"))
@@ -100,5 +100,5 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
              .withColumn("updated_at", F.coalesce("l.at", "updated_at"))
              .withColumn("last_login", F.when(F.col("_hit").isNotNull(), F.col("_ll")).otherwise(F.col("last_login")))
              .select(*users.columns))
-    return verdicts, {"admin_users": final}
+    return decisions, {"admin_users": final}
 

@@ -2,7 +2,7 @@
 tables, and the report of refused requests over the whole request log.
 
 A change run chains the area's change jobs, each reading the tables left by
-the previous one, and returns one verdict row per request
+the previous one, and returns one decision row per request
 (seq, kind, accepted, reason).  Between steps the intermediate tables are
 checkpointed into the cluster's checkpoint folder so the lineage stays short
 and a lost executor recomputes one step, not the whole chain.
@@ -19,7 +19,7 @@ from resinbook.plans import quote_to_cash
 from resinbook.session import materialize
 from resinbook.sources import requests as request_log
 
-VERDICT_COLUMNS = ["seq", "kind", "accepted", "reason"]
+DECISION_COLUMNS = ["seq", "kind", "accepted", "reason"]
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -27,15 +27,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def _verdicts(result: DataFrame, kind: str | None, api_requests: DataFrame) -> DataFrame:
+def _decisions(result: DataFrame, kind: str | None, api_requests: DataFrame) -> DataFrame:
     cols = result.columns
     accepted = F.col("accepted") if "accepted" in cols else F.lit(True)
     reason = F.col("reason") if "reason" in cols else F.lit(None).cast("string")
     out = result.select("seq", accepted.alias("accepted"), reason.alias("reason"))
     if kind is not None and "kind" not in cols:
-        return out.withColumn("kind", F.lit(kind)).select(*VERDICT_COLUMNS)
+        return out.withColumn("kind", F.lit(kind)).select(*DECISION_COLUMNS)
     kinds = api_requests.select("seq", "kind")
-    return out.join(kinds, "seq").select(*VERDICT_COLUMNS)
+    return out.join(kinds, "seq").select(*DECISION_COLUMNS)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -88,12 +88,12 @@ def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
                    .drop("reason", "accepted"))
     patchable = [f.name for f in products.PRODUCTS.fields if f.name not in ("id", "created_at", "updated_at")]
     bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))
-    verdicts, table = ordered_row_run(
+    decisions, table = ordered_row_run(
         opening, products.PRODUCTS, created_rows=rows, created_ids=ids, patches=patches, patch_columns=patchable,
         patch_overrides={"slug": (F.col("new_slug"), F.col("new_slug").isNotNull())},
         unknown_reason="unknown_product", bulk=bulk, bulk_ids_field="productIds",
         bulk_columns=products.BULK_ACTIONS, deletes=req.filter(F.col("kind") == "product_delete"))
-    return _with_kind(_cut(created_result), "product_create").unionByName(verdicts), {"products": table}
+    return _with_kind(_cut(created_result), "product_create").unionByName(decisions), {"products": table}
 
 
 def portfolio_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
@@ -103,11 +103,11 @@ def portfolio_change_run(tables: dict[str, DataFrame], api_requests: DataFrame)
     created_result, created_tables = projects.project_create(opening, req, with_tables=True)
     rows, ids = _created(created_result, created_tables, "projects")
     patches = request_log.of_kind(req, "project_patch").withColumn("pre_reason", F.lit(None).cast("string"))
-    verdicts, table = ordered_row_run(
+    decisions, table = ordered_row_run(
         opening, projects.PROJECTS, created_rows=rows, created_ids=ids, patches=patches,
         patch_columns=projects.PATCHABLE, patch_overrides={}, unknown_reason="unknown_project", bulk=None,
         bulk_ids_field=None, bulk_columns={}, deletes=req.filter(F.col("kind") == "project_delete"))
-    return _with_kind(_cut(created_result), "project_create").unionByName(verdicts), {"projects": table}
+    return _with_kind(_cut(created_result), "project_create").unionByName(decisions), {"projects": table}
 
 
 def gallery_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
@@ -120,13 +120,13 @@ def gallery_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
     rows, ids = _created(created_result, created_tables, "gallery_items")
     patches = request_log.of_kind(req, "gallery_patch").withColumn("pre_reason", F.lit(None).cast("string"))
     bulk = products.decide_bulk(req, "gallery_bulk", "itemIds", tuple(gallery.GALLERY_BULK_ACTIONS) + ("delete",))
-    verdicts, table = ordered_row_run(
+    decisions, table = ordered_row_run(
         opening, gallery.GALLERY_ITEMS, created_rows=rows, created_ids=ids, patches=patches,
         patch_columns=gallery.PATCHABLE,
         patch_overrides={"slug": (product_slug(field("title")), has_key("title"))},
         unknown_reason="unknown_item", bulk=bulk, bulk_ids_field="itemIds",
         bulk_columns=gallery.GALLERY_BULK_ACTIONS, deletes=req.filter(F.col("kind") == "gallery_delete"))
-    return _with_kind(_cut(created_result), "gallery_create").unionByName(verdicts), {"gallery_items": table}
+    return _with_kind(_cut(created_result), "gallery_create").unionByName(decisions), {"gallery_items": table}
 
 
 def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
@@ -138,7 +138,7 @@ def account_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
 def request_rejects_report(tables: dict[str, DataFrame], api_requests: DataFrame) -> DataFrame:
     """Refused requests per (kind, reason) over the whole request log.
 
-    The verdicts come from the ingest check and from every change job that
+    The decisions come from the ingest check and from every change job that
     reports a reason, each job run on its own over the opening tables, so a
     request counts once per reason however many jobs refuse it for it.
     """

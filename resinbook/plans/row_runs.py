@@ -33,7 +33,7 @@ def ordered_row_run(table: DataFrame, schema: T.StructType, *, created_rows: Dat
                     patches: DataFrame, patch_columns: list[str], patch_overrides: dict[str, tuple[Column, Column]],
                     unknown_reason: str, bulk: DataFrame | None, bulk_ids_field: str | None,
                     bulk_columns: dict[str, str], deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Returns (verdicts of patches and deletes plus bulk, new table).
+    """Returns (decisions of patches and deletes plus bulk, new table).
 
     ``created_rows`` are new rows in table layout; ``created_ids`` maps their
     ``id`` to the creating ``seq``.  ``patches`` are parsed patch requests with
@@ -73,9 +73,9 @@ def ordered_row_run(table: DataFrame, schema: T.StructType, *, created_rows: Dat
     d = deletes.join(born, "target_id", "left").join(first_delete, "target_id", "left")
     d = d.withColumn("accepted", F.coalesce(F.col("seq") == F.col("_del"), F.lit(False))) \
         .withColumn("reason", F.when(~F.col("accepted"), F.lit(unknown_reason)))
-    verdict_parts = [p.select("seq", "kind", "accepted", "reason"), d.select("seq", "kind", "accepted", "reason")]
+    decision_parts = [p.select("seq", "kind", "accepted", "reason"), d.select("seq", "kind", "accepted", "reason")]
     if bulk is not None:
-        verdict_parts.append(bulk.select("seq", "kind", "accepted", "reason"))
+        decision_parts.append(bulk.select("seq", "kind", "accepted", "reason"))
 
     # One log of column writes: (target, seq, column, value as text).
     writes = []
@@ -109,4 +109,4 @@ def ordered_row_run(table: DataFrame, schema: T.StructType, *, created_rows: Dat
         else:
             c = F.col(f.name)
         cols.append(c.cast(f.dataType).alias(f.name))
-    return _union(verdict_parts), out.select(*cols)
+    return _union(decision_parts), out.select(*cols)

@@ -142,8 +142,8 @@ def request_log_ingest(api_requests: DataFrame) -> DataFrame:
 
 def typed_requests(api_requests: DataFrame) -> dict[str, DataFrame]:
     """One typed table per kind with its body columns flattened, valid rows only."""
-    verdict = request_log_ingest(api_requests).select("seq", "valid")
-    checked = api_requests.join(verdict, "seq").filter("valid").drop("valid")
+    decision = request_log_ingest(api_requests).select("seq", "valid")
+    checked = api_requests.join(decision, "seq").filter("valid").drop("valid")
     out = {}
     for kind in KNOWN_KINDS:
         df = checked.filter(F.col("kind") == kind)
@@ -161,8 +161,8 @@ def typed_requests(api_requests: DataFrame) -> dict[str, DataFrame]:
 
 def quarantine(api_requests: DataFrame) -> DataFrame:
     """Invalid request rows with their raw body and the reason."""
-    verdict = request_log_ingest(api_requests).filter(~F.col("valid")).select("seq", "reason")
-    return api_requests.join(verdict, "seq")
+    decision = request_log_ingest(api_requests).filter(~F.col("valid")).select("seq", "reason")
+    return api_requests.join(decision, "seq")
 
 
 def ingest_and_publish(api_requests: DataFrame, target: str) -> str:

@@ -51,8 +51,8 @@ def test_invoice_run_interleaves_kinds(spark, invoice_tables):
         (5, "invoice_delete", 2, 1, None),
         (6, "invoice_view", 2, 1, None),
     ])
-    verdicts, tables = invoice_change_run(invoice_tables, req)
-    v = {r.seq: (r.accepted, r.reason) for r in verdicts.collect()}
+    decisions, tables = invoice_change_run(invoice_tables, req)
+    v = {r.seq: (r.accepted, r.reason) for r in decisions.collect()}
     assert v == {1: (True, None), 2: (False, "not_draft"), 3: (True, None), 4: (True, None), 5: (True, None),
                  6: (False, "unknown_invoice")}
     inv = {r.id: r for r in tables["invoices"].collect()}
@@ -86,8 +86,8 @@ def test_account_run_login_sees_deactivation(spark):
         (7, "user_delete", 2, 1, None),
         (8, "login", None, None, '{"username": "bo", "succeeded": true}'),
     ])
-    verdicts, tables = account_change_run({"admin_users": users}, req)
-    v = {r.seq: (r.accepted, r.reason) for r in verdicts.collect()}
+    decisions, tables = account_change_run({"admin_users": users}, req)
+    v = {r.seq: (r.accepted, r.reason) for r in decisions.collect()}
     assert v[3] == (False, "inactive_user") and v[6] == (False, "self_delete") and v[7] == (True, None)
     assert v[8] == (False, "unknown_user") and v[1] == (True, None) and v[5] == (True, None)
     final = {r.username: r for r in tables["admin_users"].collect()}
