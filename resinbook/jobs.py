@@ -381,10 +381,18 @@ def typed_snapshot_load(spark: SparkSession, root: str, target: str | None = Non
     return _typed_snapshot_load(spark, root, target)
 
 
-def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+def foreign_key_check(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     names = ["invoice_items", "invoice_payments", "quotation_items", "quotation_notifications", "gallery_items",
              "invoices", "quotations", "projects"]
-    return maintenance.foreign_key_check(dict(zip(names, load(spark, root, *names))))
+    tables = dict(zip(names, load(spark, root, *names)))
+    if target is not None:
+        split = {}
+        for child, key, parent, allow_null in maintenance.LINKS:
+            kept, rejected = maintenance.split_by_parent(tables[child], key, tables[parent], allow_null)
+            split[child] = kept
+            split[f"{child}_rejected"] = rejected
+        write_tables(split, target)
+    return maintenance.foreign_key_check(tables)
 
 
 # Streams ---------------------------------------------------------------------------------------------

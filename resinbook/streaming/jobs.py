@@ -145,7 +145,10 @@ def stream_gallery_likes(spark: SparkSession, events_source: str, items: DataFra
                            pattern: str | None = None) -> DataFrame:
     events = read_stream(spark, schemas.GALLERY_EVENTS, events_source, pattern)
     run(_update(like_pair_stream(events)), os.path.join(work, "checkpoint"), os.path.join(work, "out"))
-    return gallery_likes_result(items, read_batches(spark, os.path.join(work, "out"), PAIRS_SCHEMA))
+    changes = read_batches(spark, os.path.join(work, "out"), PAIRS_SCHEMA)
+    # The current like state as a table: one row per (item, visitor) that likes the item.
+    liked_pairs_table(items, changes).write.mode("overwrite").parquet(os.path.join(work, "liked_pairs"))
+    return gallery_likes_result(items, changes)
 
 
 # Payments -----------------------------------------------------------------------

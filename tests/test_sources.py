@@ -74,3 +74,15 @@ def test_command_line_runs_a_job(spark, tiny, tmp_path):
     out = tmp_path / "top"
     assert main(["top_customers", tiny, "--out", str(out)], spark=spark) == 0
     assert spark.read.parquet(str(out)).columns == ["customer_name", "customer_email", "invoice_count", "total_spent"]
+
+
+def test_foreign_key_split_keeps_every_row(spark, tiny, tmp_path):
+    from resinbook import jobs
+    from resinbook.sources.sinks import latest_published
+    rejected = jobs.foreign_key_check(spark, tiny, target=str(tmp_path))
+    run = latest_published(str(tmp_path))
+    for child in ("invoice_items", "invoice_payments", "quotation_items", "quotation_notifications", "gallery_items"):
+        kept = spark.read.parquet(os.path.join(run, f"{child}.parquet")).count()
+        bad = spark.read.parquet(os.path.join(run, f"{child}_rejected.parquet")).count()
+        assert kept + bad == table_scan(spark, tiny, child).count()
+        assert bad == rejected.filter(rejected.child_table == child).count()
