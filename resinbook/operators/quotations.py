@@ -234,21 +234,23 @@ def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables
               .when(~_nonempty(cust["name"]) | ~_nonempty(cust["email"]), F.lit("missing_customer"))
               .when(items.isNull() | (F.size(items) == 0), F.lit("no_items")))
     r = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(quotations))
-    acc = acc.select(
-        "seq", "id", "b", "received_at",
-        F.format_string("QUO-%09d", F.col("id")).alias("quotation_id"),
-        cust["name"].alias("customer_name"), cust["email"].alias("customer_email"),
+    # Only the header fields travel through the id assignment; the cart's
+    # items are joined back by seq when the new tables are built.
+    slim = r.filter("accepted").select(
+        "seq", "received_at", cust["name"].alias("customer_name"), cust["email"].alias("customer_email"),
         F.size(items).cast("int").alias("item_count"),
         typed(field("subtotal"), MONEY).alias("subtotal"), typed(field("vat"), MONEY).alias("vat"),
-        typed(field("total"), MONEY).alias("total"),
+        typed(field("total"), MONEY).alias("total"))
+    acc = with_new_ids(slim, ["seq"], max_id(quotations)).select(
+        "*", F.format_string("QUO-%09d", F.col("id")).alias("quotation_id"),
         F.col("received_at").alias("created_at"),
         F.date_add(utc_date(F.col("received_at")), 30).alias("valid_until"))
-    result = (r.select("seq", "accepted", "reason").join(acc.drop("b", "received_at"), "seq", "left")
+    result = (r.select("seq", "accepted", "reason").join(acc.drop("received_at"), "seq", "left")
               .select("seq", "accepted", "reason", "id", "quotation_id", "customer_name", "customer_email",
                       "item_count", "subtotal", "vat", "total", "created_at", "valid_until"))
     if not with_tables:
         return result
+    acc = acc.join(r.select("seq", "b"), "seq")
     new_q = acc.select(
         "id", "quotation_id", F.lit("pending").alias("status"), "customer_name", "customer_email",
         cust["phone"].alias("customer_phone"), cust["company"].alias("customer_company"),
