@@ -187,3 +187,22 @@ def json_ingest(spark, path: str, schema: T.StructType) -> tuple[DataFrame, Data
     valid = parsed.filter("ok").select("doc.*")
     rejected = parsed.filter(~F.col("ok")).select("raw", F.lit("malformed_body").alias("reason"))
     return valid, rejected
+
+
+def partition_request_log(api_requests: DataFrame, target: str) -> str:
+    """Writes the request log partitioned by ``kind``, each partition sorted by
+    ``seq``, into a published run folder under ``target``.
+
+    Every change job filters the log to one or a few kinds; on this layout the
+    filter prunes whole directories instead of scanning the full log, and
+    ``table_scan`` reads the folder like the flat file.
+    """
+    import os
+
+    from resinbook.sources.sinks import PUBLISHED_MARKER, new_run_folder
+    run = new_run_folder(target)
+    (api_requests.repartition("kind").sortWithinPartitions("kind", "seq")
+     .write.partitionBy("kind").parquet(os.path.join(run, "api_requests.parquet")))
+    if "://" not in run:
+        open(os.path.join(run, PUBLISHED_MARKER), "w").close()
+    return run

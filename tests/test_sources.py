@@ -86,3 +86,16 @@ def test_foreign_key_split_keeps_every_row(spark, tiny, tmp_path):
         bad = spark.read.parquet(os.path.join(run, f"{child}_rejected.parquet")).count()
         assert kept + bad == table_scan(spark, tiny, child).count()
         assert bad == rejected.filter(rejected.child_table == child).count()
+
+
+def test_partitioned_request_log_reads_the_same(spark, tiny, tmp_path):
+    from resinbook import jobs
+    run = request_log.partition_request_log(table_scan(spark, tiny, "api_requests"), str(tmp_path))
+    flat = jobs.payment_posting(spark, tiny)
+    parted_req = table_scan(spark, run, "api_requests")
+    assert parted_req.count() == table_scan(spark, tiny, "api_requests").count()
+    plan = parted_req.filter("kind = 'payment'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan
+    from resinbook.operators import payments
+    again = payments.payment_posting(parted_req, table_scan(spark, tiny, "invoices"))
+    assert again.exceptAll(flat).count() == 0 and flat.exceptAll(again).count() == 0
