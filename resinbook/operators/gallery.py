@@ -153,7 +153,7 @@ def gallery_stats(items: DataFrame) -> DataFrame:
         F.sum("views").cast("long").alias("total_views"), F.sum("likes_count").cast("long").alias("total_likes"),
         F.sum("downloads").cast("long").alias("total_downloads"),
         F.avg("views").cast("double").alias("average_views"),
-        F.count_distinct(ci(F.col("category"))).alias("total_categories"))
+        F.when(F.count(F.lit(1)) > 0, F.count_distinct(ci(F.col("category")))).alias("total_categories"))
 
 
 def gallery_recent(items: DataFrame, k: int = 5) -> DataFrame:

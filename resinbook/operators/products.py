@@ -104,7 +104,7 @@ def product_stats(products: DataFrame) -> DataFrame:
         _count_where(F.col("is_published")).alias("published_products"),
         _count_where(F.col("is_featured")).alias("featured_products"),
         _count_where(ci(F.col("stock_status")) == "out_of_stock").alias("out_of_stock_products"),
-        F.count_distinct(ci(F.col("category"))).alias("total_categories"),
+        F.when(F.count(F.lit(1)) > 0, F.count_distinct(ci(F.col("category")))).alias("total_categories"),
         F.avg("price").cast("double").alias("average_price"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),
         F.sum("stock_quantity").cast("long").alias("total_inventory"))

@@ -122,7 +122,7 @@ SELECT count(*) AS total_products,
   sum(CASE WHEN is_published THEN 1 ELSE 0 END) AS published_products,
   sum(CASE WHEN is_featured THEN 1 ELSE 0 END) AS featured_products,
   sum(CASE WHEN lower(stock_status) = 'out_of_stock' THEN 1 ELSE 0 END) AS out_of_stock_products,
-  count(DISTINCT lower(category)) AS total_categories,
+  CASE WHEN count(*) > 0 THEN count(DISTINCT lower(category)) END AS total_categories,
   avg(price)::DOUBLE AS average_price, min(price) AS min_price, max(price) AS max_price,
   sum(stock_quantity) AS total_inventory
 FROM products
@@ -164,7 +164,7 @@ GALLERY_STATS = """
 SELECT count(*) AS total_items, sum(CASE WHEN lower(type)='video' THEN 1 ELSE 0 END) AS total_videos,
   sum(CASE WHEN lower(type)='image' THEN 1 ELSE 0 END) AS total_images, sum(views) AS total_views,
   sum(likes_count) AS total_likes, sum(downloads) AS total_downloads, avg(views)::DOUBLE AS average_views,
-  count(DISTINCT lower(category)) AS total_categories
+  CASE WHEN count(*) > 0 THEN count(DISTINCT lower(category)) END AS total_categories
 FROM gallery_items WHERE is_published
 """
 
