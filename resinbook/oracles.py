@@ -227,6 +227,92 @@ SELECT p.id, p.quotation_id, p.status, p.invoice_id, i.total AS invoice_total, i
 FROM pick p LEFT JOIN invoices i ON i.id = p.invoice_id LEFT JOIN pay ON pay.invoice_id = i.id
 """
 
+# A JSON list column decoded as the jobs do: null or blank text gives [], a
+# JSON array gives its elements as text, anything else gives the fallback.
+_LIST = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN []::VARCHAR[]
+     WHEN json_valid({c}) AND json_type({c}) = 'ARRAY'
+       THEN list_transform(json_extract({c}, '$[*]')::JSON[],
+                           lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN x ->> '$' ELSE x::VARCHAR END)
+     ELSE {fallback} END"""
+
+INVOICE_DOCUMENTS = """
+WITH lines AS (
+  SELECT invoice_id, list({'id': id, 'sort_order': sort_order, 'item_name': item_name, 'quantity': quantity,
+                           'unit_price': unit_price, 'total': total} ORDER BY sort_order, id) AS items
+  FROM invoice_items GROUP BY 1),
+pays AS (
+  SELECT invoice_id, list({'id': id, 'payment_date': payment_date, 'amount': amount}
+                          ORDER BY payment_date DESC, id) AS payments
+  FROM invoice_payments GROUP BY 1)
+SELECT i.id, i.invoice_number, (i.due_date - DATE '2025-01-01')::INTEGER AS days_until_due,
+  coalesce(l.items, []) AS items, coalesce(p.payments, []) AS payments
+FROM invoices i LEFT JOIN lines l ON l.invoice_id = i.id LEFT JOIN pays p ON p.invoice_id = i.id
+"""
+
+QUOTATION_REGISTER = """
+WITH lines AS (
+  SELECT quotation_id, count(*) AS n, list({'id': id, 'product_name': product_name, 'quantity': quantity,
+                                          'unit_price': unit_price, 'total': total} ORDER BY id) AS items
+  FROM quotation_items GROUP BY 1),
+unread AS (SELECT quotation_id, count(*) AS n FROM quotation_notifications WHERE NOT is_read GROUP BY 1)
+SELECT q.id, q.quotation_id, coalesce(l.n, 0) AS item_count, coalesce(u.n, 0) AS unread_count,
+  (q.valid_until - DATE '2025-01-01')::INTEGER AS days_remaining,
+  strftime(timezone('UTC', q.created_at), '%Y-%m-%d %H:%M') AS formatted_date,
+  strftime(q.valid_until, '%Y-%m-%d') AS valid_until_formatted, coalesce(l.items, []) AS items
+FROM quotations q LEFT JOIN lines l ON l.quotation_id = q.id LEFT JOIN unread u ON u.quotation_id = q.id
+"""
+
+GALLERY_ADMIN_LIST = f"""
+WITH ev AS (SELECT DISTINCT * FROM gallery_events),
+pairs AS (SELECT gallery_id, coalesce(session_id, ip) AS visitor, count(*) AS t
+          FROM ev WHERE kind = 'like_toggle' AND gallery_id IS NOT NULL GROUP BY 1, 2),
+liked AS (SELECT gallery_id, count(*) AS n FROM pairs WHERE t % 2 = 1 GROUP BY 1)
+SELECT g.id, p.title AS project_title, coalesce(l.n, 0) AS actual_likes,
+  CASE WHEN coalesce(l.n, 0) <> 0 THEN l.n ELSE g.likes_count END AS likes_count,
+  {_LIST.format(c="g.tags", fallback="[]::VARCHAR[]")} AS tags
+FROM gallery_items g LEFT JOIN projects p ON p.id = g.project_id LEFT JOIN liked l ON l.gallery_id = g.id
+"""
+
+PROJECTS_MIGRATION = """
+SELECT id,
+  coalesce(short_description, CASE WHEN description IS NOT NULL THEN substr(description, 1, 300) END,
+           'Project description') AS short_description,
+  coalesce(is_featured, false) AS is_featured, coalesce(specs, '[]') AS specs,
+  coalesce(materials_used, '[]') AS materials_used, coalesce(results, '[]') AS results, coalesce(tags, '[]') AS tags
+FROM projects
+"""
+
+PROJECT_PUBLISHED = f"""
+WITH d AS (
+  SELECT *, {_LIST.format(c="specs", fallback="NULL")} AS s, {_LIST.format(c="materials_used", fallback="NULL")} AS m
+  FROM projects WHERE is_published)
+SELECT id, title, slug, category, completion_date,
+  CASE WHEN duration IS NULL OR duration = '' THEN '2-3 weeks' ELSE duration END AS duration,
+  project_value, is_featured,
+  CASE WHEN s IS NULL OR len(s) = 0 THEN ['High quality', 'Professional grade'] ELSE s END AS specs,
+  CASE WHEN m IS NULL OR len(m) = 0 THEN ['Epoxy', 'Polyurethane'] ELSE m END AS materials_used
+FROM d
+"""
+
+PROJECT_FEATURED = """
+SELECT id, title, slug, completion_date FROM projects WHERE is_published AND is_featured
+ORDER BY completion_date DESC NULLS LAST, id LIMIT 6
+"""
+
+NOTIFICATION_MARK_READ = """
+SELECT n.id, n.is_read OR n.id IN (SELECT target_id FROM api_requests WHERE kind = 'notification_read'
+                                                                 AND target_id IS NOT NULL)
+  OR EXISTS (SELECT 1 FROM api_requests WHERE kind = 'notification_read' AND target_id IS NULL) AS is_read
+FROM quotation_notifications n
+"""
+
+PRODUCT_PUBLISHED = f"""
+SELECT id, name, slug, short_description, category, price, compare_at_price, sku, stock_quantity, stock_status,
+  is_featured, created_at, {_LIST.format(c="features", fallback="[]::VARCHAR[]")} AS features,
+  {_LIST.format(c="applications", fallback="[]::VARCHAR[]")} AS applications
+FROM products WHERE is_published AND lower(stock_status) <> 'out_of_stock'
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_customers": TOP_CUSTOMERS,
     "invoice_stats": INVOICE_STATS,
@@ -255,4 +341,12 @@ ORACLE_SQL: dict[str, str] = {
     "user_directory": USER_DIRECTORY,
     "foreign_key_check": FOREIGN_KEY_CHECK,
     "quotation_to_cash_trace": QUOTATION_TO_CASH_TRACE,
+    "invoice_documents": INVOICE_DOCUMENTS,
+    "quotation_register": QUOTATION_REGISTER,
+    "gallery_admin_list": GALLERY_ADMIN_LIST,
+    "projects_migration": PROJECTS_MIGRATION,
+    "project_published": PROJECT_PUBLISHED,
+    "project_featured": PROJECT_FEATURED,
+    "notification_mark_read": NOTIFICATION_MARK_READ,
+    "product_published": PRODUCT_PUBLISHED,
 }
