@@ -230,8 +230,8 @@ FROM pick p LEFT JOIN invoices i ON i.id = p.invoice_id LEFT JOIN pay ON pay.inv
 # A JSON list column decoded as the jobs do: null or blank text gives [], a
 # JSON array gives its elements as text, anything else gives the fallback.
 _LIST = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN []::VARCHAR[]
-     WHEN json_valid({c}) AND json_type({c}) = 'ARRAY'
-       THEN list_transform(json_extract({c}, '$[*]')::JSON[],
+     WHEN json_valid({c}) AND json_type(CASE WHEN json_valid({c}) THEN {c} END) = 'ARRAY'
+       THEN list_transform(json_extract(CASE WHEN json_valid({c}) THEN {c} END, '$[*]')::JSON[],
                            lambda x: CASE WHEN json_type(x) = 'VARCHAR' THEN x ->> '$' ELSE x::VARCHAR END)
      ELSE {fallback} END"""
 
@@ -313,6 +313,27 @@ SELECT id, name, slug, short_description, category, price, compare_at_price, sku
 FROM products WHERE is_published AND lower(stock_status) <> 'out_of_stock'
 """
 
+_OBJ = "(CASE WHEN json_valid({c}) THEN {c} END)"
+_MAP = """CASE WHEN {c} IS NULL OR trim({c}) = '' THEN MAP {{}}::MAP(VARCHAR, VARCHAR)
+     WHEN json_valid({c}) AND json_type({o}) = 'OBJECT'
+       THEN map_from_entries(list_transform(json_keys({o}), lambda k: {{'k': k, 'v':
+            CASE WHEN json_type(json_extract({o}, '$."' || k || '"')) = 'VARCHAR'
+                 THEN json_extract_string({o}, '$."' || k || '"')
+                 ELSE json_extract({o}, '$."' || k || '"')::VARCHAR END}}))
+     END"""
+
+PRODUCT_ADMIN_LIST = f"""
+SELECT id, name, slug,
+  len(list_distinct({_LIST.format(c="gallery_images", fallback="[]::VARCHAR[]")})) AS gallery_count,
+  {_LIST.format(c="features", fallback="NULL")} AS features,
+  CASE WHEN features IS NOT NULL AND trim(features) <> ''
+        AND NOT (json_valid(features) AND json_type(CASE WHEN json_valid(features) THEN features END) = 'ARRAY')
+       THEN features END AS features_raw,
+  {_LIST.format(c="applications", fallback="NULL")} AS applications,
+  {_MAP.format(c="technical_specs", o=_OBJ.format(c="technical_specs"))} AS technical_specs
+FROM products
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_customers": TOP_CUSTOMERS,
     "invoice_stats": INVOICE_STATS,
@@ -349,4 +370,5 @@ ORACLE_SQL: dict[str, str] = {
     "project_featured": PROJECT_FEATURED,
     "notification_mark_read": NOTIFICATION_MARK_READ,
     "product_published": PRODUCT_PUBLISHED,
+    "product_admin_list": PRODUCT_ADMIN_LIST,
 }

@@ -358,3 +358,45 @@ def test_json_columns_decode(spark, snapshot):
         got[r.id] = (r.features, r.features_raw, r.applications, r.applications_raw, r.seo_keywords,
                      r.seo_keywords_raw, r.technical_specs, r.technical_specs_raw)
     assert got == want
+
+
+def test_json_encode_round_trip(spark, snapshot):
+    from resinbook.functions import json_cols
+    from resinbook.sources.tables import table_scan
+    decoded = json_cols.json_columns_decode(table_scan(spark, snapshot, "products"))
+    encoded = json_cols.json_columns_encode(decoded)
+    again = json_cols.json_columns_decode(encoded.join(table_scan(spark, snapshot, "products").drop(
+        "features", "applications", "seo_keywords", "technical_specs"), "id"))
+    cols = ["id", "features", "applications", "seo_keywords", "technical_specs"]
+    first = {r.id: tuple(r) for r in decoded.select(*cols).collect()}
+    second = {r.id: tuple(r) for r in again.select(*cols).collect()}
+    assert first == second
+
+
+def test_product_replace_images(spark, snapshot):
+    accepted = {k for k, v in spark_rows(spark, snapshot, "product_update").items() if v["accepted"]}
+    last = {}
+    for r in requests(snapshot, "product_patch"):
+        b = body(r)
+        if r["seq"] in accepted and b is not None and "gallery_images" in b:
+            urls = b["gallery_images"] if isinstance(b["gallery_images"], list) else []
+            last[r["target_id"]] = (",".join(urls), len(urls))
+    got = {k: (v["image_urls"], v["image_count"])
+           for k, v in spark_rows(spark, snapshot, "product_replace_images", key="product_id").items()}
+    assert got == last
+
+
+def test_project_update(spark, snapshot):
+    projects = {r["id"]: dict(r) for r in rows(snapshot, "projects")}
+    for r in requests(snapshot, "project_patch"):
+        b = body(r)
+        p = projects.get(r["target_id"])
+        if b is None or p is None:
+            continue
+        for k, v in b.items():
+            if k in p and k not in ("id", "slug", "created_at", "updated_at"):
+                p[k] = json.dumps(v, separators=(",", ":")) if isinstance(v, (list, dict)) else v
+    want = {i: (p["title"], p["slug"], p["category"], p["specs"], p["is_published"]) for i, p in projects.items()}
+    got = {k: (v["title"], v["slug"], v["category"], v["specs"], v["is_published"])
+           for k, v in spark_rows(spark, snapshot, "project_update", key="id").items()}
+    assert got == want
