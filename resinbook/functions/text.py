@@ -23,11 +23,6 @@ def ci(col) -> Column:
     return F.lower(F.col(col) if isinstance(col, str) else col)
 
 
-def blank_to_null(col: Column) -> Column:
-    """Null for null or empty text (the falsy strings); blanks count as text."""
-    return F.when(col != "", col)
-
-
 def product_slug(text: Column) -> Column:
     """Slug used for products and gallery items.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resinbook.functions.display import fmt_date, fmt_utc_day, fmt_utc_minute, today_col, utc_date
+from resinbook.functions.display import fmt_date, fmt_utc_day, fmt_utc_minute, utc_date
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.text import ci
 from resinbook.operators.invoices import days_until, first_views, nest_children
-from resinbook.sources.requests import field, has_key, of_kind, typed
+from resinbook.sources.requests import field, of_kind, typed
 from resinbook.sources.schemas import MONEY, QTY
 
 STATUSES = ("pending", "viewed", "processing", "converted", "expired", "cancelled")

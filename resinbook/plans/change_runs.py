@@ -1,11 +1,11 @@
 """Change runs: every change request of an area applied to the opening
 tables, and the report of refused requests over the whole request log.
 
-A change run chains the area's change jobs, each reading the tables left by
-the previous one, and returns one decision row per request
-(seq, kind, accepted, reason).  Between steps the intermediate tables are
-checkpointed into the cluster's checkpoint folder so the lineage stays short
-and a lost executor recomputes one step, not the whole chain.
+A change run applies every change request of an area in arrival order and
+returns one decision row per request (seq, kind, accepted, reason) with the
+area's new tables.  Intermediate results that later steps reuse are
+checkpointed into the cluster's checkpoint folder so plans stay short and a
+lost executor recomputes one step, not the whole chain.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinbook.operators import accounts, gallery, invoice_changes, invoices, payments, products, projects
-from resinbook.operators import quotations
-from resinbook.plans import quote_to_cash
+from resinbook.operators import accounts, gallery, invoice_changes, payments, products, projects, quotations
 from resinbook.session import materialize
 from resinbook.sources import requests as request_log
 
@@ -27,17 +25,6 @@ def _cut(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def _decisions(result: DataFrame, kind: str | None, api_requests: DataFrame) -> DataFrame:
-    cols = result.columns
-    accepted = F.col("accepted") if "accepted" in cols else F.lit(True)
-    reason = F.col("reason") if "reason" in cols else F.lit(None).cast("string")
-    out = result.select("seq", accepted.alias("accepted"), reason.alias("reason"))
-    if kind is not None and "kind" not in cols:
-        return out.withColumn("kind", F.lit(kind)).select(*DECISION_COLUMNS)
-    kinds = api_requests.select("seq", "kind")
-    return out.join(kinds, "seq").select(*DECISION_COLUMNS)
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -45,14 +32,6 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _step(tables: dict[str, DataFrame], out) -> DataFrame:
-    result, new = out
-    for name, df in new.items():
-        if name in tables:
-            tables[name] = _cut(df)
-    return result
-
-
 def invoice_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
     """Invoice views, patches, line replacement, sends, settlements, duplicates
     and deletions, applied per invoice in arrival order."""
