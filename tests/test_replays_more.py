@@ -217,3 +217,13 @@ def test_gallery_published(spark, snapshot):
            for k, v in spark_rows(spark, snapshot, "gallery_published", key="id").items()}
     assert got == want
 
+
+
+def test_gallery_featured(spark, snapshot):
+    items = [g for g in rows(snapshot, "gallery_items") if g["is_published"] and g["is_featured"]]
+    items.sort(key=lambda g: (g["sort_order"], -g["created_at"].timestamp(), g["id"]))
+    want = {g["id"]: (g["sort_order"], compact_model(g["views"]), compact_model(g["likes_count"]),
+                      age_model(g["created_at"].astimezone(timezone.utc), AS_OF)) for g in items[:6]}
+    got = {k: (v["sort_order"], v["views_display"], v["likes_display"], v["date"])
+           for k, v in spark_rows(spark, snapshot, "gallery_featured", key="id").items()}
+    assert got == want
