@@ -148,8 +148,9 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bool = False):
-    """New products from creation requests; slug and SKU derived, taken slugs refused."""
+def decide_product_creates(products: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Creation requests with their slug and the reasons that need no ordering:
+    malformed body, missing name, or a slug some product holds at the start."""
     req = of_kind(api_requests, "product_create")
     slug = F.when(_nonempty(field("seo_slug")), field("seo_slug")).otherwise(product_slug(field("name")))
     taken = products.select(ci(F.col("slug")).alias("_ls")).distinct().withColumn("_taken", F.lit(True))
@@ -157,12 +158,26 @@ def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bo
     pre = (F.when(F.col("malformed"), F.lit("malformed_body"))
            .when(~_nonempty(field("name")), F.lit("missing_name"))
            .when(F.col("_taken").isNotNull(), F.lit("slug_taken")))
-    r = r.withColumn("_pre", pre)
-    r = r.withColumn("_cand", F.col("_pre").isNull())
-    firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
-    r = r.join(firsts, "_ls", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
-    reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))
-    r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return r.withColumn("_pre", pre)
+
+
+def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bool = False,
+                   decided: DataFrame | None = None):
+    """New products from creation requests; slug and SKU derived, taken slugs refused.
+
+    ``decided`` may carry the requests already decided (columns of
+    ``decide_product_creates`` plus ``reason`` and ``accepted``), for runs
+    that settle slug claims together with renames.
+    """
+    if decided is None:
+        r = decide_product_creates(products, api_requests).withColumn("_cand", F.col("_pre").isNull())
+        firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
+        r = r.join(firsts, "_ls", "left").withColumn(
+            "_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
+        reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))
+        r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    else:
+        r = decided
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(products))
     cat = field("category")
     prefix = F.when(_nonempty(cat), F.upper(F.substring(cat, 1, 3))).otherwise(F.lit("PRD"))

@@ -60,11 +60,27 @@ def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
     """Product creations, patches, bulk actions and deletions in arrival order."""
     from resinbook.plans.row_runs import ordered_row_run
     req, opening = api_requests, tables["products"]
-    created_result, created_tables = products.product_create(opening, req, with_tables=True)
-    rows, ids = _created(created_result, created_tables, "products")
+    creates = products.decide_product_creates(opening, req)
     decided = products.decide_product_patches(opening, req)
-    patches = _cut(decided.withColumn("pre_reason", F.when(F.col("reason") == "slug_taken", F.col("reason")))
-                   .drop("reason", "accepted"))
+    # Creations and renames claim slugs in one order: among valid claims of a
+    # slug nobody held at the start, the earliest owner wins it.
+    renaming = (~F.col("malformed") & F.col("_known").isNotNull() & F.col("_owners").isNull()
+                & F.col("new_slug").isNotNull() & (F.col("new_slug") != F.col("_slug0")))
+    claims = creates.filter(F.col("_pre").isNull()).select(
+        "seq", "_ls", F.concat(F.lit("c"), F.col("seq").cast("string")).alias("_owner")).unionByName(
+        decided.filter(renaming).select("seq", "_ls", F.concat(F.lit("p"), F.col("target_id").cast("string"))
+                                        .alias("_owner")))
+    winners = claims.groupBy("_ls").agg(F.min_by("_owner", "seq").alias("_winner"))
+    creates = creates.join(winners, "_ls", "left").withColumn("reason", F.coalesce(
+        F.col("_pre"), F.when(F.col("_winner") != F.concat(F.lit("c"), F.col("seq").cast("string")),
+                              F.lit("slug_taken")))).withColumn("accepted", F.col("reason").isNull())
+    created_result, created_tables = products.product_create(opening, req, with_tables=True, decided=creates)
+    rows, ids = _created(created_result, created_tables, "products")
+    lost = renaming & (F.col("_winner") != F.concat(F.lit("p"), F.col("target_id").cast("string")))
+    held = F.col("_owners").isNotNull() & (F.col("reason") == "slug_taken")
+    patches = _cut(decided.drop("_claimer").join(winners, "_ls", "left")
+                   .withColumn("pre_reason", F.when(held | lost, F.lit("slug_taken")))
+                   .drop("reason", "accepted", "_winner"))
     patchable = [f.name for f in products.PRODUCTS.fields if f.name not in ("id", "created_at", "updated_at")]
     bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))
     decisions, table = ordered_row_run(

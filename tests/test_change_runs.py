@@ -95,3 +95,30 @@ def test_account_run_login_sees_deactivation(spark):
     assert final["ana"].last_login == datetime(2025, 1, 2) and final["ana"].is_active is False
     assert final["cy"].id == 3 and final["cy"].name == "Administrator"
     assert final["cy"].last_login == datetime(2025, 1, 6)
+
+
+def test_catalog_run_settles_slug_races_in_arrival_order(spark):
+    from resinbook.plans.change_runs import catalog_change_run
+    # Two products and requests made up for the test.
+    base = dict(is_published=True, is_featured=False, is_taxable=True, price=Decimal("1.00"), stock_quantity=1,
+                tax_rate=Decimal("0"), weight_unit="kg", created_at=datetime(2024, 1, 1),
+                updated_at=datetime(2024, 1, 1))
+    products = spark.createDataFrame([
+        _row(schemas.PRODUCTS, id=1, name="One", slug="one", **base),
+        _row(schemas.PRODUCTS, id=2, name="Two", slug="two", **base),
+    ], schemas.PRODUCTS)
+    req = _requests(spark, [
+        (1, "product_create", None, 1, '{"name": "Foo", "seo_slug": null}'),
+        (2, "product_patch", 1, 1, '{"seo_slug": "foo"}'),
+        (3, "product_patch", 2, 1, '{"seo_slug": "bar"}'),
+        (4, "product_create", None, 1, '{"name": "Bar"}'),
+        (5, "product_patch", 1, 1, '{"seo_slug": "two"}'),
+        (6, "product_delete", 2, 1, None),
+        (7, "product_patch", 2, 1, '{"price": 9}'),
+    ])
+    decisions, tables = catalog_change_run({"products": products}, req)
+    d = {r.seq: (r.accepted, r.reason) for r in decisions.collect()}
+    assert d == {1: (True, None), 2: (False, "slug_taken"), 3: (True, None), 4: (False, "slug_taken"),
+                 5: (False, "slug_taken"), 6: (True, None), 7: (False, "unknown_product")}
+    final = {r.id: r.slug for r in tables["products"].collect()}
+    assert final == {1: "one", 3: "foo"}
