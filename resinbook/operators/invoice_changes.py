@@ -69,7 +69,9 @@ def patch_requests(api_requests: DataFrame, invoices: DataFrame) -> DataFrame:
         has_key("total").alias("has_total"), typed(field("total"), MONEY).alias("new_total"),
         has_key("amount_paid").alias("has_paid"), typed(field("amount_paid"), MONEY).alias("body_paid"),
         has_key("tax_rate").alias("has_rate"), typed(field("tax_rate"), RATE).alias("new_rate"),
-        has_key("items").alias("has_items"), utc_date(F.col("received_at")).alias("day"))
+        # A body that cannot be parsed carries items when its text shows the key.
+        (has_key("items") | (F.col("malformed") & F.col("body").contains('"items"'))).alias("has_items"),
+        utc_date(F.col("received_at")).alias("day"))
 
 
 def _patch_start(row: dict) -> dict:

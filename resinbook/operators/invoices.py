@@ -136,9 +136,10 @@ def invoice_lookup(invoices: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def first_views(api_requests: DataFrame, kind: str) -> DataFrame:
-    """Earliest ``received_at`` per target of requests of one kind."""
+    """Per target of requests of one kind: the earliest ``received_at`` and the
+    ``seq`` of the first request."""
     return (api_requests.filter(F.col("kind") == kind).filter(F.col("target_id").isNotNull())
-            .groupBy("target_id").agg(F.min("received_at").alias("first_view")))
+            .groupBy("target_id").agg(F.min("received_at").alias("first_view"), F.min("seq").alias("first_seq")))
 
 
 def invoice_mark_viewed(invoices: DataFrame, api_requests: DataFrame) -> DataFrame:

@@ -131,9 +131,9 @@ def quotation_open(quotations: DataFrame, notifications: DataFrame, api_requests
         F.when(pending, F.lit("viewed")).otherwise(F.col("status")).alias("status"),
         F.when(pending, F.col("first_view")).otherwise(F.col("viewed_at")).alias("viewed_at"),
         F.col("_had").isNull().alias("notification_added"),
-        "first_view")
+        "first_view", "first_seq")
     if not with_tables:
-        return result.drop("first_view")
+        return result.drop("first_view", "first_seq")
     changed = result.select("id", F.col("status").alias("_st"), F.col("viewed_at").alias("_va"))
     new_q = (quotations.join(changed, "id", "left")
              .withColumn("status", F.coalesce("_st", "status"))
@@ -141,9 +141,9 @@ def quotation_open(quotations: DataFrame, notifications: DataFrame, api_requests
              .drop("_st", "_va"))
     added = result.filter("notification_added").select(
         F.col("id").alias("quotation_id"), F.lit("viewed").alias("notification_type"),
-        F.col("first_view").alias("created_at"), F.unix_micros("first_view").alias("seq"))
+        F.col("first_view").alias("created_at"), F.col("first_seq").alias("seq"))
     new_n = notifications.unionByName(_new_notifications(added, max_id(notifications)))
-    return result.drop("first_view"), {"quotations": new_q, "quotation_notifications": new_n}
+    return result.drop("first_view", "first_seq"), {"quotations": new_q, "quotation_notifications": new_n}
 
 
 def quotation_set_status(quotations: DataFrame, notifications: DataFrame, api_requests: DataFrame,
