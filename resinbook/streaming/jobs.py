@@ -4,14 +4,16 @@ Common shape: a file stream of events or requests, redelivered copies removed
 by ``dropDuplicates(["seq"])`` (no watermark, so no event is ever dropped for
 lateness; the state store keeps the seen sequence numbers), keyed state, and a
 ``foreachBatch`` sink that writes each micro-batch's output to its own folder
-named by batch id.  A micro-batch that is retried after a failure overwrites
-its own folder, so every output row is written once across restarts.  The
-current result is read back by folding the batch folders in batch order.
+named by batch id.  A micro-batch that is retried after a failure finds its
+batch already committed, or writes a fresh attempt folder, so every output
+row is counted once across restarts and nothing is ever overwritten.  The
+current result is read back by folding the committed batches in order.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -45,20 +47,64 @@ def read_stream(spark: SparkSession, schema: T.StructType, source: str, pattern:
     return reader.parquet(source)
 
 
+COMMITTED = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path object."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _committed_attempts(spark: SparkSession, out_dir: str) -> dict[int, str]:
+    """Per batch id, the first committed attempt folder under ``out_dir``."""
+    fs, base = _fs(spark, out_dir)
+    found: dict[int, str] = {}
+    if not fs.exists(base):
+        return found
+    for batch in fs.listStatus(base):
+        name = batch.getPath().getName()
+        if not name.startswith("batch="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
+                          if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), COMMITTED)))
+        if attempts:
+            found[int(name.split("=", 1)[1])] = attempts[0]
+    return found
+
+
 def batch_writer(out_dir: str):
-    """A foreachBatch function writing each micro-batch to ``out_dir/batch=<id>``."""
+    """A foreachBatch function writing each micro-batch once.
+
+    Every attempt writes to its own new folder ``batch=<id>/attempt=<uuid>``
+    and marks it committed after the write; an attempt finding the batch
+    already committed writes nothing.  Nothing is ever overwritten or removed,
+    and readers take the first committed attempt of each batch.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch", F.lit(batch_id).cast("long")) \
-            .write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        spark = df.sparkSession
+        if batch_id in _committed_attempts(spark, out_dir):
+            return
+        folder = os.path.join(out_dir, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(folder)
+        fs, marker = _fs(spark, os.path.join(folder, COMMITTED))
+        fs.create(marker, False).close()
     return write
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """All rows written so far by ``batch_writer`` (empty before the first batch)."""
+    """All rows committed so far by ``batch_writer``, with their batch id."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    if not os.path.isdir(out_dir) or not any(d.startswith("batch=") for d in os.listdir(out_dir)):
+    attempts = _committed_attempts(spark, out_dir)
+    if not attempts:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(out_dir)
+    parts = [spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(batch).cast("long"))
+             for batch, path in sorted(attempts.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def run(query_builder, checkpoint: str, out_dir: str, trigger_once: bool = True):
@@ -147,7 +193,8 @@ def stream_gallery_likes(spark: SparkSession, events_source: str, items: DataFra
     run(_update(like_pair_stream(events)), os.path.join(work, "checkpoint"), os.path.join(work, "out"))
     changes = read_batches(spark, os.path.join(work, "out"), PAIRS_SCHEMA)
     # The current like state as a table: one row per (item, visitor) that likes the item.
-    liked_pairs_table(items, changes).write.mode("overwrite").parquet(os.path.join(work, "liked_pairs"))
+    liked_pairs_table(items, changes).write.mode("errorifexists").parquet(
+        os.path.join(work, "liked_pairs", f"run={uuid.uuid4().hex}"))
     return gallery_likes_result(items, changes)
 
 
