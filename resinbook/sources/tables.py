@@ -69,3 +69,25 @@ def typed_snapshot_load(spark: SparkSession, root: str, target: str | None = Non
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def jdbc_scan(spark: SparkSession, url: str, name: str, properties: dict | None = None,
+              partitions: int = 64) -> DataFrame:
+    """Reads one business table from a database over JDBC with its declared types.
+
+    The read is split into ``partitions`` ranges of the table's key (``id``,
+    or ``seq`` for the event and request logs), whose bounds come from one
+    small MIN/MAX query, so every executor reads its own slice.  Columns are
+    cast to the declared types; JSON columns stay text.
+    """
+    declared = schemas.TABLES[name]
+    key = declared.fields[0].name
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b",
+                             properties=props).first()
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, name, properties=props)
+    else:
+        df = spark.read.jdbc(url, name, column=key, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                             numPartitions=partitions, properties=props)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
