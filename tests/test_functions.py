@@ -63,3 +63,16 @@ def test_slugs(spark):
     assert got[4].p is None
     assert got[0].j == "ber-surface-amber-pigment-thin-4-5mm-2-pack"
     assert got[1].j == "marble-river-sealed-pour-1l"
+
+
+def test_global_rank_does_not_depend_on_partitioning(spark):
+    from resinbook.functions.ids import global_rank, with_new_ids
+    df = spark.range(0, 5000).selectExpr("id * 7 % 5003 AS seq")
+    ranks = {}
+    for n in (1, 3, 16):
+        ranks[n] = {r.seq: r.rank for r in global_rank(df, ["seq"], partitions=n).collect()}
+    assert ranks[1] == ranks[3] == ranks[16]
+    assert sorted(ranks[1].values()) == list(range(1, 5001))
+    assert all(ranks[1][a] < ranks[1][b] for a, b in zip(sorted(ranks[1]), sorted(ranks[1])[1:]))
+    ids = {r.seq: r.id for r in with_new_ids(df, ["seq"], 100).collect()}
+    assert min(ids.values()) == 101 and max(ids.values()) == 5100
