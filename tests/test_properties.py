@@ -90,3 +90,89 @@ def test_like_state_is_toggle_parity(spark, events):
         n = sum(1 for (g, _), v in liked.items() if g == gid and v)
         want[gid] = (n, 5 + n)
     assert got == want
+
+
+patch_bodies = st.fixed_dictionaries({}, optional={
+    "total": st.one_of(st.none(), st.decimals(min_value=0, max_value=300, places=2, allow_nan=False)),
+    "amount_paid": st.one_of(st.none(), st.decimals(min_value=0, max_value=300, places=2, allow_nan=False)),
+    "status": st.sampled_from(["paid", "pending", "Paid", "draft"]),
+    "notes": st.sampled_from(["x", None]),
+})
+patches = st.lists(st.tuples(st.integers(1, 4), patch_bodies, st.booleans()), min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(patches)
+def test_invoice_update_matches_replay(spark, reqs):
+    # Invoice patches generated for the test; invoice 4 does not exist.
+    from resinbook.operators import invoice_changes
+    start = {1: ("pending", Decimal("100.00"), Decimal("0.00")), 2: ("draft", Decimal("50.00"), Decimal("20.00")),
+             3: ("paid", Decimal("10.00"), Decimal("10.00"))}
+    inv_rows = []
+    for i, (status, total, paid) in start.items():
+        values = {f.name: None for f in schemas.INVOICES.fields}
+        values.update(id=i, status=status, payment_status="unpaid", total=total, amount_paid=paid,
+                      balance_due=total - paid, tax_rate=Decimal("16.00"))
+        inv_rows.append(tuple(values[f.name] for f in schemas.INVOICES.fields))
+    state = {i: {"status": s, "total": t, "paid": p, "balance": t - p} for i, (s, t, p) in start.items()}
+    rows, want = [], {}
+    for seq, (target, body, broken) in enumerate(reqs, start=1):
+        text = '{"total": ' if broken else json.dumps({k: (str(v) if isinstance(v, Decimal) else v)
+                                                       for k, v in body.items()})
+        rows.append((seq, datetime(2025, 1, 1) + timedelta(minutes=seq), "invoice_patch", target, 1, None,
+                     "10.0.0.1", text))
+        s = state.get(target)
+        if broken:
+            want[seq] = ("malformed_body", s["status"] if s else None, s["balance"] if s else None)
+            continue
+        if s is None:
+            want[seq] = ("unknown_invoice", None, None)
+            continue
+        if s["status"] == "paid":
+            want[seq] = ("paid_invoice", s["status"], s["balance"])
+            continue
+        if "status" in body:
+            s["status"] = body["status"]
+        if "total" in body:
+            s["total"] = body["total"]
+        if "total" in body or "amount_paid" in body:
+            paid = body["amount_paid"] if "amount_paid" in body else s["paid"]
+            s["balance"] = None if s["total"] is None or paid is None else s["total"] - paid
+            if s["balance"] is not None and s["balance"] <= 0:
+                s["status"] = "paid"
+        if body.get("status") == "paid":
+            s["balance"] = Decimal("0.00")
+        want[seq] = (None, s["status"], s["balance"])
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    inv = spark.createDataFrame(inv_rows, schemas.INVOICES)
+    got = {r.seq: (r.reason, r.status, r.balance_due) for r in invoice_changes.invoice_update(inv, req).collect()}
+    assert got == want
+
+
+logins = st.lists(st.tuples(st.sampled_from(["ana", "ANA", "bo", "cy", "zed"]), st.one_of(st.booleans(), st.none()),
+                            st.booleans()), min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(logins)
+def test_last_login_matches_replay(spark, reqs):
+    # Accounts and login outcomes generated for the test; "bo" is inactive and "zed" does not exist.
+    from resinbook.operators import accounts
+    users = spark.createDataFrame([
+        tuple({"id": i, "username": u, "role": "admin", "is_active": active, "created_at": datetime(2024, 1, 1),
+               "updated_at": datetime(2024, 1, 1), "last_login": datetime(2024, 6, 1)}.get(f.name)
+              for f in schemas.ADMIN_USERS.fields)
+        for i, u, active in ((1, "ana", True), (2, "bo", False), (3, "cy", True))], schemas.ADMIN_USERS)
+    last = {1: datetime(2024, 6, 1), 2: datetime(2024, 6, 1), 3: datetime(2024, 6, 1)}
+    ids = {"ana": 1, "cy": 3}
+    rows = []
+    for seq, (name, ok, broken) in enumerate(reqs, start=1):
+        at = datetime(2025, 1, 1) + timedelta(minutes=seq)
+        text = '{"username": ' if broken else json.dumps({"username": name, "succeeded": ok})
+        rows.append((seq, at, "login", None, None, None, "10.0.0.1", text))
+        uid = ids.get(name.lower())
+        if not broken and uid is not None:
+            last[uid] = at if ok is True else None
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    got = {r.id: r.last_login for r in accounts.user_last_login(users, req).collect()}
+    assert got == last
