@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_columns, decode_list, decode_list_lenient
 from resinbook.functions.text import ci, product_slug
 from resinbook.operators.changes import apply_patches
+from resinbook.operators.fold import fold_by_key
 from resinbook.operators.quotations import first_claims
 from resinbook.sources.requests import field, has_key, of_kind, typed
 from resinbook.sources.schemas import PRODUCTS
@@ -227,9 +229,8 @@ def field_names_of(kind: str) -> set[str]:
 def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> DataFrame:
     """Product patches with their decision and requested slug.
 
-    A new slug is refused when another product held it in the opening
-    snapshot, or when another product claimed it first in this run; a product
-    may always take back its own opening slug.
+    A slug different from the product's current one is refused when another
+    product held it in the opening snapshot or claimed it first in this run.
     """
     req = of_kind(api_requests, "product_patch")
     opening = products.select(F.col("id").alias("target_id"), F.col("slug").alias("_slug0"),
@@ -247,13 +248,49 @@ def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> Data
     unheld = F.col("_owners").isNull() & F.col("new_slug").isNotNull() & valid
     claimers = r.filter(unheld).groupBy("_ls").agg(F.min_by("target_id", "seq").alias("_claimer"))
     r = r.join(claimers, "_ls", "left")
-    taken = (F.col("new_slug").isNotNull() & (F.col("new_slug") != F.col("_slug0")) & (
+    taken_if_changed = F.coalesce(
         F.when(F.col("_owners").isNotNull(), ~own_opening | (F.col("_owners") > 1))
-        .otherwise(F.col("_claimer") != F.col("target_id"))))
+        .otherwise(F.col("_claimer") != F.col("target_id")), F.lit(False))
+    return settle_slug_claims(r.withColumn("_taken_if_changed", taken_if_changed))
+
+
+SLUG_FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("_slug_reason", T.StringType())])
+
+
+def _slug_start(row: dict) -> dict:
+    return {"current": row["_slug0"]}
+
+
+def _slug_step(state: dict, row: dict) -> dict:
+    new = row["new_slug"]
+    reason = None
+    if row["malformed"]:
+        reason = "malformed_body"
+    elif new is not None and new != state["current"]:
+        if row["_taken_if_changed"]:
+            reason = "slug_taken"
+        else:
+            state["current"] = new
+    return {"seq": row["seq"], "_slug_reason": reason}
+
+
+def settle_slug_claims(patches: DataFrame) -> DataFrame:
+    """Decides slug patches in arrival order per product.
+
+    Whether a requested slug is held or first claimed by another product
+    (``_taken_if_changed``) is settled across products with aggregates; only
+    the product's own current slug is sequential (a patch back to the slug
+    the product holds changes nothing and is never refused), so each
+    product's patches are folded in ``seq`` order with that one value as state.
+    """
+    known = patches.filter(F.col("_known").isNotNull() & F.col("target_id").isNotNull())
+    folded = fold_by_key(known.select("seq", "target_id", "_slug0", "new_slug", "malformed", "_taken_if_changed"),
+                         "target_id", ["seq"], _slug_start, _slug_step, SLUG_FOLD_SCHEMA)
+    out = patches.join(folded, "seq", "left")
     reason = (F.when(F.col("malformed"), F.lit("malformed_body"))
               .when(F.col("_known").isNull(), F.lit("unknown_product"))
-              .when(taken, F.lit("slug_taken")))
-    return r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+              .otherwise(F.col("_slug_reason")))
+    return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_slug_reason")
 
 
 def _after(value: Column, accepted_has: Column, stored: Column, w) -> Column:

@@ -76,10 +76,13 @@ def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) ->
                               F.lit("slug_taken")))).withColumn("accepted", F.col("reason").isNull())
     created_result, created_tables = products.product_create(opening, req, with_tables=True, decided=creates)
     rows, ids = _created(created_result, created_tables, "products")
-    lost = renaming & (F.col("_winner") != F.concat(F.lit("p"), F.col("target_id").cast("string")))
-    held = F.col("_owners").isNotNull() & (F.col("reason") == "slug_taken")
-    patches = _cut(decided.drop("_claimer").join(winners, "_ls", "left")
-                   .withColumn("pre_reason", F.when(held | lost, F.lit("slug_taken")))
+    own_opening = F.lower(F.col("_slug0")) == F.col("_ls")
+    held_by_other = F.col("_owners").isNotNull() & (~own_opening | (F.col("_owners") > 1))
+    lost = F.col("_owners").isNull() & (F.col("_winner") != F.concat(F.lit("p"), F.col("target_id").cast("string")))
+    settled = products.settle_slug_claims(
+        decided.drop("reason", "accepted", "_taken_if_changed").join(winners, "_ls", "left")
+        .withColumn("_taken_if_changed", F.coalesce(held_by_other | lost, F.lit(False))))
+    patches = _cut(settled.withColumn("pre_reason", F.when(F.col("reason") == "slug_taken", F.col("reason")))
                    .drop("reason", "accepted", "_winner"))
     patchable = [f.name for f in products.PRODUCTS.fields if f.name not in ("id", "created_at", "updated_at")]
     bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))

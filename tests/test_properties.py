@@ -176,3 +176,49 @@ def test_last_login_matches_replay(spark, reqs):
     req = spark.createDataFrame(rows, schemas.API_REQUESTS)
     got = {r.id: r.last_login for r in accounts.user_last_login(users, req).collect()}
     assert got == last
+
+
+slug_patches = st.lists(st.tuples(st.integers(1, 4),
+                                  st.sampled_from([{"seo_slug": "a"}, {"seo_slug": "b"}, {"seo_slug": "c"},
+                                                   {"seo_slug": "A"}, {"name": "C"}, {"name": "Bee"}, {"price": 3},
+                                                   {"seo_slug": "dup"}, {"seo_slug": ""}])),
+                        min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(slug_patches)
+def test_product_slug_claims_match_replay(spark, reqs):
+    # Products and patches generated for the test; products 2 and 3 share an opening slug, 4 does not exist.
+    from resinbook.operators import products as product_ops
+    opening = {1: "a", 2: "dup", 3: "dup"}
+    base = dict(is_published=True, is_featured=False, is_taxable=True, price=Decimal("1.00"), stock_quantity=1,
+                tax_rate=Decimal("0"), weight_unit="kg", created_at=datetime(2024, 1, 1),
+                updated_at=datetime(2024, 1, 1))
+    prods = spark.createDataFrame([
+        tuple(dict(base, id=i, name=f"P{i}", slug=s).get(f.name) for f in schemas.PRODUCTS.fields)
+        for i, s in opening.items()], schemas.PRODUCTS)
+    current, claims, want, rows = dict(opening), {}, {}, []
+    for seq, (target, body) in enumerate(reqs, start=1):
+        rows.append((seq, datetime(2025, 1, 1) + timedelta(minutes=seq), "product_patch", target, 1, None,
+                     "10.0.0.1", json.dumps(body)))
+        if target not in current:
+            want[seq] = "unknown_product"
+            continue
+        if body.get("seo_slug"):
+            new = body["seo_slug"]
+        elif body.get("name") is not None:
+            new = body["name"].lower()
+        else:
+            new = current[target]
+        taken = new != current[target] and (
+            any(s.lower() == new.lower() for i, s in opening.items() if i != target)
+            or claims.get(new.lower(), target) != target)
+        if taken:
+            want[seq] = "slug_taken"
+            continue
+        claims.setdefault(new.lower(), target)
+        current[target] = new
+        want[seq] = None
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    got = {r.seq: r.reason for r in product_ops.product_update(prods, req).collect()}
+    assert got == want
