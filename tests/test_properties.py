@@ -222,3 +222,43 @@ def test_product_slug_claims_match_replay(spark, reqs):
     req = spark.createDataFrame(rows, schemas.API_REQUESTS)
     got = {r.seq: r.reason for r in product_ops.product_update(prods, req).collect()}
     assert got == want
+
+
+settlements = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["card", "", None, "cash"]),
+                                 st.sampled_from(["2025-02-01", None, "not a date"]), st.booleans()),
+                       min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(settlements)
+def test_mark_paid_matches_replay(spark, reqs):
+    # Settlement requests generated for the test; invoice 3 does not exist.
+    from datetime import date
+
+    from resinbook.operators import invoice_changes
+    inv_rows = []
+    balance = {1: Decimal("40.00"), 2: Decimal("0.00")}
+    for i, bal in balance.items():
+        values = {f.name: None for f in schemas.INVOICES.fields}
+        values.update(id=i, status="pending", total=Decimal("40.00"), amount_paid=Decimal("40.00") - bal,
+                      balance_due=bal)
+        inv_rows.append(tuple(values[f.name] for f in schemas.INVOICES.fields))
+    rows, want = [], {}
+    for seq, (target, method, pay_date, broken) in enumerate(reqs, start=1):
+        at = datetime(2025, 1, 1) + timedelta(days=seq)
+        text = '{"payment_method": ' if broken else json.dumps({"payment_method": method, "payment_date": pay_date})
+        rows.append((seq, at, "invoice_mark_paid", target, 1, None, "10.0.0.1", text))
+        if broken:
+            want[seq] = ("malformed_body", None, None, None)
+        elif target not in balance:
+            want[seq] = ("unknown_invoice", None, None, None)
+        else:
+            day = date(2025, 2, 1) if pay_date == "2025-02-01" else at.date()
+            want[seq] = (None, balance[target], method or "other", day)
+            balance[target] = Decimal("0.00")
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    inv = spark.createDataFrame(inv_rows, schemas.INVOICES)
+    got = {r.seq: (r.reason, r.payment_amount, r.payment_method, r.paid_date)
+           for r in invoice_changes.invoice_mark_paid(inv, spark.createDataFrame([], schemas.INVOICE_PAYMENTS),
+                                                      req).collect()}
+    assert got == want
