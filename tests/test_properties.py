@@ -262,3 +262,43 @@ def test_mark_paid_matches_replay(spark, reqs):
            for r in invoice_changes.invoice_mark_paid(inv, spark.createDataFrame([], schemas.INVOICE_PAYMENTS),
                                                       req).collect()}
     assert got == want
+
+
+status_changes = st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["converted", "viewed", "Converted", "void",
+                                                                        "pending", None]), st.booleans()),
+                          min_size=1, max_size=15)
+
+
+@SETTINGS
+@given(status_changes)
+def test_quotation_status_matches_replay(spark, reqs):
+    # Status requests generated for the test; quotation 3 does not exist.
+    from resinbook.operators import quotations as q_ops
+    statuses = {"pending", "viewed", "processing", "converted", "expired", "cancelled"}
+    current = {1: "pending", 2: "converted"}
+    q_rows = []
+    for i, st_ in current.items():
+        values = {f.name: None for f in schemas.QUOTATIONS.fields}
+        values.update(id=i, quotation_id=f"QUO-{i:09d}", status=st_)
+        q_rows.append(tuple(values[f.name] for f in schemas.QUOTATIONS.fields))
+    rows, want = [], {}
+    for seq, (target, status, broken) in enumerate(reqs, start=1):
+        at = datetime(2025, 1, 1) + timedelta(hours=seq)
+        rows.append((seq, at, "quotation_status", target, 1, None, "10.0.0.1",
+                     '{"status": ' if broken else json.dumps({"status": status})))
+        if broken:
+            reason = "malformed_body"
+        elif target not in current:
+            reason = "unknown_quotation"
+        elif status not in statuses:
+            reason = "invalid_status"
+        else:
+            reason = None
+            current[target] = status
+        want[seq] = (reason, current.get(target), reason is None and status == "converted")
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    quotes = spark.createDataFrame(q_rows, schemas.QUOTATIONS)
+    notes = spark.createDataFrame([], schemas.QUOTATION_NOTIFICATIONS)
+    got = {r.seq: (r.reason, r.status, r.notification_added)
+           for r in q_ops.quotation_set_status(quotes, notes, req).collect()}
+    assert got == want
