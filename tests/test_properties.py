@@ -302,3 +302,41 @@ def test_quotation_status_matches_replay(spark, reqs):
     got = {r.seq: (r.reason, r.status, r.notification_added)
            for r in q_ops.quotation_set_status(quotes, notes, req).collect()}
     assert got == want
+
+
+creations = st.lists(st.tuples(st.sampled_from(["Deep Pour", "deep  pour", "Crème & Co", "", None, "Table"]),
+                               st.sampled_from([None, "", "table", "DEEP-POUR"]), st.booleans()),
+                     min_size=1, max_size=12)
+
+
+@SETTINGS
+@given(creations)
+def test_product_create_matches_replay(spark, reqs):
+    # Product creation requests generated for the test; "table" is an opening slug.
+    from resinbook.operators import products as product_ops
+    from tests.test_replays import product_slug
+    base = dict(is_published=True, is_featured=False, is_taxable=True, price=Decimal("1.00"), stock_quantity=1,
+                tax_rate=Decimal("0"), weight_unit="kg", created_at=datetime(2024, 1, 1),
+                updated_at=datetime(2024, 1, 1))
+    prods = spark.createDataFrame([tuple(dict(base, id=7, name="Table", slug="Table").get(f.name)
+                                         for f in schemas.PRODUCTS.fields)], schemas.PRODUCTS)
+    taken, next_id, rows, want = {"table"}, 7, [], {}
+    for seq, (name, seo, broken) in enumerate(reqs, start=1):
+        text = '{"name": ' if broken else json.dumps({"name": name, "seo_slug": seo, "category": "Resin"})
+        rows.append((seq, datetime(2025, 1, 1), "product_create", None, 1, None, "10.0.0.1", text))
+        if broken:
+            want[seq] = ("malformed_body", None)
+            continue
+        if not name:
+            want[seq] = ("missing_name", None)
+            continue
+        slug = seo or product_slug(name)
+        if slug.lower() in taken:
+            want[seq] = ("slug_taken", None)
+            continue
+        taken.add(slug.lower())
+        next_id += 1
+        want[seq] = (None, f"RES-{next_id:06d}")
+    req = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    got = {r.seq: (r.reason, r.sku) for r in product_ops.product_create(prods, req).collect()}
+    assert got == want
