@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resinbook.llm import decontaminate, personal_data, quality_model, simhash, source_mix
+from resinbook.llm import (
+    decontaminate,
+    personal_data,
+    quality_model,
+    quality_rules,
+    simhash,
+    source_mix,
+    token_counts,
+    web_archive,
+)
+from resinbook.session import ensure_checkpoint_dir, materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,7 +34,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix of sources takes."""
     docs = table(spark, folder, "documents")
-    sized = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+    # Written once: the sizes are needed for sums, places and the result.
+    sized = materialize(docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")))
     mixed = source_mix.sample_sized(sized)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "source", "copies")
@@ -64,3 +78,28 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(digest(F.col("base_spans")), 256).alias("base_sha256"),
                         digest(F.concat("base_spans", "added_spans")).alias("spans"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it."""
+    return quality_rules.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def sentence_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and of each of its sentences, in the vocabulary that TOKENIZER_DIR holds."""
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts.section_tokens(table(spark, folder, "documents"), ranks)
+
+
+def converted_pages(archives: DataFrame) -> DataFrame:
+    """Converts ARC archives of pages, whose addresses end in ``#`` and the page's
+    id, to WARC and reports every page's record.  Of equal pages the one with
+    the largest id holds the content."""
+
+    def page(url: str):
+        return F.regexp_extract(url, "#(-?[0-9]+)$", 1).try_cast("long")
+
+    path = f"{ensure_checkpoint_dir(archives.sparkSession).rstrip('/')}/warc-{uuid.uuid4().hex}"
+    found = web_archive.convert(archives, path, rank=page("url"))
+    return found.select(page("url").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+                        "record_type", page("original_url").alias("refers_to"))
