@@ -15,6 +15,7 @@ from resinbook.llm import (
     quality_rules,
     simhash,
     source_mix,
+    suffix_tree,
     token_counts,
     web_archive,
 )
@@ -74,9 +75,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
             s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
         return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(digest(F.col("base_spans")), 256).alias("base_sha256"),
+    def count(kind: str):
+        return F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[count(k) for k in personal_data.KINDS], F.sha2(digest(F.col("base_spans")), 256).alias("base_sha256"),
                         digest(F.concat("base_spans", "added_spans")).alias("spans"))
 
 
@@ -103,3 +105,11 @@ def converted_pages(archives: DataFrame) -> DataFrame:
     found = web_archive.convert(archives, path, rank=page("url"))
     return found.select(page("url").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
                         "record_type", page("original_url").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability, by a model of four fifths of the documents."""
+    outside = quality_model.held_out(F.col("doc_id"), folds=5, fold=1)
+    scored = suffix_tree.score(table(spark, folder, "documents"), training=~outside)
+    return scored.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
