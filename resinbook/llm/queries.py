@@ -13,6 +13,7 @@ from resinbook.llm import (
     personal_data,
     quality_model,
     quality_rules,
+    repeated_passages,
     simhash,
     source_mix,
     suffix_tree,
@@ -113,3 +114,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = suffix_tree.score(table(spark, folder, "documents"), training=~outside)
     return scored.select("doc_id", (~F.col("in_training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages of 200 bytes that occur twice."""
+    found = repeated_passages.remove_repeats(table(spark, folder, "documents"), window=200)
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
