@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resinbook.llm.textbytes import map_texts
+from resinbook.llm.textbytes import hashed_sample, map_texts
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents the model is trained on, chosen by a hash of their id.
-SAMPLE_DOCS = 5_000
+#: About how many documents the model is trained on, chosen by a hash.
+SAMPLE_DOCS = 40_000
 #: Longest span the model considers, in pieces (numbers, words, single signs) and characters.
 MAX_PIECES, MAX_CHARS = 20, 64
 #: How much more likely than no find a span of the model must be, as a natural logarithm.
@@ -236,9 +236,8 @@ def _disjoint(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
 
 
 def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanModel:
-    """Trains a model on the regions of at most ``sample_docs`` documents that hold digits or at signs."""
-    sample = (docs.filter(F.col("text").rlike("[0-9@]"))
-              .select("doc_id", "text", F.xxhash64("doc_id", F.length("text")).alias("_h")).orderBy("_h").limit(sample_docs))
+    """Trains a model on regions with digits or at signs, from about ``sample_docs`` documents."""
+    sample = hashed_sample(docs, sample_docs, "doc_id").filter(F.col("text").rlike("[0-9@]"))
 
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         found = []

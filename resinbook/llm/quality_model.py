@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resinbook.llm.textbytes import SPACES, Joined, byte_set, map_texts
+from resinbook.llm.textbytes import SPACES, Joined, byte_set, hashed_sample, map_texts
 
-#: Labelled texts the model is fitted on at most, chosen by a hash of their id.
+#: About how many labelled texts the model is fitted on, chosen by a hash of their id.
 SAMPLE_ROWS = 12_000
 KINDS = 64
 GRAMS = KINDS + KINDS**2 + KINDS**3
@@ -164,14 +164,13 @@ def _fit_logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Fits a model on at most ``sample_rows`` labelled documents outside the held-out fold.
+    """Fits a model on about ``sample_rows`` labelled documents outside the held-out fold.
 
     ``labels`` holds doc_id and the 0/1 column ``label``; rows with a null in
     either are ignored.
     """
     usable = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    sample = (usable.select("doc_id", F.col(label).cast("int").alias("_label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "_label").limit(sample_rows))
+    sample = hashed_sample(usable.select("doc_id", F.col(label).cast("int").alias("_label")), sample_rows, "doc_id")
     rows = (docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("_text"))
             .join(F.broadcast(sample), "doc_id").select("doc_id", "_text", "_label"))
     found = rows.toArrow().sort_by([("doc_id", "ascending"), ("_label", "ascending")])

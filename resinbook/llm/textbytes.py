@@ -42,6 +42,13 @@ def map_texts(docs: DataFrame, fn: Callable[[list[bytes], pa.RecordBatch], pa.Re
                        F.col(text).cast("binary").alias("_text_bytes")).mapInArrow(run, schema)
 
 
+def hashed_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, the same ones each time:
+    those whose keys hash below the wanted share.  No task gathers the sample."""
+    total = df.count()
+    return df.filter(F.pmod(F.xxhash64(*keys), F.lit(10**9)) < int(10**9 * min(1.0, rows / max(total, 1))))
+
+
 def _pieces(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
     total, start = 0, 0
     for i, n in enumerate(lengths.tolist()):
