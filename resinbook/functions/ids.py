@@ -2,11 +2,11 @@
 
 New rows get ``base + rank``, where rank is the 1-based position by arrival
 order among the rows created in the run.  The rank is computed without a
-window over the whole data: rows are range-partitioned on the order column,
-numbered inside each partition, and shifted by the number of rows in all
-earlier partitions.  The shift is a running sum over one count per partition,
-a table of at most ``spark.sql.shuffle.partitions`` rows, broadcast back.
-Everything stays inside the plan: no action runs until the result is used.
+window over the whole data: rows fall into buckets by a fixed division of the
+arrival number, are numbered inside their bucket, and shifted by the number of
+rows in all earlier buckets.  The bucket depends on nothing but the row, so
+however often and in whatever parts the input is evaluated, ranks and shifts
+belong together.  The shifts have one row per ``BUCKET_SPAN`` arrival numbers.
 """
 
 from __future__ import annotations
@@ -14,24 +14,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Arrival numbers per bucket.
+BUCKET_SPAN = 20_000
 
-def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+
+def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", span: int = BUCKET_SPAN) -> DataFrame:
     """Adds ``out``: the 1-based position of each row by ``order_cols``.
 
-    ``order_cols`` must be unique per row for the rank to be deterministic.
+    The first of ``order_cols`` is a whole number, the arrival number; together
+    they must be unique per row for the rank to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    # One row per partition: the running total of the rows before it.
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
+    bucketed = df.withColumn("_bucket", F.floor(F.col(order_cols[0]) / span))
+    local = bucketed.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, "_bucket")
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_pid", "_local", "_offset"))
+            .drop("_bucket", "_local", "_offset"))
 
 
 def max_id(df: DataFrame, col: str = "id") -> Column:

@@ -69,10 +69,21 @@ def test_global_rank_does_not_depend_on_partitioning(spark):
     from resinbook.functions.ids import global_rank, with_new_ids
     df = spark.range(0, 5000).selectExpr("id * 7 % 5003 AS seq")
     ranks = {}
-    for n in (1, 3, 16):
-        ranks[n] = {r.seq: r.rank for r in global_rank(df, ["seq"], partitions=n).collect()}
-    assert ranks[1] == ranks[3] == ranks[16]
-    assert sorted(ranks[1].values()) == list(range(1, 5001))
-    assert all(ranks[1][a] < ranks[1][b] for a, b in zip(sorted(ranks[1]), sorted(ranks[1])[1:]))
+    for n in (1000, 30000, 16):
+        ranks[n] = {r.seq: r.rank for r in global_rank(df, ["seq"], span=n).collect()}
+    assert ranks[16] == ranks[1000] == ranks[30000]
+    assert sorted(ranks[16].values()) == list(range(1, 5001))
+    assert all(ranks[16][a] < ranks[16][b] for a, b in zip(sorted(ranks[16]), sorted(ranks[16])[1:]))
     ids = {r.seq: r.id for r in with_new_ids(df, ["seq"], 100).collect()}
     assert min(ids.values()) == 101 and max(ids.values()) == 5100
+
+
+def test_global_rank_with_payload_columns_over_many_rows(spark):
+    from resinbook.functions.ids import global_rank
+    df = spark.range(0, 200_000, 1, 7).selectExpr("id * 7919 % 200003 AS seq", "concat('row ', id) AS payload")
+    ranked = global_rank(df.repartition(5), ["seq"])
+    wrong = ranked.selectExpr("count(DISTINCT rank) AS n", "min(rank) AS low", "max(rank) AS high").first()
+    assert (wrong.n, wrong.low, wrong.high) == (200_000, 1, 200_000)
+    # Dense ranks that rise with seq are the ranks by seq.
+    rows = sorted((r.seq, r.rank) for r in ranked.select("seq", "rank").collect())
+    assert [rank for _, rank in rows] == list(range(1, 200_001))
