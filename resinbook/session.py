@@ -36,13 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder to use: the cluster's when configured; otherwise
-    (a local session) a fresh temporary folder, set on the session once."""
+    """The checkpoint folder to use: the cluster's when configured; otherwise,
+    in a local session only, a fresh temporary folder, set on the session once."""
     current = checkpoint_dir(spark)
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     import tempfile
     folder = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(folder)

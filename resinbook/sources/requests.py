@@ -125,34 +125,61 @@ def typed(value: Column, dtype) -> Column:
     return value.try_cast(dtype)
 
 
-def request_log_ingest(api_requests: DataFrame) -> DataFrame:
-    """Validates every request row; one row per input row with ``valid`` and ``reason``."""
+def refusal() -> Column:
+    """Why a request row is invalid; null for a valid one."""
     kind = F.col("kind")
     body = F.col("body")
-    reason = (
+    return (
         F.when(~kind.isin(*KNOWN_KINDS), F.lit("unknown_kind"))
         .when(body.isNull() & ~kind.isin(*BODYLESS_KINDS), F.lit("missing_body"))
         .when(body.isNotNull() & F.try_parse_json(body).isNull(), F.lit("malformed_body"))
         .when(F.col("target_id").isNull() & kind.isin(*TARGETED_KINDS), F.lit("missing_target"))
     )
+
+
+def request_log_ingest(api_requests: DataFrame) -> DataFrame:
+    """Validates every request row; one row per input row with ``valid`` and ``reason``."""
+    reason = refusal()
     return api_requests.select(
         "seq", "kind", "target_id", "received_at",
         reason.isNull().alias("valid"), reason.alias("reason"))
 
 
+#: Types of body fields that are not columns of the table that their kind acts on.
+_FIELD_TYPES = {"payment_terms": "int", "vat": schemas.MONEY, "price": schemas.MONEY, "isService": "boolean",
+                "succeeded": "boolean", "id": "long"}
+_KIND_TABLES = {"payment": schemas.INVOICE_PAYMENTS, "quotation_submit": schemas.INVOICES, "invoice": schemas.INVOICES,
+                "product": schemas.PRODUCTS, "project": schemas.PROJECTS, "gallery": schemas.GALLERY_ITEMS,
+                "user": schemas.ADMIN_USERS, "login": schemas.ADMIN_USERS}
+
+
+def _typed_value(value: Column, kind: T.DataType, name: str, columns: T.StructType) -> Column:
+    """A body value with numbers, dates and flags in their declared types."""
+    if isinstance(kind, T.StructType):
+        inner = [_typed_value(value.getField(f.name), f.dataType, f.name, columns).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*inner))
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, T.StructType):
+            return F.transform(value, lambda item: _typed_value(item, kind.elementType, name, schemas.INVOICE_ITEMS))
+        return F.transform(value, lambda item: typed(item, "long"))
+    if name in columns.fieldNames():
+        return typed(value, columns[name].dataType)
+    return typed(value, _FIELD_TYPES.get(name, "string"))
+
+
 def typed_requests(api_requests: DataFrame) -> dict[str, DataFrame]:
     """One typed table per kind with its body columns flattened, valid rows only."""
-    decision = request_log_ingest(api_requests).select("seq", "valid")
-    checked = api_requests.join(decision, "seq").filter("valid").drop("valid")
+    checked = api_requests.filter(refusal().isNull())
     out = {}
     for kind in KNOWN_KINDS:
         df = checked.filter(F.col("kind") == kind)
         schema = BODY_SCHEMAS.get(kind)
         if schema is not None:
-            parsed = F.from_json("body", schema)
-            df = df.withColumn("b", parsed).select(
-                "seq", "received_at", "kind", "target_id", "actor_id", "session_id", "client_ip",
-                *[F.col("b").getField(f.name).alias(f.name) for f in schema.fields])
+            columns = next((t for start, t in _KIND_TABLES.items() if kind.startswith(start)), T.StructType([]))
+            body = [_typed_value(F.col("b").getField(f.name), f.dataType, f.name, columns).alias(f.name)
+                    for f in schema.fields]
+            df = df.withColumn("b", F.from_json("body", schema)).select(
+                "seq", "received_at", "kind", "target_id", "actor_id", "session_id", "client_ip", *body)
         else:
             df = df.drop("body")
         out[kind] = df
@@ -161,8 +188,7 @@ def typed_requests(api_requests: DataFrame) -> dict[str, DataFrame]:
 
 def quarantine(api_requests: DataFrame) -> DataFrame:
     """Invalid request rows with their raw body and the reason."""
-    decision = request_log_ingest(api_requests).filter(~F.col("valid")).select("seq", "reason")
-    return api_requests.join(decision, "seq")
+    return api_requests.withColumn("reason", refusal()).filter("reason IS NOT NULL")
 
 
 def ingest_and_publish(api_requests: DataFrame, target: str) -> str:
@@ -197,12 +223,9 @@ def partition_request_log(api_requests: DataFrame, target: str) -> str:
     filter prunes whole directories instead of scanning the full log, and
     ``table_scan`` reads the folder like the flat file.
     """
-    import os
-
-    from resinbook.sources.sinks import PUBLISHED_MARKER, new_run_folder
+    from resinbook.sources.sinks import new_run_folder, publish
     run = new_run_folder(target)
-    (api_requests.repartition("kind").sortWithinPartitions("kind", "seq")
-     .write.partitionBy("kind").parquet(os.path.join(run, "api_requests.parquet")))
-    if "://" not in run:
-        open(os.path.join(run, PUBLISHED_MARKER), "w").close()
+    (api_requests.repartitionByRange("kind", "seq").sortWithinPartitions("kind", "seq")
+     .write.partitionBy("kind").parquet(f"{run}/api_requests.parquet"))
+    publish(api_requests.sparkSession, run, ["api_requests"])
     return run

@@ -13,7 +13,7 @@ import os
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -23,8 +23,20 @@ def new_run_folder(target: str) -> str:
     return os.path.join(target, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own file system for ``path``, and the path: the same for local and shared storage."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    where = hadoop.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where, hadoop.Path
+
+
+def publish(spark: SparkSession, run: str, tables: list[str]) -> None:
+    """Writes the marker that makes a complete run folder visible to readers."""
+    marker = {"tables": sorted(tables), "published_at": datetime.now(timezone.utc).isoformat()}
+    files, _, path = _file_system(spark, run)
+    out = files.create(path(f"{run}/{PUBLISHED_MARKER}"), False)
+    out.write(bytearray(json.dumps(marker), "utf-8"))
+    out.close()
 
 
 def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "errorifexists") -> str:
@@ -36,22 +48,15 @@ def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "errorif
     run = new_run_folder(target)
     for name, df in tables.items():
         df.write.mode(mode).parquet(os.path.join(run, f"{name}.parquet"))
-    marker = {"tables": sorted(tables), "published_at": datetime.now(timezone.utc).isoformat()}
-    if _is_local(run):
-        local = run[len("file:"):] if run.startswith("file:") else run
-        with open(os.path.join(local, PUBLISHED_MARKER), "w") as fh:
-            json.dump(marker, fh)
-    else:
-        spark = next(iter(tables.values())).sparkSession
-        spark.createDataFrame([(json.dumps(marker),)], "marker string").coalesce(1) \
-            .write.mode("errorifexists").text(os.path.join(run, PUBLISHED_MARKER))
+    publish(next(iter(tables.values())).sparkSession, run, list(tables))
     return run
 
 
-def latest_published(target: str) -> str | None:
-    """The newest published run folder under a local ``target``, if any."""
-    if not os.path.isdir(target):
+def latest_published(target: str, spark: SparkSession | None = None) -> str | None:
+    """The newest published run folder under ``target``, if any."""
+    files, where, path = _file_system(spark or SparkSession.active(), target)
+    if not files.exists(where):
         return None
-    runs = sorted(d for d in os.listdir(target)
-                  if d.startswith("run-") and os.path.exists(os.path.join(target, d, PUBLISHED_MARKER)))
-    return os.path.join(target, runs[-1]) if runs else None
+    runs = sorted(s.getPath().getName() for s in files.listStatus(where) if s.getPath().getName().startswith("run-"))
+    published = [r for r in runs if files.exists(path(f"{target}/{r}/{PUBLISHED_MARKER}"))]
+    return os.path.join(target, published[-1]) if published else None

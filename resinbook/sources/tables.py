@@ -28,6 +28,7 @@ def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> Non
         elif have[field.name] != field.dataType:
             problems.append(f"{field.name} is {have[field.name].simpleString()},"
                             f" declared {field.dataType.simpleString()}")
+    problems += [f"undeclared column {name}" for name in have if name not in declared.fieldNames()]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
@@ -36,8 +37,8 @@ def table_scan(spark: SparkSession, root: str, name: str, strict: bool = True) -
     """Reads one business table from ``root`` with its declared columns.
 
     The declared columns are selected in declared order, so a projection on the
-    result prunes the Parquet scan.  With ``strict`` a column that is missing or
-    of another type raises ``SchemaMismatch`` instead of being coerced.
+    result prunes the Parquet scan.  With ``strict`` a column that is missing,
+    undeclared or of another type raises ``SchemaMismatch`` instead of being coerced.
     """
     declared = schemas.TABLES[name]
     df = spark.read.parquet(table_path(root, name))
