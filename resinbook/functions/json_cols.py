@@ -14,13 +14,17 @@ STRING_LIST = T.ArrayType(T.StringType())
 STRING_MAP = T.MapType(T.StringType(), T.StringType())
 
 
+#: White space around JSON values.
+BLANKS = " \t\r\n"
+
+
 def _is_empty(text: Column) -> Column:
-    return text.isNull() | (F.trim(text) == "")
+    return text.isNull() | (F.trim(text, F.lit(BLANKS)) == "")
 
 
 def _shaped(text: Column, opener: str) -> Column:
     """Valid JSON whose outermost value opens with ``opener``."""
-    return F.try_parse_json(text).isNotNull() & F.ltrim(text).startswith(opener)
+    return F.try_parse_json(text).isNotNull() & F.ltrim(text, F.lit(BLANKS)).startswith(opener)
 
 
 def decode_list(text: Column) -> Column:

@@ -16,7 +16,8 @@ from resinbook.operators import projects, quotations
 from resinbook.plans import quote_to_cash
 from resinbook.sources import requests as request_log
 from resinbook.sources.sinks import write_tables
-from resinbook.sources.tables import load, table_scan
+from resinbook.sources.schemas import PROJECTS
+from resinbook.sources.tables import check_schema, load, table_path, table_scan
 from resinbook.sources.tables import typed_snapshot_load as _typed_snapshot_load
 
 
@@ -47,9 +48,9 @@ def invoice_overdue(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return invoices.invoice_overdue(table_scan(spark, root, "invoices"), as_of)
 
 
-def invoice_documents(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Each invoice as one document with its ordered lines and payments."""
-    return invoices.invoice_documents(*load(spark, root, "invoices", "invoice_items", "invoice_payments"), as_of)
+def invoice_documents(spark: SparkSession, root: str, as_of=None, ids: DataFrame | None = None) -> DataFrame:
+    """Each invoice, or those named by ``ids``, as one document with its ordered lines and payments."""
+    return invoices.invoice_documents(*load(spark, root, "invoices", "invoice_items", "invoice_payments"), as_of, ids)
 
 
 def invoice_mark_viewed(spark: SparkSession, root: str) -> DataFrame:
@@ -57,9 +58,9 @@ def invoice_mark_viewed(spark: SparkSession, root: str) -> DataFrame:
     return invoices.invoice_mark_viewed(*load(spark, root, "invoices", "api_requests"))
 
 
-def payment_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each invoice's payments, latest first, with display dates and their position."""
-    return invoices.payment_history(table_scan(spark, root, "invoice_payments"))
+def payment_history(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
+    """Payments of each invoice, or of those named by ``ids``, latest first, with display dates and their position."""
+    return invoices.payment_history(table_scan(spark, root, "invoice_payments"), ids)
 
 
 def invoice_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -349,7 +350,9 @@ def project_delete(spark: SparkSession, root: str, target: str | None = None) ->
 
 def projects_migration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Brings projects to the migrated layout and backfills the migration's defaults."""
-    migrated = projects.projects_migration(table_scan(spark, root, "projects"))
+    stored = spark.read.parquet(table_path(root, "projects"))
+    check_schema("projects", projects.schema_evolve(stored, cast=False).schema, PROJECTS)
+    migrated = projects.projects_migration(stored)
     if target is not None:
         write_tables({"projects": migrated}, target)
     return migrated.select("id", "short_description", "is_featured", "specs", "materials_used", "results", "tags")
@@ -419,7 +422,10 @@ def gallery_bulk_update(spark: SparkSession, root: str, target: str | None = Non
 def gallery_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Deletes items named by delete requests, with their likes."""
     items, req = load(spark, root, "gallery_items", "api_requests")
-    return _finish(gallery.gallery_delete(items, req, with_tables=target is not None), target)
+    if target is None:
+        return gallery.gallery_delete(items, req)
+    likes = gallery.current_likes(items, table_scan(spark, root, "gallery_events"))
+    return _finish(gallery.gallery_delete(items, req, likes, with_tables=True), target)
 
 
 # Accounts ----------------------------------------------------------------------------------------
@@ -483,14 +489,10 @@ def _stream_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for a stream's checkpoint and output under the cluster's
     checkpoint folder; a local temporary folder only where none is configured."""
     import os
-    import tempfile
     import uuid
 
-    from resinbook.session import checkpoint_dir
-    base = checkpoint_dir(spark)
-    if not base:
-        base = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(base)
+    from resinbook.session import ensure_checkpoint_dir
+    base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "streams", f"{name}-{uuid.uuid4().hex[:8]}")
 
 

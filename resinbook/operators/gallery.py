@@ -30,26 +30,22 @@ def visitor() -> Column:
     return F.coalesce(F.col("session_id"), F.col("ip"))
 
 
-ENGAGEMENT_KINDS = ("view", "download", "like_toggle")
+def distinct_events(events: DataFrame, kind: str, *columns: str) -> DataFrame:
+    """``seq`` and ``columns`` of one kind's events, redelivered copies once.
 
-
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Engagement events with redelivered copies removed (copies are equal in
-    every column, so they share ``seq``).  Every counting step starts from this
-    same projection, so the one shuffle on ``seq`` is planned once and reused."""
-    return (events.filter(F.col("kind").isin(*ENGAGEMENT_KINDS))
-            .select("seq", "kind", "gallery_id", "slug", "session_id", "ip")
-            .dropDuplicates(["seq"]))
+    Copies are equal in every column, so a hash of the whole row tells them
+    from other events that share a ``seq``; only what is counted is shuffled."""
+    return (events.filter(F.col("kind") == kind)
+            .select("seq", *columns, F.xxhash64(*events.columns).alias("_row")).distinct().drop("_row"))
 
 
 def view_download_counts(items: DataFrame, events: DataFrame) -> DataFrame:
     """Per item id: counted views (slug match ignoring case) and downloads (id match)."""
-    ev = distinct_events(events)
-    views = (ev.filter(F.col("kind") == "view").groupBy(ci(F.col("slug")).alias("_ls"))
+    views = (distinct_events(events, "view", "slug").groupBy(ci(F.col("slug")).alias("_ls"))
              .agg(F.count(F.lit(1)).alias("_views")))
     item_views = (items.select("id", ci(F.col("slug")).alias("_ls")).join(views, "_ls")
                   .groupBy("id").agg(F.sum("_views").alias("counted_views")))
-    downloads = (ev.filter(F.col("kind") == "download").groupBy(F.col("gallery_id").alias("id"))
+    downloads = (distinct_events(events, "download", "gallery_id").groupBy(F.col("gallery_id").alias("id"))
                  .agg(F.count(F.lit(1)).alias("counted_downloads")))
     return (items.select("id").join(item_views, "id", "left").join(downloads, "id", "left")
             .select("id", F.coalesce("counted_views", F.lit(0)).cast("long").alias("counted_views"),
@@ -58,7 +54,7 @@ def view_download_counts(items: DataFrame, events: DataFrame) -> DataFrame:
 
 def like_pairs(items: DataFrame, events: DataFrame) -> DataFrame:
     """Per (gallery_id, visitor) of items that exist: toggle count and final state."""
-    toggles = distinct_events(events).filter((F.col("kind") == "like_toggle") & F.col("gallery_id").isNotNull())
+    toggles = distinct_events(events, "like_toggle", "gallery_id", "session_id", "ip").filter("gallery_id IS NOT NULL")
     pairs = (toggles.groupBy("gallery_id", visitor().alias("visitor"))
              .agg(F.count(F.lit(1)).alias("toggles"),
                   F.max_by("session_id", "seq").alias("session_id"), F.max_by("ip", "seq").alias("ip")))
@@ -71,6 +67,11 @@ def liked_pair_counts(items: DataFrame, events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("liked_pairs")))
 
 
+def current_likes(items: DataFrame, events: DataFrame) -> DataFrame:
+    """The likes that stand after all toggles: gallery_id, session_id and the latest ip."""
+    return like_pairs(items, events).filter("liked").select("gallery_id", "session_id", "ip")
+
+
 def engagement_rollup(items: DataFrame, events: DataFrame, with_tables: bool = False):
     """Views, downloads and like toggles folded into each item's counters."""
     counts = view_download_counts(items, events)
@@ -85,9 +86,7 @@ def engagement_rollup(items: DataFrame, events: DataFrame, with_tables: bool = F
         return result
     new_items = items.drop("views", "downloads", "likes_count").join(result.drop("liked_pairs"), "id") \
         .select(*items.columns)
-    likes = like_pairs(items, events).filter("liked").select(
-        "gallery_id", F.when(F.col("session_id").isNotNull(), F.col("session_id")).alias("session_id"), "ip")
-    return result, {"gallery_items": new_items, "gallery_likes": likes}
+    return result, {"gallery_items": new_items, "gallery_likes": current_likes(items, events)}
 
 
 def gallery_published(items: DataFrame, as_of=None) -> DataFrame:

@@ -37,8 +37,8 @@ def invoice_number(year: Column, id_col: Column, prefix: str = "INV-") -> Column
 
 
 def money(c: Column) -> Column:
-    """Exact decimal rounded half-up to cents."""
-    return F.round(c, 2).cast(MONEY)
+    """Exact decimal rounded half-up to cents; null beyond the type's range."""
+    return F.round(c, 2).try_cast(MONEY)
 
 
 def falsy_to_null(c: Column) -> Column:
@@ -319,6 +319,8 @@ def invoice_duplicate(invoices: DataFrame, items: DataFrame, api_requests: DataF
     r = r.withColumn("accepted", F.col("s_id").isNotNull()) \
         .withColumn("reason", F.when(~F.col("accepted"), F.lit("unknown_invoice")))
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(invoices), out="new_id")
+    if with_tables:
+        acc = materialize(acc)
     day = utc_date(F.col("received_at"))
     header = {c: F.col(f"s_{c}") for c in invoices.columns}
     header.update({
@@ -376,9 +378,9 @@ def price_invoice_headers(req: DataFrame, as_of_day: Column) -> DataFrame:
     issue = F.coalesce(F.try_to_date(field("issue_date")), as_of_day)
     terms = F.coalesce(typed(field("payment_terms"), "int"), F.lit(DEFAULT_TERMS_DAYS))
     return req.select(
-        "*", subtotal.cast(MONEY).alias("_subtotal"), rate.alias("_rate"), money(tax).alias("_tax"),
-        F.when(dtype.isin("percentage", "fixed"), dtype).alias("_dtype"), value.cast(MONEY).alias("_dvalue"),
-        money(discount).alias("_discount"), shipping.cast(MONEY).alias("_shipping"), money(total).alias("_total"),
+        "*", subtotal.try_cast(MONEY).alias("_subtotal"), rate.alias("_rate"), money(tax).alias("_tax"),
+        F.when(dtype.isin("percentage", "fixed"), dtype).alias("_dtype"), value.try_cast(MONEY).alias("_dvalue"),
+        money(discount).alias("_discount"), shipping.try_cast(MONEY).alias("_shipping"), money(total).alias("_total"),
         issue.alias("_issue"), F.date_add(issue, terms).alias("_due"))
 
 
@@ -391,6 +393,8 @@ def billing_run(invoices: DataFrame, items: DataFrame, api_requests: DataFrame,
     day = utc_date(F.col("received_at"))
     priced = price_invoice_headers(r.filter("accepted"), day)
     acc = with_new_ids(priced, ["seq"], max_id(invoices))
+    if with_tables:  # header, lines and result name the same ids
+        acc = materialize(acc)
     header = {f.name: F.lit(None).cast(f.dataType) for f in INVOICES.fields}
     header.update({c: field(c) for c in ("customer_name", "customer_email", "customer_phone", "customer_company",
                                      "customer_address", "customer_tax_id", "notes")})

@@ -108,8 +108,17 @@ def _empty_if_null(col: str, like: DataFrame) -> Column:
     return F.coalesce(F.col(col), F.array().cast(dtype)).alias(col)
 
 
-def invoice_documents(invoices: DataFrame, items: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
-    """Each invoice as one document with its ordered lines and payments."""
+def _only(df: DataFrame, column: str, ids: DataFrame | None) -> DataFrame:
+    """Rows whose ``column`` is in ``ids`` (column ``id``); all without ``ids``."""
+    if ids is None:
+        return df
+    return df.join(ids.select(F.col("id").alias(column)), column, "left_semi").select(*df.columns)
+
+
+def invoice_documents(invoices: DataFrame, items: DataFrame, payments: DataFrame, as_of=None,
+                      ids: DataFrame | None = None) -> DataFrame:
+    """Each invoice, or those named by ``ids``, as one document with its ordered lines and payments."""
+    invoices, items, payments = _only(invoices, "id", ids), _only(items, "invoice_id", ids), _only(payments, "invoice_id", ids)
     lines = nest_children(items, "invoice_id", [F.col("sort_order"), F.col("id")],
                           ["id", "sort_order", "item_name", "quantity", "unit_price", "total"], "items")
     paid = nest_children(payments, "invoice_id",
@@ -127,9 +136,10 @@ def invoice_lookup(invoices: DataFrame, keys: DataFrame) -> DataFrame:
 
     Colliding numbers resolve to the lowest id; keys matching nothing get nulls.
     """
-    best = (invoices.groupBy(ci(F.col("invoice_number")).alias("_k"))
-            .agg(F.min_by(F.struct("id", "invoice_number", "total"), F.col("id")).alias("m")))
     k = keys.select("key").distinct()
+    wanted = invoices.join(k.select(ci(F.col("key")).alias("_w")), ci(F.col("invoice_number")) == F.col("_w"), "left_semi")
+    best = (wanted.groupBy(ci(F.col("invoice_number")).alias("_k"))
+            .agg(F.min_by(F.struct("id", "invoice_number", "total"), F.col("id")).alias("m")))
     return (k.join(best, ci(k.key) == best._k, "left")
             .select("key", F.col("m.id").alias("id"), F.col("m.invoice_number").alias("invoice_number"),
                     F.col("m.total").alias("total")))
@@ -149,8 +159,9 @@ def invoice_mark_viewed(invoices: DataFrame, api_requests: DataFrame) -> DataFra
             .select("id", F.coalesce("viewed_at", "first_view").alias("viewed_at")))
 
 
-def payment_history(payments: DataFrame) -> DataFrame:
-    """Each invoice's payments, latest first, with display dates and their position."""
+def payment_history(payments: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Payments of each invoice, or of those named by ``ids``, latest first, with display dates and their position."""
+    payments = _only(payments, "invoice_id", ids)
     w = Window.partitionBy("invoice_id").orderBy(F.col("payment_date").desc(), F.col("id").asc())
     return payments.select(
         "id", "invoice_id", "amount",

@@ -169,12 +169,16 @@ def project_delete(projects: DataFrame, api_requests: DataFrame, with_tables: bo
     return result, {"projects": projects.join(gone, "id", "left_anti")}
 
 
-def schema_evolve(df: DataFrame, target=PROJECTS) -> DataFrame:
+def schema_evolve(df: DataFrame, target=PROJECTS, cast: bool = True) -> DataFrame:
     """Adds the columns of ``target`` that ``df`` lacks, as nulls, and returns
-    the target layout; existing values are kept.  Idempotent."""
+    the target layout; existing values are kept, and their types too unless
+    ``cast``.  Columns that ``target`` does not have come last without
+    ``cast``, and go with it.  Idempotent."""
     have = set(df.columns)
-    return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-                       for f in target.fields])
+    columns = [F.col(f.name).cast(f.dataType) if cast and f.name in have else F.col(f.name) if f.name in have
+               else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]
+    extra = [] if cast else [c for c in df.columns if c not in target.fieldNames()]
+    return df.select(*[c.alias(f.name) for c, f in zip(columns, target.fields)], *extra)
 
 
 def projects_migration(projects: DataFrame) -> DataFrame:

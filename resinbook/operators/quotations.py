@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from resinbook.functions.display import fmt_date, fmt_utc_day, fmt_utc_minute, utc_date
 from resinbook.functions.ids import max_id, with_new_ids
+from resinbook.session import materialize
 from resinbook.functions.text import ci
 from resinbook.operators.invoices import days_until, first_views, nest_children
 from resinbook.sources.requests import field, of_kind, typed
@@ -23,11 +24,13 @@ def _items_by_quotation(items: DataFrame) -> DataFrame:
 def quotation_track(quotations: DataFrame, items: DataFrame, refs: DataFrame, as_of=None) -> DataFrame:
     """Quotations by public reference (column ``key``, ignoring case); colliding
     references resolve to the lowest id; unknown keys give no row."""
-    best = (quotations.groupBy(ci(F.col("quotation_id")).alias("_k"))
-            .agg(F.min_by(F.struct("id", "status", "created_at", "valid_until"), F.col("id")).alias("q")))
     k = refs.select("key").distinct()
+    wanted = quotations.join(k.select(ci(F.col("key")).alias("_w")), ci(F.col("quotation_id")) == F.col("_w"), "left_semi")
+    best = (wanted.groupBy(ci(F.col("quotation_id")).alias("_k"))
+            .agg(F.min_by(F.struct("id", "status", "created_at", "valid_until"), F.col("id")).alias("q")))
     matched = k.join(best, ci(k.key) == best._k).select("key", "q.*")
-    lines = _items_by_quotation(items).withColumnRenamed("quotation_id", "id")
+    own_items = items.join(matched.select(F.col("id").alias("quotation_id")), "quotation_id", "left_semi")
+    lines = _items_by_quotation(own_items).withColumnRenamed("quotation_id", "id")
     out = matched.join(lines, "id", "left")
     return out.select(
         "key", "id", "status", fmt_utc_day(F.col("created_at")).alias("date"),
@@ -219,6 +222,13 @@ def quotation_delete(quotations: DataFrame, items: DataFrame, notifications: Dat
     }
 
 
+def unknown_conversions(quotations: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Conversion requests refused because their quotation does not exist."""
+    req = api_requests.filter(F.col("kind") == "quotation_convert").select("seq", "target_id")
+    return (req.join(quotations.select(F.col("id").alias("target_id")), "target_id", "left_anti")
+            .select("seq", F.lit("unknown_quotation").alias("reason")))
+
+
 def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
@@ -245,6 +255,8 @@ def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables
         "*", F.format_string("QUO-%09d", F.col("id")).alias("quotation_id"),
         F.col("received_at").alias("created_at"),
         F.date_add(utc_date(F.col("received_at")), 30).alias("valid_until"))
+    if with_tables:  # header, lines, notification and result name the same ids
+        acc = materialize(acc)
     result = (r.select("seq", "accepted", "reason").join(acc.drop("received_at"), "seq", "left")
               .select("seq", "accepted", "reason", "id", "quotation_id", "customer_name", "customer_email",
                       "item_count", "subtotal", "vat", "total", "created_at", "valid_until"))

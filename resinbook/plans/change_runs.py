@@ -152,6 +152,7 @@ def request_rejects_report(tables: dict[str, DataFrame], api_requests: DataFrame
         invoice_changes.invoice_mark_paid(t["invoices"], t["invoice_payments"], req),
         invoice_changes.invoice_duplicate(t["invoices"], t["invoice_items"], req).select(
             "seq", F.when(~F.col("accepted"), F.lit("unknown_invoice")).alias("reason")),
+        quotations.unknown_conversions(t["quotations"], req),
         quotations.quotation_set_status(t["quotations"], t["quotation_notifications"], req),
         quotations.quotation_delete(t["quotations"], t["quotation_items"], t["quotation_notifications"], req),
         products.product_create(t["products"], req),
