@@ -47,7 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats and thins out documents until every source has its target size."""
-    return source_mix.emit_copies(source_mix.mix_sources(docs)).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    return source_mix.emit_copies(source_mix.mix_sources(rows)).select("row.*")
 
 
 STAGES = [
