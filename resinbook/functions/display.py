@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from resinbook import DEFAULT_AS_OF
 
 
+def newest_first(a: Column, b: Column) -> Column:
+    """Comparator for arrays of structs: latest ``created_at`` first, then lowest ``id``."""
+    return (F.when(a["created_at"] > b["created_at"], -1).when(a["created_at"] < b["created_at"], 1)
+            .when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0))
+
+
 def parse_as_of(as_of: str | datetime | None) -> datetime:
     """The as-of instant as an aware UTC datetime; text is read as UTC."""
     if as_of is None:

@@ -17,7 +17,7 @@ from resinbook.plans import quote_to_cash
 from resinbook.sources import requests as request_log
 from resinbook.sources.sinks import write_tables
 from resinbook.sources.schemas import PROJECTS
-from resinbook.sources.tables import check_schema, load, table_path, table_scan
+from resinbook.sources.tables import check_schema, load, optional_scan, table_path, table_scan
 from resinbook.sources.tables import typed_snapshot_load as _typed_snapshot_load
 
 
@@ -343,9 +343,10 @@ def project_update(spark: SparkSession, root: str, target: str | None = None) ->
 
 
 def project_delete(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Deletes projects named by delete requests; gallery items keep their project_id."""
+    """Deletes projects named by delete requests, with their own images; gallery items keep their project_id."""
     p, req = load(spark, root, "projects", "api_requests")
-    return _finish(projects.project_delete(p, req, with_tables=target is not None), target)
+    images = optional_scan(spark, root, "project_gallery_images") if target is not None else None
+    return _finish(projects.project_delete(p, req, with_tables=target is not None, images=images), target)
 
 
 def projects_migration(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resinbook.functions.display import age_label, compact_count, fmt_utc_day
+from resinbook.functions.display import age_label, compact_count, fmt_utc_day, newest_first
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_list_lenient
 from resinbook.functions.text import ci, product_slug
@@ -164,7 +164,7 @@ def gallery_recent(items: DataFrame, k: int = 5) -> DataFrame:
 def gallery_dashboard(items: DataFrame, k: int = 5) -> DataFrame:
     """The gallery dashboard in one row: engagement measures and the newest published items."""
     recent = gallery_recent(items, k).agg(
-        F.reverse(F.array_sort(F.collect_list(F.struct("created_at", "id", "title", "slug", "type")))))
+        F.array_sort(F.collect_list(F.struct("created_at", "id", "title", "slug", "type")), newest_first))
     return gallery_stats(items).select("*", recent.scalar().alias("recent"))
 
 

@@ -27,6 +27,8 @@ PATCH_FIELDS = ("status", "customer_name", "customer_email", "customer_phone", "
                 "customer_address", "customer_tax_id", "issue_date", "due_date", "subtotal", "tax_rate",
                 "tax_amount", "discount_type", "discount_value", "discount_amount", "shipping_amount", "total",
                 "notes", "terms_conditions", "admin_notes")
+#: Prices and quantities as sent; each stored column is rounded once.
+EXACT = T.DecimalType(18, 4)
 DEFAULT_TAX_RATE = 16
 DEFAULT_TERMS_DAYS = 30
 
@@ -165,14 +167,14 @@ def price_lines(lines: DataFrame, header_rate: Column) -> DataFrame:
     when non-zero, else ``header_rate`` (no rate at all taxes nothing);
     total = net + tax, rounded half-up.
     """
-    qty = typed(F.col("it.quantity"), QTY)
-    price = typed(F.col("it.unit_price"), MONEY)
+    qty = typed(F.col("it.quantity"), EXACT)
+    price = typed(F.col("it.unit_price"), EXACT)
     line_rate = typed(F.col("it.tax_rate"), RATE)
     rate = F.coalesce(falsy_to_null(line_rate), header_rate, F.lit(0))
     net = price * qty
     tax = net * rate / 100
     return lines.select(
-        "*", qty.alias("quantity"), price.alias("unit_price"),
+        "*", F.round(qty, 2).try_cast(QTY).alias("quantity"), money(price).alias("unit_price"),
         F.coalesce(line_rate, F.lit(0)).cast(RATE).alias("tax_rate"),
         money(tax).alias("tax_amount"), money(net + tax).alias("total"))
 

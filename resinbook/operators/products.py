@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from resinbook.functions.display import newest_first
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_columns, decode_list, decode_list_lenient
 from resinbook.functions.text import ci, product_slug
@@ -131,11 +132,12 @@ def product_recent(products: DataFrame, k: int = 5) -> DataFrame:
 def product_dashboard(products: DataFrame, k: int = 5) -> DataFrame:
     """The catalog dashboard in one row: overall measures, the per-category
     summary and the recent products, over one snapshot."""
-    by_count = (lambda a, b: F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1).otherwise(0))
+    by_count = (lambda a, b: F.when(a["count"] > b["count"], -1).when(a["count"] < b["count"], 1)
+                .when(a["category"] < b["category"], -1).when(a["category"] > b["category"], 1).otherwise(0))
     cats = product_category_stats(products).agg(F.array_sort(
         F.collect_list(F.struct("count", "category", "avg_price", "total_stock")), by_count))
-    recent = product_recent(products, k).agg(F.reverse(F.array_sort(
-        F.collect_list(F.struct("created_at", "id", "name", "slug", "price", "is_published")))))
+    recent = product_recent(products, k).agg(F.array_sort(
+        F.collect_list(F.struct("created_at", "id", "name", "slug", "price", "is_published")), newest_first))
     return product_stats(products).select("*", cats.scalar().alias("categories"), recent.scalar().alias("recent"))
 
 

@@ -158,7 +158,8 @@ def project_update(projects: DataFrame, api_requests: DataFrame, with_tables: bo
     return result, {"projects": table, "rejects": decided.filter(~F.col("accepted")).select("seq", "reason")}
 
 
-def project_delete(projects: DataFrame, api_requests: DataFrame, with_tables: bool = False):
+def project_delete(projects: DataFrame, api_requests: DataFrame, with_tables: bool = False,
+                   images: DataFrame | None = None):
     """Deletes projects named by delete requests; gallery items keep their project_id."""
     req = api_requests.filter(F.col("kind") == "project_delete")
     r = first_claims(req, "id", "unknown_project", projects)
@@ -166,7 +167,11 @@ def project_delete(projects: DataFrame, api_requests: DataFrame, with_tables: bo
     if not with_tables:
         return result
     gone = result.filter("accepted").select(F.col("project_id").alias("id"))
-    return result, {"projects": projects.join(gone, "id", "left_anti")}
+    tables = {"projects": projects.join(gone, "id", "left_anti")}
+    if images is not None:
+        tables["project_gallery_images"] = images.join(gone.withColumnRenamed("id", "project_id"), "project_id", "left_anti") \
+            .select(*images.columns)
+    return result, tables
 
 
 def schema_evolve(df: DataFrame, target=PROJECTS, cast: bool = True) -> DataFrame:

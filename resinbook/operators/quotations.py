@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resinbook.functions.display import fmt_date, fmt_utc_day, fmt_utc_minute, utc_date
 from resinbook.functions.ids import max_id, with_new_ids
-from resinbook.session import materialize
 from resinbook.functions.text import ci
 from resinbook.operators.invoices import days_until, first_views, nest_children
+from resinbook.session import materialize
 from resinbook.sources.requests import field, of_kind, typed
 from resinbook.sources.schemas import MONEY, QTY
 
@@ -70,11 +72,12 @@ def quotation_search(quotations: DataFrame, status: str | None = "converted", se
         p = f"%{search}%"
         cond = cond & (F.col("quotation_id").ilike(p) | F.col("customer_name").ilike(p)
                        | F.col("customer_email").ilike(p) | F.col("customer_company").ilike(p))
-    day = utc_date(F.col("created_at"))
+    # Bounds on the stored column let the scan skip row groups.
     if start is not None:
-        cond = cond & (day >= F.to_date(F.lit(str(start))))
+        cond = cond & (F.col("created_at") >= F.lit(f"{start} 00:00:00+00:00").cast("timestamp"))
     if end is not None:
-        cond = cond & (day <= F.to_date(F.lit(str(end))))
+        following = date.fromisoformat(str(end)) + timedelta(days=1)
+        cond = cond & (F.col("created_at") < F.lit(f"{following} 00:00:00+00:00").cast("timestamp"))
     return quotations.filter(cond).select("id", "quotation_id", "status", "customer_name", "created_at")
 
 

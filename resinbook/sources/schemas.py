@@ -91,6 +91,8 @@ PROJECTS = _struct(
     " is_featured bool, seo_title string, seo_description string, seo_keywords string,"
     " created_at ts, updated_at ts")
 
+PROJECT_IMAGES = _struct("id long, project_id long, image_url string, caption string, sort_order int, created_at ts")
+
 GALLERY_ITEMS = _struct(
     "id long, title string, slug string, description string, type string, media_url string,"
     " thumbnail_url string, video_url string, video_duration string, category string,"
@@ -129,6 +131,9 @@ TABLES: dict[str, T.StructType] = {
     "api_requests": API_REQUESTS,
 }
 
+#: Tables that belong to rows of another one and may be absent from a snapshot.
+CHILD_TABLES = {"project_gallery_images": PROJECT_IMAGES}
+
 #: Columns the projects migration adds, in the order it adds them.  The
 #: migrated layout is the column order of ``PROJECTS``.
 PROJECT_MIGRATION_COLUMNS = [

@@ -30,6 +30,11 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where, hadoop.Path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, where, _ = _file_system(spark, path)
+    return files.exists(where)
+
+
 def publish(spark: SparkSession, run: str, tables: list[str]) -> None:
     """Writes the marker that makes a complete run folder visible to readers."""
     marker = {"tables": sorted(tables), "published_at": datetime.now(timezone.utc).isoformat()}

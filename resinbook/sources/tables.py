@@ -40,13 +40,19 @@ def table_scan(spark: SparkSession, root: str, name: str, strict: bool = True) -
     result prunes the Parquet scan.  With ``strict`` a column that is missing,
     undeclared or of another type raises ``SchemaMismatch`` instead of being coerced.
     """
-    declared = schemas.TABLES[name]
+    declared = {**schemas.TABLES, **schemas.CHILD_TABLES}[name]
     df = spark.read.parquet(table_path(root, name))
     if strict:
         check_schema(name, df.schema, declared)
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def optional_scan(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """As ``table_scan``, or None if the snapshot does not hold the table."""
+    from resinbook.sources.sinks import exists
+    return table_scan(spark, root, name) if exists(spark, table_path(root, name)) else None
+
+
 def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [table_scan(spark, root, n) for n in names]
 

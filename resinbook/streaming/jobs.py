@@ -99,12 +99,9 @@ def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> Dat
     attempts = _committed_attempts(spark, out_dir)
     if not attempts:
         return spark.createDataFrame([], full)
-    parts = [spark.read.schema(schema).parquet(path).withColumn("batch", F.lit(batch).cast("long"))
-             for batch, path in sorted(attempts.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = spark.read.schema(schema).parquet(*attempts.values())
+    number = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)/attempt=[^/]+/[^/]+$", 1)
+    return rows.withColumn("batch", number.cast("long"))
 
 
 def run(query_builder, checkpoint: str, out_dir: str, trigger_once: bool = True):

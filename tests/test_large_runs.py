@@ -109,3 +109,56 @@ def test_documents_and_payments_of_some_invoices(spark, sf001):
     everything = {r.id: r for r in jobs.invoice_documents(spark, sf001).collect() if r.id in wanted}
     assert {r.id: r for r in jobs.invoice_documents(spark, sf001, ids=ids).collect()} == everything
     assert {r.invoice_id for r in jobs.payment_history(spark, sf001, ids=ids).collect()} == wanted
+
+
+def test_deletions_take_children_along(spark, sf001, tmp_path):
+    for job, table, child, parent in (("project_delete", "projects", "project_gallery_images", "project_id"),
+                                      ("gallery_delete", "gallery_items", "gallery_likes", "gallery_id")):
+        target = tmp_path / job
+        decided = getattr(jobs, job)(spark, sf001, target=str(target)).collect()
+        old = {r.id for r in table_scan(spark, sf001, table).select("id").collect()}
+        seen, expected = set(), {}
+        log = table_scan(spark, sf001, "api_requests").filter(F.col("kind") == job).orderBy("seq").collect()
+        for r in log:
+            expected[r.seq] = r.target_id in old and r.target_id not in seen
+            seen.add(r.target_id)
+        assert {r.seq: r.accepted for r in decided} == expected and any(expected.values())
+        left = {r.id for r in written(spark, target, table).select("id").collect()}
+        assert left == old - seen
+        children = {r[0] for r in written(spark, target, child).select(parent).distinct().collect()}
+        assert children and not children & seen
+
+
+def test_dashboards_hold_the_reports_in_order(spark, sf001):
+    def rows(df):
+        return [r.asDict() for r in df.collect()]
+
+    board = jobs.receivables_dashboard(spark, sf001).first()
+    stats = jobs.invoice_stats(spark, sf001)
+    assert {c: board[c] for c in stats.columns} == stats.first().asDict()
+    assert [r.asDict() for r in board.top_customers] == rows(jobs.top_customers(spark, sf001))
+    assert sorted((r.month, r["count"]) for r in board.monthly) == \
+        sorted((r.month, r["count"]) for r in jobs.invoice_monthly(spark, sf001).collect())
+    for board_job, recent_job in ((jobs.product_dashboard, jobs.product_recent), (jobs.gallery_dashboard, jobs.gallery_recent)):
+        recent = board_job(spark, sf001).first().recent
+        assert [r.id for r in recent] == [r.id for r in recent_job(spark, sf001).collect()]
+
+
+def test_billing_prices(spark, sf001, tmp_path):
+    """Discount by percentage and amount, shipping, supplied and missing tax, terms; worked out by hand."""
+    bodies = [
+        {"subtotal": 200, "discount_type": "percentage", "discount_value": "10", "shipping_amount": 20, "tax_amount": 0,
+         "issue_date": "2025-01-10", "payment_terms": 15,
+         "items": [{"item_name": "a", "quantity": "1.005", "unit_price": 10, "tax_rate": 0}]},
+        {"subtotal": 200, "discount_type": "fixed", "discount_value": 50, "tax_rate": 10},
+        {"subtotal": 100, "tax_amount": 7, "total": 0}, {"subtotal": 100, "total": "99999999999999999"}]
+    log = requests(spark, *[(i, "invoice_create", None, json.dumps(b)) for i, b in enumerate(bodies)], (9, "invoice_create", None, "{"))
+    log = log.withColumn("received_at", F.lit("2025-02-01 10:00:00").cast("timestamp"))
+    from resinbook.operators.invoice_changes import billing_run
+    result, tables = billing_run(table_scan(spark, sf001, "invoices"), table_scan(spark, sf001, "invoice_items"), log, True)
+    got = {r.seq: r for r in result.collect()}
+    assert [str(got[i].total) for i in range(3)] == ["232.00", "165.00", "107.00"]
+    assert str(got[0].due_date) == "2025-01-25" and str(got[1].due_date) == "2025-03-03"
+    assert got[3].accepted and got[9].reason == "malformed_body"
+    line = tables["invoice_items"].filter(F.col("invoice_id") == got[0].id).first()
+    assert (str(line.tax_amount), str(line.total)) == ("1.61", "11.66")
