@@ -38,8 +38,8 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def user_import(users: DataFrame, api_requests: DataFrame, with_tables: bool = False):
-    """Accounts from registration requests, refusing missing or taken usernames."""
+def decide_user_import(users: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Registration requests with the reason that refuses them, if any."""
     req = of_kind(api_requests, "user_register")
     taken = users.select(ci(F.col("username")).alias("_lu")).distinct().withColumn("_taken", F.lit(True))
     r = req.withColumn("_lu", ci(field("username"))).join(taken, "_lu", "left")
@@ -51,6 +51,12 @@ def user_import(users: DataFrame, api_requests: DataFrame, with_tables: bool = F
     r = r.join(firsts, "_lu", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
     r = r.withColumn("reason", F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("username_taken")))) \
         .withColumn("accepted", F.col("reason").isNull())
+    return r
+
+
+def user_import(users: DataFrame, api_requests: DataFrame, with_tables: bool = False):
+    """Accounts from registration requests, refusing missing or taken usernames."""
+    r = decide_user_import(users, api_requests)
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(users)).select(
         "seq", "id", field("username").alias("username"),
         F.when(_nonempty(field("name")), field("name")).otherwise(F.lit(DEFAULT_NAME)).alias("name"),

@@ -210,8 +210,8 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def gallery_create(items: DataFrame, api_requests: DataFrame, with_tables: bool = False):
-    """New items; the slug always comes from the title and a taken slug is refused."""
+def decide_gallery_creates(items: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Creation requests with their slug and the reason that refuses them, if any."""
     req = of_kind(api_requests, "gallery_create")
     taken = items.select(ci(F.col("slug")).alias("_ls")).distinct().withColumn("_taken", F.lit(True))
     r = (req.withColumn("slug", product_slug(field("title"))).withColumn("_ls", ci(F.col("slug")))
@@ -224,6 +224,12 @@ def gallery_create(items: DataFrame, api_requests: DataFrame, with_tables: bool
     r = r.join(firsts, "_ls", "left").withColumn("_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
     r = r.withColumn("reason", F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))) \
         .withColumn("accepted", F.col("reason").isNull())
+    return r
+
+
+def gallery_create(items: DataFrame, api_requests: DataFrame, with_tables: bool = False):
+    """New items; the slug always comes from the title and a taken slug is refused."""
+    r = decide_gallery_creates(items, api_requests)
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(items))
     cols = {f.name: body_value(f.name, GALLERY_ITEMS) for f in GALLERY_ITEMS.fields}
     cols.update({

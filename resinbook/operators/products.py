@@ -165,6 +165,16 @@ def decide_product_creates(products: DataFrame, api_requests: DataFrame) -> Data
     return r.withColumn("_pre", pre)
 
 
+def first_slug_claims(r: DataFrame) -> DataFrame:
+    """Decides creation requests: of valid claims of a free slug the earliest wins."""
+    r = r.withColumn("_cand", F.col("_pre").isNull())
+    firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
+    r = r.join(firsts, "_ls", "left").withColumn(
+        "_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
+    reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))
+    return r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+
+
 def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bool = False,
                    decided: DataFrame | None = None):
     """New products from creation requests; slug and SKU derived, taken slugs refused.
@@ -174,12 +184,7 @@ def product_create(products: DataFrame, api_requests: DataFrame, with_tables: bo
     that settle slug claims together with renames.
     """
     if decided is None:
-        r = decide_product_creates(products, api_requests).withColumn("_cand", F.col("_pre").isNull())
-        firsts = r.filter("_cand").groupBy("_ls").agg(F.min("seq").alias("_first_seq"))
-        r = r.join(firsts, "_ls", "left").withColumn(
-            "_first", F.when(F.col("_cand"), F.col("seq") == F.col("_first_seq")))
-        reason = F.coalesce(F.col("_pre"), F.when(~F.col("_first"), F.lit("slug_taken")))
-        r = r.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+        r = first_slug_claims(decide_product_creates(products, api_requests))
     else:
         r = decided
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(products))

@@ -108,12 +108,18 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def project_create(projects: DataFrame, api_requests: DataFrame, with_tables: bool = False):
-    """New projects; slug from the body or the title, lists default to '[]', flags to false."""
+def decide_project_creates(api_requests: DataFrame) -> DataFrame:
+    """Creation requests with the reason that refuses them, if any."""
     req = of_kind(api_requests, "project_create")
     reason = (F.when(F.col("malformed"), F.lit("malformed_body"))
               .when(~_nonempty(field("title")) & ~_nonempty(field("slug")), F.lit("missing_title")))
     r = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return r
+
+
+def project_create(projects: DataFrame, api_requests: DataFrame, with_tables: bool = False):
+    """New projects; slug from the body or the title, lists default to '[]', flags to false."""
+    r = decide_project_creates(api_requests)
     acc = with_new_ids(r.filter("accepted"), ["seq"], max_id(projects))
     slug = F.when(_nonempty(field("slug")), field("slug")).otherwise(project_slug(field("title")))
     cols = {}

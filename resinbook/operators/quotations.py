@@ -225,21 +225,19 @@ def quotation_delete(quotations: DataFrame, items: DataFrame, notifications: Dat
     }
 
 
-def unknown_conversions(quotations: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Conversion requests refused because their quotation does not exist."""
-    req = api_requests.filter(F.col("kind") == "quotation_convert").select("seq", "target_id")
-    return (req.join(quotations.select(F.col("id").alias("target_id")), "target_id", "left_anti")
-            .select("seq", F.lit("unknown_quotation").alias("reason")))
+def unknown_targets(table: DataFrame, api_requests: DataFrame, kind: str, reason: str) -> DataFrame:
+    """Requests of ``kind`` refused because the row of ``table`` that they name does not exist."""
+    req = api_requests.filter(F.col("kind") == kind).select("seq", "target_id")
+    return (req.join(table.select(F.col("id").alias("target_id")), "target_id", "left_anti")
+            .select("seq", F.lit(reason).alias("reason")))
 
 
 def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables: bool = False,
-                     quotation_items: DataFrame | None = None, notifications: DataFrame | None = None):
-    """Submitted carts become pending quotations valid for 30 days, with their
-    lines and one unread 'new' notification; invalid carts are rejected."""
+def decide_intake(api_requests: DataFrame) -> DataFrame:
+    """Submitted carts with the reason that refuses them, if any."""
     req = of_kind(api_requests, "quotation_submit")
     cust = field("customer")
     items = field("items")
@@ -247,6 +245,15 @@ def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables
               .when(~_nonempty(cust["name"]) | ~_nonempty(cust["email"]), F.lit("missing_customer"))
               .when(items.isNull() | (F.size(items) == 0), F.lit("no_items")))
     r = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    return r
+
+
+def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables: bool = False,
+                     quotation_items: DataFrame | None = None, notifications: DataFrame | None = None):
+    """Submitted carts become pending quotations valid for 30 days, with their
+    lines and one unread 'new' notification; invalid carts are rejected."""
+    r = decide_intake(api_requests)
+    cust, items = field("customer"), field("items")
     # Only the header fields travel through the id assignment; the cart's
     # items are joined back by seq when the new tables are built.
     slim = r.filter("accepted").select(

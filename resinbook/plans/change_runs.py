@@ -137,36 +137,36 @@ def request_rejects_report(tables: dict[str, DataFrame], api_requests: DataFrame
     """Refused requests per (kind, reason) over the whole request log.
 
     The decisions come from the ingest check and from every change job that
-    reports a reason, each job run on its own over the opening tables, so a
-    request counts once per reason however many jobs refuse it for it.
+    refuses requests, each on its own over the opening tables, so a request
+    counts once per reason however many jobs refuse it for it.  Only what
+    decides is run: no ids, prices or counts.  Line replacements are refused as
+    the patches that carry them.
     """
     t, req = tables, api_requests
     results = [
         payments.payment_posting(req, t["invoices"]),
-        invoice_changes.billing_run(t["invoices"], t["invoice_items"], req),
-        quotations.quotation_intake(req, t["quotations"]),
+        request_log.of_kind(req, "invoice_create").filter("malformed").withColumn("reason", F.lit("malformed_body")),
+        quotations.decide_intake(req),
         invoice_changes.invoice_update(t["invoices"], req),
-        invoice_changes.invoice_replace_items(t["invoices"], t["invoice_items"], req),
         invoice_changes.invoice_delete_drafts(t["invoices"], t["invoice_items"], t["invoice_payments"], req),
         invoice_changes.invoice_mark_sent(t["invoices"], req),
         invoice_changes.invoice_mark_paid(t["invoices"], t["invoice_payments"], req),
-        invoice_changes.invoice_duplicate(t["invoices"], t["invoice_items"], req).select(
-            "seq", F.when(~F.col("accepted"), F.lit("unknown_invoice")).alias("reason")),
-        quotations.unknown_conversions(t["quotations"], req),
+        quotations.unknown_targets(t["invoices"], req, "invoice_duplicate", "unknown_invoice"),
+        quotations.unknown_targets(t["quotations"], req, "quotation_convert", "unknown_quotation"),
         quotations.quotation_set_status(t["quotations"], t["quotation_notifications"], req),
         quotations.quotation_delete(t["quotations"], t["quotation_items"], t["quotation_notifications"], req),
-        products.product_create(t["products"], req),
+        products.first_slug_claims(products.decide_product_creates(t["products"], req)),
         products.product_update(t["products"], req),
         products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",)),
         products.product_delete(t["products"], req),
-        projects.project_create(t["projects"], req),
+        projects.decide_project_creates(req),
         projects.decide_project_patches(t["projects"], req),
         projects.project_delete(t["projects"], req),
-        gallery.gallery_create(t["gallery_items"], req),
+        gallery.decide_gallery_creates(t["gallery_items"], req),
         gallery.decide_gallery_patches(t["gallery_items"], req),
         products.decide_bulk(req, "gallery_bulk", "itemIds", tuple(gallery.GALLERY_BULK_ACTIONS) + ("delete",)),
         gallery.gallery_delete(t["gallery_items"], req),
-        accounts.user_import(t["admin_users"], req),
+        accounts.decide_user_import(t["admin_users"], req),
         accounts.decide_user_changes(t["admin_users"], req),
     ]
     refused = [r.filter(F.col("reason").isNotNull()).select("seq", "reason") for r in results]

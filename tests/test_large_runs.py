@@ -92,7 +92,7 @@ def test_undeclared_columns_fail_a_strict_scan(spark, sf001, tmp_path):
 def test_unknown_conversions_are_refused(spark):
     known = spark.createDataFrame([(7,)], "id long")
     log = requests(spark, (1, "quotation_convert", 7, None), (2, "quotation_convert", 8, None), (3, "quotation_convert", None, None))
-    assert sorted(r.seq for r in quotations.unknown_conversions(known, log).collect()) == [2, 3]
+    assert sorted(r.seq for r in quotations.unknown_targets(known, log, "quotation_convert", "x").collect()) == [2, 3]
 
 
 def test_blank_json_and_leading_white_space(spark):
@@ -162,3 +162,28 @@ def test_billing_prices(spark, sf001, tmp_path):
     assert got[3].accepted and got[9].reason == "malformed_body"
     line = tables["invoice_items"].filter(F.col("invoice_id") == got[0].id).first()
     assert (str(line.tax_amount), str(line.total)) == ("1.61", "11.66")
+
+
+def test_rejects_report_counts_every_job_once(spark, sf001):
+    """The report equals the reasons that the jobs themselves return."""
+    log = table_scan(spark, sf001, "api_requests").select("seq", "kind")
+    names = ["payment_posting", "billing_run", "quotation_intake", "invoice_update", "invoice_replace_items",
+             "invoice_delete_drafts", "invoice_mark_sent", "invoice_mark_paid", "quotation_set_status", "quotation_delete",
+             "product_create", "product_update", "product_delete", "project_create", "project_delete", "gallery_create",
+             "gallery_delete", "user_import", "request_log_ingest"]
+    refused = set()
+    for name in names:
+        rows = getattr(jobs, name)(spark, sf001).filter("reason IS NOT NULL").select("seq", "reason").collect()
+        refused |= {tuple(r) for r in rows}
+    for name, reason in (("invoice_duplicate", "unknown_invoice"), ("quotation_convert", "unknown_quotation")):
+        refused |= {(r.seq, reason) for r in getattr(jobs, name)(spark, sf001).filter("NOT accepted").collect()}
+    kind = {r.seq: r.kind for r in log.collect()}
+    counts = {}
+    for seq, reason in refused:
+        counts.setdefault((kind[seq], reason), []).append(seq)
+    got = {(r.kind, r.reason): (r["count"], r.first_seq) for r in jobs.request_rejects_report(spark, sf001).collect()}
+    missing = {k: (len(v), min(v)) for k, v in counts.items() if got.get(k) != (len(v), min(v))}
+    assert not missing
+    # What is left comes from jobs that return tables of rows, not of requests.
+    assert {k[0] for k in got.keys() - counts.keys()} <= {"product_bulk", "project_patch", "gallery_patch", "gallery_bulk",
+                                                          "user_update", "user_delete"}
