@@ -39,9 +39,13 @@ def publish(spark: SparkSession, run: str, tables: list[str]) -> None:
     """Writes the marker that makes a complete run folder visible to readers."""
     marker = {"tables": sorted(tables), "published_at": datetime.now(timezone.utc).isoformat()}
     files, _, path = _file_system(spark, run)
-    out = files.create(path(f"{run}/{PUBLISHED_MARKER}"), False)
-    out.write(bytearray(json.dumps(marker), "utf-8"))
-    out.close()
+    files.setWriteChecksum(False)  # no side file beside the marker on local disks
+    try:
+        out = files.create(path(f"{run}/{PUBLISHED_MARKER}"), False)
+        out.write(bytearray(json.dumps(marker), "utf-8"))
+        out.close()
+    finally:
+        files.setWriteChecksum(True)
 
 
 def write_tables(tables: dict[str, DataFrame], target: str, mode: str = "errorifexists") -> str:
