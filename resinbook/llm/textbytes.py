@@ -112,9 +112,3 @@ class Joined:
 def sums_by_owner(owners: np.ndarray, count: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Adds up ``weights`` (or counts) per text."""
     return np.bincount(owners, weights, count)
-
-
-def utf8_lower(text: Column) -> Column:
-    """Lower-cases A-Z only."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
