@@ -8,13 +8,15 @@ neighbouring terms are intersected at adjusted offsets, outwards in both
 directions, for as long as they agree.  Common terms are never a starting
 point unless a passage has no other, so few positions are touched.
 
+Besides exact phrases, proximity matches are found: all words of a passage in
+their order, with a few other words in between.
+
 Benchmark items are searched in blocks of bounded size, one pass over the
 corpus each, so an evaluation set of any length can be searched.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ from resinbook.session import materialize
 SEPARATORS = byte_set(bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)]))
 #: Benchmark words searched in one pass; a longer item makes a block of its own.
 BLOCK_WORDS = 2_000_000
+#: Other words that a proximity match may have in between.
+SLACK = 2
 HITS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -70,24 +74,33 @@ def _postings(words: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at[position][order], position[order]
 
 
-def find_passages(words: np.ndarray, doc: np.ndarray, wanted: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Matches in one piece of the corpus: (first word, one past the last word, item)."""
+def find_passages(words: np.ndarray, doc: np.ndarray, wanted: Passages, slack: int = 0):
+    """Matches in one piece of the corpus.
+
+    Returns the phrases as (first word, one past the last word, item), and the
+    proximity matches, phrases included, as (a word of the match, item).
+    """
     terms = np.unique(wanted.anchor_words)
     term, position = _postings(words, terms)
     first, last = (np.searchsorted(term, np.searchsorted(terms, wanted.anchor_words), side) for side in ("left", "right"))
-    found = []
+    phrases, near = [(np.zeros(0, np.int64),) * 3], [(np.zeros(0, np.int64),) * 2]
     for at, lists in _chunks(last - first):
         anchor = np.repeat(wanted.anchors[at], lists)
         begin = np.repeat(first[at], lists)
         within = np.arange(len(begin)) - np.repeat(np.cumsum(lists) - lists, lists)
         posting = position[begin + within]
-        left = _agree(words, doc, posting, wanted, anchor, -1)
-        right = _agree(words, doc, posting, wanted, anchor, 1)
+        before = _extra_words(words, doc, posting, wanted, anchor, -1, slack)
+        after = _extra_words(words, doc, posting, wanted, anchor, 1, slack)
+        left, right = ((extra == 0).sum(axis=0) - 1 for extra in (before, after))
         hit = left + right + 1 >= wanted.span[anchor]
-        found.append((posting[hit] - left[hit], posting[hit] + right[hit] + 1, wanted.item[anchor[hit]]))
-    if not found:
-        return (np.zeros(0, np.int64),) * 3
-    return tuple(np.concatenate(x) for x in zip(*found))
+        phrases.append((posting[hit] - left[hit], posting[hit] + right[hit] + 1, wanted.item[anchor[hit]]))
+        close = hit.copy()
+        for n in range(wanted.window if slack else 0):  # n words before the anchor, the others after it
+            others = wanted.span[anchor] - 1 - n
+            extra = before[n] + after[np.maximum(others, 0), np.arange(len(anchor))]
+            close |= (others >= 0) & (extra <= slack)
+        near.append((posting[close], wanted.item[anchor[close]]))
+    return tuple(map(np.concatenate, zip(*phrases))), tuple(map(np.concatenate, zip(*near)))
 
 
 def _chunks(counts: np.ndarray, rows: int = 1_000_000):
@@ -99,21 +112,30 @@ def _chunks(counts: np.ndarray, rows: int = 1_000_000):
             yield slice(a, b), counts[a:b]
 
 
-def _agree(words, doc, posting, wanted: Passages, anchor, step: int) -> np.ndarray:
-    """How many neighbours on one side agree, up to a window's length."""
-    count = np.zeros(len(posting), np.int64)
-    alive = np.arange(len(posting))
-    for distance in range(1, wanted.window):
-        p, a = posting[alive] + step * distance, anchor[alive] + step * distance
-        inside = (p >= 0) & (p < len(words)) & (a >= 0) & (a < len(wanted.words))
-        alive, p, a = alive[inside], p[inside], a[inside]
-        same = ((words[p] == wanted.words[a]) & (doc[p] == doc[posting[alive]])
-                & (wanted.item[a] == wanted.item[anchor[alive]]))
-        alive = alive[same]
+def _extra_words(words, doc, posting, wanted: Passages, anchor, step: int, slack: int) -> np.ndarray:
+    """Row n: how many other words lie between the anchor and its n-th
+    neighbour in the passage, on one side, if all up to that one follow in
+    order; more than ``slack`` where they don't."""
+    extra = np.full((wanted.window, len(posting)), slack + 1, np.int16)
+    extra[0] = 0
+    alive, at = np.arange(len(posting)), posting
+    for n in range(1, wanted.window):
+        a = anchor[alive] + step * n
+        inside = (a >= 0) & (a < len(wanted.words))
+        alive, at, a = alive[inside], at[inside], a[inside]
+        following = np.full(len(alive), -1)
+        for skip in range(slack, -1, -1):  # the nearest place is found last and stays
+            p = at + step * (1 + skip)
+            there = np.clip(p, 0, len(words) - 1)
+            same = (p == there) & (words[there] == wanted.words[a]) & (doc[there] == doc[at])
+            following[same] = there[same]
+        used = np.abs(following - posting[alive]) - n
+        ok = (following >= 0) & (used <= slack) & (wanted.item[a] == wanted.item[anchor[alive]])
+        alive, at = alive[ok], following[ok]
         if not len(alive):
             break
-        count[alive] += 1
-    return count
+        extra[n, alive] = used[ok]
+    return extra
 
 
 def _corpus_frequency(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -147,33 +169,34 @@ def _blocks(benchmark: DataFrame, block_words: int):
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, columns: dict[str, Column] | None = None,
-                  block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per row of ``docs``: its ``columns`` (doc_id if not given), n_words, hits, items.
+                  block_words: int = BLOCK_WORDS, slack: int = SLACK) -> DataFrame:
+    """Per row of ``docs``: its ``columns`` (doc_id if not given), n_words, hits, items, near_items.
 
     ``hits`` are the spans (first word, one past the last) inside occurrences
     of ``window`` consecutive words of a benchmark item; an item of fewer
     words, but not none, must occur whole.  ``items`` are the ids found, as
-    sorted strings.  Null and wordless texts on either side match nothing;
+    sorted strings.  ``near_items`` also holds items of which such words occur
+    in order with up to ``slack`` other words in between.  Null and wordless texts on either side match nothing;
     repeated items are found together, items with a null id are found but not
     listed.  Repeated documents are reported as often as they come.
     """
     columns = columns or {"doc_id": F.col("doc_id").cast("long")}
     found = docs.select(F.struct(*[c.alias(n) for n, c in columns.items()]).alias("row"), "text",
                         F.expr(f"CAST(array() AS {HITS})").alias("hits"),
-                        F.expr("CAST(array() AS array<string>)").alias("items"))
+                        *[F.expr("CAST(array() AS array<string>)").alias(c) for c in ("items", "near_items")])
     blocks = _blocks(benchmark, block_words)
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)
-        found = _search(found, docs, Passages(block, window), keep_text=following is not None)
+        found = _search(found, docs, Passages(block, window), slack, keep_text=following is not None)
         if following is not None:
             found = materialize(found)
         block = following
-    return found.select("row.*", "n_words", "hits", "items")
+    return found.select("row.*", "n_words", "hits", "items", "near_items")
 
 
-def _search(found: DataFrame, docs: DataFrame, wanted: Passages, keep_text: bool) -> DataFrame:
-    """Adds the matches of one block to ``found`` (row, text, hits, items)."""
+def _search(found: DataFrame, docs: DataFrame, wanted: Passages, slack: int, keep_text: bool) -> DataFrame:
+    """Adds the matches of one block to ``found`` (row, text, hits, items, near_items)."""
     wanted.choose_anchors(_corpus_frequency(docs, wanted.terms))
 
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -182,17 +205,18 @@ def _search(found: DataFrame, docs: DataFrame, wanted: Passages, keep_text: bool
         doc, words = joined.owners(starts), joined.hashes(starts, ends)
         first_word = np.searchsorted(doc, np.arange(joined.count + 1))
         depth = np.zeros(len(words) + 1, np.int64)
-        items = [set(x) for x in rows.column(2).to_pylist()]
+        items, near_items = ([set(x) for x in rows.column(c).to_pylist()] for c in (2, 3))
         for base, earlier in zip(first_word.tolist(), rows.column(1).to_pylist()):
             for hit in earlier:
                 depth[base + hit["start"]] += 1
                 depth[base + hit["end"]] -= 1
-        a, b, item = find_passages(words, doc, wanted)
+        (a, b, item), (close, near) = find_passages(words, doc, wanted, slack)
         np.add.at(depth, a, 1)
         np.add.at(depth, b, -1)
-        for d, i in set(zip(doc[a].tolist(), item.tolist())):
-            if wanted.names[i] is not None:
-                items[d].add(wanted.names[i])
+        for names, at, which in ((items, a, item), (near_items, close, near)):
+            for d, i in set(zip(doc[at].tolist(), which.tolist())):
+                if wanted.names[i] is not None:
+                    names[d].add(wanted.names[i])
         # Runs of covered words; a run ends with its document.
         covered = np.concatenate([[False], np.cumsum(depth)[:-1] > 0, [False]])
         owner = np.concatenate([[-1], doc, [-1]])
@@ -203,10 +227,12 @@ def _search(found: DataFrame, docs: DataFrame, wanted: Passages, keep_text: bool
             hits[doc[s]].append({"start": s - base, "end": e - base})
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         out = {"row": rows.column(0), "n_words": pa.array(np.diff(first_word)), "hits": pa.array(hits, span),
-               "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))}
+               "items": pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+               "near_items": pa.array([sorted(x) for x in near_items], pa.list_(pa.string()))}
         if keep_text:
             out["text"] = pa.array(texts, pa.binary())
         return pa.RecordBatch.from_pydict(out)
 
-    schema = f"row {found.schema['row'].dataType.simpleString()}, n_words long, hits {HITS}, items array<string>"
-    return map_texts(found, run, schema + ", text binary" * keep_text, {c: F.col(c) for c in ("row", "hits", "items")})
+    schema = f"row {found.schema['row'].dataType.simpleString()}, n_words long, hits {HITS}, items array<string>, near_items array<string>"
+    return map_texts(found, run, schema + ", text binary" * keep_text,
+                     {c: F.col(c) for c in ("row", "hits", "items", "near_items")})

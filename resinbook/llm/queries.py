@@ -49,7 +49,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda total, hit: total + hit["end"] - hit["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (n_hit > 0).alias("contaminated"))
+                        (n_hit > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
 
 
 #: Documents that score below this are of low quality.
