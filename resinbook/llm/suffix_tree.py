@@ -9,11 +9,12 @@ distribution sums to one.  The root smooths word counts by adding a half to
 each, and leaves as much to unknown words.  A word is scored by the longest
 context that is a state.
 
-Contexts and words of a state are frequent by definition: each makes up a
-given share of all training words, so there are never more of them than one
-over that share, however large the corpus is.  That bounds the tree, which
-every task gets.  Word counts have no bound; they stay in a table, and rare
-words are looked up by a join.
+The tree grows with the corpus: contexts and words of a state must occur a
+number of times that rises with the two-thirds power of all training words, so
+there may be as many of them as a multiple of its cube root.  Every task gets
+the tree; at 10^13 words it still holds a few million words and contexts.
+Word counts have no bound; they stay in a table, and rare words are looked up
+by a join.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from resinbook.llm.textbytes import SPACES, Joined, byte_set, map_texts, mix64, sums_by_owner
 from resinbook.session import materialize
 
-#: Share of all training words that a context, and a word after it, must make up.
-CONTEXT_SHARE, WORD_SHARE = 5e-6, 1e-6
+#: How often a context, and a word after it, must occur, as a multiple of the training words' two-thirds power.
+CONTEXT_RATE, WORD_RATE = 2e-3, 4e-4
 #: Fewest occurrences, for small corpora.
 LEAST_COUNT = 3
 #: A state's own words: least probability, and least ratio to the shorter context's.
@@ -73,6 +74,10 @@ def _contexts(owner: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _least(rate: float, total: int) -> float:
+    return max(LEAST_COUNT, rate * total ** (2 / 3))
+
+
 @dataclass
 class SuffixTree:
     """Frequent words with their root probability, and the states by context length."""
@@ -125,8 +130,7 @@ def _next_words(docs: DataFrame, contexts: np.ndarray, length: int, words: np.nd
 
 def grow(docs: DataFrame, counts: DataFrame, total: int, distinct: int, max_context: int = MAX_CONTEXT) -> SuffixTree:
     """Learns the tree from all of ``docs``, one context length at a time."""
-    context_least = max(LEAST_COUNT, CONTEXT_SHARE * total)
-    word_least = max(LEAST_COUNT, WORD_SHARE * total)
+    context_least, word_least = _least(CONTEXT_RATE, total), _least(WORD_RATE, total)
     frequent = counts.filter(F.col("n") >= word_least).toArrow().sort_by("word")
     words, n = frequent["word"].to_numpy(), frequent["n"].to_numpy()
     unit = float(np.log10(total + 0.5 * (distinct + 1)))
@@ -200,7 +204,7 @@ def score(docs: DataFrame, training: Column, max_context: int = MAX_CONTEXT) ->
         "rare array<long>", {"doc_id": F.col("doc_id").cast("long"), "in_training": training}))
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # fixed, as the rows are written
     rare = rows.select("row", F.explode("rare").alias("word"))
-    looked_up = (rare.join(counts.filter(F.col("n") < max(LEAST_COUNT, WORD_SHARE * total)), "word", "left")
+    looked_up = (rare.join(counts.filter(F.col("n") < _least(WORD_RATE, total)), "word", "left")
                  .groupBy("row").agg(F.count("n").alias("n_rare"),
                                      F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - tree.unit).alias("rare_score")))
     base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
