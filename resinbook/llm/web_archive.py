@@ -178,8 +178,9 @@ def read_warcs(spark: SparkSession, path: str) -> DataFrame:
 
 def with_originals(records: DataFrame) -> DataFrame:
     """Adds ``payload_bytes`` and ``original_url``, for revisits those of the record they refer to."""
-    original = (records.filter("record_type = 'response'")
-                .select(F.col("digest").alias("_digest"), F.col("bytes").alias("_bytes"), F.col("url").alias("_url")))
+    # A record that was archived twice is one original.
+    original = (records.filter("record_type = 'response'").groupBy(F.col("digest").alias("_digest"))
+                .agg(F.max("bytes").alias("_bytes"), F.max("url").alias("_url")))
     revisits = records.filter("record_type = 'revisit'")
     linked = revisits.join(original, F.col("digest") == F.col("_digest"))
     own = records.filter("record_type = 'response'")

@@ -101,6 +101,8 @@ def test_archives_round_trip(spark, tmp_path):
     assert {i: r.payload_bytes for i, r in got.items()} == {i: len(p) for i, p in pages}
     assert {i: r.digest for i, r in got.items()} == {i: web_archive.payload_digest(p) for i, p in pages}
     assert {i: r.original_url.split("#")[1] for i, r in got.items() if r.record_type == "revisit"} == {1: "7", 4: "7", 2: "6"}
+    twice = web_archive.convert(archives.union(archives), str(tmp_path / "twice"), rank)
+    assert Counter(r.url for r in twice.collect()) == {url: 2 for url, _ in records}
     with pytest.raises(ValueError, match="shorter than declared"):
         list(web_archive.read_arc(arc(1, records)[:-5]))
     assert web_archive.warc_date("202402") == "2024-02-01T00:00:00Z"

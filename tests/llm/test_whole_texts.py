@@ -117,6 +117,39 @@ def test_benchmark_hits_equal_a_search_of_every_window(spark, docs):
         assert bag((r.doc_id, r.n_words, sum(h.end - h.start for h in r.hits), ",".join(r["items"])) for r in got) == bag(expected)
 
 
+def in_order(words: list[str], passage: list[str]) -> int:
+    """Length of the shortest run of ``words`` that holds the passage's words in order, by trying every start."""
+    best = 10**9
+    for start, word in enumerate(words):
+        if word == passage[0]:
+            at = start
+            for wanted in passage[1:]:
+                at = next((i for i in range(at + 1, len(words)) if words[i] == wanted), None)
+                if at is None:
+                    break
+            else:
+                best = min(best, at - start + 1)
+    return best
+
+
+@pytest.mark.parametrize("slack", [0, 2, 3])
+def test_proximity_matches_equal_trying_every_start(spark, slack):
+    random = np.random.default_rng(8)
+    passages = [random.choice(list("abcdefgh"), n).tolist() for n in (3, 5, 6, 9, 1)]
+    texts = []
+    for i in range(300):
+        words = list(passages[i % 5])
+        for _ in range(random.integers(0, 5)):
+            words.insert(random.integers(len(words) + 1), str(random.choice(list("abcxyz"))))
+        texts.append(words)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    got = {r.doc_id: r.near_items for r in decontaminate.contamination(docs, benchmark, 5, slack=slack).collect()}
+    for i, words in enumerate(texts):
+        assert got[i] == [str(n) for n, p in enumerate(passages) if any(
+            in_order(words, p[a:a + 5]) <= min(5, len(p)) + slack for a in range(max(1, len(p) - 4)))]
+
+
 def test_language_model_root_and_states(docs):
     got = suffix_tree.score(docs, training=F.coalesce(F.col("doc_id") != 5, F.lit(True))).collect()
     counts = Counter()
