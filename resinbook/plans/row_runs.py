@@ -77,25 +77,24 @@ def ordered_row_run(table: DataFrame, schema: T.StructType, *, created_rows: Dat
     if bulk is not None:
         decision_parts.append(bulk.select("seq", "kind", "accepted", "reason"))
 
-    # One log of column writes: (target, seq, column, value as text).
-    writes = []
+    # One log of writes: per request and row, each written column's value as text in a struct, else null.
     acc = p.filter("accepted")
-    for name in patch_columns:
-        value, present = patch_overrides.get(name, (field(name), has_key(name)))
-        writes.append(acc.filter(present).select("target_id", "seq", F.lit(name).alias("column"),
-                                                 value.cast("string").alias("value")))
+    written = sorted(set(patch_columns) | set(bulk_columns.values()))
+    unwritten = F.lit(None).cast("struct<v: string>")
+
+    def write(value: Column, present: Column) -> Column:
+        return F.when(present, F.struct(value.cast("string").alias("v")))
+
+    patched = {name: write(*patch_overrides.get(name, (field(name), has_key(name)))) for name in patch_columns}
+    log = acc.select("target_id", "seq", *[patched.get(c, unwritten).alias(f"_w_{c}") for c in written])
     if bulk_writes is not None:
         live = bulk_writes.join(first_delete, "target_id", "left").filter(
             F.col("_del").isNull() | (F.col("seq") < F.col("_del")))
-        for action, name in bulk_columns.items():
-            writes.append(live.filter(F.col("action") == action).select(
-                "target_id", "seq", F.lit(name).alias("column"), F.col("value").cast("string").alias("value")))
-    log = _union(writes)
-    written = sorted(set(patch_columns) | set(bulk_columns.values()))
+        log = log.unionByName(live.select("target_id", "seq", *[
+            write(F.col("value"), F.col("action").isin([a for a, name in bulk_columns.items() if name == c])).alias(f"_w_{c}")
+            for c in written]))
     last = log.groupBy(F.col("target_id").alias("id")).agg(
-        *[F.max_by(F.struct(F.col("value").alias("v")), F.when(F.col("column") == c, F.col("seq"))).alias(f"_w_{c}")
-          for c in written],
-        F.max("seq").alias("_w_seq"))
+        *[F.max_by(f"_w_{c}", F.when(F.col(f"_w_{c}").isNotNull(), F.col("seq"))).alias(f"_w_{c}") for c in written])
     stamps = acc.groupBy(F.col("target_id").alias("id")).agg(F.max_by("received_at", "seq").alias("_touched"))
     out = (universe.join(first_delete.withColumnRenamed("target_id", "id"), "id", "left").filter(F.col("_del").isNull())
            .join(last, "id", "left").join(stamps, "id", "left"))
