@@ -233,42 +233,34 @@ def _decide_payments(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
                 balance = None if total is None else total - paid
         out.append({"seq": row["seq"], "invoice_id": row["invoice_id"], "accepted": accepted, "reason": reason,
                     "amount_cents": amount, "balance_after_cents": balance})
-    state.update((paid, balance, total))
+    if key[1] < 0:
+        state.update((paid, balance, total))
     yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
 
 
 def payment_decision_stream(requests: DataFrame, invoices: DataFrame) -> DataFrame:
     """Decisions for payment requests, keyed by invoice, against the live balance.
 
-    Requests naming no invoice are decided without state.  The opening balance
-    joins statically; the state then carries the live balance in integer cents.
+    The opening balance joins statically; the state then carries the live
+    balance in integer cents.  Requests naming no invoice keep no state and
+    are spread, as nothing orders them.
     """
     prepared = payment_requests(requests, invoices).dropDuplicates(["seq"])
-    known = prepared.filter("known").select("seq", "invoice_id", "amount", "pre_reason", "total", "amount_paid",
-                                            "balance_due")
-    return known.groupBy("invoice_id").applyInPandasWithState(
+    spread = F.when(F.col("known"), F.lit(-1)).otherwise(F.pmod("seq", F.lit(64))).cast("int")
+    keyed = prepared.select("seq", "invoice_id", "amount", "pre_reason", "total", "amount_paid", "balance_due",
+                            spread.alias("spread"))
+    return keyed.groupBy("invoice_id", "spread").applyInPandasWithState(
         _decide_payments, DECISION_SCHEMA, BALANCE_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def payment_unknown_stream(requests: DataFrame, invoices: DataFrame) -> DataFrame:
-    prepared = payment_requests(requests, invoices)
-    return prepared.filter(~F.col("known")).select(
-        "seq", "invoice_id", F.lit(False).alias("accepted"), F.col("pre_reason").alias("reason"),
-        (F.col("amount") * 100).cast("long").alias("amount_cents"),
-        F.lit(None).cast("long").alias("balance_after_cents"))
-
-
 def stream_payments(spark: SparkSession, requests_source: str, invoices: DataFrame, work: str,
                     pattern: str | None = None) -> DataFrame:
     """Consumes the request files under ``requests_source`` and returns one decision per payment request."""
     requests = read_stream(spark, schemas.API_REQUESTS, requests_source, pattern)
     requests = requests.filter(F.col("kind") == "payment")
-    run(_append(payment_decision_stream(requests, invoices)), os.path.join(work, "ck_known"),
-        os.path.join(work, "known"))
-    run(_append(payment_unknown_stream(requests, invoices)), os.path.join(work, "ck_unknown"),
-        os.path.join(work, "unknown"))
-    decided = read_batches(spark, os.path.join(work, "known"), DECISION_SCHEMA).unionByName(
-        read_batches(spark, os.path.join(work, "unknown"), DECISION_SCHEMA))
+    out_dir = os.path.join(work, "decided")
+    run(_append(payment_decision_stream(requests, invoices)), os.path.join(work, "checkpoint"), out_dir)
+    decided = read_batches(spark, out_dir, DECISION_SCHEMA)
     money = schemas.MONEY
     return decided.select("seq", "invoice_id", "accepted", "reason",
                           (F.col("amount_cents") / 100).cast(money).alias("amount"),

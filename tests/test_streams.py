@@ -41,7 +41,7 @@ def test_stream_payments_equal_batch(spark, sf001, tmp_path):
     got = streams.stream_payments(spark, src, inv, str(tmp_path / "work"))
     want = payments.payment_posting(req, inv)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert os.path.isdir(str(tmp_path / "work" / "known"))
+    assert os.path.isdir(str(tmp_path / "work" / "decided"))
 
 
 def test_stream_notifications_equal_batch_jobs(spark, sf001, tmp_path):
