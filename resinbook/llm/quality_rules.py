@@ -1,29 +1,34 @@
 """Rule-based quality filter with cutoffs that limit false rejections.
 
 Each rule compares one share of a text, such as the share of repeated words,
-with a cutoff.  A cutoff is only used if labelled documents prove it safe: for
-every stratum (a language), rule and possible cutoff, the good documents that
-it would reject are counted, and the exact binomial bound must keep the true
-rate of false rejections within the limit.  The allowed error is divided by
-the number of comparisons, so all chosen cutoffs hold together; the limit is
-divided by the number of rules, so it covers their union.  A stratum with too
-few labels to prove anything gets no cutoff, and only the fixed rules apply.
+with a cutoff.  Cutoffs are only used if labelled documents prove them safe.
+The cutoffs of all rules tighten together, in an order fixed beforehand.  For
+every stratum (a language) they are tested from the loosest to the strictest,
+up to the first failure: the exact binomial bound on the good documents that
+any of the rules would reject must keep the true rate within the limit.  As
+the order does not depend on the labels and testing stops at a failure, only
+the number of strata divides the allowed error.  With four strata, 217 good
+documents and no false rejection prove a limit of 2%.  A stratum with too few
+labels to prove anything gets no cutoffs, and only the fixed rules apply.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resinbook.llm.textbytes import SPACES, Joined, byte_set, map_texts, sums_by_owner
 
-#: Good documents that the cutoffs may reject per stratum, and the chance that the guarantee fails.
+#: Share of good documents that the cutoffs may reject per stratum, and the chance that the guarantee fails.
 FALSE_REJECTIONS, ERROR = 0.02, 0.05
 #: Cutoffs are tried in steps of one percent.
 STEPS = 100
 RULES = ("symbol_share", "dup_line_share", "repeat_share", "capital_share")
+#: At step t, a rule's cutoff is t percent to this power: good lists and verses repeat themselves,
+#: few good texts are mostly capitals, and hardly any has many symbols.
+POWERS = {"symbol_share": 3, "dup_line_share": 1, "repeat_share": 1, "capital_share": 2}
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -111,32 +116,45 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return float(np.exp(np.logaddexp.reduce(logs + n * np.log1p(-p))))
 
 
+def cutoffs_at(step: int) -> tuple[int, ...]:
+    """Each rule's cutoff in percent; a lower step is stricter."""
+    return tuple(step ** POWERS[r] // STEPS ** (POWERS[r] - 1) for r in RULES)
+
+
+def base_failed() -> Column:
+    """The fixed rules: fewer than ten words, or over a fifth of them in repeated sequences."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_REJECTIONS,
-                 error: float = ERROR) -> list[tuple[str, str, int]]:
-    """(stratum, rule, cutoff in percent): the strictest cutoff proven safe.
+                 error: float = ERROR) -> list[tuple]:
+    """(stratum, each rule's cutoff in percent): the strictest cutoffs proven safe.
 
     Good documents are those that ``labels`` marks 1 for quality and never 0.
-    All of them count; only one count per stratum, rule and percent is
-    gathered.
+    All that pass the fixed rules count, as the cutoffs decide only on them;
+    one count per stratum and step is gathered.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q")).filter("q = 1").select("doc_id")
-    pairs = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("percent")) for r in RULES]))
-    counted = (measured.join(good, "doc_id", "left_semi").select("stratum", pairs.alias("m"))
-               .groupBy("stratum", "m.rule", "m.percent").count().collect())
-    tables: dict[tuple[str, str], np.ndarray] = {}
-    for stratum, rule, percent, count in counted:
-        tables.setdefault((stratum, rule), np.zeros(STEPS + 1, np.int64))[min(percent, STEPS)] += count
-    allowed = error / max(len(tables) * STEPS, 1)
+    # The strictest step that keeps a text: the first whose cutoffs reach all its shares.
+    steps = [cutoffs_at(t) for t in range(STEPS + 1)]
+    keeps = [F.array(*[F.lit(next(t for t in range(STEPS + 1) if steps[t][i] >= percent)) for percent in range(STEPS + 1)])
+             [F.least(F.col(rule), F.lit(STEPS))] for i, rule in enumerate(RULES)]
+    counted = (measured.filter(~base_failed()).join(good, "doc_id", "left_semi")
+               .groupBy("stratum", F.greatest(*keeps).alias("step")).count().collect())
+    tables: dict[str, np.ndarray] = {}
+    for stratum, step, count in counted:
+        tables.setdefault(stratum, np.zeros(STEPS + 1, np.int64))[step] += count
     found = []
-    for (stratum, rule), counts in sorted(tables.items()):
-        total = int(counts.sum())
-        above = total - np.cumsum(counts)
-        for percent in range(STEPS):
-            rejected = int(above[percent])
+    for stratum, counts in sorted(tables.items()):
+        total, safe = int(counts.sum()), None
+        rejected = total - np.cumsum(counts)
+        for step in range(STEPS, -1, -1):
             # The exact upper bound is within the limit if so few rejections are this unlikely at the limit.
-            if rejected < total * limit / len(RULES) and binomial_tail(rejected, total, limit / len(RULES)) <= allowed:
-                found.append((stratum, rule, percent))
+            if binomial_tail(int(rejected[step]), total, limit) > error / len(tables):
                 break
+            safe = step
+        if safe is not None:
+            found.append((stratum, *steps[safe]))
     return found
 
 
@@ -149,13 +167,10 @@ def judge(docs: DataFrame, labels: DataFrame, limit: float = FALSE_REJECTIONS) -
     """
     measured = measures(docs)
     cutoffs = safe_cutoffs(measured, labels, limit)
-    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    table = docs.sparkSession.createDataFrame(cutoffs, "stratum string, rule string, cutoff int")
-    wide = table.groupBy("stratum").pivot("rule", list(RULES)).agg(F.min("cutoff"))
-    wide = wide.withColumnsRenamed({r: f"max_{r}" for r in RULES})
+    table = docs.sparkSession.createDataFrame(cutoffs, ", ".join(["stratum string", *(f"max_{r} int" for r in RULES)]))
     passed = F.lit(True)
     for rule in RULES:
         passed = passed & F.coalesce(F.col(rule) <= F.col(f"max_{rule}"), F.lit(True))
-    return (measured.join(wide, "stratum", "left").withColumn("base_failed", base_failed)
-            .withColumn("kept", ~base_failed & passed)
+    return (measured.join(table, "stratum", "left").withColumn("base_failed", base_failed())
+            .withColumn("kept", ~F.col("base_failed") & passed)
             .select("doc_id", *_COUNTS, "base_failed", "kept"))

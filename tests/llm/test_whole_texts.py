@@ -92,6 +92,19 @@ def test_cutoffs_hold_the_false_rejection_limit():
     assert quality_rules.binomial_tail(5, 5, 0.5) == 1
 
 
+def test_languages_with_few_labels_get_cutoffs(spark):
+    # Made-up texts: in each language 300 good ones and one of symbols, and one language with too few labels.
+    def text(i: int, junk: bool) -> str:
+        return " ".join(f"{'%%|' if junk else 'word'}{i}x{j}" for j in range(20))
+
+    rows = [(1_000 * k + i, text(i, i == 300), lang, "a", "kept")
+            for k, lang in enumerate(["de", "es", "fr", "it"]) for i in range(301) if lang != "it" or i > 150]
+    labels = spark.createDataFrame([(r[0], int(r[0] % 1_000 != 300)) for r in rows], "doc_id long, quality int")
+    judged = quality_rules.judge(spark.createDataFrame(rows, SCHEMA), labels)
+    assert sorted(r.doc_id for r in judged.filter("NOT kept").collect()) == [300, 1_300, 2_300]
+    assert not judged.filter("base_failed").count()
+
+
 def test_benchmark_hits_equal_a_search_of_every_window(spark, docs):
     items = [(1, sentence(1, 30)), (2, "ONE"), (3, ""), (4, None), (5, "a b a b a b a b a b a"), (5, "a b a b a b a b a b a"), (6, sentence(9, 40))]
     word = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
