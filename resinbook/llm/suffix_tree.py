@@ -1,25 +1,25 @@
 """Language-model scores by a probabilistic suffix tree over words.
 
 The tree's states are contexts, the last one to three words, and the root
-stands for no context.  A context is kept if it is frequent and if some next
-word is clearly likelier after it than after the next shorter context.  Those
-words get their own probability in the state; all others share what is left in
-proportion to the shorter context's distribution, so every state's
-distribution sums to one.  The root smooths word counts by adding a half to
-each, and leaves as much to unknown words.  A word is scored by the longest
-context that is a state.
-
-The tree grows with the corpus: contexts and words of a state must occur a
-number of times that rises with the two-thirds power of all training words, so
-there may be as many of them as a multiple of its cube root.  Every task gets
-the tree; at 10^13 words it still holds a few million words and contexts.
-Word counts have no bound; they stay in a table, and rare words are looked up
-by a join.
+stands for no context.  A context is a state if some next word, seen there at
+least three times, is clearly likelier after it than after the next shorter
+context.  Those words get their own probability in the state; all others share
+what is left in proportion to the shorter context's distribution, so every
+state's distribution sums to one.  The root smooths word counts by adding a
+half to each, and leaves as much to unknown words.  A word is scored by the
+longest context that is a state.
+
+The tree has no bound: it is a table that Spark aggregates and joins.  A
+sequence of words weighs what it changes in the log-probability of a text that
+has it, as a context (what is left for other words) and as a context with its
+own next word.  A text's score is the sum of its sequences' weights.  Tasks
+hold only the most frequent words and sequences, which saves joining them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,13 @@ from pyspark.sql import functions as F
 from resinbook.llm.textbytes import SPACES, Joined, byte_set, map_texts, mix64, sums_by_owner
 from resinbook.session import materialize
 
-#: How often a context, and a word after it, must occur, as a multiple of the training words' two-thirds power.
-CONTEXT_RATE, WORD_RATE = 2e-3, 4e-4
-#: Fewest occurrences, for small corpora.
+#: Fewest occurrences of a context with its own next word.
 LEAST_COUNT = 3
+#: So many of the most frequent words, and of the sequences, are held by every task; the others are joined,
+#: with the same result.
+HELD = 2_000_000
+#: Most bits of a filter that spares sequences not in a table.
+FILTER_BITS = 2**28
 #: A state's own words: least probability, and least ratio to the shorter context's.
 LEAST_PROBABILITY, LEAST_RATIO = 0.02, 2.0
 MAX_CONTEXT = 3
@@ -62,44 +65,32 @@ def _pair(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix64(context.view(np.uint64) * np.uint64(3) + word.view(np.uint64)).view(np.int64)
 
 
-def _contexts(owner: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` words before each word; built from the nearest
-    word outwards.  Positions with fewer words before them get 0."""
-    out = np.zeros(len(words), np.int64)
-    if len(words) > length:
-        found = words[length - 1:-1]
-        for back in range(2, length + 1):
-            found = _pair(found, words[length - back:len(words) - back])
-        out[length:] = np.where(owner[length:] == owner[:-length], found, 0)
+def _sequences(owner: np.ndarray, words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length, the hash of the sequence that ends at each word, or 0 if the text has fewer words before it."""
+    out = [words]
+    for length in range(2, longest + 1):
+        found = np.zeros(len(words), np.int64)
+        found[1:] = _pair(out[-1][1:], out[-1][:-1])
+        found[:length - 1] = 0
+        found[length - 1:][owner[length - 1:] != owner[:len(owner) - length + 1]] = 0
+        out.append(found)
     return out
 
 
-def _least(rate: float, total: int) -> float:
-    return max(LEAST_COUNT, rate * total ** (2 / 3))
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each hash in ``keys``; other hashes may share it."""
+    bits = min(FILTER_BITS, max(64, 1 << (8 * keys.count()).bit_length()))
+    low = F.col(keys.columns[0]).bitwiseAND(F.lit(bits - 1))
+    found = (keys.groupBy(F.shiftright(low, 6).alias("at"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), low.bitwiseAND(F.lit(63)).cast("int"))).alias("bits")).toArrow())
+    table = np.zeros(bits // 64, np.int64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return table
 
 
-@dataclass
-class SuffixTree:
-    """Frequent words with their root probability, and the states by context length."""
-
-    words: np.ndarray
-    word_logs: np.ndarray
-    unit: float  # log10 of the root's denominator
-    states: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
-
-    def gains(self, contexts: list[np.ndarray], words: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability over that at the root, by its
-        longest context; ``contexts`` by length, ``root`` the root's log10
-        for frequent words."""
-        gain = np.zeros(len(words))
-        for context, (states, rest, pairs, logs) in zip(contexts, self.states):
-            state = _find(context, states)
-            at = np.flatnonzero(state >= 0)
-            own = _find(_pair(context[at], words[at]), pairs)
-            if len(at):
-                known = logs[own] - root[at] if len(logs) else 0.0
-                gain[at] = np.where(own >= 0, known, rest[state[at]] + gain[at])
-        return gain
+def _maybe_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
+    low = values & (len(table) * 64 - 1)
+    return (table[low >> 6] >> (low & 63)) & 1 > 0
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -110,68 +101,72 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return map_texts(docs, run, "word long, n long", {}).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _next_words(docs: DataFrame, contexts: np.ndarray, length: int, words: np.ndarray, least: float):
-    """(context index, word index, count) of the frequent words after frequent contexts."""
-    scale = len(words) + 1
+def _held(table: DataFrame, most: int) -> Column:
+    """True for the most frequent rows, ``most`` at most."""
+    found = table.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    fits = found["n"].to_numpy()[np.cumsum(found["count"].to_numpy()) <= most]
+    return F.col("n") >= int(fits[-1]) if len(fits) else F.lit(False)
 
-    def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
-        owner, found = _tokens(texts)
-        context = _find(_contexts(owner, found, length), contexts)
-        at = np.flatnonzero(context >= 0)
-        word = _find(found[at], words)
-        codes, counts = np.unique((context[at] * scale + word)[word >= 0], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
-
-    found = (map_texts(docs, run, "code long, n long", {}).groupBy("code").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= least).toArrow())
-    code = found["code"].to_numpy()
-    return code // scale, code % scale, found["n"].to_numpy()
-
-
-def grow(docs: DataFrame, counts: DataFrame, total: int, distinct: int, max_context: int = MAX_CONTEXT) -> SuffixTree:
-    """Learns the tree from all of ``docs``, one context length at a time."""
-    context_least, word_least = _least(CONTEXT_RATE, total), _least(WORD_RATE, total)
-    frequent = counts.filter(F.col("n") >= word_least).toArrow().sort_by("word")
-    words, n = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    unit = float(np.log10(total + 0.5 * (distinct + 1)))
-    tree = SuffixTree(words, np.log10(n + 0.5) - unit, unit)
-
-    often = (n >= context_least) & (words != END)
-    parts, sizes = words[often][:, None], n[often]  # a context's words, nearest last
-    for length in range(1, max_context + 1):
-        if not len(parts):
-            break
-        context = parts[:, -1]
-        for back in range(2, length + 1):
-            context = _pair(context, parts[:, -back])
-        order = np.argsort(context)
-        context, parts, sizes = context[order], parts[order], sizes[order]
-        at, word, count = _next_words(docs, context, length, words, word_least)
 
+def _longer(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """(sequence, context, suffix, n) of the sequences of ``length`` words seen often enough.
+
+    Both shorter sequences in them are as frequent, so only those are counted
+    whose parts may be in ``shorter``.
+    """
+    table = _filter(shorter.select("sequence"))
+
+    def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = _sequences(*_tokens(texts), length)
+        often = _maybe_in(found[-2], table)
+        at = np.flatnonzero((found[-1][1:] != 0) & often[1:] & often[:-1]) + 1
+        _, first, counts = np.unique(found[-1][at], return_index=True, return_counts=True)
+        at = at[first]
+        return pa.RecordBatch.from_arrays([pa.array(found[-2][at - 1]), pa.array(found[-2][at]), pa.array(counts)],
+                                          ["context", "suffix", "n"])
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(i).to_numpy() for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(_pair(suffix, context)), *batch.columns],
+                                             ["sequence", "context", "suffix", "n"])
+
+    return (map_texts(docs, run, "context long, suffix long, n long", {}).groupBy("context", "suffix")
+            .agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_COUNT)
+            .mapInArrow(named, "sequence long, context long, suffix long, n long"))
+
+
+def grow(docs: DataFrame, counts: DataFrame, unit: float, max_context: int = MAX_CONTEXT) -> DataFrame:
+    """Learns the tree from all of ``docs``, one context length at a time.
+
+    Returns (sequence, n, own, rest): what a sequence adds to the log10 of its
+    last word's probability, and to that of any word after it.  ``unit`` is the
+    log10 of the root's denominator.
+    """
+    level = counts.filter(F.col("n") >= LEAST_COUNT).select(
+        F.col("word").alias("sequence"), "n", (F.log10(F.col("n") + 0.5) - unit).alias("log"))
+    weights = []
+    for length in range(2, max_context + 2):
         # Divergence: the words that this context makes clearly likelier than the shorter one.
-        shorter = []
-        for n_words in range(1, length):
-            part = parts[at, -1]
-            for back in range(2, n_words + 1):
-                part = _pair(part, parts[at, -back])
-            shorter.append(part)
-        before = 10 ** (tree.word_logs[word] + tree.gains(shorter, words[word], tree.word_logs[word]))
-        probability = count / (sizes[at] + 1)
-        own = (probability >= LEAST_PROBABILITY) & (probability >= LEAST_RATIO * before)
-        taken = np.bincount(at[own], probability[own], len(context))
-        freed = np.bincount(at[own], before[own], len(context))
-        kept = np.bincount(at[own], minlength=len(context)) > 0
-        rest = np.log10(np.maximum(1 - taken[kept], 1e-12)) - np.log10(np.maximum(1 - freed[kept], 1e-12))
-        pairs = _pair(context[at[own]], words[word[own]])
-        by_pair = np.argsort(pairs)
-        tree.states.append((context[kept], rest, pairs[by_pair], np.log10(probability[own])[by_pair]))
-
-        longer = (count >= context_least) & (words[word] != END)
-        parts, sizes = np.concatenate([parts[at[longer]], words[word[longer]][:, None]], axis=1), count[longer]
-    return tree
-
-
-def score(docs: DataFrame, training: Column, max_context: int = MAX_CONTEXT) -> DataFrame:
+        found = (_longer(docs, level, length)
+                 .join(level.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
+                 .join(level.select(F.col("sequence").alias("suffix"), F.col("log").alias("before")), "suffix")
+                 .select("sequence", "context", "n", "size", "before"))
+        found = materialize(found).withColumn("p", F.col("n") / (F.col("size") + 1)).withColumn(
+            "own", (F.col("p") >= LEAST_PROBABILITY) & (F.col("p") >= LEAST_RATIO * F.pow(F.lit(10.0), "before")))
+        left = [F.log10(F.greatest(1 - F.sum(c), F.lit(1e-12))) for c in (F.col("p"), F.pow(F.lit(10.0), "before"))]
+        states = materialize(found.filter("own").groupBy("context").agg(F.max("size").alias("n"), (left[0] - left[1]).alias("rest")))
+        weights.append(states.select(F.col("context").alias("sequence"), "n", F.lit(0.0).alias("own"), "rest"))
+        found = found.join(states.select("context", "rest"), "context", "left")
+        shared = F.col("before") + F.coalesce("rest", F.lit(0.0))
+        weights.append(found.filter("own").select("sequence", "n", (F.log10("p") - shared).alias("own"), F.lit(0.0).alias("rest")))
+        level = found.select("sequence", "n", F.when(F.col("own"), F.log10("p")).otherwise(shared).alias("log"))
+        if length <= max_context:
+            level = materialize(level)
+    return reduce(DataFrame.unionAll, weights).groupBy("sequence").agg(*[f(c).alias(c) for c, f in (("n", F.max), ("own", F.sum), ("rest", F.sum))])
+
+
+def score(docs: DataFrame, training: Column, max_context: int = MAX_CONTEXT, held: int = HELD) -> DataFrame:
     """Scores every row of ``docs`` by a tree learned from the rows where ``training`` is true.
 
     Returns doc_id, in_training, n_tokens, n_known, train_tokens, base_score
@@ -183,32 +178,52 @@ def score(docs: DataFrame, training: Column, max_context: int = MAX_CONTEXT) ->
     trained = docs.filter(training)
     counts = materialize(_word_counts(trained))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = grow(trained, counts, total, distinct, max_context)
+    unit = float(np.log10(total + 0.5 * (distinct + 1)))
+    unknown = float(np.log10(0.5)) - unit
+    weights = materialize(grow(trained, counts, unit, max_context).select("sequence", "n", (F.col("own") + F.col("rest")).alias("weight")))
+    held_words, held_sequences = _held(counts, held), _held(weights, held)
+    frequent = counts.filter(held_words).toArrow().sort_by("word")
+    words, logs = frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.5) - unit
+    common = weights.filter(held_sequences).toArrow().sort_by("sequence")
+    sequences, gains = common["sequence"].to_numpy(), common["weight"].to_numpy()
+    joined = _filter(weights.filter(~held_sequences).select("sequence"))
 
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         n = len(texts)
-        owner, words = _tokens(texts)
-        at = _find(words, tree.words)
+        owner, found = _tokens(texts)
+        at = _find(found, words)
         known = at >= 0
-        root = np.where(known, tree.word_logs[at] if len(tree.words) else 0.0, 0.0)
-        gain = tree.gains([_contexts(owner, words, k + 1) for k in range(len(tree.states))], words, root)
-        rare = np.split(words[~known], np.searchsorted(owner[~known], np.arange(1, n)))
+        owners, keys, gain = [owner[~known]], [found[~known]], np.zeros(n)
+        for length, sequence in enumerate(_sequences(owner, found, max_context + 1), 1):
+            place = _find(sequence, sequences)
+            here = place >= 0
+            gain += sums_by_owner(owner[here], n, gains[place[here]])
+            # Words that are not held are looked up anyway.
+            more = ~here & (sequence != 0) & _maybe_in(sequence, joined) & (known | (length > 1))
+            owners.append(owner[more])
+            keys.append(sequence[more])
+        owners, keys = np.concatenate(owners), np.concatenate(keys)
+        order = np.argsort(owners, kind="stable")
+        ends = np.searchsorted(owners[order], np.arange(n + 1))
         return pa.RecordBatch.from_arrays(
             [*rows.columns[:-1], pa.array(sums_by_owner(owner, n)), pa.array(sums_by_owner(owner[known], n)),
-             pa.array(sums_by_owner(owner, n, root)), pa.array(sums_by_owner(owner, n, gain)),
-             pa.array(rare, pa.list_(pa.int64()))],
-            ["doc_id", "in_training", "n_tokens", "n_frequent", "frequent_score", "gain", "rare"])
+             pa.array(sums_by_owner(owner[known], n, logs[at[known]]).astype(float)), pa.array(gain),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order]))],
+            ["doc_id", "in_training", "n_tokens", "n_frequent", "frequent_score", "gain", "keys"])
 
     rows = materialize(map_texts(
         docs, run, "doc_id long, in_training boolean, n_tokens long, n_frequent long, frequent_score double, gain double, "
-        "rare array<long>", {"doc_id": F.col("doc_id").cast("long"), "in_training": training}))
+        "keys array<long>", {"doc_id": F.col("doc_id").cast("long"), "in_training": training}))
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # fixed, as the rows are written
-    rare = rows.select("row", F.explode("rare").alias("word"))
-    looked_up = (rare.join(counts.filter(F.col("n") < _least(WORD_RATE, total)), "word", "left")
-                 .groupBy("row").agg(F.count("n").alias("n_rare"),
-                                     F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5) - tree.unit).alias("rare_score")))
-    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
-    return (rows.drop("rare").join(looked_up, "row", "left")
-            .select("doc_id", "in_training", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    rare = counts.filter(~held_words).select(F.col("word").alias("key"), F.lit(1).alias("is_word"),
+                                       (F.log10(F.col("n") + 0.5) - unit).alias("log"), F.lit(0.0).alias("weight"))
+    table = rare.unionAll(weights.filter(~held_sequences).select("sequence", F.lit(0), F.lit(0.0), "weight"))
+    table = table.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("is_word", "log", "weight")])
+    looked_up = (rows.select("row", F.explode("keys").alias("key")).join(table, "key")
+                 .groupBy("row").agg(F.sum("is_word").alias("n_rare"), F.sum("log").alias("rare_score"), F.sum("weight").alias("rare_gain")))
+    n_known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
+    base = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0)) + (F.col("n_tokens") - n_known) * unknown
+    return (rows.drop("keys").join(looked_up, "row", "left")
+            .select("doc_id", "in_training", "n_tokens", n_known.alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-                    (base + F.col("gain")).alias("score")))
+                    (base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))).alias("score")))

@@ -179,20 +179,47 @@ def test_language_model_root_and_states(docs):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
-def test_states_have_proper_distributions(spark):
-    text = "the cat sat on the mat and the dog sat on the rug " * 4
-    docs = spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string")
+def tree_of(docs):
+    """The tree's sequences, the root's log10 of each word, and that of unknown words."""
     counts = suffix_tree._word_counts(docs)
     total, distinct = counts.agg(F.sum("n"), F.count("n")).first()
-    tree = suffix_tree.grow(docs, counts, total, distinct)
-    unknown = 0.5 / (total + 0.5 * (distinct + 1))
-    words, root = tree.words, tree.word_logs
-    assert (10 ** root).sum() + unknown == pytest.approx(1)
-    assert len(tree.states[0][0]) > 3
-    for state in tree.states[0][0]:
-        gain = tree.gains([np.full(len(words), state)], words, root)
-        rest = tree.states[0][1][list(tree.states[0][0]).index(state)]
-        assert (10 ** (root + gain)).sum() + unknown * 10 ** rest == pytest.approx(1)
+    unit = float(np.log10(total + 0.5 * (distinct + 1)))
+    tree = {r.sequence: (r.own, r.rest) for r in suffix_tree.grow(docs, counts, unit).collect()}
+    return tree, {r.word: np.log10(r.n + 0.5) - unit for r in counts.collect()}, np.log10(0.5) - unit
+
+
+def log_after(tree, context, word, root):
+    """log10 of the word's probability after the context."""
+    run = np.append(context, word)
+    ends = suffix_tree._sequences(np.zeros(len(run), int), run, len(run))
+    return root + sum(tree.get(ends[n][-2], (0, 0))[1] + tree.get(ends[n + 1][-1], (0, 0))[0] for n in range(len(context)))
+
+
+def test_states_have_proper_distributions(spark):
+    text = "the cat sat on the mat and the dog sat on the rug " * 4
+    tree, root, unknown = tree_of(spark.createDataFrame([(i, text) for i in range(5)], "doc_id long, text string"))
+    assert sum(10 ** p for p in root.values()) + 10 ** unknown == pytest.approx(1)
+    assert sum(rest != 0 for _, rest in tree.values()) > 3
+    words = suffix_tree._tokens([text.encode()])[1]
+    for length in (1, 2, 3):
+        for start in range(13):
+            context = words[start:start + length]
+            assert sum(10 ** log_after(tree, context, w, p) for w, p in [*root.items(), (12345, unknown)]) == pytest.approx(1)
+
+
+def test_phrases_keep_their_states_in_a_larger_corpus(spark):
+    # Made-up texts: a phrase seen six times among many other words.
+    random = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{n}" for n in random.integers(0, 500, 2_000))) for i in range(100)]
+    docs = spark.createDataFrame([*rows, *[(200 + i, f"x{i} copper kettle y{i}") for i in range(6)]], "doc_id long, text string")
+    tree, root, _ = tree_of(docs)
+    copper, kettle = suffix_tree._tokens([b"copper kettle"])[1][:2]
+    assert 10 ** log_after(tree, [copper], kettle, root[kettle]) == pytest.approx(6 / 7)
+    # Joined sequences count in a text's score as those that every task holds.
+    words = suffix_tree._tokens([b"x0 copper kettle y0"])[1]
+    expected = sum(log_after(tree, words[max(0, i - 3):i], w, root[w]) for i, w in enumerate(words))
+    got = suffix_tree.score(docs, F.lit(True), held=0).filter("doc_id = 200").first()
+    assert got.score == pytest.approx(expected) and got.score > got.base_score + 3
 
 
 def test_personal_data_patterns(spark):
