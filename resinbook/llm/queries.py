@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from resinbook.llm import (
     decontaminate,
+    hard_negatives,
     personal_data,
     quality_model,
     quality_rules,
+    ranked_search,
     repeated_passages,
     simhash,
     source_mix,
@@ -121,3 +123,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeated_passages.remove_repeats(table(spark, folder, "documents"), window=200)
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, for each of its nearest vectors of the same label."""
+    number, label = F.col("vec_id"), F.col("label")
+    rows = table(spark, folder, "embeddings").select(
+        number.alias("id"), F.when(number % 7 == 0, (label + 1) % 10).otherwise(label).alias("label"), "embedding")
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0, vector="embedding", positives=5, negatives=10,
+                               least=30, most=90, scale=256.0)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit every benchmark item best."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/index-{uuid.uuid4().hex}"
+    index = ranked_search.build_index(table(spark, folder, "documents"), path)
+    return ranked_search.search(index, table(spark, folder, "benchmark"), k=10)

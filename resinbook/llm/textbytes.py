@@ -31,17 +31,23 @@ def map_texts(docs: DataFrame, fn: Callable[[list[bytes], pa.RecordBatch], pa.Re
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
-            lengths = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in texts], np.int64)
-            for start, end in _pieces(lengths):
-                part = batch.slice(start, end - start)
-                yield fn([t or b"" for t in part.column(part.num_columns - 1).to_pylist()], part)
+        for texts, part in text_pieces(batches):
+            yield fn(texts, part)
 
     return docs.select(*[c.alias(n) for n, c in columns.items()],
                        F.col(text).cast("binary").alias("_text_bytes")).mapInArrow(run, schema)
 
 
+def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+    """Pieces of batches whose last column holds the texts; a null text is ``b""``."""
+    for batch in batches:
+        texts = batch.column(batch.num_columns - 1)
+        lengths = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in texts], np.int64)
+        for start, end in _pieces(lengths):
+            part = batch.slice(start, end - start)
+            yield [t or b"" for t in part.column(part.num_columns - 1).to_pylist()], part
+
+
 def hashed_sample(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     """About ``rows`` rows, or all if there are fewer, the same ones each time:
     those whose keys hash below the wanted share.  No task gathers the sample."""
