@@ -196,6 +196,13 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Strata with about ``PART_POSTINGS`` postings at a time, which bounds the memory of a search."""
+    number = np.cumsum(np.diff(batch.column(5).offsets.to_numpy()), dtype=np.int64) // PART_POSTINGS
+    for start, end in zip((cuts := _groups(number).tolist()), cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def _search_block(index: DataFrame, block: pa.Table, documents: int, k: int) -> DataFrame:
     asked = block["terms"].combine_chunks()
     cuts = np.concatenate([[0], np.cumsum(np.diff(asked.offsets.to_numpy()))])
@@ -206,8 +213,7 @@ def _search_block(index: DataFrame, block: pa.Table, documents: int, k: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-        for batch in batches:
-            part = _Part(batch, terms)
+        for part in (_Part(piece, terms) for batch in batches for piece in _pieces(batch)):
             best = [part.best(q, weights[q], *found, k) for q, found in zip(queries, best)]
         sizes = [len(ids) for _, ids in best]
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(queries)), sizes)),
