@@ -16,6 +16,7 @@ from resinbook.llm import (
     quality_rules,
     ranked_search,
     repeated_passages,
+    setsketch,
     simhash,
     source_mix,
     suffix_tree,
@@ -139,3 +140,9 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/index-{uuid.uuid4().hex}"
     index = ranked_search.build_index(table(spark, folder, "documents"), path)
     return ranked_search.search(index, table(spark, folder, "benchmark"), k=10)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents that share 85% of their shingles, and whether it is the one to keep."""
+    found = setsketch.near_duplicates(table(spark, folder, "documents"), shingle_words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
