@@ -30,7 +30,7 @@ from resinbook.session import materialize
 #: Terms are runs of letters, digits and characters outside ASCII.
 NO_TERM = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 #: Postings that a task collects before it writes them as strata.
-PART_POSTINGS = 1_000_000
+PART_POSTINGS = 250_000
 #: Query terms that every task holds at a time.
 BLOCK_TERMS = 1_000_000
 #: Stands for a missing document id inside the index; it comes last among equal scores.
@@ -197,7 +197,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Strata with about ``PART_POSTINGS`` postings at a time, which bounds the memory of a search."""
+    """Strata with about ``PART_POSTINGS`` postings at a time."""
     number = np.cumsum(np.diff(batch.column(5).offsets.to_numpy()), dtype=np.int64) // PART_POSTINGS
     for start, end in zip((cuts := _groups(number).tolist()), cuts[1:]):
         yield batch.slice(start, end - start)
