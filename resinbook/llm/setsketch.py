@@ -28,13 +28,14 @@ from resinbook.llm.components import connected_components
 from resinbook.llm.textbytes import SPACES, Joined, byte_set, map_texts, mix64
 from resinbook.session import materialize
 
-#: Two sets with 85% in common miss each other in all bands once in five million times.
-BANDS, BAND_REGISTERS = 40, 7
-REGISTERS = BANDS * BAND_REGISTERS
+#: Two sets with 85% in common miss each other in all bands less than once in a million times.
+BANDS, BAND_REGISTERS = 24, 5
+#: Registers beyond those of the bands make estimates closer.
+REGISTERS = 240
 #: Registers count powers of BASE, from 0 to LARGEST; RATE is that of the exponential distribution.
 BASE, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: An estimate may fall short of the overlap by this much, about five standard deviations.
-MARGIN = 0.1
+MARGIN = 0.12
 #: Sets on either side of one block of comparisons.
 BLOCK_SETS = 200
 _FACTORS = mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
@@ -100,68 +101,68 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def _bands(sketches: np.ndarray) -> np.ndarray:
+    """One key per band of registers; equal keys mean equal registers in that band."""
+    found = sketches[:, :BANDS * BAND_REGISTERS].astype(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
+    key = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(found), 1))
+    for i in range(BAND_REGISTERS):
+        key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + found[:, :, i])
+    return key.view(np.int64)
+
+
 def _sketch(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, a digest of the set, a key of the text and the registers (null without shingles)."""
+    """doc_id, a key of the text, n_shingles, a digest of the set and the keys of its bands (none without shingles)."""
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         owner, found = shingle_sets(texts, words)
         sizes = np.bincount(owner, minlength=len(texts))
         some = np.flatnonzero(sizes)
         starts = (np.cumsum(sizes) - sizes)[some]
-        digest, sketch = np.zeros((2, len(texts)), np.uint64), np.full(len(texts), None)
+        digest, bands = np.zeros((2, len(texts)), np.uint64), np.zeros(0, np.int64)
         if len(some):
             digest[:, some] = np.add.reduceat(found, starts), np.add.reduceat(mix64(found), starts)
-            sketch[some] = [r.tobytes() for r in registers(found, starts)]
+            bands = _bands(registers(found, starts)).ravel()
+        cuts = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS])
         return pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array(sizes), *(pa.array(d.view(np.int64)) for d in digest),
-                                           pa.array(sketch, pa.binary())], ["doc_id", "key", "n_shingles", "d1", "d2", "sketch"])
+                                           pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(bands))],
+                                          ["doc_id", "key", "n_shingles", "d1", "d2", "bands"])
 
-    return map_texts(docs, run, "doc_id long, key long, n_shingles long, d1 long, d2 long, sketch binary",
+    return map_texts(docs, run, "doc_id long, key long, n_shingles long, d1 long, d2 long, bands array<long>",
                      {"doc_id": F.col("doc_id").cast("long"), "key": F.xxhash64("text")})
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, set) for every band of every set."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _matrix(batch.column(1)).astype(np.uint64).reshape(-1, BANDS, BAND_REGISTERS)
-            key = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(found), 1))
-            for i in range(BAND_REGISTERS):
-                key = mix64(key * np.uint64(0x9E3779B97F4A7C15) + found[:, :, i])
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64).ravel()), pa.array(np.repeat(batch.column(0).to_numpy(), BANDS))],
-                                             ["bucket", "set"])
-
-    return sets.select("set", "sketch").mapInArrow(run, "bucket long, set long")
-
-
 def _matrix(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _hashes(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(b, np.uint64) for b in column.to_pylist()]
+def _split_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
+    owner, found = shingle_sets(texts, words)
+    return np.split(found, np.searchsorted(owner, np.arange(1, len(texts)))) if texts else []
 
 
 def _contents(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """(set, n_shingles, sketch, shingles) of ``sets``, from one text of each."""
+    """(set, n_shingles, sketch, text) of ``sets``, from one text of each.  Texts take less room than their shingles."""
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         owner, found = shingle_sets(texts, words)
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                                          ["key", "shingles"])
+        sketch = registers(found, np.searchsorted(owner, np.arange(len(texts))))
+        return pa.RecordBatch.from_arrays([*rows.columns[:2], pa.array([r.tobytes() for r in sketch], pa.binary()), rows.columns[2]],
+                                          ["set", "n_shingles", "sketch", "text"])
 
-    texts = docs.select("text", F.xxhash64("text").alias("key")).join(sets.select("key"), "key", "left_semi")
-    once = texts.groupBy("key").agg(F.first("text").alias("text"))
-    return map_texts(once, run, "key long, shingles binary", {"key": F.col("key")}).join(sets, "key").drop("key")
+    once = (docs.select(F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("key")).join(sets.select("key"), "key", "left_semi")
+            .groupBy("key").agg(F.first("text").alias("text")).join(sets, "key"))
+    return map_texts(once, run, "set long, n_shingles long, sketch binary, text binary", {"set": F.col("set"), "n_shingles": F.col("n_shingles")})
 
 
-def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, contents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) that are alike."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch.column(c).to_numpy() for c in ("a_n_shingles", "b_n_shingles")]
             likely = estimate(*(_matrix(batch.column(c)) for c in ("a_sketch", "b_sketch")), *sizes) >= percent / 100 - MARGIN
-            batch = batch.filter(pa.array(likely))
-            alike = [_alike(x, y, percent) for x, y in zip(*(_hashes(batch.column(c)) for c in ("a_shingles", "b_shingles")))]
-            yield batch.filter(pa.array(alike, pa.bool_())).select(["a", "b"])
+            batch = batch.filter(pa.array(likely)).select(["a", "b", "a_text", "b_text"])
+            for at in range(0, len(batch), BLOCK_SETS):
+                part = batch.slice(at, BLOCK_SETS)
+                alike = [_alike(x, y, percent) for x, y in zip(*(_split_sets(part.column(c).to_pylist(), words) for c in (2, 3)))]
+                yield part.filter(pa.array(alike, pa.bool_())).select(["a", "b"])
 
     for side in ("a", "b"):
         pairs = pairs.join(contents.select(*[F.col(c).alias(side if c == "set" else f"{side}_{c}") for c in contents.columns]), side)
@@ -169,12 +170,12 @@ def _compared(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(fits).mapInArrow(run, "a long, b long")
 
 
-def _compared_in_blocks(rest: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+def _compared_in_blocks(rest: DataFrame, contents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between every set that ``asks`` and the other components of its bucket, one for each."""
     def run(group: pa.Table) -> pa.Table:
         asks = group["asks"].to_numpy()
         number, component, size = (group[c].to_numpy() for c in ("set", "component", "n_shingles"))
-        sketch, shingles = _matrix(group["sketch"]), _hashes(group["shingles"])
+        sketch, shingles = _matrix(group["sketch"]), _split_sets(group["text"].to_pylist(), words)
         others, found = np.flatnonzero(~asks), []
         for a in np.flatnonzero(asks):
             near = others[component[others] != component[a]]
@@ -203,15 +204,12 @@ def _compared_in_blocks(rest: DataFrame, contents: DataFrame, percent: int) -> D
     return asking.unionByName(asked).join(contents, "set").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long")
 
 
-def _open_buckets(members: DataFrame, links: DataFrame | None, turn: int) -> DataFrame:
+def _open_buckets(members: DataFrame, links: DataFrame, turn: int) -> DataFrame:
     """Members of buckets with several components: who ``asks`` is outside the largest, which ``pivot`` speaks for."""
-    if links is None:
-        named = members.select("bucket", "set", F.col("set").alias("component"))
-    else:
-        component = connected_components(links).select(F.col("node").alias("set"), "component")
-        named = members.select("bucket", "set").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    component = connected_components(links).select(F.col("node").alias("set"), "component")
+    named = members.select("bucket", "set").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
     parts = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set")).alias("one"))
-    several = (parts.groupBy("bucket").agg(F.max(F.struct("n", F.xxhash64("one.set", F.lit(turn)), "component", "one.set")).alias("top"), F.count(F.lit(1)).alias("parts"))
+    several = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component", "one.set")).alias("top"), F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1"))
     return materialize(named.join(several, "bucket").select("bucket", "set", "component", (F.col("component") != F.col("top.component")).alias("asks"),
                                                             F.col("top.set").alias("pivot")))
@@ -219,21 +217,20 @@ def _open_buckets(members: DataFrame, links: DataFrame | None, turn: int) -> Dat
 
 def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all sets which chains of alike sets join."""
-    buckets = _buckets(sets)
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    members = _open_buckets(buckets.join(shared, "bucket"), None, 0)
-    contents = materialize(_contents(docs, sets.join(members.select("set").distinct(), "set", "left_semi")
-                                     .select("set", "key", "n_shingles", "sketch"), words))
+    buckets = sets.select("set", F.explode("bands").alias("bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).filter("pivot < last").drop("last")
+    members = materialize(buckets.join(shared, "bucket").withColumn("asks", F.col("set") != F.col("pivot")))
+    contents = materialize(_contents(docs, sets.join(members.select("set").distinct(), "set", "left_semi").select("set", "key", "n_shingles"), words))
     links, turn = sets.sparkSession.createDataFrame([], "a long, b long"), 0
     asking = members.filter("asks").count()
     while asking:
         pairs = members.filter("asks").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-        links = materialize(links.unionAll(_compared(pairs, contents, percent)))
+        links = materialize(links.unionAll(_compared(pairs, contents, words, percent)))
         turn, before = turn + 1, asking
         members = _open_buckets(members, links, turn)
         asking = members.filter("asks").count()
         if asking > before / 2:  # one member no longer speaks for many: the rest is compared in full
-            return links.unionAll(_compared_in_blocks(members, contents, percent))
+            return links.unionAll(_compared_in_blocks(members, contents, words, percent))
     return links
 
 
@@ -251,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     # Numbers of written rows are fixed.
     sets = materialize(rows.filter("n_shingles > 0").groupBy("d1", "d2").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("id"), F.min("key").alias("key"),
-        F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))).withColumn("set", F.monotonically_increasing_id())
+        F.max("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))).withColumn("set", F.monotonically_increasing_id())
     groups = connected_components(_links(docs, sets, shingle_words, percent))
     named = (sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
              .select("d1", "d2", "id", F.coalesce("component", "set").alias("component")))
