@@ -128,12 +128,20 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Strata with about ``PART_POSTINGS`` entries of the list ``column`` at a time, which bounds a task's memory."""
+    number = np.cumsum(np.diff(batch.column(column).offsets.to_numpy()), dtype=np.int64) // PART_POSTINGS
+    cuts = _groups(number).tolist()
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def _document_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     """In how many documents each of the sorted ``terms`` occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
-        for batch in batches:
-            found, sizes = (batch.column(i).flatten().to_numpy() for i in (0, 1))
+        for piece in (p for batch in batches for p in _pieces(batch, "terms")):
+            found, sizes = (piece.column(i).flatten().to_numpy() for i in (0, 1))
             at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
             here = terms[at] == found
             total += np.bincount(at[here], sizes[here], len(terms)).astype(np.int64)
@@ -196,13 +204,6 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Strata with about ``PART_POSTINGS`` postings at a time."""
-    number = np.cumsum(np.diff(batch.column(5).offsets.to_numpy()), dtype=np.int64) // PART_POSTINGS
-    for start, end in zip((cuts := _groups(number).tolist()), cuts[1:]):
-        yield batch.slice(start, end - start)
-
-
 def _search_block(index: DataFrame, block: pa.Table, documents: int, k: int) -> DataFrame:
     asked = block["terms"].combine_chunks()
     cuts = np.concatenate([[0], np.cumsum(np.diff(asked.offsets.to_numpy()))])
@@ -213,7 +214,7 @@ def _search_block(index: DataFrame, block: pa.Table, documents: int, k: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-        for part in (_Part(piece, terms) for batch in batches for piece in _pieces(batch)):
+        for part in (_Part(piece, terms) for batch in batches for piece in _pieces(batch, "places")):
             best = [part.best(q, weights[q], *found, k) for q, found in zip(queries, best)]
         sizes = [len(ids) for _, ids in best]
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(queries)), sizes)),
