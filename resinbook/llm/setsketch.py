@@ -36,8 +36,8 @@ REGISTERS = 240
 BASE, RATE, LARGEST = 1.001, 20.0, 2**16 - 1
 #: An estimate may fall short of the overlap by this much, about five standard deviations.
 MARGIN = 0.12
-#: Sets on either side of one block of comparisons.
-BLOCK_SETS = 200
+#: Sets on either side of one block of comparisons, and pairs that a task compares at a time.
+BLOCK_SETS, PIECE_PAIRS = 1000, 200
 _FACTORS = mix64(np.arange(1, REGISTERS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -159,8 +159,8 @@ def _compared(pairs: DataFrame, contents: DataFrame, words: int, percent: int) -
             sizes = [batch.column(c).to_numpy() for c in ("a_n_shingles", "b_n_shingles")]
             likely = estimate(*(_matrix(batch.column(c)) for c in ("a_sketch", "b_sketch")), *sizes) >= percent / 100 - MARGIN
             batch = batch.filter(pa.array(likely)).select(["a", "b", "a_text", "b_text"])
-            for at in range(0, len(batch), BLOCK_SETS):
-                part = batch.slice(at, BLOCK_SETS)
+            for at in range(0, len(batch), PIECE_PAIRS):
+                part = batch.slice(at, PIECE_PAIRS)
                 alike = [_alike(x, y, percent) for x, y in zip(*(_split_sets(part.column(c).to_pylist(), words) for c in (2, 3)))]
                 yield part.filter(pa.array(alike, pa.bool_())).select(["a", "b"])
 
