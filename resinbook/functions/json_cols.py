@@ -22,9 +22,27 @@ def _is_empty(text: Column) -> Column:
     return text.isNull() | (F.trim(text, F.lit(BLANKS)) == "")
 
 
+def valid_json(text: Column) -> Column:
+    """True if the whole text is one JSON value; false for null.
+
+    Spark's JSON functions stop after the first value.  As the only element of
+    a list and the only member of an object, a value followed by anything else
+    is noticed.
+    """
+    return F.coalesce((F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                      & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1), F.lit(False))
+
+
 def _shaped(text: Column, opener: str) -> Column:
     """Valid JSON whose outermost value opens with ``opener``."""
-    return F.try_parse_json(text).isNotNull() & F.ltrim(text, F.lit(BLANKS)).startswith(opener)
+    return valid_json(text) & F.ltrim(text, F.lit(BLANKS)).startswith(opener)
+
+
+def _last_values(found: Column) -> Column:
+    """The map with each key once; of repeated keys the last value counts."""
+    entries = F.map_entries(found)
+    later = F.map_keys(found)
+    return F.map_from_entries(F.filter(entries, lambda e, i: ~F.array_contains(F.slice(later, i + 2, F.size(later)), e["key"])))
 
 
 def decode_list(text: Column) -> Column:
@@ -36,7 +54,7 @@ def decode_list(text: Column) -> Column:
 def decode_map(text: Column) -> Column:
     """JSON object text to map<string,string>; null/empty/blank gives {}, malformed null."""
     return (F.when(_is_empty(text), F.create_map().cast(STRING_MAP))
-            .when(_shaped(text, "{"), F.from_json(text, STRING_MAP)))
+            .when(_shaped(text, "{"), _last_values(F.from_json(text, STRING_MAP))))
 
 
 def decode_list_lenient(text: Column) -> Column:

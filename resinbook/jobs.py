@@ -15,7 +15,7 @@ from resinbook.operators import accounts, gallery, invoice_changes, invoices, ma
 from resinbook.operators import projects, quotations
 from resinbook.plans import quote_to_cash
 from resinbook.sources import requests as request_log
-from resinbook.sources.sinks import write_tables
+from resinbook.sources.sinks import latest_published, write_tables
 from resinbook.sources.schemas import PROJECTS
 from resinbook.sources.tables import check_schema, load, optional_scan, table_path, table_scan
 from resinbook.sources.tables import typed_snapshot_load as _typed_snapshot_load
@@ -576,6 +576,24 @@ def account_change_run(spark: SparkSession, root: str, target: str | None = None
     return _change_run(spark, root, "account_change_run", target)
 
 
+def order_to_cash_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Quotation, notification, invoice and payment requests in one arrival order, on tables that earlier ones left."""
+    from resinbook.plans.order_run import order_to_cash_run as run
+    names = ("quotations", "quotation_items", "quotation_notifications", "invoices", "invoice_items", "invoice_payments")
+    decisions, tables = run({n: table_scan(spark, root, n) for n in names}, table_scan(spark, root, "api_requests"))
+    if target is not None:
+        write_tables(tables, target)
+    return decisions
+
+
+def published_ledger(spark: SparkSession, address: str) -> DataFrame:
+    """Every invoice's closing state in the newest complete order-to-cash run published under ``address``."""
+    run = latest_published(address, spark)
+    if run is None:
+        raise FileNotFoundError(f"no complete run under {address}")
+    return invoices.invoice_ledger(*load(spark, run, "invoices", "invoice_items", "invoice_payments"))
+
+
 def request_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Refused requests per (kind, reason) over the whole request log."""
     from resinbook.plans import change_runs

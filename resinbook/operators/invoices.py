@@ -244,3 +244,12 @@ def receivables_dashboard(invoices: DataFrame, as_of=None, months: int = 6, k: i
         F.collect_list(F.struct("customer_name", "customer_email", "invoice_count", "total_spent")), by_spend))
     return stats.select("*", monthly.scalar().alias("monthly"), top.scalar().alias("top_customers"))
 
+
+
+def invoice_ledger(invoices: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Every invoice's state with the number of its lines and payments and what was paid."""
+    lines = items.groupBy(F.col("invoice_id").alias("id")).agg(F.count(F.lit(1)).alias("lines"))
+    paid = payments.groupBy(F.col("invoice_id").alias("id")).agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("paid_sum"))
+    return invoices.join(lines, "id", "left").join(paid, "id", "left").select(
+        "id", "status", "payment_status", "total", "amount_paid", "balance_due", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("payments", F.lit(0)).alias("payments"), F.coalesce("paid_sum", F.lit(0)).cast("decimal(25,2)").alias("paid_sum"))

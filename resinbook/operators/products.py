@@ -246,7 +246,7 @@ def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> Data
               .agg(F.count(F.lit(1)).alias("_owners"), F.min("id").alias("_owner")))
     seo = field("seo_slug")
     new_slug = (F.when(_nonempty(seo), seo)
-                .when(has_key("name") & field("name").isNotNull(), product_slug(field("name"))))
+                .when(_nonempty(product_slug(field("name"))), product_slug(field("name"))))
     r = (req.join(opening, "target_id", "left").withColumn("new_slug", new_slug)
          .withColumn("_ls", ci(F.col("new_slug"))).join(owners, "_ls", "left"))
     valid = ~F.col("malformed") & F.col("_known").isNotNull()

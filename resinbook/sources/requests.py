@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from resinbook.functions.json_cols import valid_json
 from resinbook.sources import schemas
 
 S = T.StringType()
@@ -89,7 +90,7 @@ TARGETED_KINDS = (
 
 def body_is_object(body: Column) -> Column:
     """True when the body is a well-formed JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    return valid_json(body) & F.json_object_keys(body).isNotNull()
 
 
 def of_kind(api_requests: DataFrame, *kinds: str) -> DataFrame:
@@ -105,8 +106,7 @@ def of_kind(api_requests: DataFrame, *kinds: str) -> DataFrame:
         for f in BODY_SCHEMAS.get(kind, T.StructType([])).fields:
             fields.setdefault(f.name, f)
     schema = T.StructType(list(fields.values()))
-    keys = F.json_object_keys("body")
-    df = df.withColumn("keys", keys).withColumn("malformed", keys.isNull())
+    df = df.withColumn("keys", F.json_object_keys("body")).withColumn("malformed", ~body_is_object(F.col("body")))
     if fields:
         df = df.withColumn("b", F.from_json("body", schema))
     return df
@@ -132,7 +132,7 @@ def refusal() -> Column:
     return (
         F.when(~kind.isin(*KNOWN_KINDS), F.lit("unknown_kind"))
         .when(body.isNull() & ~kind.isin(*BODYLESS_KINDS), F.lit("missing_body"))
-        .when(body.isNotNull() & F.try_parse_json(body).isNull(), F.lit("malformed_body"))
+        .when(body.isNotNull() & ~valid_json(body), F.lit("malformed_body"))
         .when(F.col("target_id").isNull() & kind.isin(*TARGETED_KINDS), F.lit("missing_target"))
     )
 

@@ -19,7 +19,7 @@ PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def new_run_folder(target: str) -> str:
-    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return os.path.join(target, f"run-{stamp}-{uuid.uuid4().hex[:8]}")
 
 
