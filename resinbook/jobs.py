@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resinbook.functions import json_cols
 from resinbook.operators import accounts, gallery, invoice_changes, invoices, maintenance, payments, products
-from resinbook.operators import projects, quotations
+from resinbook.operators import projects, quotations, related, statements
 from resinbook.plans import quote_to_cash
 from resinbook.sources import requests as request_log
-from resinbook.sources.sinks import latest_published, write_tables
+from resinbook.sources.sinks import write_tables
 from resinbook.sources.schemas import PROJECTS
 from resinbook.sources.tables import check_schema, load, optional_scan, table_path, table_scan
 from resinbook.sources.tables import typed_snapshot_load as _typed_snapshot_load
@@ -63,6 +63,29 @@ def payment_history(spark: SparkSession, root: str, ids: DataFrame | None = None
     return invoices.payment_history(table_scan(spark, root, "invoice_payments"), ids)
 
 
+def invoice_open(spark: SparkSession, root: str, target: str | None = None, as_of=None, ids: DataFrame | None = None) -> DataFrame:
+    """Invoices named by ``ids``, or by the log's view requests, as full documents stamped with their first view."""
+    inv, items, pay, req = load(spark, root, "invoices", "invoice_items", "invoice_payments", "api_requests")
+    if target is not None:
+        write_tables({"invoices": invoices.stamp_first_views(inv, req)}, target)
+    return invoices.invoice_open(inv, items, pay, req, as_of, ids)
+
+
+def invoice_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose stored figures disagree with their lines, their payments or each other."""
+    return statements.invoice_reconciliation(*load(spark, root, "invoices", "invoice_items", "invoice_payments"))
+
+
+def customer_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's invoices and payments in date order with the running balance."""
+    return statements.customer_statements(*load(spark, root, "invoices", "invoice_payments"))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What each product sold per month and unit."""
+    return statements.product_sales(*load(spark, root, "invoices", "invoice_items", "products"))
+
+
 def invoice_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The invoice dashboard's fourteen overall measures in one row."""
     return invoices.invoice_stats(table_scan(spark, root, "invoices"), as_of)
@@ -258,6 +281,12 @@ def product_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return products.product_dashboard(table_scan(spark, root, "products"))
 
 
+def related_products(spark: SparkSession, root: str, target: str | None = None, k: int = 5) -> DataFrame:
+    """For each product the ``k`` products most often invoiced together with it."""
+    p, items = load(spark, root, "products", "invoice_items")
+    return _finish(related.related_products(p, items, k, with_tables=target is not None), target)
+
+
 def product_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """New products from creation requests; slug and SKU derived, taken slugs refused."""
     p, req = load(spark, root, "products", "api_requests")
@@ -402,6 +431,11 @@ def engagement_rollup(spark: SparkSession, root: str, target: str | None = None)
     return _finish(gallery.engagement_rollup(items, events, with_tables=target is not None), target)
 
 
+def gallery_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each gallery item's views, viewers, downloads and likes per day."""
+    return gallery.gallery_engagement_daily(*load(spark, root, "gallery_items", "gallery_events"))
+
+
 def gallery_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """New items; the slug always comes from the title and a taken slug is refused."""
     items, req = load(spark, root, "gallery_items", "api_requests")
@@ -586,14 +620,6 @@ def order_to_cash_run(spark: SparkSession, root: str, target: str | None = None)
     return decisions
 
 
-def published_ledger(spark: SparkSession, address: str) -> DataFrame:
-    """Every invoice's closing state in the newest complete order-to-cash run published under ``address``."""
-    run = latest_published(address, spark)
-    if run is None:
-        raise FileNotFoundError(f"no complete run under {address}")
-    return invoices.invoice_ledger(*load(spark, run, "invoices", "invoice_items", "invoice_payments"))
-
-
 def request_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     """Refused requests per (kind, reason) over the whole request log."""
     from resinbook.plans import change_runs

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resinbook.functions.display import age_label, compact_count, fmt_utc_day, newest_first
+from resinbook.functions.display import age_label, compact_count, fmt_utc_day, newest_first, utc_date
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_list_lenient
+from resinbook.functions.running import running_totals, slice_of
 from resinbook.functions.text import ci, product_slug
 from resinbook.operators.changes import apply_patches, body_value
 from resinbook.operators.products import bulk_final_state, decide_bulk
@@ -72,6 +73,31 @@ def current_likes(items: DataFrame, events: DataFrame) -> DataFrame:
     return like_pairs(items, events).filter("liked").select("gallery_id", "session_id", "ip")
 
 
+def gallery_engagement_daily(items: DataFrame, events: DataFrame) -> DataFrame:
+    """Views, viewers, downloads and likes of every item per UTC day of the event.
+
+    A visitor's toggles of an item give and withdraw the like in turn, by
+    arrival over the whole table, and each counts on its own day.  Sums over all
+    days equal what ``engagement_rollup`` adds.
+    """
+    day = utc_date(F.col("event_ts")).alias("day")
+    views = (distinct_events(events, "view", "slug", "event_ts", "session_id", "ip")
+             .groupBy(ci(F.col("slug")).alias("_ls"), day, visitor().alias("visitor")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("_ls", "day").agg(F.sum("n").alias("views"), F.count("visitor").alias("viewers")))
+    downloads = (distinct_events(events, "download", "gallery_id", "event_ts").groupBy(F.col("gallery_id").alias("id"), day)
+                 .agg(F.count(F.lit(1)).alias("downloads")))
+    toggles = distinct_events(events, "like_toggle", "gallery_id", "event_ts", "session_id", "ip").select(
+        F.col("gallery_id").alias("id"), visitor().alias("visitor"), "seq", day, slice_of("seq"))
+    turns = running_totals(toggles, ["id", "visitor"], ["slice"], ["seq"], {})
+    likes = turns.groupBy("id", "day").agg(F.sum(F.when(F.col("position") % 2 == 1, 1).otherwise(-1)).alias("likes"))
+    known = items.select("id", ci(F.col("slug")).alias("_ls"))
+    parts = [known.join(views, "_ls").select("id", "day", "views", "viewers"),
+             *(known.select("id").join(part, "id") for part in (downloads, likes))]
+    measures = ("views", "viewers", "downloads", "likes")
+    whole = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return whole.groupBy("id", "day").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
+
+
 def engagement_rollup(items: DataFrame, events: DataFrame, with_tables: bool = False):
     """Views, downloads and like toggles folded into each item's counters."""
     counts = view_download_counts(items, events)

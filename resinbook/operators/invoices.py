@@ -159,6 +159,34 @@ def invoice_mark_viewed(invoices: DataFrame, api_requests: DataFrame) -> DataFra
             .select("id", F.coalesce("viewed_at", "first_view").alias("viewed_at")))
 
 
+def stamp_first_views(invoices: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """The invoices table with ``viewed_at`` set by view requests where it was empty."""
+    views = first_views(api_requests, "invoice_view").select(F.col("target_id").alias("id"), "first_view")
+    return invoices.join(views, "id", "left").withColumn("viewed_at", F.coalesce("viewed_at", "first_view")).select(*invoices.columns)
+
+
+def invoice_open(invoices: DataFrame, items: DataFrame, payments: DataFrame, api_requests: DataFrame, as_of=None,
+                 ids: DataFrame | None = None) -> DataFrame:
+    """One document per id of ``ids``, or per invoice that view requests name: the
+    header with its first view, its lines in order and its payments, latest first."""
+    if ids is None:
+        ids = api_requests.filter("kind = 'invoice_view' AND target_id IS NOT NULL").select(F.col("target_id").alias("id"))
+    ids = ids.select(F.col("id").cast("long")).distinct()
+    header = stamp_first_views(_only(invoices, "id", ids), api_requests)
+    lines = nest_children(_only(items, "invoice_id", ids), "invoice_id", [F.col("sort_order"), F.col("id")],
+                          ["id", "sort_order", "item_name", "quantity", "unit_price", "total"], "items")
+    shown = _only(payments, "invoice_id", ids).withColumns({
+        "formatted_payment_date": fmt_date(F.col("payment_date")), "formatted_created_at": fmt_utc_minute(F.col("created_at"))})
+    paid = nest_children(shown, "invoice_id", [-F.unix_date("payment_date"), F.col("id")],
+                         ["id", "amount", "payment_method", "formatted_payment_date", "formatted_created_at"], "payments")
+    docs = (ids.join(header.withColumn("_found", F.lit(True)), "id", "left").join(lines.withColumnRenamed("invoice_id", "id"), "id", "left")
+            .join(paid.withColumnRenamed("invoice_id", "id"), "id", "left"))
+    found = F.col("_found").isNotNull()
+    return docs.select("id", found.alias("found"), "invoice_number", "status", "total", "balance_due",
+                       days_until(F.col("due_date"), as_of).alias("days_until_due"), "viewed_at",
+                       *[F.when(found, _empty_if_null(c, docs)).alias(c) for c in ("items", "payments")])
+
+
 def payment_history(payments: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Payments of each invoice, or of those named by ``ids``, latest first, with display dates and their position."""
     payments = _only(payments, "invoice_id", ids)

@@ -334,6 +334,78 @@ SELECT id, name, slug,
 FROM products
 """
 
+CUSTOMER_STATEMENTS = """
+WITH counted AS (SELECT * FROM invoices WHERE lower(status) IS DISTINCT FROM 'cancelled'),
+entries AS (
+  SELECT lower(customer_name) AS n, lower(customer_email) AS e, 'invoice' AS entry, issue_date AS entry_date,
+         id AS document_id, id AS invoice_id, total AS amount FROM counted
+  UNION ALL
+  SELECT lower(customer_name), lower(customer_email), 'payment', p.payment_date, p.id, i.id, -p.amount
+  FROM counted i JOIN invoice_payments p ON p.invoice_id = i.id),
+shown AS (SELECT lower(customer_name) AS n, lower(customer_email) AS e, min(customer_name) AS customer_name,
+                 min(customer_email) AS customer_email FROM invoices GROUP BY 1, 2)
+SELECT customer_name, customer_email,
+       row_number() OVER w AS position, entry, entry_date, document_id, invoice_id, amount, sum(amount) OVER w AS balance
+FROM entries JOIN shown ON entries.n IS NOT DISTINCT FROM shown.n AND entries.e IS NOT DISTINCT FROM shown.e
+WINDOW w AS (PARTITION BY entries.n, entries.e ORDER BY entry_date, entry, document_id ROWS UNBOUNDED PRECEDING)
+"""
+
+INVOICE_RECONCILIATION = """
+WITH l AS (SELECT invoice_id, sum(total - tax_amount) AS v FROM invoice_items GROUP BY 1),
+p AS (SELECT invoice_id, sum(amount) AS v FROM invoice_payments GROUP BY 1),
+f AS (
+  SELECT i.id AS invoice_id, 'lines' AS measure, subtotal AS stored, coalesce(l.v, 0) AS expected
+  FROM invoices i LEFT JOIN l ON l.invoice_id = i.id
+  UNION ALL SELECT id, 'total', total, subtotal - discount_amount + coalesce(shipping_amount, 0) + tax_amount FROM invoices
+  UNION ALL SELECT i.id, 'payments', amount_paid, coalesce(p.v, 0) FROM invoices i LEFT JOIN p ON p.invoice_id = i.id
+  UNION ALL SELECT id, 'balance', balance_due, total - amount_paid FROM invoices)
+SELECT * FROM f WHERE stored <> expected
+"""
+
+PRODUCT_SALES = """
+SELECT t.product_id, strftime(i.issue_date, '%Y-%m') AS month, t.unit, p.name AS product_name,
+       count(DISTINCT i.id) AS invoices, sum(t.quantity) AS quantity, sum(t.total - t.tax_amount) AS revenue
+FROM invoice_items t JOIN invoices i ON i.id = t.invoice_id LEFT JOIN products p ON p.id = t.product_id
+WHERE lower(i.status) NOT IN ('draft', 'cancelled')
+GROUP BY ALL
+"""
+
+RELATED_PRODUCTS = """
+WITH b AS (SELECT DISTINCT invoice_id, product_id FROM invoice_items WHERE product_id IN (SELECT id FROM products)),
+t AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS together
+      FROM b a JOIN b ON a.invoice_id = b.invoice_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY together DESC, related_id) AS position
+FROM t QUALIFY position <= 5
+"""
+
+INVOICE_OPEN = """
+WITH v AS (SELECT target_id AS id, min(received_at) AS seen FROM api_requests
+           WHERE kind = 'invoice_view' AND target_id IS NOT NULL GROUP BY 1),
+l AS (SELECT invoice_id, list((id, sort_order, item_name, quantity, unit_price, total) ORDER BY sort_order, id) AS items
+      FROM invoice_items GROUP BY 1),
+p AS (SELECT invoice_id, list((id, amount, payment_method, strftime(payment_date, '%Y-%m-%d'),
+             strftime(created_at, '%Y-%m-%d %H:%M')) ORDER BY payment_date DESC, id) AS payments
+      FROM invoice_payments GROUP BY 1)
+SELECT v.id, i.id IS NOT NULL AS found, invoice_number, status, total, balance_due,
+       due_date - DATE '2025-01-01' AS days_until_due, CASE WHEN i.id IS NOT NULL THEN coalesce(viewed_at, seen) END AS viewed_at,
+       CASE WHEN i.id IS NOT NULL THEN coalesce(items, []) END AS items, CASE WHEN i.id IS NOT NULL THEN coalesce(payments, []) END AS payments
+FROM v LEFT JOIN invoices i ON i.id = v.id LEFT JOIN l ON l.invoice_id = i.id LEFT JOIN p ON p.invoice_id = i.id
+"""
+
+GALLERY_ENGAGEMENT_DAILY = """
+WITH e AS (SELECT DISTINCT * FROM gallery_events),
+v AS (SELECT g.id, e.event_ts::DATE AS day, count(*) AS views, count(DISTINCT coalesce(session_id, ip)) AS viewers
+      FROM e JOIN gallery_items g ON lower(g.slug) = lower(e.slug) WHERE e.kind = 'view' GROUP BY 1, 2),
+d AS (SELECT gallery_id AS id, event_ts::DATE AS day, count(*) AS downloads FROM e WHERE kind = 'download' GROUP BY 1, 2),
+t AS (SELECT gallery_id AS id, event_ts::DATE AS day,
+             row_number() OVER (PARTITION BY gallery_id, coalesce(session_id, ip) ORDER BY seq) AS turn
+      FROM e WHERE kind = 'like_toggle'),
+l AS (SELECT id, day, sum(CASE WHEN turn % 2 = 1 THEN 1 ELSE -1 END) AS likes FROM t GROUP BY 1, 2)
+SELECT id, day, coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers, coalesce(downloads, 0) AS downloads,
+       coalesce(likes, 0) AS likes
+FROM v FULL JOIN d USING (id, day) FULL JOIN l USING (id, day) WHERE id IN (SELECT id FROM gallery_items)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_customers": TOP_CUSTOMERS,
     "invoice_stats": INVOICE_STATS,
@@ -371,4 +443,10 @@ ORACLE_SQL: dict[str, str] = {
     "notification_mark_read": NOTIFICATION_MARK_READ,
     "product_published": PRODUCT_PUBLISHED,
     "product_admin_list": PRODUCT_ADMIN_LIST,
+    "customer_statements": CUSTOMER_STATEMENTS,
+    "invoice_reconciliation": INVOICE_RECONCILIATION,
+    "product_sales": PRODUCT_SALES,
+    "related_products": RELATED_PRODUCTS,
+    "invoice_open": INVOICE_OPEN,
+    "gallery_engagement_daily": GALLERY_ENGAGEMENT_DAILY,
 }

@@ -87,3 +87,37 @@ def test_global_rank_with_payload_columns_over_many_rows(spark):
     # Dense ranks that rise with seq are the ranks by seq.
     rows = sorted((r.seq, r.rank) for r in ranked.select("seq", "rank").collect())
     assert [rank for _, rank in rows] == list(range(1, 200_001))
+
+
+def test_valid_json_is_one_whole_value(spark):
+    import json
+
+    from resinbook.functions.json_cols import decode_map, valid_json
+    # Bodies made up for the test: cut off, followed by more text, or closing what they did not open.
+    texts = ['{"a":1}', ' {"a": 1.50}\n', '{"a":1} junk', '{"a":1}{"b":2}', '{"a":1,"a":2}', '[1,2]', '1,2', '1],[2', '1}', '{"v":1},"w":{"z":1}',
+             '"x"', "", " ", "null", "nul", '{"a":', "[]", "{}", "-1.5e3"]
+
+    def whole(text):
+        try:
+            json.loads(text)
+            return True
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    found = {r.t: r.ok for r in df.select("t", valid_json(df.t).alias("ok")).collect()}
+    assert found == {**{t: whole(t) for t in texts}, None: False}
+    maps = {r.t: r.m for r in df.select("t", decode_map(df.t).alias("m")).collect()}
+    assert maps['{"a":1,"a":2}'] == {"a": "2"} and maps['{"a":1} junk'] is None
+
+
+def test_amounts_are_numbers_or_invalid(spark):
+    from pyspark.sql import functions as F
+
+    from resinbook.operators.payments import requested_amount
+    texts = {"12.345": None, " 7 ": None, "1e2": None, "-1": "not_positive", "0": "not_positive", "NaN": "invalid_amount", "5d": "invalid_amount",
+             "Infinity": "invalid_amount", "": "invalid_amount", "1e40": "exceeds_balance", "-1e40": "not_positive", None: "invalid_amount"}
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.struct(F.col("t").alias("amount")).alias("b"))
+    amount, refused = requested_amount()
+    assert {r.t: r.r for r in df.select("t", refused.alias("r")).collect()} == texts
+    assert str(df.filter("t = '12.345'").select(amount.alias("a")).first().a) == "12.35"
