@@ -36,6 +36,8 @@ LEAST_COUNT = 3
 HELD = 2_000_000
 #: Most bits of a filter that spares sequences not in a table.
 FILTER_BITS = 2**28
+#: Sequences are first counted by this many bits of their hash, about this many to a task.
+CELL_BITS, CELL_ROWS = 40, 4_000_000
 #: A state's own words: least probability, and least ratio to the shorter context's.
 LEAST_PROBABILITY, LEAST_RATIO = 0.02, 2.0
 MAX_CONTEXT = 3
@@ -108,18 +110,55 @@ def _held(table: DataFrame, most: int) -> Column:
     return F.col("n") >= int(fits[-1]) if len(fits) else F.lit(False)
 
 
-def _longer(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+def _frequent_cells(docs: DataFrame, table: np.ndarray, length: int, total: int) -> np.ndarray:
+    """A filter for the cells of hashes in which ``LEAST_COUNT`` or more sequences fall.
+
+    Sequences share a cell, so none that is frequent is missed.  A cell takes
+    four bytes in the exchange, a counted sequence over thirty.
+    """
+    # The upper bits of a cell name the part that a task counts; the lower 32 are kept for each occurrence.
+    bits = max(CELL_BITS - 32, (total // CELL_ROWS).bit_length())
+
+    def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
+        found, at = _candidates(texts, table, length)
+        cells, counts = np.unique(_cells(found[-1][at]), return_counts=True)
+        cells = np.repeat(cells, np.minimum(counts, LEAST_COUNT))
+        parts, first = np.unique(cells >> (CELL_BITS - bits), return_index=True)
+        held = np.split(cells.astype(np.uint32), first[1:])
+        return pa.RecordBatch.from_arrays([pa.array(parts), pa.array([h.tobytes() for h in held[:len(parts)]], pa.binary())], ["part", "cells"])
+
+    def count(group: pa.Table) -> pa.Table:
+        cells, counts = np.unique(np.frombuffer(b"".join(group["cells"].to_pylist()), np.uint32), return_counts=True)
+        upper = group["part"][0].as_py() >> (bits - CELL_BITS + 32)
+        return pa.table({"cell": cells[counts >= LEAST_COUNT].astype(np.int64) | (upper << 32)})
+
+    return _filter(map_texts(docs, run, "part long, cells binary", {}).groupBy("part").applyInArrow(count, "cell long"))
+
+
+def _cells(sequences: np.ndarray) -> np.ndarray:
+    """The upper bits of hashes."""
+    return (sequences.view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _candidates(texts: list[bytes], table: np.ndarray, length: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sequences by length, and the ends of those of ``length`` words whose parts may be in ``table``."""
+    found = _sequences(*_tokens(texts), length)
+    often = _maybe_in(found[-2], table)
+    return found, np.flatnonzero((found[-1][1:] != 0) & often[1:] & often[:-1]) + 1
+
+
+def _longer(docs: DataFrame, shorter: DataFrame, length: int, total: int) -> DataFrame:
     """(sequence, context, suffix, n) of the sequences of ``length`` words seen often enough.
 
     Both shorter sequences in them are as frequent, so only those are counted
-    whose parts may be in ``shorter``.
+    whose parts may be in ``shorter``, and whose own hash is frequent.
     """
     table = _filter(shorter.select("sequence"))
+    cells = _frequent_cells(docs, table, length, total)
 
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
-        found = _sequences(*_tokens(texts), length)
-        often = _maybe_in(found[-2], table)
-        at = np.flatnonzero((found[-1][1:] != 0) & often[1:] & often[:-1]) + 1
+        found, at = _candidates(texts, table, length)
+        at = at[_maybe_in(_cells(found[-1][at]), cells)]
         _, first, counts = np.unique(found[-1][at], return_index=True, return_counts=True)
         at = at[first]
         return pa.RecordBatch.from_arrays([pa.array(found[-2][at - 1]), pa.array(found[-2][at]), pa.array(counts)],
@@ -136,19 +175,19 @@ def _longer(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
             .mapInArrow(named, "sequence long, context long, suffix long, n long"))
 
 
-def grow(docs: DataFrame, counts: DataFrame, unit: float, max_context: int = MAX_CONTEXT) -> DataFrame:
+def grow(docs: DataFrame, counts: DataFrame, unit: float, total: int, max_context: int = MAX_CONTEXT) -> DataFrame:
     """Learns the tree from all of ``docs``, one context length at a time.
 
     Returns (sequence, n, own, rest): what a sequence adds to the log10 of its
     last word's probability, and to that of any word after it.  ``unit`` is the
-    log10 of the root's denominator.
+    log10 of the root's denominator, ``total`` the number of tokens.
     """
     level = counts.filter(F.col("n") >= LEAST_COUNT).select(
         F.col("word").alias("sequence"), "n", (F.log10(F.col("n") + 0.5) - unit).alias("log"))
     weights = []
     for length in range(2, max_context + 2):
         # Divergence: the words that this context makes clearly likelier than the shorter one.
-        found = (_longer(docs, level, length)
+        found = (_longer(docs, level, length, total)
                  .join(level.select(F.col("sequence").alias("context"), F.col("n").alias("size")), "context")
                  .join(level.select(F.col("sequence").alias("suffix"), F.col("log").alias("before")), "suffix")
                  .select("sequence", "context", "n", "size", "before"))
@@ -180,7 +219,7 @@ def score(docs: DataFrame, training: Column, max_context: int = MAX_CONTEXT, hel
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     unit = float(np.log10(total + 0.5 * (distinct + 1)))
     unknown = float(np.log10(0.5)) - unit
-    weights = materialize(grow(trained, counts, unit, max_context).select("sequence", "n", (F.col("own") + F.col("rest")).alias("weight")))
+    weights = materialize(grow(trained, counts, unit, total, max_context).select("sequence", "n", (F.col("own") + F.col("rest")).alias("weight")))
     held_words, held_sequences = _held(counts, held), _held(weights, held)
     frequent = counts.filter(held_words).toArrow().sort_by("word")
     words, logs = frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + 0.5) - unit

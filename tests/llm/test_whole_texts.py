@@ -184,7 +184,7 @@ def tree_of(docs):
     counts = suffix_tree._word_counts(docs)
     total, distinct = counts.agg(F.sum("n"), F.count("n")).first()
     unit = float(np.log10(total + 0.5 * (distinct + 1)))
-    tree = {r.sequence: (r.own, r.rest) for r in suffix_tree.grow(docs, counts, unit).collect()}
+    tree = {r.sequence: (r.own, r.rest) for r in suffix_tree.grow(docs, counts, unit, 1).collect()}
     return tree, {r.word: np.log10(r.n + 0.5) - unit for r in counts.collect()}, np.log10(0.5) - unit
 
 
@@ -222,6 +222,21 @@ def test_phrases_keep_their_states_in_a_larger_corpus(spark):
     assert got.score == pytest.approx(expected) and got.score > got.base_score + 3
 
 
+def test_sequences_are_counted_as_in_plain_text(docs):
+    """Cells of hashes only save counting: every sequence seen three times is found, with its count."""
+    texts = [(r[1] or "").encode() for r in odd_documents()]
+    for length in (2, 3, 4):
+        plain = Counter()
+        for text in texts:
+            words = suffix_tree._tokens([text])[1]
+            found = suffix_tree._sequences(np.zeros(len(words), int), words, length)[-1]
+            plain.update(found[found != 0].tolist())
+        parts = suffix_tree._word_counts(docs) if length == 2 else shorter
+        shorter = suffix_tree._longer(docs, parts.withColumnRenamed("word", "sequence").filter("n >= 3"), length, 10**9)
+        assert {r.sequence: r.n for r in shorter.collect()} == {s: n for s, n in plain.items() if n >= 3}
+
+
+
 def test_personal_data_patterns(spark):
     # Made-up addresses and numbers.
     text = ("mail a.b@c.example.com, x@y no; 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111 or 4111 1111 1111 1112; "
