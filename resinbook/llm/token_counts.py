@@ -24,6 +24,11 @@ from resinbook.llm.textbytes import map_texts
 #: How texts are cut before pairs are merged; belongs to the byte-level vocabularies with ranks.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space of this length is encoded apart: looking ahead from its end, the split above
+#: would step back through all of it and exhaust the stack.
+LONG_BLANK = 100_000
+
+_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SENTENCE_END = re.compile(rb"[.!?]\s+|\n")
 
 
@@ -57,19 +62,34 @@ def sentence_bounds(text: bytes) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts into the byte lengths of their tokens; set up once per task."""
+    """Encodes texts into the byte lengths of their tokens; set up once per task.
+
+    White space before a word is one unit of the split, but for its last
+    character, which belongs to the word.  Long white space is therefore cut out
+    and encoded as one unit, which gives the same tokens.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self._encode = ranks, None
+    def __init__(self, ranks: dict[bytes, int], long_blank: int = LONG_BLANK):
+        self.ranks, self.long_blank, self._encode = ranks, long_blank, None
 
     def __call__(self, text: str) -> np.ndarray:
         if self._encode is None:
             self._sizes = np.zeros(max(self.ranks.values()) + 1, np.int64)
             for token, rank in self.ranks.items():
                 self._sizes[rank] = len(token)
-            self._encode = tiktoken.Encoding("sections", pat_str=SPLIT, mergeable_ranks=self.ranks,
-                                             special_tokens={}).encode_ordinary
-        return self._sizes[np.array(self._encode(text), np.int64)]
+            self._blank = re.compile(f"(?<!{_SPACE}){_SPACE}{{{self.long_blank},}}")
+            self._encode, self._encode_unit = (
+                tiktoken.Encoding("sections", pat_str=split, mergeable_ranks=self.ranks, special_tokens={}).encode_ordinary
+                for split in (SPLIT, "(?s:.+)"))
+        tokens, done = [], 0
+        for blank in self._blank.finditer(text) if len(text) >= self.long_blank else ():
+            start, end = blank.span()
+            end -= end < len(text)
+            tokens += self._encode(text[done:start])
+            tokens += self._encode_unit(text[start:end])
+            done = end
+        tokens += self._encode(text[done:])
+        return self._sizes[np.array(tokens, np.int64)]
 
 
 def section_tokens(docs: DataFrame, ranks: dict[bytes, int], bounds=sentence_bounds) -> DataFrame:

@@ -119,6 +119,18 @@ def test_token_spans_are_allocated_to_sections(spark):
     assert all(lengths(t or "").sum() == len((t or "").encode()) for _, t, *_ in odd_documents())
 
 
+def test_long_white_space_is_encoded_as_part_of_the_text():
+    ranks = token_counts.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    whole, cut = token_counts.Encoder(ranks), token_counts.Encoder(ranks, long_blank=3)
+    random = np.random.default_rng(1)
+    # "\x1c" is white space to Python, not to the tokenizer.
+    signs = np.array([" ", " ", " ", "\n", "\n", "\t", "\u3000", "\x1c", "a", "7", ".", "'s", "\u00e9"])
+    for _ in range(2_000):
+        text = "".join(random.choice(signs, random.integers(0, 30)))
+        assert whole(text).tolist() == cut(text).tolist(), repr(text)
+    assert whole("a" + " " * 2_000_000 + "b\n" + "\n" * 2_000_000).sum() == 4_000_003
+
+
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_pipeline_stages_on_odd_and_empty_tables(spark, sf001, rows, tmp_path):
     names = {"n_words": "size"}  # a column named like one that a stage adds
