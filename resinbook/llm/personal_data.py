@@ -18,7 +18,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resinbook.llm.textbytes import hashed_sample, map_texts
@@ -26,6 +26,10 @@ from resinbook.llm.textbytes import hashed_sample, map_texts
 KINDS = ("email", "ip", "card", "phone")
 #: About how many documents the model is trained on, chosen by a hash.
 SAMPLE_DOCS = 40_000
+#: How many regions it is trained on for each kind that the patterns find there, and for no find.
+SAMPLE_REGIONS = 300
+#: Longest region it is trained on, in characters; texts are searched whatever their regions' length.
+SAMPLE_CHARS = 400
 #: Longest span the model considers, in pieces (numbers, words, single signs) and characters.
 MAX_PIECES, MAX_CHARS = 20, 64
 #: How much more likely than no find a span of the model must be, as a natural logarithm.
@@ -235,30 +239,50 @@ def _disjoint(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     return kept
 
 
-def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> SpanModel:
-    """Trains a model on regions with digits or at signs, from about ``sample_docs`` documents."""
+def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_regions: int = SAMPLE_REGIONS,
+          sample_chars: int = SAMPLE_CHARS) -> SpanModel:
+    """Trains a model on regions with digits or at signs, from about ``sample_docs`` documents.
+
+    Of the different regions of up to ``sample_chars`` characters, a hash picks
+    ``sample_regions`` for each kind found in them and as many without a find,
+    so that a rare kind keeps its examples among many dates and prices.
+    """
     sample = hashed_sample(docs, sample_docs, "doc_id").filter(F.col("text").rlike("[0-9@]"))
 
     def run(texts: list[bytes], rows: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for text in (t.decode("utf-8", "replace") for t in texts):
-            found.extend(text[a:b] for a, b in regions(text) if b - a < 400)
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["region"])
+            for region in {text[a:b] for a, b in regions(text) if b - a <= sample_chars}:
+                found += [(region, kind) for kind in {k for _, _, k in pattern_spans(region)} or {-1}]
+        return pa.RecordBatch.from_arrays([pa.array([r for r, _ in found], pa.string()), pa.array([k for _, k in found], pa.int32())],
+                                          ["region", "kind"])
+
+    found = map_texts(sample, run, "region string, kind int", {}).distinct()
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("region"), "region")
+    chosen = found.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= sample_regions).select("region").distinct()
+    return fit(sorted(chosen.toArrow()["region"].to_pylist()))
+
 
-    found = map_texts(sample, run, "region string", {})
-    chosen = found.groupBy("region").count().orderBy(F.xxhash64("region")).limit(1_500).toArrow()
-    return fit(sorted(chosen["region"].to_pylist()))
+def _overlapping(ranges: list[tuple[int, int]], spans: list[tuple[int, int, int]]):
+    """For each range the spans that overlap it; ranges are disjoint, and both are in order."""
+    near, n = [], 0
+    for start, end in ranges:
+        near = [s for s in near if s[1] > start]
+        while n < len(spans) and spans[n][0] < end:
+            if spans[n][1] > start:
+                near.append(spans[n])
+            n += 1
+        yield near
 
 
 def find(text: str, model: SpanModel) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """The patterns' spans, and those that the model adds beside them."""
-    base = pattern_spans(text)
+    base, around = pattern_spans(text), regions(text)
     added = []
-    for a, b in regions(text):
-        near = [s for s in base if s[0] < b and s[1] > a] if base else []
+    for (a, b), near in zip(around, _overlapping(around, base)):
         if sum(s[1] - s[0] for s in near) < b - a:
-            added.extend((s + a, e + a, k) for s, e, k in model.best(text[a:b])
-                         if all(e + a <= x or s + a >= y for x, y, _ in near))
+            more = [(s + a, e + a, k) for s, e, k in model.best(text[a:b])]
+            added += [s for s, met in zip(more, _overlapping([s[:2] for s in more], near)) if not met]
     return base, added
 
 

@@ -247,6 +247,26 @@ def test_personal_data_patterns(spark):
     assert personal_data.pattern_spans("7" * 100_000 + "a" * 100_000 + "@") == []
 
 
+def test_model_finds_lie_beside_the_patterns(spark):
+    random = np.random.default_rng(2)
+    for _ in range(300):
+        cuts = np.sort(random.choice(60, 2 * random.integers(1, 8), replace=False)).tolist()
+        ranges = list(zip(cuts[::2], cuts[1::2]))
+        spans = sorted((a, a + random.integers(1, 25), 0) for a in random.integers(0, 60, random.integers(0, 9)).tolist())
+        found = [list(near) for near in personal_data._overlapping(ranges, spans)]
+        assert found == [[s for s in spans if s[0] < b and s[1] > a] for a, b in ranges]
+
+
+def test_rare_kinds_keep_their_examples(spark):
+    # Made-up texts: thousands of dates, and only two dozen phone numbers.
+    texts = [f"on 20{i % 100:02d}-{i % 12 + 1:02d}-{i % 28 + 1:02d} sold {i}.50 of them" for i in range(4_000)]
+    texts += [f"please ring +1(555)010-{1000 + i} today" for i in range(24)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = personal_data.train(rows, sample_regions=100)
+    text = "please ring 1(555)010-7777 today or on 2031-02-03"
+    assert personal_data.find(text, model) == ([], [(12, 26, 3)])
+
+
 def test_redaction_keeps_rows_and_clean_texts(docs, spark):
     # Made-up contacts; a number runs into the phone number, so only the model separates them.
     def card(i: int) -> str:
