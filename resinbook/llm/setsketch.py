@@ -204,10 +204,9 @@ def _compared_in_blocks(rest: DataFrame, contents: DataFrame, words: int, percen
     return asking.unionByName(asked).join(contents, "set").groupBy("bucket", "i", "j").applyInArrow(run, "a long, b long")
 
 
-def _open_buckets(members: DataFrame, links: DataFrame, turn: int) -> DataFrame:
+def _open_buckets(members: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
     """Members of buckets with several components: who ``asks`` is outside the largest, which ``pivot`` speaks for."""
-    component = connected_components(links).select(F.col("node").alias("set"), "component")
-    named = members.select("bucket", "set").join(component, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    named = members.select("bucket", "set").join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     parts = named.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set")).alias("one"))
     several = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component", "one.set")).alias("top"), F.count(F.lit(1)).alias("parts"))
                .filter("parts > 1"))
@@ -215,23 +214,27 @@ def _open_buckets(members: DataFrame, links: DataFrame, turn: int) -> DataFrame:
                                                             F.col("top.set").alias("pivot")))
 
 
-def _links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all sets which chains of alike sets join."""
+def _groups(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of the sets that chains of alike sets join; sets like no other may be absent."""
     buckets = sets.select("set", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).filter("pivot < last").drop("last")
     members = materialize(buckets.join(shared, "bucket").withColumn("asks", F.col("set") != F.col("pivot")))
     contents = materialize(_contents(docs, sets.join(members.select("set").distinct(), "set", "left_semi").select("set", "key", "n_shingles"), words))
-    links, turn = sets.sparkSession.createDataFrame([], "a long, b long"), 0
+    groups, turn = sets.sparkSession.createDataFrame([], "node long, component long"), 0
+
+    def joined(links: DataFrame) -> DataFrame:
+        return connected_components(groups.toDF("a", "b").unionAll(links))
+
     asking = members.filter("asks").count()
     while asking:
         pairs = members.filter("asks").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct()
-        links = materialize(links.unionAll(_compared(pairs, contents, words, percent)))
+        groups = joined(_compared(pairs, contents, words, percent))
         turn, before = turn + 1, asking
-        members = _open_buckets(members, links, turn)
+        members = _open_buckets(members, groups, turn)
         asking = members.filter("asks").count()
         if asking > before / 2:  # one member no longer speaks for many: the rest is compared in full
-            return links.unionAll(_compared_in_blocks(members, contents, words, percent))
-    return links
+            return joined(_compared_in_blocks(members, contents, words, percent))
+    return groups
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85) -> DataFrame:
@@ -249,7 +252,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85)
     sets = materialize(rows.filter("n_shingles > 0").groupBy("d1", "d2").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id")).alias("id"), F.min("key").alias("key"),
         F.max("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))).withColumn("set", F.monotonically_increasing_id())
-    groups = connected_components(_links(docs, sets, shingle_words, percent))
+    groups = _groups(docs, sets, shingle_words, percent)
     named = (sets.join(groups.withColumnRenamed("node", "set"), "set", "left")
              .select("d1", "d2", "id", F.coalesce("component", "set").alias("component")))
     first = named.groupBy("component").agg(F.min("id").alias("first"))
