@@ -45,16 +45,31 @@ def _last_values(found: Column) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e, i: ~F.array_contains(F.slice(later, i + 2, F.size(later)), e["key"])))
 
 
+#: From the end of the number before: whatever is no number, strings as a whole, and then a number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def _with_number_texts(text: Column) -> Column:
+    """JSON text with its numbers as strings, so that they keep their digits: 1.50 would be read as 1.5."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+
+
+def _is_nested(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")
+
+
 def decode_list(text: Column) -> Column:
     """JSON list text to array<string>; null/empty/blank gives [], malformed null."""
+    plain, exact = F.from_json(text, STRING_LIST), F.from_json(_with_number_texts(text), STRING_LIST)
     return (F.when(_is_empty(text), F.array().cast(STRING_LIST))
-            .when(_shaped(text, "["), F.from_json(text, STRING_LIST)))
+            .when(_shaped(text, "["), F.transform(exact, lambda v, i: F.when(_is_nested(v), plain[i]).otherwise(v))))
 
 
 def decode_map(text: Column) -> Column:
     """JSON object text to map<string,string>; null/empty/blank gives {}, malformed null."""
+    plain, exact = (_last_values(F.from_json(t, STRING_MAP)) for t in (text, _with_number_texts(text)))
     return (F.when(_is_empty(text), F.create_map().cast(STRING_MAP))
-            .when(_shaped(text, "{"), _last_values(F.from_json(text, STRING_MAP))))
+            .when(_shaped(text, "{"), F.transform_values(exact, lambda k, v: F.when(_is_nested(v), plain[k]).otherwise(v))))
 
 
 def decode_list_lenient(text: Column) -> Column:

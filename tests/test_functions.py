@@ -111,6 +111,18 @@ def test_valid_json_is_one_whole_value(spark):
     assert maps['{"a":1,"a":2}'] == {"a": "2"} and maps['{"a":1} junk'] is None
 
 
+def test_decoded_numbers_keep_their_text(spark):
+    from resinbook.functions.json_cols import decode_list, decode_map
+    # Values made up for the test: numbers beside strings that look like them, with escaped quotes, and nested values.
+    items = {'1.50': "1.50", '-0.10': "-0.10", '1E+2': "1E+2", '12345678901234567890123': "12345678901234567890123", 'true': "true", 'null': None,
+             r'"a \"2.50\" b"': 'a "2.50" b', '"[3.50"': "[3.50", r'"\\"': "\\", '"4-5"': "4-5", '{"x":"y","n":7}': '{"x":"y","n":7}', '[1,"2"]': '[1,"2"]'}
+    long = "x 1.50 " * 50_000
+    rows = [("[ " + " , ".join(items) + " ]", "{" + ", ".join(f'"k 1.{i}": {v}' for i, v in enumerate(items)) + "}"), (f'["{long}", 2.0]', f'{{"a": "{long}", "b": 2.0}}')]
+    got = spark.createDataFrame(rows, "l string, m string").select(decode_list(F.col("l")).alias("l"), decode_map(F.col("m")).alias("m")).collect()
+    assert got[0].l == list(items.values()) and got[0].m == {f"k 1.{i}": v for i, v in enumerate(items.values())}
+    assert got[1].l == [long, "2.0"] and got[1].m == {"a": long, "b": "2.0"}
+
+
 def test_amounts_are_numbers_or_invalid(spark):
     from pyspark.sql import functions as F
 
