@@ -9,14 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from resinbook.functions.display import newest_first
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_columns, decode_list, decode_list_lenient
 from resinbook.functions.text import ci, product_slug
 from resinbook.operators.changes import apply_patches
-from resinbook.operators.fold import fold_by_key
 from resinbook.operators.quotations import first_claims
 from resinbook.sources.requests import field, has_key, of_kind, typed
 from resinbook.sources.schemas import PRODUCTS
@@ -233,71 +231,59 @@ def field_names_of(kind: str) -> set[str]:
     return set(BODY_SCHEMAS[kind].fieldNames())
 
 
-def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> DataFrame:
-    """Product patches with their decision and requested slug.
-
-    A slug different from the product's current one is refused when another
-    product held it in the opening snapshot or claimed it first in this run.
-    """
+def requested_slugs(products: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Product patches with the slug they ask for, the product's opening slug
+    and how many products held the requested slug at the start."""
     req = of_kind(api_requests, "product_patch")
     opening = products.select(F.col("id").alias("target_id"), F.col("slug").alias("_slug0"),
                               F.lit(True).alias("_known"))
-    owners = (products.groupBy(ci(F.col("slug")).alias("_ls"))
-              .agg(F.count(F.lit(1)).alias("_owners"), F.min("id").alias("_owner")))
+    owners = products.groupBy(ci(F.col("slug")).alias("_ls")).agg(F.count(F.lit(1)).alias("_owners"))
     seo = field("seo_slug")
     new_slug = (F.when(_nonempty(seo), seo)
                 .when(_nonempty(product_slug(field("name"))), product_slug(field("name"))))
-    r = (req.join(opening, "target_id", "left").withColumn("new_slug", new_slug)
-         .withColumn("_ls", ci(F.col("new_slug"))).join(owners, "_ls", "left"))
-    valid = ~F.col("malformed") & F.col("_known").isNotNull()
-    own_opening = ci(F.col("_slug0")) == F.col("_ls")
-    # Among valid claims of a slug nobody held at the start, the earliest wins.
-    unheld = F.col("_owners").isNull() & F.col("new_slug").isNotNull() & valid
-    claimers = r.filter(unheld).groupBy("_ls").agg(F.min_by("target_id", "seq").alias("_claimer"))
-    r = r.join(claimers, "_ls", "left")
-    taken_if_changed = F.coalesce(
-        F.when(F.col("_owners").isNotNull(), ~own_opening | (F.col("_owners") > 1))
-        .otherwise(F.col("_claimer") != F.col("target_id")), F.lit(False))
-    return settle_slug_claims(r.withColumn("_taken_if_changed", taken_if_changed))
+    return (req.join(opening, "target_id", "left").withColumn("new_slug", new_slug)
+            .withColumn("_ls", ci(F.col("new_slug"))).join(owners, "_ls", "left"))
 
 
-SLUG_FOLD_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("_slug_reason", T.StringType())])
-
+def slug_held_by_other(owner: str, first_owner: str) -> Column:
+    """Whether the requested slug belongs to another product: one that held it
+    at the start or, for a slug free until then, the first to claim it."""
+    own_opening = ci(F.col("_slug0")) == F.col("_ls")
+    return F.coalesce(F.when(F.col("_owners").isNotNull(), ~own_opening | (F.col("_owners") > 1))
+                      .otherwise(F.col(first_owner) != F.col(owner)), F.lit(False))
 
-def _slug_start(row: dict) -> dict:
-    return {"current": row["_slug0"]}
 
+def decide_product_patches(products: DataFrame, api_requests: DataFrame) -> DataFrame:
+    """Product patches with their decision and requested slug.
 
-def _slug_step(state: dict, row: dict) -> dict:
-    new = row["new_slug"]
-    reason = None
-    if row["malformed"]:
-        reason = "malformed_body"
-    elif new is not None and new != state["current"]:
-        if row["_taken_if_changed"]:
-            reason = "slug_taken"
-        else:
-            state["current"] = new
-    return {"seq": row["seq"], "_slug_reason": reason}
+    A slug different from the product's current one is refused when another
+    product held it in the opening snapshot or claimed it first in this run.
+    """
+    r = requested_slugs(products, api_requests)
+    # Among valid claims of a slug nobody held at the start, the earliest wins.
+    unheld = (F.col("_owners").isNull() & F.col("new_slug").isNotNull() & ~F.col("malformed")
+              & F.col("_known").isNotNull())
+    claimers = r.filter(unheld).groupBy("_ls").agg(F.min_by("target_id", "seq").alias("_claimer"))
+    r = r.join(claimers, "_ls", "left")
+    return settle_slug_claims(r.withColumn("_taken", slug_held_by_other("target_id", "_claimer")))
 
 
 def settle_slug_claims(patches: DataFrame) -> DataFrame:
-    """Decides slug patches in arrival order per product.
+    """Decides patches whose slug may belong to another product (``_taken``).
 
-    Whether a requested slug is held or first claimed by another product
-    (``_taken_if_changed``) is settled across products with aggregates; only
-    the product's own current slug is sequential (a patch back to the slug
-    the product holds changes nothing and is never refused), so each
-    product's patches are folded in ``seq`` order with that one value as state.
+    Such a slug is refused unless it is the product's current one.  That can
+    only be an opening slug shared with other products, and only until the
+    product's first accepted move to a slug of its own.
     """
-    known = patches.filter(F.col("_known").isNotNull() & F.col("target_id").isNotNull())
-    folded = fold_by_key(known.select("seq", "target_id", "_slug0", "new_slug", "malformed", "_taken_if_changed"),
-                         "target_id", ["seq"], _slug_start, _slug_step, SLUG_FOLD_SCHEMA)
-    out = patches.join(folded, "seq", "left")
+    valid = ~F.col("malformed") & F.col("_known").isNotNull()
+    moved = (patches.filter(valid & F.col("new_slug").isNotNull() & ~F.col("_taken"))
+             .groupBy("target_id").agg(F.min("seq").alias("_moved")))
+    unchanged = (F.col("new_slug") == F.col("_slug0")) & (F.col("_moved").isNull() | (F.col("seq") < F.col("_moved")))
     reason = (F.when(F.col("malformed"), F.lit("malformed_body"))
               .when(F.col("_known").isNull(), F.lit("unknown_product"))
-              .otherwise(F.col("_slug_reason")))
-    return out.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_slug_reason")
+              .when(F.col("_taken") & ~F.coalesce(unchanged, F.lit(False)), F.lit("slug_taken")))
+    return (patches.join(moved, "target_id", "left").withColumn("reason", reason)
+            .withColumn("accepted", F.col("reason").isNull()).drop("_moved"))
 
 
 def _after(value: Column, accepted_has: Column, stored: Column, w) -> Column:

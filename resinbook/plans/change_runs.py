@@ -59,38 +59,19 @@ def _with_kind(result: DataFrame, kind: str) -> DataFrame:
 def catalog_change_run(tables: dict[str, DataFrame], api_requests: DataFrame) -> tuple[DataFrame, dict]:
     """Product creations, patches, bulk actions and deletions in arrival order."""
     from resinbook.plans.row_runs import ordered_row_run
+    from resinbook.plans.slug_claims import settle_catalog_slugs
     req, opening = api_requests, tables["products"]
-    creates = products.decide_product_creates(opening, req)
-    decided = products.decide_product_patches(opening, req)
-    # Creations and renames claim slugs in one order: among valid claims of a
-    # slug nobody held at the start, the earliest owner wins it.
-    renaming = (~F.col("malformed") & F.col("_known").isNotNull() & F.col("_owners").isNull()
-                & F.col("new_slug").isNotNull() & (F.col("new_slug") != F.col("_slug0")))
-    claims = creates.filter(F.col("_pre").isNull()).select(
-        "seq", "_ls", F.concat(F.lit("c"), F.col("seq").cast("string")).alias("_owner")).unionByName(
-        decided.filter(renaming).select("seq", "_ls", F.concat(F.lit("p"), F.col("target_id").cast("string"))
-                                        .alias("_owner")))
-    winners = claims.groupBy("_ls").agg(F.min_by("_owner", "seq").alias("_winner"))
-    creates = creates.join(winners, "_ls", "left").withColumn("reason", F.coalesce(
-        F.col("_pre"), F.when(F.col("_winner") != F.concat(F.lit("c"), F.col("seq").cast("string")),
-                              F.lit("slug_taken")))).withColumn("accepted", F.col("reason").isNull())
+    bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))
+    deletes = req.filter(F.col("kind") == "product_delete")
+    creates, patches = settle_catalog_slugs(opening, req, bulk, deletes)
     created_result, created_tables = products.product_create(opening, req, with_tables=True, decided=creates)
     rows, ids = _created(created_result, created_tables, "products")
-    own_opening = F.lower(F.col("_slug0")) == F.col("_ls")
-    held_by_other = F.col("_owners").isNotNull() & (~own_opening | (F.col("_owners") > 1))
-    lost = F.col("_owners").isNull() & (F.col("_winner") != F.concat(F.lit("p"), F.col("target_id").cast("string")))
-    settled = products.settle_slug_claims(
-        decided.drop("reason", "accepted", "_taken_if_changed").join(winners, "_ls", "left")
-        .withColumn("_taken_if_changed", F.coalesce(held_by_other | lost, F.lit(False))))
-    patches = _cut(settled.withColumn("pre_reason", F.when(F.col("reason") == "slug_taken", F.col("reason")))
-                   .drop("reason", "accepted", "_winner"))
     patchable = [f.name for f in products.PRODUCTS.fields if f.name not in ("id", "created_at", "updated_at")]
-    bulk = products.decide_bulk(req, "product_bulk", "productIds", tuple(products.BULK_ACTIONS) + ("delete",))
     decisions, table = ordered_row_run(
         opening, products.PRODUCTS, created_rows=rows, created_ids=ids, patches=patches, patch_columns=patchable,
         patch_overrides={"slug": (F.col("new_slug"), F.col("new_slug").isNotNull())},
         unknown_reason="unknown_product", bulk=bulk, bulk_ids_field="productIds",
-        bulk_columns=products.BULK_ACTIONS, deletes=req.filter(F.col("kind") == "product_delete"))
+        bulk_columns=products.BULK_ACTIONS, deletes=deletes)
     return _with_kind(_cut(created_result), "product_create").unionByName(decisions), {"products": table}
 
 
