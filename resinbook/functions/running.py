@@ -36,3 +36,26 @@ def running_totals(df: DataFrame, key: list[str], slices: list[str], order: list
     placed = df.withColumns({"_place": F.row_number().over(inside), **{f"_r_{name}": F.sum(c).over(inside) for name, c in sums.items()}})
     return placed.join(starts, same).select(
         *df.columns, (F.col("_rows") + F.col("_place")).alias("position"), *[(F.col(f"_s_{n}") + F.col(f"_r_{n}")).alias(n) for n in sums])
+
+
+def neighbour_runs(df: DataFrame, key: list[str], order: list[str], at: str, seconds: float) -> DataFrame:
+    """Cuts each group ``key`` into runs whose neighbours, by ``order``, have times ``at`` no more than ``seconds`` apart.
+
+    Adds ``begun``, a struct of the ``order`` columns of the run's first row, and ``place``, the 1-based place in the run.
+    ``df`` has a column ``slice`` that grows with ``order``; what a slice needs of earlier ones is one row for each.
+    """
+    parts = [*key, "slice"]
+    inside = Window.partitionBy(*parts).orderBy(*order)
+    earlier = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    edges = df.groupBy(*parts).agg(F.max_by(at, F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_n")).select(
+        *parts, F.last("_last").over(earlier).alias("_before"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows"))
+    rows = df.join(edges, parts).withColumn("_row", F.row_number().over(inside)).withColumn(
+        "_previous", F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.lag(at).over(inside)))
+    apart = F.abs(F.unix_micros(at) - F.unix_micros("_previous"))
+    joined = F.coalesce(apart <= int(seconds * 1_000_000), F.lit(False))
+    rows = rows.withColumn("_place", F.col("_rows") + F.col("_row")).withColumn(
+        "_start", F.when(~joined, F.struct(F.col("_place").alias("place"), F.struct(*order).alias("begun"))))
+    carried = rows.groupBy(*parts).agg(F.max("_start").alias("_s")).select(*parts, F.max("_s").over(earlier).alias("_carried"))
+    start = F.coalesce(F.last("_start", ignorenulls=True).over(inside), F.col("_carried"))
+    return rows.join(carried, parts).withColumn("_start", start).select(
+        *df.columns, F.col("_start.begun").alias("begun"), (F.col("_place") - F.col("_start.place") + 1).alias("place"))

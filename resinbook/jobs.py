@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from resinbook.functions import json_cols
-from resinbook.operators import accounts, gallery, invoice_changes, invoices, maintenance, payments, products
-from resinbook.operators import projects, quotations, related, statements
+from resinbook.operators import accounts, customers, gallery, invoice_changes, invoices, maintenance, payments, products
+from resinbook.operators import projects, quotations, related, resends, statements
 from resinbook.plans import quote_to_cash
 from resinbook.sources import requests as request_log
 from resinbook.sources.sinks import write_tables
@@ -86,6 +86,17 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
     return statements.product_sales(*load(spark, root, "invoices", "invoice_items", "products"))
 
 
+def receivables_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Billed, received, outstanding and overdue at the end of every month."""
+    return statements.receivables_history(*load(spark, root, "invoices", "invoice_payments"), as_of)
+
+
+def customer_registry(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One record per customer with current contact details, from all quotations and invoices."""
+    quotes, inv = load(spark, root, "quotations", "invoices")
+    return _finish(customers.customer_registry(quotes, inv, with_tables=target is not None), target)
+
+
 def invoice_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The invoice dashboard's fourteen overall measures in one row."""
     return invoices.invoice_stats(table_scan(spark, root, "invoices"), as_of)
@@ -436,6 +447,11 @@ def gallery_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     return gallery.gallery_engagement_daily(*load(spark, root, "gallery_items", "gallery_events"))
 
 
+def gallery_visits(spark: SparkSession, root: str, minutes: float = 30) -> DataFrame:
+    """Each visitor's visits: where they began and what was viewed, liked and downloaded."""
+    return gallery.gallery_visits(*load(spark, root, "gallery_items", "gallery_events"), minutes)
+
+
 def gallery_create(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """New items; the slug always comes from the title and a taken slug is refused."""
     items, req = load(spark, root, "gallery_items", "api_requests")
@@ -498,6 +514,11 @@ def request_log_ingest(spark: SparkSession, root: str, target: str | None = None
     return request_log.request_log_ingest(req)
 
 
+def resent_requests(spark: SparkSession, root: str, target: str | None = None, seconds: float = 10) -> DataFrame:
+    """Requests that clients sent again; with a target, the log is written without them."""
+    return _finish(resends.resent_requests(table_scan(spark, root, "api_requests"), seconds, with_tables=target is not None), target)
+
+
 def typed_snapshot_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """All twelve business tables read with their declared types; one row count per table."""
     return _typed_snapshot_load(spark, root, target)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from resinbook.functions.display import age_label, compact_count, fmt_utc_day, newest_first, utc_date
 from resinbook.functions.ids import max_id, with_new_ids
 from resinbook.functions.json_cols import decode_list_lenient
-from resinbook.functions.running import running_totals, slice_of
+from resinbook.functions.running import neighbour_runs, running_totals, slice_of
 from resinbook.functions.text import ci, product_slug
 from resinbook.operators.changes import apply_patches, body_value
 from resinbook.operators.products import bulk_final_state, decide_bulk
@@ -98,6 +98,35 @@ def gallery_engagement_daily(items: DataFrame, events: DataFrame) -> DataFrame:
     return whole.groupBy("id", "day").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("long").alias(m) for m in measures])
 
 
+def gallery_visits(items: DataFrame, events: DataFrame, minutes: float = 30) -> DataFrame:
+    """Each visitor's events grouped into visits: neighbours by time are at most ``minutes`` apart.
+
+    Late events count where they happened and may join two visits.  Items are
+    those that the events match, views by slug and others by id; the visit
+    landed on the one matched first.
+    """
+    kinds = ("view", "download", "like_toggle")
+    view = F.col("kind") == "view"
+    seen = (events.filter(F.col("kind").isin(*kinds))
+            .select("seq", "kind", "event_ts", visitor().alias("visitor"), F.when(view, ci(F.col("slug"))).alias("_ls"),
+                    F.when(~view, F.col("gallery_id")).alias("id"), F.xxhash64(*events.columns).alias("_row")).distinct()
+            .withColumn("slice", F.floor(F.unix_seconds("event_ts") / 3600)))
+    visit = ["visitor", "started_at"]
+    # One row per visit and thing touched, so that a much-seen item is combined before it meets the items.
+    touched = (neighbour_runs(seen, ["visitor"], ["event_ts", "seq", "_row"], "event_ts", minutes * 60)
+               .groupBy("visitor", F.col("begun.event_ts").alias("started_at"), "_ls", "id")
+               .agg(F.max("event_ts").alias("ended_at"), F.min(F.struct("event_ts", "seq")).alias("_first"),
+                    *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"{kind}s") for kind in kinds]))
+    known = items.select("id", ci(F.col("slug")).alias("_ls")).distinct()
+    matched = (touched.select(*visit, "_ls", "_first").join(known, "_ls").select(*visit, "id", "_first")
+               .unionByName(touched.select(*visit, "id", "_first").join(known.select("id").distinct(), "id"))
+               .groupBy(*visit, "id").agg(F.min("_first").alias("_first"))
+               .groupBy(*visit).agg(F.count(F.lit(1)).alias("items"), F.min(F.struct("_first", "id"))["id"].alias("landing_id")))
+    visits = touched.groupBy(*visit).agg(F.max("ended_at").alias("ended_at"), *[F.sum(f"{kind}s").alias(f"{kind}s") for kind in kinds])
+    return visits.join(matched, visit, "left").select(
+        *visit, "ended_at", "views", "downloads", "like_toggles", F.coalesce("items", F.lit(0)).alias("items"), "landing_id")
+
+
 def engagement_rollup(items: DataFrame, events: DataFrame, with_tables: bool = False):
     """Views, downloads and like toggles folded into each item's counters."""
     counts = view_download_counts(items, events)

@@ -1,11 +1,12 @@
 """Reports over invoices with their lines and payments: customer statements,
-reconciliation of stored figures, and sales per product."""
+reconciliation of stored figures, sales per product, and receivables by month."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from resinbook.functions.display import today_col
 from resinbook.functions.running import running_totals, slice_of
 from resinbook.functions.text import ci
 from resinbook.sources.schemas import MONEY, SUM_MONEY
@@ -64,3 +65,46 @@ def product_sales(invoices: DataFrame, items: DataFrame, products: DataFrame) ->
                    F.sum("revenue").cast(SUM_MONEY).alias("revenue")))
     names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     return grouped.join(names, "product_id", "left").select("product_id", "month", "unit", "product_name", "invoices", "quantity", "revenue")
+
+
+def receivables_history(invoices: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
+    """Billed, received, outstanding and overdue per month, up to the last month that ended before ``as_of``.
+
+    Cancelled invoices and payments on them don't count.  What an invoice adds to the overdue sum changes only in the month
+    it falls due and in months with payments, so invoices are never repeated for each month they stay open.
+    """
+    def month(day: Column) -> Column:
+        return F.trunc(day, "MM").alias("month")
+
+    counted = invoices.filter(~ci(F.col("status")).eqNullSafe("cancelled")).select("id", "issue_date", "due_date", "total")
+    paid = (payments.filter("payment_date IS NOT NULL").groupBy(F.col("invoice_id").alias("id"), month(F.col("payment_date")))
+            .agg(F.sum("amount").alias("paid")).join(counted, "id"))
+    # Late from the first month whose last day is after the due date.
+    late_from = F.when(F.col("due_date").isNotNull(), F.greatest(month(F.col("issue_date")), month(F.date_add("due_date", 1))))
+    steps = (counted.select("id", "total", late_from.alias("month"), F.lit(0).cast(SUM_MONEY).alias("paid"))
+             .unionByName(paid.select("id", "total", F.when(late_from.isNotNull(), F.greatest("month", late_from)).alias("month"),
+                                      F.col("paid").cast(SUM_MONEY).alias("paid")))
+             .filter("month IS NOT NULL").groupBy("id", "month").agg(F.max("total").alias("total"), F.sum("paid").alias("paid")))
+    by_month = Window.partitionBy("id").orderBy("month")
+    excess = F.greatest(F.col("total") - F.sum("paid").over(by_month), F.lit(0)).cast(SUM_MONEY)
+    before = F.lag("excess", 1, 0).over(by_month)
+    changes = steps.withColumn("excess", excess).select(
+        "month", (F.col("excess") - before).alias("overdue"),
+        ((F.col("excess") > 0).cast("long") - (before > 0).cast("long")).alias("overdue_invoices"))
+    entries = (counted.filter("issue_date IS NOT NULL").select(month(F.col("issue_date")), F.col("total").alias("billed"))
+               .unionByName(paid.select("month", F.col("paid").alias("received")), allowMissingColumns=True))
+    last = F.add_months(F.trunc(today_col(as_of), "MM"), -1)
+    calendar = (entries.agg(F.min("month").alias("first")).filter(F.col("first") <= last)
+                .select(F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    measures = ("billed", "received", "overdue", "overdue_invoices")
+    sums = entries.unionByName(changes, allowMissingColumns=True).groupBy("month").agg(*[F.sum(m).alias(m) for m in measures])
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per month
+
+    def money(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0)).cast(SUM_MONEY)
+
+    billed, received = money(F.col("billed")), money(F.col("received"))
+    return calendar.join(sums, "month", "left").select(
+        F.date_format("month", "yyyy-MM").alias("month"), billed.alias("billed"), received.alias("received"),
+        money(F.sum(billed - received).over(so_far)).alias("outstanding"), money(F.sum("overdue").over(so_far)).alias("overdue"),
+        F.coalesce(F.sum("overdue_invoices").over(so_far), F.lit(0)).cast("long").alias("overdue_invoices"))

@@ -406,6 +406,64 @@ SELECT id, day, coalesce(views, 0) AS views, coalesce(viewers, 0) AS viewers, co
 FROM v FULL JOIN d USING (id, day) FULL JOIN l USING (id, day) WHERE id IN (SELECT id FROM gallery_items)
 """
 
+CUSTOMER_REGISTRY = """
+WITH d AS (
+  SELECT lower(trim(customer_email)) AS email, customer_name, customer_phone AS phone, customer_company AS company,
+         NULL AS tax_id, created_at, 0 AS inv, id FROM quotations
+  UNION ALL
+  SELECT lower(trim(customer_email)), customer_name, customer_phone, customer_company, customer_tax_id, created_at, 1, id
+  FROM invoices)
+SELECT email,
+  first(customer_name ORDER BY created_at DESC, inv DESC, id DESC, customer_name DESC) FILTER (trim(customer_name) <> ''),
+  first(phone ORDER BY created_at DESC, inv DESC, id DESC, phone DESC) FILTER (trim(phone) <> ''),
+  first(company ORDER BY created_at DESC, inv DESC, id DESC, company DESC) FILTER (trim(company) <> ''),
+  first(tax_id ORDER BY created_at DESC, inv DESC, id DESC, tax_id DESC) FILTER (trim(tax_id) <> ''),
+  count(*) FILTER (inv = 0), count(*) FILTER (inv = 1), min(created_at), max(created_at)
+FROM d WHERE email <> '' GROUP BY email
+"""
+
+RECEIVABLES_HISTORY = """
+WITH i AS (SELECT * FROM invoices WHERE lower(status) <> 'cancelled'),
+p AS (SELECT p.invoice_id, p.payment_date, p.amount FROM invoice_payments p JOIN i ON i.id = p.invoice_id),
+m AS (SELECT unnest(generate_series(date_trunc('month', (SELECT least((SELECT min(issue_date) FROM i), (SELECT min(payment_date) FROM p)))),
+                                    TIMESTAMP '2024-12-01', INTERVAL 1 MONTH))::DATE AS first_day),
+e AS (SELECT strftime(first_day, '%Y-%m') AS month, last_day(first_day) AS day FROM m),
+late AS (
+  SELECT e.day, i.id, i.total - coalesce((SELECT sum(amount) FROM p WHERE p.invoice_id = i.id AND p.payment_date <= e.day), 0) AS excess
+  FROM e JOIN i ON i.issue_date <= e.day AND i.due_date < e.day)
+SELECT month,
+  coalesce((SELECT sum(total) FROM i WHERE strftime(issue_date, '%Y-%m') = month), 0),
+  coalesce((SELECT sum(amount) FROM p WHERE strftime(payment_date, '%Y-%m') = month), 0),
+  coalesce((SELECT sum(total) FROM i WHERE issue_date <= e.day), 0) - coalesce((SELECT sum(amount) FROM p WHERE payment_date <= e.day), 0),
+  coalesce((SELECT sum(excess) FROM late WHERE late.day = e.day AND excess > 0), 0),
+  (SELECT count(*) FROM late WHERE late.day = e.day AND excess > 0)
+FROM e
+"""
+
+RESENT_REQUESTS = """
+WITH a AS (SELECT *, lag(received_at) OVER w AS previous FROM api_requests WINDOW w AS (PARTITION BY kind, target_id, body ORDER BY seq)),
+b AS (SELECT *, coalesce(abs(epoch_us(received_at) - epoch_us(previous)) <= 10000000, false) AS again FROM a),
+c AS (SELECT *, sum(CASE WHEN again THEN 0 ELSE 1 END) OVER (PARTITION BY kind, target_id, body ORDER BY seq) AS series FROM b)
+SELECT seq, kind, target_id, first_seq, n - 1 FROM (
+  SELECT *, min(seq) OVER w AS first_seq, row_number() OVER w AS n FROM c
+  WINDOW w AS (PARTITION BY kind, target_id, body, series ORDER BY seq))
+WHERE again
+"""
+
+GALLERY_VISITS = """
+WITH a AS (SELECT *, coalesce(session_id, ip) AS visitor FROM (SELECT DISTINCT * FROM gallery_events)
+           WHERE kind IN ('view', 'download', 'like_toggle')),
+b AS (SELECT *, row_number() OVER () AS event, lag(event_ts) OVER (PARTITION BY visitor ORDER BY event_ts, seq) AS previous FROM a),
+c AS (SELECT *, sum(CASE WHEN epoch_us(event_ts) - epoch_us(previous) <= 1800000000 THEN 0 ELSE 1 END)
+             OVER (PARTITION BY visitor ORDER BY event_ts, seq) AS visit FROM b),
+m AS (SELECT c.visitor, c.visit, c.event_ts, c.seq, g.id FROM c JOIN (SELECT DISTINCT id, slug FROM gallery_items) g
+      ON (c.kind = 'view' AND lower(c.slug) = lower(g.slug)) OR (c.kind <> 'view' AND c.gallery_id = g.id)),
+t AS (SELECT visitor, visit, count(DISTINCT id) AS items, first(id ORDER BY event_ts, seq, id) AS landing_id FROM m GROUP BY ALL)
+SELECT visitor, min(event_ts), max(event_ts), count(*) FILTER (kind = 'view'), count(*) FILTER (kind = 'download'),
+  count(*) FILTER (kind = 'like_toggle'), coalesce(any_value(items), 0), any_value(landing_id)
+FROM c LEFT JOIN t USING (visitor, visit) GROUP BY visitor, visit
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "top_customers": TOP_CUSTOMERS,
     "invoice_stats": INVOICE_STATS,
@@ -449,4 +507,8 @@ ORACLE_SQL: dict[str, str] = {
     "related_products": RELATED_PRODUCTS,
     "invoice_open": INVOICE_OPEN,
     "gallery_engagement_daily": GALLERY_ENGAGEMENT_DAILY,
+    "customer_registry": CUSTOMER_REGISTRY,
+    "receivables_history": RECEIVABLES_HISTORY,
+    "resent_requests": RESENT_REQUESTS,
+    "gallery_visits": GALLERY_VISITS,
 }

@@ -2,12 +2,15 @@
 
 import json
 import os
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from resinbook import jobs
 from resinbook.functions import running
-from resinbook.operators import gallery, related, statements
+from resinbook.operators import gallery, related, resends, statements
+from resinbook.sources import schemas
 from resinbook.sources.tables import load
 
 
@@ -61,3 +64,31 @@ def test_related_products_are_written_as_lists(spark, tiny, tmp_path):
     run = os.path.join(tmp_path, os.listdir(tmp_path)[0])
     stored = {r.id: json.loads(r.related_products) for r in spark.read.parquet(f"{run}/products.parquet").collect()}
     assert {i: v for i, v in stored.items() if v} == found
+
+
+@pytest.mark.parametrize("span", [1, 7, 1_000_000])
+def test_resent_requests_do_not_depend_on_slices(spark, tmp_path, monkeypatch, span):
+    monkeypatch.setattr(running, "SLICE_SPAN", span)
+    # Requests made up for the test: nearly all are the same one, some arrived out of order, null and empty bodies differ.
+    rng, at, rows, last, want = random.Random(span), datetime(2025, 1, 1), [], {}, set()
+    for seq in range(1, 200):
+        at += timedelta(seconds=rng.choice([-4, 0, 3, 10, 10, 11, 400]))
+        body = rng.choice([None] * 8 + ["", "{}"])
+        rows.append((seq, at, "invoice_view", 1, None, None, "127.0.0.1", body))
+        before, first, n = last.get(body, (None, None, 0))
+        if before is not None and abs((at - before).total_seconds()) <= 10:
+            want.add((seq, "invoice_view", 1, first, n + 1))
+            last[body] = (at, first, n + 1)
+        else:
+            last[body] = (at, seq, 0)
+    log = spark.createDataFrame(rows, schemas.API_REQUESTS)
+    result, tables = resends.resent_requests(log, with_tables=True)
+    assert {tuple(r) for r in result.collect()} == want and len(want) > 50
+    assert {r.seq for r in tables["api_requests"].collect()} == {r[0] for r in rows} - {w[0] for w in want}
+
+
+def test_every_document_has_one_customer(spark, tiny, tmp_path):
+    found = {r.email: (r.quotations, r.invoices) for r in jobs.customer_registry(spark, tiny, target=str(tmp_path)).collect()}
+    links = spark.read.parquet(os.path.join(tmp_path, os.listdir(tmp_path)[0], "customer_documents.parquet")).collect()
+    assert len({(r.document, r.document_id) for r in links}) == len(links) == sum(map(sum, found.values()))
+    assert {r.email for r in links} == set(found)
