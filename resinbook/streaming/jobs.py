@@ -57,21 +57,24 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _committed_attempt(spark: SparkSession, out_dir: str, batch_id: int) -> str | None:
+    """The first committed attempt folder of one batch; looks at no other batch."""
+    fs, batch = _fs(spark, os.path.join(out_dir, f"batch={batch_id}"))
+    if not fs.exists(batch):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return min((a.getPath().toString() for a in fs.listStatus(batch) if fs.exists(path(a.getPath(), COMMITTED))), default=None)
+
+
 def _committed_attempts(spark: SparkSession, out_dir: str) -> dict[int, str]:
     """Per batch id, the first committed attempt folder under ``out_dir``."""
     fs, base = _fs(spark, out_dir)
-    found: dict[int, str] = {}
     if not fs.exists(base):
-        return found
-    for batch in fs.listStatus(base):
-        name = batch.getPath().getName()
-        if not name.startswith("batch="):
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                          if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), COMMITTED)))
-        if attempts:
-            found[int(name.split("=", 1)[1])] = attempts[0]
-    return found
+        return {}
+    names = [batch.getPath().getName() for batch in fs.listStatus(base)]
+    ids = [int(name.split("=", 1)[1]) for name in names if name.startswith("batch=")]
+    found = {i: _committed_attempt(spark, out_dir, i) for i in ids}
+    return {i: attempt for i, attempt in found.items() if attempt}
 
 
 def batch_writer(out_dir: str):
@@ -84,7 +87,7 @@ def batch_writer(out_dir: str):
     """
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        if batch_id in _committed_attempts(spark, out_dir):
+        if _committed_attempt(spark, out_dir, batch_id):
             return
         folder = os.path.join(out_dir, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
         df.write.mode("errorifexists").parquet(folder)
@@ -212,30 +215,41 @@ def _cents(x) -> int | None:
     return int((Decimal(x) * 100).to_integral_value())
 
 
+#: Decisions handed back to Spark at a time.
+DECISIONS_HELD = 10_000
+
+
 def _decide_payments(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values("seq")
-    if state.exists:
-        paid, balance, total = state.get
-    else:
-        first = rows.iloc[0]
-        paid, balance, total = _cents(first["amount_paid"]), _cents(first["balance_due"]), _cents(first["total"])
-    out = []
-    for row in rows.to_dict("records"):
-        reason = None if missing(row["pre_reason"]) else row["pre_reason"]
-        amount = _cents(row["amount"])
-        accepted = False
-        if reason is None:
-            if balance is None or amount > balance:
-                reason = "exceeds_balance"
-            else:
-                accepted = True
-                paid = (paid or 0) + amount
-                balance = None if total is None else total - paid
-        out.append({"seq": row["seq"], "invoice_id": row["invoice_id"], "accepted": accepted, "reason": reason,
-                    "amount_cents": amount, "balance_after_cents": balance})
+    """Decides one invoice's requests of a micro-batch in order.
+
+    They arrive unordered, so all must be seen before the first is decided; of
+    each only its number, cents and reason are kept, some 24 bytes.
+    """
+    live, parts, reasons = state.get if state.exists else None, [], {}
+    for pdf in batches:
+        if live is None:
+            first = pdf.iloc[0]
+            live = _cents(first["amount_paid"]), _cents(first["balance_due"]), _cents(first["total"])
+        parts.append(pd.DataFrame({
+            "seq": pdf["seq"].to_numpy("int64"),
+            "cents": pd.array([_cents(x) for x in pdf["amount"]], dtype="Int64"),
+            "reason": pd.Series([None if missing(x) else reasons.setdefault(x, x) for x in pdf["pre_reason"]], dtype=object)}))
+    paid, balance, total = live
+    rows = pd.concat(parts, ignore_index=True).sort_values("seq")
+    for start in range(0, len(rows), DECISIONS_HELD):
+        out = []
+        for seq, amount, reason in rows.iloc[start:start + DECISIONS_HELD].itertuples(index=False, name=None):
+            amount = None if amount is pd.NA else int(amount)
+            if reason is None:
+                if balance is None or amount > balance:
+                    reason = "exceeds_balance"
+                else:
+                    paid = (paid or 0) + amount
+                    balance = None if total is None else total - paid
+            out.append((seq, key[0], reason is None, reason, amount, balance))
+        yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
     if key[1] < 0:
         state.update((paid, balance, total))
-    yield pd.DataFrame(out, columns=DECISION_SCHEMA.fieldNames())
 
 
 def payment_decision_stream(requests: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -281,26 +295,43 @@ NOTICE_SCHEMA = T.StructType([
 ])
 
 
-def notification_batch(batch: DataFrame, quotations: DataFrame, notifications: DataFrame,
-                       emitted: DataFrame) -> DataFrame:
-    """Notifications caused by one micro-batch of requests, given those already emitted."""
+VIEWED_STATE = T.StructType([T.StructField("viewed", T.BooleanType())])
+
+
+def _first_view(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest view of a quotation in the first micro-batch that has one."""
+    first = None
+    for pdf in batches:
+        row = pdf.loc[[pdf["seq"].idxmin()]]
+        if first is None or row["seq"].iloc[0] < first["seq"].iloc[0]:
+            first = row
+    if not state.exists:
+        state.update((True,))
+        yield first
+
+
+def notification_requests(requests: DataFrame) -> DataFrame:
+    """Requests that notify: submissions, conversions, status changes, and each quotation's first view."""
+    views = requests.filter((F.col("kind") == "quotation_view") & F.col("target_id").isNotNull())
+    first = views.groupBy("target_id").applyInPandasWithState(
+        _first_view, requests.schema, VIEWED_STATE, "append", GroupStateTimeout.NoTimeout)
+    return requests.filter(F.col("kind").isin("quotation_submit", "quotation_convert", "quotation_status")).unionByName(first)
+
+
+def notification_batch(batch: DataFrame, quotations: DataFrame, notifications: DataFrame, earlier_new: int) -> DataFrame:
+    """Notifications caused by one micro-batch, after ``earlier_new`` quotations submitted in earlier ones."""
     subs = of_kind(batch, "quotation_submit")
     cust, items = field("customer"), field("items")
     ok = (~F.col("malformed") & cust["name"].isNotNull() & (cust["name"] != "") & cust["email"].isNotNull()
           & (cust["email"] != "") & items.isNotNull() & (F.size(items) > 0))
-    prior_new = emitted.filter(F.col("notification_type") == "new").count()
-    base = max_id(quotations) + prior_new
+    base = max_id(quotations) + earlier_new
     new = with_new_ids(subs.filter(ok), ["seq"], base, out="quotation_pk").select(
         "seq", "quotation_pk", F.lit("new").alias("notification_type"), "received_at")
     known = quotations.select(F.col("id").alias("target_id"))
-    had = (notifications.filter(F.col("notification_type") == "viewed").select(F.col("quotation_id").alias("target_id"))
-           .unionByName(emitted.filter(F.col("notification_type") == "viewed")
-                        .select(F.col("quotation_pk").alias("target_id"))))
+    had = notifications.filter(F.col("notification_type") == "viewed").select(F.col("quotation_id").alias("target_id"))
     views = (batch.filter(F.col("kind") == "quotation_view").join(known, "target_id", "left_semi")
              .join(had, "target_id", "left_anti")
-             .groupBy("target_id").agg(F.min_by(F.struct("seq", "received_at"), "seq").alias("v"))
-             .select(F.col("v.seq").alias("seq"), F.col("target_id").alias("quotation_pk"),
-                     F.lit("viewed").alias("notification_type"), F.col("v.received_at").alias("received_at")))
+             .select("seq", F.col("target_id").alias("quotation_pk"), F.lit("viewed").alias("notification_type"), "received_at"))
     converts = batch.filter(F.col("kind") == "quotation_convert").join(known, "target_id", "left_semi")
     status = of_kind(batch, "quotation_status").filter(~F.col("malformed") & (field("status") == "converted")) \
         .join(known, "target_id", "left_semi")
@@ -316,19 +347,34 @@ def notification_batch(batch: DataFrame, quotations: DataFrame, notifications: D
 def stream_quotation_notifications(spark: SparkSession, requests_source: str, quotations: DataFrame,
                                    notifications: DataFrame, work: str,
                                    pattern: str | None = None) -> DataFrame:
-    """Emits lifecycle notifications from the request stream, each once across restarts."""
-    out_dir = os.path.join(work, "out")
-    requests = read_stream(spark, schemas.API_REQUESTS, requests_source, pattern)
-    requests = requests.filter(F.col("kind").isin("quotation_submit", "quotation_view", "quotation_convert",
-                                                  "quotation_status"))
+    """Emits lifecycle notifications from the request stream, each once across restarts.
+
+    Which quotations were viewed is keyed state.  New quotations are numbered
+    on from the total that the batch before left beside its output, so a
+    micro-batch reads nothing that older ones wrote.
+    """
+    out_dir, totals = os.path.join(work, "out"), os.path.join(work, "submitted")
+    requests = notification_requests(read_stream(spark, schemas.API_REQUESTS, requests_source, pattern))
+
+    def submitted_before(batch_id: int) -> int:
+        for earlier in range(batch_id - 1, -1, -1):  # ends at the first turn unless a batch was empty
+            attempt = _committed_attempt(spark, totals, earlier)
+            if attempt:
+                return spark.read.schema("total long").parquet(attempt).first()["total"]
+        return 0
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        emitted = read_batches(spark, out_dir, NOTICE_SCHEMA).filter(F.col("batch") < batch_id)
-        rows = notification_batch(batch, quotations, notifications, emitted)
-        batch_writer(out_dir)(rows, batch_id)
+        before = submitted_before(batch_id)
+        batch.persist()  # several kinds are read from it, and keyed state should be updated once
+        try:
+            batch_writer(out_dir)(notification_batch(batch, quotations, notifications, before), batch_id)
+        finally:
+            batch.unpersist()
+        written = spark.read.schema(NOTICE_SCHEMA).parquet(_committed_attempt(spark, out_dir, batch_id))
+        new = F.count(F.when(F.col("notification_type") == "new", 1))
+        batch_writer(totals)(written.agg((new + before).alias("total")), batch_id)
 
     query = (requests.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(work, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return read_batches(spark, out_dir, NOTICE_SCHEMA).drop("batch")
-

@@ -3,7 +3,9 @@ micro-batches and a restart from the checkpoint."""
 
 import os
 import time
+from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from resinbook.operators import gallery, payments
@@ -53,9 +55,13 @@ def test_stream_notifications_equal_batch_jobs(spark, sf001, tmp_path):
     notes = table_scan(spark, sf001, "quotation_notifications")
     items = table_scan(spark, sf001, "quotation_items")
     invoices = table_scan(spark, sf001, "invoices")
-    src = str(tmp_path / "requests")
-    _write_in_chunks(req, src, 3)
-    got = streams.stream_quotation_notifications(spark, src, quotes, notes, str(tmp_path / "work"))
+    src, work = str(tmp_path / "requests"), str(tmp_path / "work")
+    half = req.agg(F.max("seq")).first()[0] // 2
+    _write_in_chunks(req.filter(F.col("seq") <= half), src, 2)
+    streams.stream_quotation_notifications(spark, src, quotes, notes, work)
+    # A restart goes on with the ids and remembers which quotations were viewed.
+    _write_in_chunks(req.filter(F.col("seq") > half), src, 1)
+    got = streams.stream_quotation_notifications(spark, src, quotes, notes, work)
     new = q_ops.quotation_intake(req, quotes).filter("accepted").select(
         "seq", F.col("id").alias("quotation_pk"), F.lit("new").alias("notification_type"))
     viewed_ids = q_ops.quotation_open(quotes, notes, req).filter("notification_added").select("id")
@@ -69,3 +75,37 @@ def test_stream_notifications_equal_batch_jobs(spark, sf001, tmp_path):
     want = new.unionByName(first_view).unionByName(status).unionByName(converts)
     mine = got.select("seq", "quotation_pk", "notification_type")
     assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
+
+
+def test_gallery_likes_equal_batch_after_restart(spark, sf001, tmp_path):
+    events = table_scan(spark, sf001, "gallery_events")
+    items = table_scan(spark, sf001, "gallery_items")
+    src, work = str(tmp_path / "events"), str(tmp_path / "work")
+    half = events.agg(F.max("seq")).first()[0] // 2
+    _write_in_chunks(events.filter(F.col("seq") <= half), src, 2)
+    streams.stream_gallery_likes(spark, src, items, work)
+    # Later toggles withdraw earlier likes; events delivered again count once.
+    _write_in_chunks(events.filter((F.col("seq") > half) | (F.col("seq") % 3 == 0)), src, 1)
+    got = streams.stream_gallery_likes(spark, src, items, work)
+    want = gallery.engagement_rollup(items, events).select("id", "liked_pairs", "likes_count")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_long_run_of_payments_is_decided_in_parts(monkeypatch):
+    # Payments of one cent, made up for the test, arrive in reverse order on an invoice of 100.00.
+    class State:
+        exists, kept = False, None
+
+        def update(self, value):
+            self.kept = value
+
+    monkeypatch.setattr(streams, "DECISIONS_HELD", 1_000)
+    state, n = State(), 25_000
+    parts = (pd.DataFrame({"seq": range(hi, hi - 5_000, -1), "amount": [Decimal("0.01")] * 5_000, "pre_reason": [None] * 5_000,
+                           "total": [Decimal("100.00")] * 5_000, "amount_paid": [Decimal("0.00")] * 5_000,
+                           "balance_due": [Decimal("100.00")] * 5_000}) for hi in range(n, 0, -5_000))
+    out = list(streams._decide_payments((1, -1), parts, state))
+    assert max(map(len, out)) == 1_000 and state.kept == (10_000, 0, 10_000)
+    decided = pd.concat(out)
+    assert list(decided.seq) == list(range(1, n + 1))
+    assert list(decided.accepted) == [True] * 10_000 + [False] * 15_000
