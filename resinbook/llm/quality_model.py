@@ -1,11 +1,12 @@
 """Quality classifier: n-gram indicators scaled by naive Bayes, linear hinge loss.
 
-Words are seen by their make-up, not their spelling, so the model carries over
-to new vocabulary and other languages: whether the word repeats the one
-before, whether the pair of the two has occurred in the text already, its
-case, and what punctuation it bears.  That makes 64 kinds of word.  A text's
-features are the one-, two- and three-word sequences of kinds that it holds,
-and which kinds make up more than a tenth or a third of it.
+Words are seen in two ways.  Their make-up carries over to new vocabulary and
+other languages: whether the word repeats the one before, whether the pair of
+the two has occurred in the text already, its case, and what punctuation it
+bears.  That makes 64 kinds of word; features are the one-, two- and three-word
+sequences of kinds that a text holds, and which kinds make up more than a tenth
+or a third of it.  Their spelling shows bad text in ordinary form: features are
+the words, without case and punctuation, and pairs of neighbours, by hash.
 
 Each indicator is scaled by the log ratio of its smoothed frequencies in good
 and bad texts.  A linear model on the scaled indicators is fitted by dual
@@ -20,13 +21,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resinbook.llm.textbytes import SPACES, Joined, byte_set, hashed_sample, map_texts
+from resinbook.llm.textbytes import SPACES, Joined, byte_set, hashed_sample, map_texts, mix64
 
 #: About how many labelled texts the model is fitted on, chosen by a hash of their id.
 SAMPLE_ROWS = 12_000
 KINDS = 64
 GRAMS = KINDS + KINDS**2 + KINDS**3
-FEATURES = GRAMS + 2 * KINDS
+SHAPES = GRAMS + 2 * KINDS
+#: Spelled words and word pairs share this many features; a few of the many share one by chance.
+SPELLINGS = 2**19
+FEATURES = SHAPES + SPELLINGS
+#: Bytes that separate spelled words: all of ASCII but letters and digits.
+MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 SEED = 11
 
 
@@ -54,10 +60,20 @@ def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for i, least in enumerate((0.1, 1 / 3)):
         d, k = np.nonzero(share > least)
         found.append(d * FEATURES + GRAMS + i * KINDS + k)
+    found.append(_spellings(texts))
     pairs = np.unique(np.concatenate(found))
     return pairs // FEATURES, pairs % FEATURES
 
 
+def _spellings(texts: list[bytes]) -> np.ndarray:
+    joined = Joined([t.lower() for t in texts])
+    starts, ends = joined.runs(byte_set(MARKS))
+    doc, words = joined.owners(starts), joined.hashes(starts, ends)
+    pairs = mix64(words[:-1] * np.uint64(3) + words[1:])[doc[:-1] == doc[1:]]
+    codes = (np.concatenate([words, pairs]) % np.uint64(SPELLINGS)).astype(np.int64)
+    return np.concatenate([doc, doc[1:][doc[:-1] == doc[1:]]]) * FEATURES + SHAPES + codes
+
+
 def _kinds(joined: Joined, starts, ends, doc, words) -> np.ndarray:
     same_doc = np.concatenate([[False], doc[1:] == doc[:-1]])
     previous = np.concatenate([words[:1], words[:-1]])

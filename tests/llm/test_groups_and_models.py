@@ -76,6 +76,20 @@ def test_quality_model_on_held_out_labels(spark, sf001):
     assert right.filter("r").count() >= 0.95 * right.count() > 0
 
 
+def test_quality_model_learns_labels_that_only_words_show():
+    # Sentences made up for the test; those with one of two words are labelled bad.
+    random = np.random.default_rng(5)
+    words = [f"word{i}" for i in range(200)]
+    rows = []
+    for i in range(1_500):
+        text = random.choice(words, 12).tolist()
+        if i % 3 == 0:
+            text[random.integers(12)] = ("rubbish", "Garbage,")[i % 2]
+        rows.append((" ".join(text).encode(), int(i % 3 != 0)))
+    scores = quality_model.fit(rows[:1_200]).scores([t for t, _ in rows[1_200:]] + [b"... !", b""])
+    assert np.mean((scores[:300] >= 0.5) == np.array([y for _, y in rows[1_200:]])) >= 0.95
+
+
 def test_quality_model_without_two_classes():
     assert quality_model.fit([]).scores([b"any", b""]).tolist() == [0.5, 0.5]
     assert (quality_model.fit([(b"good text", 1)] * 5).scores([b"x"]) > 0.9).all()
