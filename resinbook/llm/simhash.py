@@ -112,9 +112,10 @@ def near_fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         # Within one bit: the shared value is one of the two itself.
         pairs = named.join(survivors.select(F.col("fingerprint").alias("value")), "value", "left_semi")
         return pairs.filter("value != fingerprint").select(F.col("fingerprint").alias("a"), F.col("value").alias("b"))
-    smallest = named.groupBy("value").agg(F.min("fingerprint").alias("b"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return (named.join(smallest.drop("n"), "value").filter("fingerprint != b")
-            .select(F.col("fingerprint").alias("a"), "b").distinct())
+    # A window, as no value is named by more than 65 fingerprints.  In a join, Spark would take these rows for
+    # as few as the survivors, and broadcast them.
+    smallest = F.min("fingerprint").over(Window.partitionBy("value"))
+    return named.select(F.col("fingerprint").alias("a"), smallest.alias("b")).filter("a != b").distinct()
 
 
 def _groups(rows: DataFrame, max_bits: int) -> DataFrame:

@@ -45,6 +45,15 @@ def test_fingerprint_links_reach_all_near_pairs(spark, max_bits):
     assert len(set(zip(mine, expected))) == len(set(mine)) == len(set(expected))
 
 
+def test_neighbours_of_fingerprints_are_not_broadcast(spark):
+    """They outnumber the fingerprints 65 to one, which Spark's estimates of a join's sides leave out."""
+    table = spark.range(200).select(F.xxhash64(F.col("id").bitwiseAND(~1)).bitwiseXOR(F.col("id").bitwiseAND(1)).alias("fingerprint"))
+    links = simhash.near_fingerprint_links(table, 2)
+    assert links.count() == 100
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "value#" in line]
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     words = b"A b  c\td".lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(2)]
