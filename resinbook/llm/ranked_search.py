@@ -36,7 +36,9 @@ BLOCK_TERMS = 1_000_000
 #: Stands for a missing document id inside the index; it comes last among equal scores.
 NO_ID = np.iinfo(np.int64).max
 
-INDEX = "m long, docs array<long>, terms array<long>, tfs array<int>, sizes array<int>, places array<int>"
+#: The long lists are bytes, little-endian: Spark passes them on whole, where it would unpack arrays number by number.
+INDEX = "m long, docs array<long>, terms binary, tfs binary, sizes binary, places binary"
+TERM, NUMBER = np.dtype("<i8"), np.dtype("<i4")
 
 
 def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +69,23 @@ def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
+def _packed(values: np.ndarray, cuts: np.ndarray, kind: np.dtype) -> pa.Array:
+    """A row of bytes for the numbers from each of ``cuts`` to the next."""
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+        None, pa.py_buffer((cuts * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and how many each row has."""
+    column = column.cast(pa.binary())
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(0, np.int64)
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(data, kind, (ends[-1] - ends[0]) // kind.itemsize, ends[0])
+    return values, np.diff(ends) // kind.itemsize
+
+
 def _strata(ids: np.ndarray, m: np.ndarray, owner: np.ndarray, term: np.ndarray, tf: np.ndarray) -> pa.RecordBatch:
     """The postings of some documents as strata."""
     by_m = np.argsort(m, kind="stable")
@@ -81,9 +100,9 @@ def _strata(ids: np.ndarray, m: np.ndarray, owner: np.ndarray, term: np.ndarray,
     runs = np.searchsorted(stratum[place[starts]], np.arange(len(first)))
     postings = np.searchsorted(stratum[place], np.arange(len(first)))
     return pa.RecordBatch.from_arrays(
-        [pa.array(m[by_m][first[:-1]]), _lists(ids[by_m], first, pa.int64()), _lists(term[starts], runs, pa.int64()),
-         _lists(tf[starts], runs, pa.int32()), _lists(np.diff(cuts), runs, pa.int32()),
-         _lists(place - first[stratum[place]], postings, pa.int32())], ["m", "docs", "terms", "tfs", "sizes", "places"])
+        [pa.array(m[by_m][first[:-1]]), _lists(ids[by_m], first, pa.int64()), _packed(term[starts], runs, TERM),
+         _packed(tf[starts], runs, NUMBER), _packed(np.diff(cuts), runs, NUMBER),
+         _packed(place - first[stratum[place]], postings, NUMBER)], ["m", "docs", "terms", "tfs", "sizes", "places"])
 
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
@@ -128,9 +147,9 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Strata with about ``PART_POSTINGS`` entries of the list ``column`` at a time, which bounds a task's memory."""
-    number = np.cumsum(np.diff(batch.column(column).offsets.to_numpy()), dtype=np.int64) // PART_POSTINGS
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Strata with about ``PART_POSTINGS`` entries of the last list at a time, which bounds a task's memory."""
+    number = np.cumsum(_unpacked(batch.column(batch.num_columns - 1), NUMBER)[1], dtype=np.int64) // PART_POSTINGS
     cuts = _groups(number).tolist()
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
@@ -140,8 +159,8 @@ def _document_counts(index: DataFrame, terms: np.ndarray) -> np.ndarray:
     """In how many documents each of the sorted ``terms`` occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms), np.int64)
-        for piece in (p for batch in batches for p in _pieces(batch, "terms")):
-            found, sizes = (piece.column(i).flatten().to_numpy() for i in (0, 1))
+        for piece in (p for batch in batches for p in _pieces(batch)):
+            found, sizes = (_unpacked(piece.column(i), kind)[0] for i, kind in enumerate((TERM, NUMBER)))
             at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
             here = terms[at] == found
             total += np.bincount(at[here], sizes[here], len(terms)).astype(np.int64)
@@ -159,10 +178,12 @@ class _Part:
 
     def __init__(self, batch: pa.RecordBatch, terms: np.ndarray):
         m = batch.column(0).to_numpy()
-        lengths = [np.diff(batch.column(i).offsets.to_numpy()) for i in (1, 2, 5)]
-        self.docs, found, tf, sizes, places = (batch.column(i).flatten().to_numpy() for i in range(1, 6))
-        self.places = places + np.repeat(np.cumsum(lengths[0]) - lengths[0], lengths[2])
-        stratum = np.repeat(np.arange(len(m)), lengths[1])
+        self.docs, documents = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
+        found, lists = _unpacked(batch.column(2), TERM)
+        tf, sizes = (_unpacked(batch.column(i), NUMBER)[0] for i in (3, 4))
+        places, postings = _unpacked(batch.column(5), NUMBER)
+        self.places = places + np.repeat(np.cumsum(documents) - documents, postings)
+        stratum = np.repeat(np.arange(len(m)), lists)
         at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
         wanted = np.flatnonzero(terms[at] == found)
         wanted = wanted[np.argsort(at[wanted], kind="stable")]
@@ -214,7 +235,7 @@ def _search_block(index: DataFrame, block: pa.Table, documents: int, k: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-        for part in (_Part(piece, terms) for batch in batches for piece in _pieces(batch, "places")):
+        for part in (_Part(piece, terms) for batch in batches for piece in _pieces(batch)):
             best = [part.best(q, weights[q], *found, k) for q, found in zip(queries, best)]
         sizes = [len(ids) for _, ids in best]
         yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(queries)), sizes)),

@@ -113,3 +113,12 @@ def test_ranked_search_of_empty_tables(spark, tmp_path):
     index = ranked_search.build_index(empty, str(tmp_path / "empty"))
     assert ranked_search.search(index, one).collect() == []
     assert ranked_search.search(ranked_search.build_index(one, str(tmp_path / "one")), empty).collect() == []
+
+
+def test_long_lists_of_the_search_index_are_passed_on_as_bytes(spark, tmp_path):
+    docs = spark.createDataFrame([(7, "b a b", None)], "doc_id long, text string, source string")
+    index = ranked_search.build_index(docs, str(tmp_path / "index"))
+    assert [kind for name, kind in index.dtypes if name not in ("m", "docs")] == ["binary"] * 4
+    row = index.first()
+    lists = [np.frombuffer(row[name], "<i4").tolist() for name in ("tfs", "sizes", "places")]
+    assert row["docs"] == [7] and len(row["terms"]) == 16 and sorted(lists[0]) == [1, 2] and lists[1:] == [[1, 1], [0, 0]]
