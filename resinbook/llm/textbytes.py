@@ -20,6 +20,9 @@ PIECE_BYTES = 2_000_000
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+#: Runs of at most this many bytes are hashed eight bytes at a time.
+SHORT_BYTES = 64
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # keeps the first n of eight bytes
 
 
 def map_texts(docs: DataFrame, fn: Callable[[list[bytes], pa.RecordBatch], pa.RecordBatch], schema: str,
@@ -114,6 +117,23 @@ class Joined:
         raw = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
         return mix64(raw + (ends - starts).astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
 
+    def word_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Other hashes of the same kind, quicker where most runs are short: eight bytes are mixed at a time."""
+        lengths = ends - starts
+        padded = np.append(self.buf, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(self.buf), "<u8", padded, strides=(1,))
+        found = mix64((lengths.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
+        for offset in range(0, SHORT_BYTES, 8):
+            left = np.flatnonzero(lengths > offset)
+            if not len(left):
+                break
+            part = eights[starts[left] + offset] & _FIRST_BYTES[np.minimum(lengths[left] - offset, 8)]
+            found[left] = mix64(found[left] ^ part)
+        longer = np.flatnonzero(lengths > SHORT_BYTES)
+        if len(longer):
+            found[longer] = self.hashes(starts[longer], ends[longer])
+        return found
+
 
 def sums_by_owner(owners: np.ndarray, count: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Adds up ``weights`` (or counts) per text."""

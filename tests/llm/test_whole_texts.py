@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +237,25 @@ def test_sequences_are_counted_as_in_plain_text(docs):
         assert {r.sequence: r.n for r in shorter.collect()} == {s: n for s, n in plain.items() if n >= 3}
 
 
+def test_filters_pass_their_own_hashes_and_few_others(spark):
+    random = np.random.default_rng(11)
+    keys, others = random.integers(-2**63, 2**63 - 1, (2, 50_000))
+    for shift in (0, 24):  # whole hashes, and the upper bits that name cells
+        own, other = (v.view(np.uint64) >> np.uint64(shift) for v in (keys, others))
+        table = suffix_tree._filter(spark.createDataFrame(pa.table({"key": own.view(np.int64)})))
+        assert suffix_tree._maybe_in(own.view(np.int64), table).all()
+        assert suffix_tree._maybe_in(other.view(np.int64), table).mean() < 0.02
+
+
+def test_words_have_equal_hashes_only_if_equal():
+    words = [b"x" * n + end for n in (0, 1, 6, 7, 8, 15, 63, 64, 65, 200) for end in (b"a", b"b", b"\x00a")]
+    found = []
+    for order in (words, words[::-1]):
+        joined = Joined([b" ".join(order)])
+        found.append(dict(zip(order, joined.word_hashes(*joined.runs(byte_set(SPACES))).tolist())))
+    assert found[0] == found[1] and len(set(found[0].values())) == len(words)
+
+
 
 def test_personal_data_patterns(spark):
     # Made-up addresses and numbers.
