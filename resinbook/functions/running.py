gallery_visits: shuffle events once to find visits

Symptom: gallery_visits wrote and read far more shuffle data than the events it reads (1092 MB written, 1635 MB read for 0.05 GB of tables).
Evidence: The events were shuffled once to drop redelivered copies and again to find visits, and three branches of the plan (totals, items by slug, items by id) each did all of it anew: 50 exchanges, 10 sort-merge joins, two scans of the events.
Fix: Events are dealt out once by visitor and hour, which serves dropping copies and finding visits. neighbour_runs sends back only what continues a run from an earlier slice. Slugs and ids are looked up in one join, and totals are summed on the same path. resent_requests uses the same helper.
Effect: at 1 GB of input CPU 1977 -> 937 s, shuffle 10.86 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 805 -> 908 MB; at 6 GB of input CPU 8298 -> 3634 s, shuffle 62.74 -> 18.43 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.68 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 772 -> 656 MB; with hot keys, at 1 GB of input CPU 1931 -> 896 s, shuffle 10.67 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 805 -> 908 MB.

@@ -42,20 +42,35 @@ def neighbour_runs(df: DataFrame, key: list[str], order: list[str], at: str, sec
     """Cuts each group ``key`` into runs whose neighbours, by ``order``, have times ``at`` no more than ``seconds`` apart.
 
     Adds ``begun``, a struct of the ``order`` columns of the run's first row, and ``place``, the 1-based place in the run.
-    ``df`` has a column ``slice`` that grows with ``order``; what a slice needs of earlier ones is one row for each.
+    ``df`` has a column ``slice`` that grows with ``order``; rows without a key or slice are left out.  What a slice needs
+    of earlier ones is one row for each, and only slices that go on with an earlier run get anything back.
     """
     parts = [*key, "slice"]
     inside = Window.partitionBy(*parts).orderBy(*order)
-    earlier = Window.partitionBy(*key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    edges = df.groupBy(*parts).agg(F.max_by(at, F.struct(*order)).alias("_last"), F.count(F.lit(1)).alias("_n")).select(
-        *parts, F.last("_last").over(earlier).alias("_before"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rows"))
-    rows = df.join(edges, parts).withColumn("_row", F.row_number().over(inside)).withColumn(
-        "_previous", F.when(F.col("_row") == 1, F.col("_before")).otherwise(F.lag(at).over(inside)))
-    apart = F.abs(F.unix_micros(at) - F.unix_micros("_previous"))
-    joined = F.coalesce(apart <= int(seconds * 1_000_000), F.lit(False))
-    rows = rows.withColumn("_place", F.col("_rows") + F.col("_row")).withColumn(
-        "_start", F.when(~joined, F.struct(F.col("_place").alias("place"), F.struct(*order).alias("begun"))))
-    carried = rows.groupBy(*parts).agg(F.max("_start").alias("_s")).select(*parts, F.max("_s").over(earlier).alias("_carried"))
-    start = F.coalesce(F.last("_start", ignorenulls=True).over(inside), F.col("_carried"))
-    return rows.join(carried, parts).withColumn("_start", start).select(
-        *df.columns, F.col("_start.begun").alias("begun"), (F.col("_place") - F.col("_start.place") + 1).alias("place"))
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_slice = Window.partitionBy(*key).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+
+    def near(a: str, b: str | Column) -> Column:
+        return F.coalesce(F.abs(F.unix_micros(a) - F.unix_micros(b)) <= int(seconds * 1_000_000), F.lit(False))
+
+    for c in parts:
+        df = df.filter(F.col(c).isNotNull())
+    # The first row of a slice counts as a start until the slice before it is known.
+    rows = df.withColumns({"_row": F.row_number().over(inside), "_previous": F.lag(at).over(inside)}).withColumn(
+        "_start", F.when((F.col("_row") == 1) | ~near(at, "_previous"), F.col("_row")))
+    slices = rows.groupBy(*parts).agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_start").alias("_start"), F.min_by(at, "_row").alias("_first"),
+        F.max_by(at, "_row").alias("_last"), *[F.max_by(c, "_start").alias(f"_begun_{c}") for c in order])
+    slices = slices.withColumns({"_goes_on": near("_first", F.lag("_last").over(by_slice)),
+                                 "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0))})
+    begins = F.when(~F.col("_goes_on") | (F.col("_start") > 1), F.col("_before") + F.col("_start"))
+    carried = slices.withColumn("_begins", begins).select(
+        *parts, "_goes_on", (F.col("_before") - F.max("_begins").over(earlier) + 1).alias("_ahead"),
+        *[F.max_by(f"_begun_{c}", "_begins").over(earlier).alias(f"_carried_{c}") for c in order]).filter("_goes_on")
+    latest = rows.withColumns({"_start": F.max("_start").over(so_far),
+                               **{f"_begun_{c}": F.max_by(c, "_start").over(so_far) for c in order}})
+    goes_on = F.col("_goes_on").isNotNull() & (F.col("_start") == 1)
+    return latest.join(carried, parts, "left").select(
+        *df.columns, F.struct(*[F.when(goes_on, F.col(f"_carried_{c}")).otherwise(F.col(f"_begun_{c}")).alias(c) for c in order]).alias("begun"),
+        F.when(goes_on, F.col("_ahead") + F.col("_row")).otherwise(F.col("_row") - F.col("_start") + 1).alias("place"))

@@ -106,25 +106,34 @@ def gallery_visits(items: DataFrame, events: DataFrame, minutes: float = 30) ->
     landed on the one matched first.
     """
     kinds = ("view", "download", "like_toggle")
-    view = F.col("kind") == "view"
+
+    def named(prefix: str, c: Column) -> Column:  # slugs and ids in one column
+        return F.concat(F.lit(prefix), c.cast("string")).alias("touched")
+
+    slug = named("slug ", ci(F.col("slug")))
+    touched = F.when(F.col("kind") == "view", slug).otherwise(named("id ", F.col("gallery_id")))
+    # Copies of an event share its visitor and hour, so one shuffle serves both telling them apart and finding the visits.
     seen = (events.filter(F.col("kind").isin(*kinds))
-            .select("seq", "kind", "event_ts", visitor().alias("visitor"), F.when(view, ci(F.col("slug"))).alias("_ls"),
-                    F.when(~view, F.col("gallery_id")).alias("id"), F.xxhash64(*events.columns).alias("_row")).distinct()
-            .withColumn("slice", F.floor(F.unix_seconds("event_ts") / 3600)))
+            .select("seq", "kind", "event_ts", visitor().alias("visitor"), touched.alias("touched"),
+                    F.floor(F.unix_seconds("event_ts") / 3600).alias("slice"), F.xxhash64(*events.columns).alias("copy"))
+            .repartition("visitor", "slice").distinct())
     visit = ["visitor", "started_at"]
-    # One row per visit and thing touched, so that a much-seen item is combined before it meets the items.
-    touched = (neighbour_runs(seen, ["visitor"], ["event_ts", "seq", "_row"], "event_ts", minutes * 60)
-               .groupBy("visitor", F.col("begun.event_ts").alias("started_at"), "_ls", "id")
-               .agg(F.max("event_ts").alias("ended_at"), F.min(F.struct("event_ts", "seq")).alias("_first"),
-                    *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"{kind}s") for kind in kinds]))
-    known = items.select("id", ci(F.col("slug")).alias("_ls")).distinct()
-    matched = (touched.select(*visit, "_ls", "_first").join(known, "_ls").select(*visit, "id", "_first")
-               .unionByName(touched.select(*visit, "id", "_first").join(known.select("id").distinct(), "id"))
-               .groupBy(*visit, "id").agg(F.min("_first").alias("_first"))
-               .groupBy(*visit).agg(F.count(F.lit(1)).alias("items"), F.min(F.struct("_first", "id"))["id"].alias("landing_id")))
-    visits = touched.groupBy(*visit).agg(F.max("ended_at").alias("ended_at"), *[F.sum(f"{kind}s").alias(f"{kind}s") for kind in kinds])
-    return visits.join(matched, visit, "left").select(
-        *visit, "ended_at", "views", "downloads", "like_toggles", F.coalesce("items", F.lit(0)).alias("items"), "landing_id")
+    # One row per hour of a visit and thing touched, so that a much-seen item is combined before it meets the items.
+    parts = (neighbour_runs(seen, ["visitor"], ["event_ts", "seq", "copy"], "event_ts", minutes * 60)
+             .groupBy("visitor", "slice", F.col("begun.event_ts").alias("started_at"), "touched")
+             .agg(F.max("event_ts").alias("ended_at"), F.min(F.struct("event_ts", "seq")).alias("_first"),
+                  *[F.count(F.when(F.col("kind") == kind, 1)).alias(f"{kind}s") for kind in kinds]))
+    # A slug can name several items: events count with the first of them only.
+    known = (items.select("id", slug).unionByName(items.select("id", named("id ", F.col("id"))))
+             .filter("touched IS NOT NULL").distinct()
+             .withColumn("_nth", F.row_number().over(Window.partitionBy("touched").orderBy("id"))))
+    counted = F.coalesce(F.col("_nth"), F.lit(1)) == 1
+    per_item = (parts.join(known, "touched", "left").groupBy(*visit, "id")
+                .agg(F.max("ended_at").alias("ended_at"), F.min(F.when(F.col("_nth").isNotNull(), F.col("_first"))).alias("_first"),
+                     *[F.sum(F.when(counted, F.col(f"{kind}s")).otherwise(0)).alias(f"{kind}s") for kind in kinds]))
+    return per_item.groupBy(*visit).agg(
+        F.max("ended_at").alias("ended_at"), *[F.sum(f"{kind}s").alias(f"{kind}s") for kind in kinds],
+        F.count("_first").alias("items"), F.min(F.when(F.col("_first").isNotNull(), F.struct("_first", "id")))["id"].alias("landing_id"))
 
 
 def engagement_rollup(items: DataFrame, events: DataFrame, with_tables: bool = False):

@@ -92,3 +92,42 @@ def test_every_document_has_one_customer(spark, tiny, tmp_path):
     links = spark.read.parquet(os.path.join(tmp_path, os.listdir(tmp_path)[0], "customer_documents.parquet")).collect()
     assert len({(r.document, r.document_id) for r in links}) == len(links) == sum(map(sum, found.values()))
     assert {r.email for r in links} == set(found)
+
+
+def test_visits_of_one_busy_visitor(spark):
+    # Events made up for the test: one visitor has most of them; slugs are shared, ids repeat, and any field can be missing.
+    rng, start = random.Random(3), datetime(2025, 1, 1)
+    items = [(1, "a"), (2, "A"), (3, "b"), (3, "c"), (3, "b"), (4, None), (None, "b"), (None, "d"), (5, "e")]
+    events = []
+    for seq in range(600):
+        at = rng.choice([None] + [start + timedelta(minutes=10 * rng.randrange(2000))] * 40)
+        kind = rng.choice(["view", "view", "download", "like_toggle", "other", None])
+        events.append((seq // 2, at, at, kind, rng.choice([None, 1, 2, 3, 4, 9]), rng.choice([None, "a", "B", "c", "D", "x"]),
+                       rng.choice(["s"] * 8 + ["t", None]), rng.choice([None, "s", "192.0.2.1"])))
+    kinds, ends, want = ("view", "download", "like_toggle"), {}, set()
+    seen = sorted((e for e in events if e[1] and e[3] in kinds and (e[6] or e[7])), key=lambda e: (e[1], e[0]))
+    visits = {}
+    for e in seen:
+        who = e[6] or e[7]
+        if who not in ends or e[1] - ends[who] > timedelta(minutes=30):
+            visits.setdefault(who, []).append([])
+        visits[who][-1].append(e)
+        ends[who] = e[1]
+    for who, runs in visits.items():
+        for run in runs:
+            touched = [(e[1], e[0], -1 if i is None else i) for e in run for i, slug in items
+                       if (e[5] and slug and e[5].lower() == slug.lower() if e[3] == "view" else i is not None and e[4] == i)]
+            landing = min(touched)[2] if touched else None
+            want.add((who, run[0][1], run[-1][1], *[sum(e[3] == k for e in run) for k in kinds],
+                      len({t[2] for t in touched}), None if landing == -1 else landing))
+    known = spark.createDataFrame(items, "id long, slug string")
+    found = gallery.gallery_visits(known, spark.createDataFrame(events + events[::7], schemas.GALLERY_EVENTS)).collect()
+    assert {tuple(r) for r in found} == want and len(found) == len(want) > 50
+
+
+def test_visits_shuffle_events_once(spark, tiny):
+    found = jobs.gallery_visits(spark, tiny)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "gallery_events" in line]
+    assert len(scans) == 1 and "ReusedExchange" in plan
