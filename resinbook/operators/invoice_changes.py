order_to_cash_run: read the request log few times

Symptom: order_to_cash_run read the same requests about thirty times and parsed cart and invoice bodies again for each table it makes.
Evidence: With ten times sf0.1's requests, 38 stages scanned tables and read 10.2 million rows; the log has 303 thousand. New ids, results, headers and lines each went back to the log, and an empty invoice table made by Python was shuffled and joined.
Fix: quotation_intake and billing_run parse bodies once when they also return tables. Steps that need no body share one narrow copy of the requests, and the empty invoice table comes from the stored one, so Spark drops that join.
Effect: at 1 GB of input CPU 1956 -> 1763 s, shuffle 2.40 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.64 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 179 -> 179 MB; at 6 GB of input CPU 8758 -> 7083 s, shuffle 14.43 -> 13.83 GB, spill 0.00 -> 0.00 GB, read 18.92 -> 9.83 GB, longest task 81 -> 73 s, peak JVM execution memory of a task 769 -> 769 MB; with hot keys, at 1 GB of input CPU 2117 -> 1674 s, shuffle 2.33 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.63 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -392,6 +392,8 @@ def billing_run(invoices: DataFrame, items: DataFrame, api_requests: DataFrame,
     req = of_kind(api_requests, "invoice_create")
     r = req.withColumn("reason", F.when(F.col("malformed"), F.lit("malformed_body"))) \
         .withColumn("accepted", F.col("reason").isNull())
+    if with_tables:  # bodies are parsed once for all tables
+        r = materialize(r.select("seq", "received_at", "actor_id", "accepted", "reason", "b"))
     day = utc_date(F.col("received_at"))
     priced = price_invoice_headers(r.filter("accepted"), day)
     acc = with_new_ids(priced, ["seq"], max_id(invoices))

@@ -253,6 +253,8 @@ def quotation_intake(api_requests: DataFrame, quotations: DataFrame, with_tables
     """Submitted carts become pending quotations valid for 30 days, with their
     lines and one unread 'new' notification; invalid carts are rejected."""
     r = decide_intake(api_requests)
+    if with_tables:  # bodies are parsed once for all tables
+        r = materialize(r.select("seq", "received_at", "accepted", "reason", "b"))
     cust, items = field("customer"), field("items")
     # Only the header fields travel through the id assignment; the cart's
     # items are joined back by seq when the new tables are built.
